@@ -1,5 +1,6 @@
 """A sales warehouse on Spark: from raw CRM and ERP extracts to a star schema and its reports."""
 
+from starkiln.analyses import run_analysis
 from starkiln.jobs.bronze import load_bronze, restart_bronze
 from starkiln.jobs.gold import publish_gold, publish_view, published_star
 from starkiln.jobs.quality import run_quality_checks
@@ -22,6 +23,7 @@ __all__ = [
     "published_star",
     "refresh_warehouse",
     "restart_bronze",
+    "run_analysis",
     "run_log",
     "run_quality_checks",
 ]

@@ -20,17 +20,17 @@ def parse_int_date(column: str, strict: bool = False) -> Column:
     The digits are taken apart by arithmetic, which is several times faster than parsing text.
     """
     value = f"`{column}`"
-    year, month, day = f"int({value} div 10000)", f"int({value} div 100 % 100)", f"{value} % 100"
-    no_such_day = f"raise_error(concat({value}, ' is not a real day'))" if strict else "NULL"
-    return F.expr(
-        f"""CASE
-            WHEN {value} IS NULL OR {value} NOT {_EIGHT_DIGITS} THEN NULL
-            WHEN {month} = 0 OR {month} > 12 OR {day} = 0 THEN {no_such_day}
-            WHEN {day} > 28 AND {day} > day(last_day(make_date({year}, {month}, 1)))
-                THEN {no_such_day}
-            ELSE make_date({year}, {month}, {day})
+    year, month, day = f"int({value} div 10000)", f"int({value} div 100) % 100", f"{value} % 100"
+    parsed = F.expr(
+        f"""CASE WHEN {value} {_EIGHT_DIGITS} AND {value} % 10000 BETWEEN 101 AND 1231 THEN
+            CASE WHEN {day} BETWEEN 1 AND day(last_day(make_date({year}, {month}, 1)))
+                THEN make_date({year}, {month}, {day}) END
         END"""
     )
+    if not strict:
+        return parsed
+    complaint = F.raise_error(F.concat(column, F.lit(" is not a real day")))
+    return F.coalesce(parsed, F.when(~is_bad_int_date(column), complaint))
 
 
 def null_future_date(column: str, as_of: date) -> Column:

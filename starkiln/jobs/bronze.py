@@ -57,14 +57,13 @@ def _load_source(warehouse: Warehouse, run: Run, table: str, max_errors: int | N
         missing = DeliveryError(f"{run.source_dir} has no file for {table}")
         return Outcome(status=FAILED, rows_rejected=0, error=missing)
 
-    lines = read_extract(warehouse.spark, paths, SOURCES[table])
+    lines = read_extract(warehouse.spark, paths, SOURCES[table]).judged(SOURCE_FILE)
+    rows, bad_lines = target.draft_sifted(lines, "reject", mark=run.run_id)
     origin = [F.lit(run.run_id).alias("run_id"), F.lit(table).alias("source_table")]
-    rejects = warehouse.table(AUDIT, QUARANTINE).draft_part(
-        lines.rejected(SOURCE_FILE).select(*origin, "*"), part=f"{run.run_id}-{table}"
-    )
+    quarantine = warehouse.table(AUDIT, QUARANTINE)
+    rejects = quarantine.draft_part(bad_lines.select(*origin, "*"), part=f"{run.run_id}-{table}")
     rejected, most, worst_file = (
-        rejects.read()
-        .groupBy(SOURCE_FILE)
+        bad_lines.groupBy(SOURCE_FILE)
         .count()
         .agg(F.zeroifnull(F.sum("count")), F.max("count"), F.max_by(SOURCE_FILE, "count"))
         .first()
@@ -73,7 +72,6 @@ def _load_source(warehouse: Warehouse, run: Run, table: str, max_errors: int | N
         excess = DeliveryError(f"{worst_file} has {most} bad lines; {max_errors} are allowed")
         return Outcome([rejects], FAILED, rows_rejected=rejected, error=excess)
 
-    rows = target.draft(lines.accepted(), mark=run.run_id)
     written = rows.read().count()
     return Outcome(
         [rejects, rows], rows_read=written + rejected, rows_written=written, rows_rejected=rejected

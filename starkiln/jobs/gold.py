@@ -30,14 +30,20 @@ GOLD_TABLES = (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, CUSTOMER_REPORT, PRODUCT
 
 
 def publish_gold(
-    warehouse: Warehouse, as_of: date, silver: Layer | None = None, run: Run | None = None
+    warehouse: Warehouse,
+    as_of: date,
+    silver: Layer | None = None,
+    run: Run | None = None,
+    collation: str | None = None,
 ) -> DataFrame:
     """Build the five gold tables from the warehouse's silver, or another; returns the run log.
 
     Surrogate keys shift when members come or go, so a fact is only valid with the dimensions it
-    was built from. Nothing is therefore published until all five tables are written.
+    was built from. Nothing is therefore published until all five tables are written. With a
+    ``collation``, gold text is joined and grouped under it instead of being compared exactly.
     """
-    star = derived_star(silver or warehouse.layer(SILVER))
+    silver = silver or warehouse.layer(SILVER)
+    star = derived_star(silver.collated(collation) if collation else silver)
     written: dict[str, DataFrame] = {}
 
     def step(table: str, plan: Callable[[], DataFrame]) -> dict[str, Callable[[], Outcome]]:

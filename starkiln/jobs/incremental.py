@@ -60,9 +60,7 @@ def refresh_sales_months(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     changes = materialize(changes_by_group(table.read(), incoming, month))
     changed = [row.order_month for row in changes.where("added_rows + removed_rows > 0").collect()]
     if changed:
-        dated = [day for day in changed if day is not None]
-        is_changed = F.nvl2(months.value, months.value.isin(dated), F.lit(None in changed))
-        rewritten = silver.stamp_load_time(incoming.where(is_changed), utc_now())
+        rewritten = silver.stamp_load_time(incoming.where(months.is_among(changed)), utc_now())
         table.replace_partitions(rewritten, months, changed)
 
     counts = ["old_rows", "new_rows", "added_rows", "removed_rows"]

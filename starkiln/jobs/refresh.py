@@ -18,6 +18,7 @@ def refresh_warehouse(
     source_dir: str,
     as_of: date,
     max_errors: int | None = DEFAULT_MAX_ERRORS,
+    collation: str | None = None,
 ) -> DataFrame:
     """Load bronze from the CSV extracts in ``source_dir``, then silver, then gold.
 
@@ -29,6 +30,6 @@ def refresh_warehouse(
     entries = [
         load_bronze(warehouse, source_dir, max_errors, run),
         load_silver(warehouse, as_of, run=run),
-        publish_gold(warehouse, as_of, run=run),
+        publish_gold(warehouse, as_of, run=run, collation=collation),
     ]
     return reduce(DataFrame.union, entries)

@@ -78,7 +78,8 @@ def load_layer(
     """
     started_at, clock = utc_now(), time.monotonic()
     record = partial(_record, warehouse, run, layer)
-    outcomes = {table: Outcome(status=SKIPPED) for wave in waves for table in wave}
+    skipped = Outcome(status=SKIPPED, started_at=started_at)
+    outcomes = {table: skipped for wave in waves for table in wave}
     announce = partial(record, {}, Outcome(status=RUNNING, started_at=started_at))
     _, finished = run_together(warehouse.spark, [announce, partial(_run_waves, warehouse, waves)])
 

@@ -10,6 +10,7 @@ from starkiln.schemas import BRONZE_SCHEMAS, MONEY_TOTAL, SILVER_SCHEMAS
 from starkiln.session import run_together
 from starkiln.sources import catalog
 from starkiln.sources.literals import literal_rows
+from starkiln.sources.tables import Table
 from starkiln.sources.warehouse import BRONZE, DATA_LAYERS, LAYERS, SILVER, Warehouse
 
 SALES_COLUMNS = ("sls_sales", "sales_amount", "total_sales")
@@ -80,7 +81,16 @@ def sales_total(rows: DataFrame) -> Column:
     return (F.sum(column) if column else F.lit(None)).cast(MONEY_TOTAL)
 
 
+def compact_tables(warehouse: Warehouse) -> None:
+    """Merge the many small parts that streams and logs have appended."""
+    for table in _all_tables(warehouse):
+        table.compact()
+
+
 def unused_folders(warehouse: Warehouse) -> list[str]:
     """Data folders that no table reads any longer. They may be deleted while no job is running."""
-    tables = [table for layer in LAYERS for table in warehouse.tables(layer).values()]
-    return [folder for table in tables for folder in table.unused_folders()]
+    return [folder for table in _all_tables(warehouse) for folder in table.unused_folders()]
+
+
+def _all_tables(warehouse: Warehouse) -> list[Table]:
+    return [table for layer in LAYERS for table in warehouse.tables(layer).values()]

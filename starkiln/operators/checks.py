@@ -36,7 +36,9 @@ def check_non_negative(rows: DataFrame, column: str) -> DataFrame:
 
 def check_date_order(rows: DataFrame, first: str, later: Sequence[str]) -> DataFrame:
     """The rows whose ``first`` date lies after one of the dates that should be ``later``."""
-    return rows.where(is_out_of_order(first, *later))
+    # A plain filter would be pushed below derived dates and derive each of them a second time.
+    flagged = rows.withColumn("_offends", F.explode(F.array(is_out_of_order(first, *later))))
+    return flagged.where("_offends").drop("_offends")
 
 
 def check_int_dates(rows: DataFrame, column: str) -> DataFrame:

@@ -29,7 +29,7 @@ def standardize(points: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_centres(
-    points: DataFrame, features: Sequence[str], start: Column, k: int, tolerance: float = 0.005
+    points: DataFrame, features: Sequence[str], start: Column, k: int, tolerance: float = 0.01
 ) -> list[Centre]:
     """Refine the groups given by ``start`` until at most ``tolerance`` of the points would move.
 

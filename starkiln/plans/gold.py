@@ -6,6 +6,7 @@ from starkiln.functions.codes import resolve_attribute
 from starkiln.operators.versions import current_versions
 from starkiln.plans.star import DerivedDimension, Star, StoredDimension
 from starkiln.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from starkiln.session import run_together
 from starkiln.sources.layers import Layer
 
 DIM_CUSTOMERS = "dim_customers"
@@ -89,7 +90,12 @@ def order_lines(sales: DataFrame) -> DataFrame:
 
 def derived_star(silver: Layer) -> Star:
     """The star schema as a view of silver, for questions that cannot wait for a refresh."""
-    return Star(order_lines(silver[SALES]), customer_dimension(silver), product_dimension(silver))
+    parts = [
+        lambda: order_lines(silver[SALES]),
+        lambda: customer_dimension(silver),
+        lambda: product_dimension(silver),
+    ]
+    return Star(*run_together(silver.spark, parts))
 
 
 def stored_star(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Star:

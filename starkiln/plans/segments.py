@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starkiln.functions.bands import COST_RANGES, LIFE_STAGES, SPENDING_TIERS, Bands, SpendingTiers
 from starkiln.functions.dates import calendar_years
 from starkiln.functions.money import percent_text, ratio
+from starkiln.operators.distinct import totals_with_key_counts
 from starkiln.operators.joins import Lookup
 from starkiln.operators.subtotals import subtotals
 from starkiln.plans.exploration import count_by
@@ -88,16 +89,16 @@ def segment_revenue_matrix(
     )
     keys = ["customer_key", "product_key"]
     matched = star.dated().sales(*keys).dropna(subset=keys)
-    return (
-        buyers.attach(levels.attach(matched))
-        .groupBy("customer_status", "age_category", "product_level")
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_distinct("customer_key").alias("total_customers"),
-            F.count_distinct("product_key").alias("total_products"),
-            F.sum("sales_amount").alias("total_sales"),
-        )
-        .withColumn("sales_share", ratio("total_sales", _sales_of_all_groups()))
+    labelled = ["customer_status", "age_category", "product_level"]
+    cells = totals_with_key_counts(
+        buyers.attach(levels.attach(matched)),
+        by=labelled,
+        sums={"line_count": F.lit(1), "total_sales": "sales_amount"},
+        keys={"total_customers": "customer_key", "total_products": "product_key"},
+    )
+    share = ratio("total_sales", _sales_of_all_groups()).alias("sales_share")
+    return cells.select(
+        *labelled, "line_count", "total_customers", "total_products", "total_sales", share
     )
 
 

@@ -135,7 +135,7 @@ def cleanse_table(table: str, raw: DataFrame, as_of: date) -> DataFrame:
 
 def cleanse(bronze: Layer, as_of: date) -> Layer:
     """The silver layer as plans over ``bronze``, without storing anything."""
-    return Layer(lambda table: cleanse_table(table, bronze[table], as_of))
+    return Layer(bronze.spark, lambda table: cleanse_table(table, bronze[table], as_of))
 
 
 def stamp_load_time(rows: DataFrame, loaded_at: datetime) -> DataFrame:

@@ -46,6 +46,7 @@ class DerivedDimension:
         self.key = key
         self.link = link
         self._key_order = key_order
+        self._lookups: dict[tuple[str, ...], Lookup] = {}
 
     @cached_property
     def keyed(self) -> DataFrame:
@@ -60,6 +61,11 @@ class DerivedDimension:
         return source.select(self.link, *attributes)
 
     def lookup(self, attributes: Sequence[str]) -> Lookup:
+        if tuple(attributes) not in self._lookups:
+            self._lookups[tuple(attributes)] = self._build_lookup(attributes)
+        return self._lookups[tuple(attributes)]
+
+    def _build_lookup(self, attributes: Sequence[str]) -> Lookup:
         """A join that adds no column still multiplies lines, but only by the repeated links."""
         table = self.select(attributes)
         lookup = Lookup(table if self.key in attributes else materialize(table), self.link)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starkiln.functions.bands import segment
 from starkiln.functions.money import percent, ratio
+from starkiln.operators.distinct import totals_with_key_counts
 from starkiln.plans.star import Star
 from starkiln.schemas import MONEY_TOTAL
 
@@ -42,18 +43,13 @@ def running_sales_all_time(star: Star) -> DataFrame:
 
     That mean is cumulative, and every year weighs the same in it however much it sold.
     """
-    years = (
-        star.dated()
-        .sales()
-        .groupBy(F.trunc("order_date", "year").alias("order_date"))
-        .agg(F.sum("sales_amount").alias("total_sales"), _mean_price())
-    )
-    to_date = Window.orderBy("order_date")
+    years = star.dated().totals("order_year", total_sales="sales_amount", **_price_sums())
+    to_date = Window.orderBy("order_year")
     return years.select(
-        "order_date",
+        F.expr("make_date(order_year, 1, 1) AS order_date"),
         "total_sales",
         F.sum("total_sales").over(to_date).cast(MONEY_TOTAL).alias("running_total_sales"),
-        F.avg("avg_price").over(to_date).alias("moving_avg"),
+        F.avg(_mean_price()).over(to_date).alias("moving_avg"),
     )
 
 
@@ -84,24 +80,23 @@ def product_yoy_performance(star: Star) -> DataFrame:
 
 
 def _trend(star: Star, period: str) -> DataFrame:
-    return (
-        star.dated()
-        .sales("customer_key", "product_key")
-        .groupBy(period)
-        .agg(
-            F.sum("sales_amount").alias("total_sales"),
-            F.count_distinct("customer_key").alias("total_customer"),
-            F.count_distinct("product_key").alias("total_products"),
-            F.sum("quantity").alias("total_qty"),
-            _mean_price(),
-        )
-        .orderBy(period)
+    totals = totals_with_key_counts(
+        star.dated().sales("customer_key", "product_key"),
+        by=[period],
+        sums={"total_sales": "sales_amount", "total_qty": "quantity", **_price_sums()},
+        keys={"total_customer": "customer_key", "total_products": "product_key"},
     )
+    measures = ["total_sales", "total_customer", "total_products", "total_qty"]
+    return totals.select(period, *measures, _mean_price().alias("avg_price")).orderBy(period)
+
+
+def _price_sums() -> dict[str, str | Column]:
+    return {"price_sum": "price", "priced_lines": F.isnotnull("price").cast("int")}
 
 
 def _mean_price() -> Column:
-    """``avg`` of a decimal would round to six places."""
-    return ratio(F.sum("price"), F.count("price")).alias("avg_price")
+    """From the sums, because ``avg`` of a decimal would round to six places."""
+    return ratio("price_sum", "priced_lines")
 
 
 def _by_sign(value: Column, positive: str, negative: str, otherwise: str) -> Column:

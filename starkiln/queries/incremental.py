@@ -18,7 +18,7 @@ from starkiln.queries.loads import (
 )
 from starkiln.queries.sql import using
 from starkiln.schemas import CUSTOMERS, PRODUCTS, SALES
-from starkiln.session import run_together
+from starkiln.session import materialize, run_together
 from starkiln.sources.archive import delivered_rows, delivery_numbers, read_archive
 from starkiln.sources.layers import read_bronze
 from starkiln.sources.tables import Partitioning
@@ -36,7 +36,7 @@ def _awaiting_merge(
     first, last = archive.agg(F.min("delivery_no"), F.max("delivery_no")).first()
 
     def store_old() -> None:
-        old = delivered_rows(archive, table, first)
+        old = materialize(delivered_rows(archive, table, first))
         draft_silver_table(warehouse, table, old, REPORTING_DATE, partitioning=layout).commit()
 
     def land_new() -> None:

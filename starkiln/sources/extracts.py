@@ -6,27 +6,17 @@ quoting, so quotes are data. Padding is kept, an empty field is null, and blank
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    DecimalType,
-    IntegralType,
-    StringType,
-    TimestampNTZType,
-    VarcharType,
-)
+from pyspark.sql.types import StringType
 
 from starkiln.schemas import SOURCES, Columns, stored_schema
 from starkiln.sources.folders import Folder
+from starkiln.sources.formats import line_pattern
 
 SOURCE_FILE = "source_file"
 
-_DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _PIECE_OF_FILE = r"\.piece[0-9]+/[^/]+$"
 
 
@@ -34,57 +24,50 @@ _PIECE_OF_FILE = r"\.piece[0-9]+/[^/]+$"
 class CheckedLines:
     """Lines of one source, ready to be sorted into typed rows and rejects.
 
-    ``lines`` has the ``line_text``, its ``fields`` as text (null if their number is wrong), and any
-    columns that say where the line came from; those can be carried over by name.
+    ``lines`` has the ``line_text``, its ``fields`` as an array of text, and any columns that say
+    where the line came from; those can be carried over by name.
     """
 
     lines: DataFrame
     columns: Columns
+    sep: str = ","
 
     def accepted(self, *origin: str) -> DataFrame:
         """One typed row per good line."""
-        typed = [
-            value.try_cast(field.dataType)
-            for value, field in zip(self._fields(), stored_schema(self.columns))
-        ]
-        good = self.lines.where(F.isnull(self._reason()))
-        return good.select(*origin, *typed).toDF(*origin, *self.columns)
+        return self.lines.where(self._fits(self.columns)).select(*origin, *self._typed())
 
     def rejected(self, *origin: str) -> DataFrame:
         """Each bad line's text with its first fault: field_count, bad_value or too_long."""
-        judged = self.lines.select(*origin, "line_text", self._reason().alias("reason"))
-        return judged.where(F.isnotnull("reason"))
-
-    def _fields(self) -> list[Column]:
-        return [F.expr(f"nullif(fields[{index}], '')") for index in range(len(self.columns))]
-
-    def _reason(self) -> Column:
-        bad_values, too_long = [], []
-        for value, kind in zip(self._fields(), self.columns.values()):
-            if isinstance(kind, VarcharType):
-                too_long.append(F.length(value) > kind.length)
-            elif not isinstance(kind, StringType):
-                typed = F.when(F.rlike(value, F.lit(rf"\A{_format(kind)}\z")), value.try_cast(kind))
-                bad_values.append(F.nvl2(value, F.isnull(typed), F.lit(False)))
+        bad = self.lines.where(~self._fits(self.columns))
+        return bad.select(*origin, "line_text", self._fault().alias("reason"))
+
+    def judged(self, *origin: str) -> DataFrame:
+        """Both in one pass: the typed columns, and a struct ``reject`` that is null if good."""
+        reject = F.struct(*origin, "line_text", self._fault().alias("reason"))
+        verdict = F.when(~self._fits(self.columns), reject).alias("reject")
+        return self.lines.select(*self._typed(), verdict)
+
+    def _typed(self) -> list[Column]:
+        return [
+            F.expr(
+                f"try_cast(nullif(get(fields, {index}), '') AS {field.dataType.simpleString()})"
+                f" AS `{field.name}`"
+            )
+            for index, field in enumerate(stored_schema(self.columns))
+        ]
+
+    def _fault(self) -> Column:
+        """What is wrong with a bad line, found by how far the rules must be relaxed to admit it."""
+        any_length = {field.name: field.dataType for field in stored_schema(self.columns)}
+        any_text = dict.fromkeys(self.columns, StringType())
         return (
-            F.when(F.isnull("fields"), "field_count")
-            .when(reduce(or_, bad_values, F.lit(False)), "bad_value")
-            .when(reduce(or_, too_long, F.lit(False)), "too_long")
+            F.when(self._fits(any_length), "too_long")
+            .when(self._fits(any_text), "bad_value")
+            .otherwise("field_count")
         )
 
-
-def _format(kind: DataType) -> str:
-    """How a value must be written. Casts alone would also take ``1e3``, ``+5`` or ``2024-3``."""
-    if isinstance(kind, IntegralType):
-        return "-?[0-9]+"
-    if isinstance(kind, DecimalType):
-        fraction = rf"(\.[0-9]{{1,{kind.scale}}})?" if kind.scale else ""
-        return f"-?[0-9]{{1,{kind.precision - kind.scale}}}{fraction}"
-    if isinstance(kind, DateType):
-        return _DAY
-    if isinstance(kind, TimestampNTZType):
-        return _DAY + "( [0-9]{2}:[0-9]{2}:[0-9]{2})?"
-    raise TypeError(f"extracts cannot carry {kind.simpleString()} fields")
+    def _fits(self, columns: Columns) -> Column:
+        return F.rlike("line_text", F.lit(line_pattern(columns, self.sep)))
 
 
 def read_extract(
@@ -113,9 +96,9 @@ def read_extract(
     lines = scanned.select(
         F.regexp_replace("_metadata.file_path", _PIECE_OF_FILE, ""),
         F.coalesce("_misshapen", F.array_join(fields, sep, "")),
-        F.when(F.isnull("_misshapen"), fields),
+        fields,
     )
-    return CheckedLines(lines.toDF(SOURCE_FILE, "line_text", "fields"), columns)
+    return CheckedLines(lines.toDF(SOURCE_FILE, "line_text", "fields"), columns, sep)
 
 
 def csv_ingest(
@@ -127,10 +110,7 @@ def csv_ingest(
 
 def split_lines(lines: DataFrame, columns: Columns) -> CheckedLines:
     """Check comma-separated lines that are already rows, with their text in ``line_text``."""
-    # Exploding a one-element array keeps the optimizer from repeating the split for every field.
-    split = lines.withColumn("fields", F.explode(F.array(F.split("line_text", ","))))
-    complete = F.when(F.size("fields") == len(columns), F.col("fields"))
-    return CheckedLines(split.withColumn("fields", complete), columns)
+    return CheckedLines(lines.withColumn("fields", F.split("line_text", ",")), columns)
 
 
 def extract_paths(spark: SparkSession, folder: str, table: str, depth: int = 1) -> list[str]:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starkiln.schemas import BRONZE_SCHEMAS
 from starkiln.session import run_together
@@ -12,18 +13,35 @@ from starkiln.session import run_together
 class Layer:
     """Tables by name. Each is opened on first use, so a plan touches only those that it needs."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+        self.spark = spark
         self._open_table = cache(open_table)
 
     def __getitem__(self, table: str) -> DataFrame:
         return self._open_table(table)
 
+    def collated(self, collation: str) -> "Layer":
+        """The same tables with text that joins, groups and sorts under a Spark collation.
+
+        Text is compared exactly by default. ``UTF8_LCASE_RTRIM`` ignores case and trailing spaces,
+        as many relational databases do.
+        """
+
+        def collate(table: str) -> DataFrame:
+            rows = self[table]
+            texts = [name for name, kind in rows.dtypes if kind == "string"]
+            return rows.withColumns({name: F.collate(name, collation) for name in texts})
+
+        return Layer(self.spark, collate)
+
 
 def read_bronze(spark: SparkSession, data_dir: str) -> Layer:
     """Raw tables kept as ``<data_dir>/<table>.parquet``, each a file or a folder of files."""
-    return Layer(
-        lambda table: spark.read.schema(BRONZE_SCHEMAS[table]).parquet(table_path(data_dir, table))
-    )
+
+    def read(table: str) -> DataFrame:
+        return spark.read.schema(BRONZE_SCHEMAS[table]).parquet(table_path(data_dir, table))
+
+    return Layer(spark, read)
 
 
 def check_bronze_columns(spark: SparkSession, data_dir: str) -> None:

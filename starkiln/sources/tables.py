@@ -6,12 +6,14 @@ up the table. Each table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
+from functools import cache
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starkiln.sources import catalog
@@ -36,6 +38,11 @@ class Partitioning(NamedTuple):
     def ddl(self) -> str:
         return f"{self.name} {self.kind}"
 
+    def is_among(self, values: Collection) -> Column:
+        """Whether a row lies in one of the given partitions, of which one may be null."""
+        known = [value for value in values if value is not None]
+        return F.nvl2(self.value, self.value.isin(known), F.lit(None in values))
+
 
 class Draft(NamedTuple):
     """Rows that are written and can be read back, but belong to no table until ``commit``."""
@@ -58,6 +65,17 @@ class Version:
     folders: dict[str, str] = field(default_factory=dict)
     mark: str | None = None
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+
+class _Written(NamedTuple):
+    target: OwnFolder
+    schema: StructType
+    folders: dict[str, str]
+    partition_column: str | None = None
+
 
 class Table:
     """The table stored under ``location``, kept queryable as ``sql_name`` if one is given."""
@@ -90,48 +108,60 @@ class Table:
 
     def read(self) -> DataFrame:
         version = self._existing_version()
-        return self._scan(version.schema, version.folders.values())
+        return self._scan(version.columns, version.folders.values())
 
-    def draft(
-        self, rows: DataFrame, partitioning: Partitioning | None = None, mark: str | None = None
-    ) -> Draft:
+    def draft(self, rows: DataFrame, partitioning: Partitioning | None = None) -> Draft:
         """Write rows that will replace the whole table."""
-        return self._draft(rows, lambda label: False, partitioning, mark=mark)
+        return self._draft(self._write(rows, partitioning))
 
     def replace(
         self, rows: DataFrame, partitioning: Partitioning | None = None, mark: str | None = None
     ) -> None:
-        self.draft(rows, partitioning, mark).commit()
+        self._draft(self._write(rows, partitioning), mark=mark).commit()
+
+    def draft_sifted(self, rows: DataFrame, reject: str, mark: str) -> tuple[Draft, DataFrame]:
+        """Draft the rows whose struct ``reject`` is null, and return the others' ``reject`` fields.
+
+        One write sorts both into separate folders, so a costly input is computed only once.
+        """
+        target = OwnFolder(self.spark, self._path(""))
+        rows.withColumn("kept", F.isnull(reject)).write.partitionBy("kept").parquet(target.path)
+        folders = _partition_folders(target)
+        kept = {_WHOLE: folders.pop("true")} if "true" in folders else {}
+        rejects = self._scan(rows.select(reject).schema, folders.values()).select(f"{reject}.*")
+        return self._draft(_Written(target, rows.drop(reject).schema, kept), mark=mark), rejects
 
     def draft_part(self, rows: DataFrame, part: str) -> Draft:
         """Write rows that will be added as a named part, or replace the part of that name."""
         if self.version().partition_column not in (None, _APPENDED):
             raise ValueError(f"{self.location} is partitioned; replace its partitions instead")
-        return self._draft(rows, lambda label: label != part, part=part, mark=part)
+        written = self._write(rows)
+        named = written._replace(folders={part: written.target.name}, partition_column=_APPENDED)
+        return self._draft(named, replaced={part}, mark=part)
 
     def append(self, rows: DataFrame, part: str) -> None:
         self.draft_part(rows, part).commit()
 
-    def partition_by(self, partitioning: Partitioning) -> None:
-        """Rewrite the table into the given partitions, unless it has them already."""
-        version = self._existing_version()
-        if version.folders and version.partition_column != partitioning.ddl:
-            self.replace(self.read(), partitioning)
-
-    def read_partitions(self, partitioning: Partitioning, values: Iterable) -> DataFrame:
-        """Read only the folders of the given partition values."""
-        self.partition_by(partitioning)
-        version = self.version()
-        labels = _labels(values) & version.folders.keys()
-        return self._scan(version.schema, [version.folders[label] for label in sorted(labels)])
+    def read_partitions(self, partitioning: Partitioning, values: Collection) -> DataFrame:
+        """The rows of the given partitions; a table cut that way reads only their folders."""
+        if not self._has_layout(partitioning):
+            return self.read().where(partitioning.is_among(values))
+        version, labels = self.version(), _labels(values)
+        folders = [folder for label, folder in version.folders.items() if label in labels]
+        return self._scan(version.columns, folders)
 
     def replace_partitions(
-        self, rows: DataFrame, partitioning: Partitioning, values: Iterable
+        self, rows: DataFrame, partitioning: Partitioning, values: Collection
     ) -> None:
-        """Make ``rows`` the contents of the given partitions; all other files stay untouched."""
-        self.partition_by(partitioning)
-        replaced = _labels(values)
-        self._draft(rows, lambda label: label not in replaced, partitioning).commit()
+        """Make ``rows`` the contents of the given partitions; all other files stay untouched.
+
+        A table that is not yet cut that way is rewritten in full, once.
+        """
+        if self._has_layout(partitioning):
+            self._draft(self._write(rows, partitioning), replaced=_labels(values)).commit()
+        else:
+            others = self.read().where(~partitioning.is_among(values))
+            self.replace(others.unionByName(rows), partitioning)
 
     def compact(self) -> None:
         """Merge the small files of many appended parts into one folder."""
@@ -143,7 +173,7 @@ class Table:
         version = self.version()
         if self.sql_name is None or version.schema is None:
             return
-        schema, nowhere = StructType.fromJson(version.schema), f"{self.location}/empty"
+        schema, nowhere = version.columns, f"{self.location}/empty"
         paths = {label: self._path(folder) for label, folder in version.folders.items()}
         if version.partition_column and paths:
             catalog.point_partitions(
@@ -159,33 +189,40 @@ class Table:
         stored = Folder(self.spark, self._path("")).entries()
         return [self._path(entry.name) for entry in stored if entry.name not in used]
 
-    def _draft(
-        self,
-        rows: DataFrame,
-        keeps: Callable[[str], bool],
-        partitioning: Partitioning | None = None,
-        part: str | None = None,
-        mark: str | None = None,
-    ) -> Draft:
+    def _write(self, rows: DataFrame, by: Partitioning | None = None) -> _Written:
+        """Rebalancing merges small partitions into few files and spreads a large one over tasks."""
         target = OwnFolder(self.spark, self._path(""))
-        schema = rows.schema.toNullable().jsonValue()
-        if partitioning:
-            written, column = _write_partitions(rows, partitioning, target), partitioning.ddl
-        else:
+        if by is None:
             rows.write.parquet(target.path)
-            written, column = {part or _WHOLE: target.name}, _APPENDED if part else None
+            return _Written(target, rows.schema, {_WHOLE: target.name})
+        balanced = rows.withColumn(by.name, by.value).hint("rebalance", by.name)
+        balanced.write.partitionBy(by.name).parquet(target.path)
+        return _Written(target, rows.schema, _partition_folders(target), by.ddl)
+
+    def _draft(
+        self, written: _Written, replaced: set[str] | None = None, mark: str | None = None
+    ) -> Draft:
+        """The written folders will take the place of the ``replaced`` ones, by default of all."""
+        if replaced is not None and not written.folders.keys() <= replaced:
+            raise ValueError(f"rows for {self.location} lie outside the replaced partitions")
 
         def commit() -> None:
             old = self.version()
-            kept = {label: folder for label, folder in old.folders.items() if keeps(label)}
-            if kept.keys() & written.keys():
-                raise ValueError(f"rows for {self.location} lie outside the replaced partitions")
-            table_id = old.table_id or uuid4().hex
-            new = Version(old.number + 1, table_id, schema, column, kept | written, mark or old.mark)
-            self._last_used[target] = new.number
-            self._save(new)
+            gone = old.folders if replaced is None else replaced
+            kept = {label: folder for label, folder in old.folders.items() if label not in gone}
+            self._last_used[written.target] = old.number + 1
+            self._save(
+                Version(
+                    number=old.number + 1,
+                    table_id=old.table_id or uuid4().hex,
+                    schema=written.schema.toNullable().jsonValue(),
+                    partition_column=written.partition_column,
+                    folders=kept | written.folders,
+                    mark=mark or old.mark,
+                )
+            )
 
-        return Draft(lambda: self._scan(schema, written.values()), commit)
+        return Draft(cache(lambda: self._scan(written.schema, written.folders.values())), commit)
 
     def _save(self, version: Version) -> None:
         self._versions.create_text(f"{version.number:010}.json", json.dumps(asdict(version)))
@@ -209,20 +246,21 @@ class Table:
             raise FileNotFoundError(f"no table is stored at {self.location}")
         return version
 
-    def _scan(self, schema: dict, folders: Iterable[str]) -> DataFrame:
-        declared, paths = StructType.fromJson(schema), [self._path(name) for name in folders]
+    def _has_layout(self, partitioning: Partitioning) -> bool:
+        version = self._existing_version()
+        return not version.folders or version.partition_column == partitioning.ddl
+
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        paths = [self._path(folder) for folder in folders]
         if not paths:
-            return literal_rows(self.spark, [], declared)
-        return self.spark.read.schema(declared).parquet(*paths)
+            return literal_rows(self.spark, [], schema.toNullable())
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _path(self, folder: str) -> str:
         return f"{self.location}/data/{folder}"
 
 
-def _write_partitions(rows: DataFrame, by: Partitioning, target: OwnFolder) -> dict[str, str]:
-    """Rebalancing merges small partitions into few files and spreads a large one over tasks."""
-    balanced = rows.withColumn(by.name, by.value).hint("rebalance", by.name)
-    balanced.write.partitionBy(by.name).parquet(target.path)
+def _partition_folders(target: OwnFolder) -> dict[str, str]:
     return {name.partition("=")[2]: f"{target.name}/{name}" for name, _ in target.entries()}
 
 

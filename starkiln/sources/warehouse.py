@@ -46,7 +46,7 @@ class Warehouse:
 
     def layer(self, layer: str) -> Layer:
         """The business columns of the stored bronze or silver tables."""
-        return Layer(lambda table: self.read(layer, table).drop(LOAD_TIME))
+        return Layer(self.spark, lambda table: self.read(layer, table).drop(LOAD_TIME))
 
     def tables(self, layer: str) -> dict[str, Table]:
         """Every table that has files in the layer, including dropped ones."""
