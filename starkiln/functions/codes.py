@@ -44,4 +44,5 @@ def standardize_country(column: str) -> Column:
 
 def resolve_attribute(primary: str, fallback: str, unknown: str = UNKNOWN) -> Column:
     """Take the leading system's value if it knows one, else the other system's."""
-    return F.coalesce(F.nullif(primary, F.lit(unknown)), fallback, F.lit(unknown))
+    leading = F.col(primary)
+    return F.coalesce(F.when(leading != unknown, leading), fallback, F.lit(unknown))

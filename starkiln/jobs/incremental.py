@@ -9,7 +9,7 @@ from starkiln.functions.money import total_or_zero
 from starkiln.jobs.runs import utc_now
 from starkiln.jobs.upserts import DEFAULT_BUCKETS, key_buckets, upsert
 from starkiln.operators.changes import CHANGE_TYPE, changes_by_group, changes_by_key
-from starkiln.operators.joins import broadcast_if_small, match_keys
+from starkiln.operators.joins import broadcast_if_small, is_among, match_keys
 from starkiln.operators.ordering import surrogate_keys
 from starkiln.plans import silver
 from starkiln.schemas import CUSTOMERS, LOAD_TIME, PRODUCTS, SALES, SILVER_SCHEMAS, SOURCES
@@ -60,8 +60,8 @@ def refresh_sales_months(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     changes = materialize(changes_by_group(table.read(), incoming, month))
     changed = [row.order_month for row in changes.where("added_rows + removed_rows > 0").collect()]
     if changed:
-        rewritten = silver.stamp_load_time(incoming.where(months.is_among(changed)), utc_now())
-        table.replace_partitions(rewritten, months, changed)
+        rewritten = incoming.where(is_among(months.value, changed))
+        table.replace_partitions(silver.stamp_load_time(rewritten, utc_now()), months, changed)
 
     counts = ["old_rows", "new_rows", "added_rows", "removed_rows"]
     return (

@@ -48,8 +48,8 @@ def check_int_dates(rows: DataFrame, column: str) -> DataFrame:
 
 def check_sales_consistency(rows: DataFrame, sales: str, quantity: str, price: str) -> DataFrame:
     """The distinct triples that are incomplete, not positive or do not multiply out, by sales."""
-    triples = rows.select(sales, quantity, price)
-    return triples.where(is_inconsistent_amount(sales, quantity, price)).distinct().orderBy(sales)
+    triple = sales, quantity, price
+    return rows.select(*triple).where(is_inconsistent_amount(*triple)).distinct().orderBy(*triple)
 
 
 def check_date_range(rows: DataFrame, column: str, earliest: date, latest: date) -> DataFrame:

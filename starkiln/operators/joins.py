@@ -1,93 +1,176 @@
 """Joins of a very large table to a side that may or may not be small."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Iterable, Sequence
+from functools import cached_property, partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from starkiln.session import materialize, run_together
+
 BROADCAST_LIMIT_SETTING = "spark.starkiln.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 HOT_KEY_SAMPLE = 0.01
 MAX_HOT_KEYS = 1000
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a flat table's uncompressed size and compare it with the broadcast limit.
-
-    Size estimates are no bound, since files of repeated values compress to almost nothing.
-    Measuring scans the table, so pass one that is stored or checkpointed.
-    """
-    row_bytes = F.lit(8 * (len(table.columns) + 1))
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= _broadcast_limit(table.sparkSession)
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it fits; otherwise leave the join to a shuffle."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+SALTS_PER_TASK = 4
 
 
 class Lookup:
-    """A stored table, measured once, that any number of larger tables can be left-joined to.
+    """A table that any number of larger tables can be left-joined to.
 
-    Within the broadcast limit the large side is not shuffled at all. Beyond it both sides are,
-    and the rows of frequent keys and of the null key are salted over all tasks.
+    If it is small enough to broadcast, the large side is not shuffled at all. Otherwise both sides
+    are, with their frequent keys salted over all tasks. Finding out which scans the table, so pass
+    one that is stored or checkpointed.
     """
 
     def __init__(self, table: DataFrame, on: str):
         self.table = table
         self.on = on
-        self.is_small = fits_broadcast(table)
+        self._broadcast = for_broadcast(table)
+
+    @property
+    def is_small(self) -> bool:
+        return self._broadcast is not None
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Left-join ``rows`` to the table: unmatched rows stay, and repeated keys multiply."""
+    def attach(self, rows: DataFrame, hot_keys: Collection | None = None) -> DataFrame:
+        """Left-join ``rows`` to the table: unmatched rows stay, and repeated keys multiply.
+
+        ``rows`` are sampled for their ``hot_keys`` unless these are given.
+        """
         if self.is_small:
-            return rows.join(F.broadcast(self.table), self.on, "left")
-        return salted_left_join(rows, self.table, self.on)
+            return rows.join(self._broadcast, self.on, "left")
+        hot_keys = frequent_keys(rows, self.on) if hot_keys is None else hot_keys
+        return salted_left_join(rows, self.table, self.on, hot_keys, self._own_hot_keys)
+
+    @cached_property
+    def _own_hot_keys(self) -> list:
+        return frequent_keys(self.table, self.on)
+
 
+def attach_all(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
+    """Attach several lookups, sampling ``rows`` as given so that no sample repeats a join."""
+    joined = rows
+    for lookup in lookups:
+        joined = lookup.attach(joined, () if lookup.is_small else frequent_keys(rows, lookup.on))
+    return joined
 
-def salted_left_join(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
-    """A shuffled left join in which no key of ``rows`` can overload one task.
 
-    A sample picks the keys that would fill more than half a task. Their rows are spread by a salt,
-    and only their matches in ``table`` are copied to each salt. The result is exact whichever
-    keys are picked. The salt is not random, so a retried task sends each row the same way.
+def left_join_peers(rows: DataFrame, peers: Sequence[DataFrame], on: str) -> DataFrame:
+    """Left-join tables about as large as ``rows``, where forcing a broadcast would gain nothing.
+
+    Without hot keys all joins share one shuffle of ``rows``. A key that is hot in one peer makes
+    the joined rows hot for the next.
+    """
+    if all(map(_within_spark_threshold, peers)):
+        return reduce(lambda joined, peer: joined.join(peer, on, "left"), peers, rows)
+    joined = materialize(rows)
+    samples = [partial(frequent_keys, table, on) for table in (joined, *peers)]
+    hot_so_far, *hot_in_peers = run_together(rows.sparkSession, samples)
+    for peer, hot_in_peer in zip(peers, hot_in_peers):
+        joined = salted_left_join(joined, peer, on, hot_so_far, hot_in_peer)
+        hot_so_far = [*hot_so_far, *hot_in_peer]
+    return joined
+
+
+def salted_left_join(
+    left: DataFrame, right: DataFrame, on: str, hot_left: Collection, hot_right: Collection = ()
+) -> DataFrame:
+    """A shuffled left join in which the given keys cannot overload one task.
+
+    A hot key's rows are spread by a salt, and only that key's rows on the other side are copied
+    to each salt. The result is exact for any ``hot_left``, and for any ``hot_right`` that occurs in
+    ``right``. The salt is not random, so a retried task sends each row the same way.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = 4 * tasks
-    key = F.col(on)
-    is_hot = key.isin(frequent_keys(rows, on, share=1 / min(2 * tasks, MAX_HOT_KEYS)))
-    spread = F.pmod(F.spark_partition_id(), salts)
-    salted = rows.withColumn("_salt", F.when(is_hot | key.isNull(), spread).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copied.hint("merge"), [on, "_salt"], "left").drop("_salt")
+    hot_right = [key for key in hot_right if key is not None]
+    if not hot_left and not hot_right:
+        return left.join(right, on, "left")
+
+    salts = SALTS_PER_TASK * _shuffle_tasks(left.sparkSession)
+    spreads_right = is_among(F.col(on), hot_right)
+    spreads_left = is_among(F.col(on), hot_left) & ~spreads_right
+
+    def salted(rows: DataFrame, spreads: Column, copies: Column) -> DataFrame:
+        lowest = F.when(spreads, F.pmod("_origin", salts)).otherwise(0)
+        highest = F.when(copies, salts - 1).otherwise(lowest)
+        located = rows.withColumn("_origin", F.spark_partition_id())
+        return located.withColumn("_salt", F.explode(F.sequence(lowest, highest))).drop("_origin")
+
+    partners = right.where(F.isnotnull(on)).withColumn("_matched", F.lit(True))
+    return (
+        salted(left, spreads_left, spreads_right)
+        .join(salted(partners, spreads_right, spreads_left).hint("merge"), [on, "_salt"], "left")
+        .where(F.col("_matched") | ~spreads_right)
+        .drop("_salt", "_matched")
+    )
 
 
-def frequent_keys(rows: DataFrame, key: str, share: float) -> list:
-    """The non-null keys that hold over ``share`` of a sample; there are fewer than 1 / share."""
-    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
-    threshold = counts.select(F.sum("count") * share).scalar()
-    frequent = counts.where(F.col("count") > threshold).collect()
-    return [row[key] for row in frequent if row[key] is not None]
+def frequent_keys(rows: DataFrame, key: str) -> list:
+    """The keys, null included, that a sample expects to fill over half a task; at most 1000."""
+    share = 1 / min(2 * _shuffle_tasks(rows.sparkSession), MAX_HOT_KEYS)
+    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count().toDF("key", "n")
+    threshold = counts.select(F.sum("n") * share).scalar()
+    return [row.key for row in counts.where(F.col("n") > threshold).collect()]
 
 
 def repeated_keys(table: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` whose non-null key occurs more than once."""
-    repeated = table.groupBy(key).count().where("count > 1")
-    return table.join(repeated, key, "left_semi")
+    """The rows of a stored ``table`` whose non-null key occurs more than once."""
+    repeated = Lookup(materialize(table.groupBy(key).count().where("count > 1")), key)
+    return repeated.attach(table).where(F.isnotnull("count")).drop("count")
 
 
 def match_keys(rows: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame:
-    """Semi- or anti-join ``rows`` to a one-column table of keys, where null matches null."""
+    """Semi- or anti-join ``rows`` to a one-column table of keys, where null matches null.
+
+    Both sides get a shuffle of their own, which lets adaptive execution split a hot key's rows.
+    """
     return rows.join(keys.toDF("_key"), F.equal_null(on, "_key"), how)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    """A session that switches automatic broadcasts off gets no deliberate ones either."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+def is_among(value: Column, values: Collection) -> Column:
+    """Like ``isin``, but null is a value that can be listed, and the answer is never null."""
+    known = [listed for listed in values if listed is not None]
+    return F.nvl2(value, value.isin(known), F.lit(None in values))
+
+
+def for_broadcast(table: DataFrame) -> DataFrame | None:
+    """The flat table as the side of a broadcast join, or None if it is too large for one.
+
+    Within Spark's own threshold it needs no hint. A hint overrides that check, so it is given
+    only after measuring the uncompressed size and finding it within the broadcast limit.
+    """
+    spark = table.sparkSession
+    if _within_spark_threshold(table):
+        return table
+    limit = int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    is_allowed = _spark_threshold(spark) >= 0
+    return F.broadcast(table) if is_allowed and _measured_bytes(table) <= limit else None
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Prepare a stored table for a broadcast if it fits; otherwise leave the join to a shuffle."""
+    small = for_broadcast(table)
+    return table if small is None else small
+
+
+def _within_spark_threshold(table: DataFrame) -> bool:
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _spark_threshold(table.sparkSession)
+
+
+def _spark_threshold(spark: SparkSession) -> int:
+    """In bytes; negative if the session has switched broadcasts off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _measured_bytes(table: DataFrame) -> int:
+    row_bytes = F.lit(8 * (len(table.columns) + 1))
+    for field in table.schema:
+        if isinstance(field.dataType, StringType):
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -65,8 +65,9 @@ def total_orders(star: Star) -> DataFrame:
 def ordering_customers(star: Star) -> DataFrame:
     """How many members of the customer dimension have placed an order."""
     link = star.customers.link
-    buyers = star.customers.members.join(star.lines.select(link).distinct(), link, "left_semi")
-    return buyers.agg(F.count("*").alias("total_cust_with_orders"))
+    members = star.customers.members.groupBy(link).count()
+    buyers = members.join(star.lines.select(link).distinct(), link, "left_semi")
+    return buyers.agg(F.zeroifnull(F.sum("count")).alias("total_cust_with_orders"))
 
 
 def key_metrics(star: Star) -> DataFrame:
@@ -123,7 +124,7 @@ def quantity_by_country(star: Star) -> DataFrame:
 def quantity_by_country_product(star: Star) -> DataFrame:
     """Units per country and product name; products that share a name are added together."""
     units = star.totals("country", "product_name", quantity_sold="quantity")
-    return units.orderBy("country", F.desc("quantity_sold"))
+    return units.orderBy("country", F.desc("quantity_sold"), "product_name")
 
 
 def top_products(star: Star, n: int = 5) -> DataFrame:

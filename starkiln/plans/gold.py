@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from starkiln.functions.codes import resolve_attribute
+from starkiln.operators.joins import Lookup, left_join_peers
 from starkiln.operators.versions import current_versions
 from starkiln.plans.star import DerivedDimension, Star, StoredDimension
 from starkiln.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
-from starkiln.session import run_together
 from starkiln.sources.layers import Layer
 
 DIM_CUSTOMERS = "dim_customers"
@@ -53,18 +53,32 @@ SURROGATE_KEYS = {"product_number": "product_key", "customer_id": "customer_key"
 FACT_COLUMNS = tuple(SURROGATE_KEYS.get(name, name) for name in LINE_COLUMNS)
 
 
-def with_erp_rows(customers: DataFrame, erp: DataFrame) -> DataFrame:
+def with_erp_rows(customers: DataFrame, *erp_tables: DataFrame) -> DataFrame:
     """Pair each customer with every ERP row of their number, or with nulls if there is none."""
-    return customers.join(erp.withColumnRenamed("cid", "cst_key"), "cst_key", "left")
+    numbered = [erp.withColumnRenamed("cid", "cst_key") for erp in erp_tables]
+    return left_join_peers(customers, numbered, "cst_key")
 
 
-def customer_dimension(silver: Layer) -> DerivedDimension:
+def customer_members(
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame
+) -> DataFrame:
     """CRM customers with birth date and country from the ERP; on gender the CRM leads."""
-    enriched = with_erp_rows(silver[CUSTOMERS], silver[DEMOGRAPHICS])
-    enriched = with_erp_rows(enriched, silver[LOCATIONS])
+    enriched = with_erp_rows(customers, demographics, locations)
     resolved = enriched.withColumn("cst_gender", resolve_attribute("cst_gender", "gen"))
+    return _published(resolved, CUSTOMER_COLUMNS)
+
+
+def product_members(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The current version of each product, with its category."""
+    lookup = Lookup(categories.withColumnRenamed("id", "cat_id"), "cat_id")
+    return _published(lookup.attach(current_versions(products, "prd_end_dt")), PRODUCT_COLUMNS)
+
+
+def customer_dimension(silver: Layer) -> DerivedDimension:
+    """Customers are numbered by id; rows of one id can differ only in what the ERP says."""
     return DerivedDimension(
-        _published(resolved, CUSTOMER_COLUMNS),
+        lambda: customer_members(silver[CUSTOMERS], silver[DEMOGRAPHICS], silver[LOCATIONS]),
+        CUSTOMER_COLUMNS,
         key="customer_key",
         link="customer_id",
         key_order=["customer_id", "country", "gender", "birth_date"],
@@ -72,11 +86,10 @@ def customer_dimension(silver: Layer) -> DerivedDimension:
 
 
 def product_dimension(silver: Layer) -> DerivedDimension:
-    """The current version of each product, with its category."""
-    current = current_versions(silver[PRODUCTS], "prd_end_dt")
-    categorized = current.join(silver[CATEGORIES].withColumnRenamed("id", "cat_id"), "cat_id", "left")
+    """Products are numbered by start date and number, and then by all their other columns."""
     return DerivedDimension(
-        _published(categorized, PRODUCT_COLUMNS),
+        lambda: product_members(silver[PRODUCTS], silver[CATEGORIES]),
+        PRODUCT_COLUMNS,
         key="product_key",
         link="product_number",
         key_order=list(dict.fromkeys(["start_date", "product_number", *PRODUCT_COLUMNS])),
@@ -90,12 +103,7 @@ def order_lines(sales: DataFrame) -> DataFrame:
 
 def derived_star(silver: Layer) -> Star:
     """The star schema as a view of silver, for questions that cannot wait for a refresh."""
-    parts = [
-        lambda: order_lines(silver[SALES]),
-        lambda: customer_dimension(silver),
-        lambda: product_dimension(silver),
-    ]
-    return Star(*run_together(silver.spark, parts))
+    return Star(order_lines(silver[SALES]), customer_dimension(silver), product_dimension(silver))
 
 
 def stored_star(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Star:

@@ -4,15 +4,15 @@ Logically the fact is always the order lines left-joined to both dimensions. An
 attributes that it needs and gets only the joins that can affect its answer.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.dates import month_of
-from starkiln.operators.joins import Lookup, repeated_keys
+from starkiln.operators.joins import Lookup, attach_all, repeated_keys
 from starkiln.operators.ordering import surrogate_keys
 from starkiln.session import materialize, run_together
 
@@ -24,52 +24,57 @@ class StoredDimension:
         self.members = self.keyed = table
         self.key = self.link = key
 
-    def attributes_among(self, columns: Sequence[str]) -> list[str]:
-        return [name for name in columns if name in self.members.columns and name != self.key]
+    def supplies(self, columns: Sequence[str]) -> tuple[str, ...]:
+        """Those of ``columns`` that a join to this dimension would add to the lines."""
+        return tuple(name for name in columns if name in self.members.columns and name != self.key)
 
-    def select(self, attributes: Sequence[str]) -> DataFrame:
-        return self.members.select(self.link, *attributes)
-
-    def lookup(self, attributes: Sequence[str]) -> Lookup | None:
+    def lookup(self, columns: Sequence[str]) -> Lookup | None:
         """A join that adds no column and cannot multiply rows is left out."""
-        return Lookup(self.select(attributes), self.link) if attributes else None
+        wanted = self.supplies(columns)
+        return Lookup(self.members.select(self.link, *wanted), self.link) if wanted else None
 
 
+@dataclass
 class DerivedDimension:
-    """Dimension ``members`` that order lines reach by a natural key, ``link``, which may repeat.
+    """A dimension that order lines reach by a natural key, ``link``, which may repeat.
 
     Numbering takes a sort of the whole dimension, so it waits until something asks for ``key``.
     """
 
-    def __init__(self, members: DataFrame, key: str, link: str, key_order: Sequence[str]):
-        self.members = members
-        self.key = key
-        self.link = link
-        self._key_order = key_order
-        self._lookups: dict[tuple[str, ...], Lookup] = {}
+    build: Callable[[], DataFrame]
+    attributes: Collection[str]
+    key: str
+    link: str
+    key_order: Sequence[str]
+    _lookups: dict[tuple[str, ...], Lookup] = field(default_factory=dict, init=False)
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """The dimension's rows without their key."""
+        return self.build()
 
     @cached_property
     def keyed(self) -> DataFrame:
         """The members with their dense surrogate key: the dimension table."""
-        return surrogate_keys(self.members, self._key_order, self.key)
-
-    def attributes_among(self, columns: Sequence[str]) -> list[str]:
-        return [name for name in columns if name in (self.key, *self.members.columns)]
+        return surrogate_keys(self.members, self.key_order, self.key)
 
-    def select(self, attributes: Sequence[str]) -> DataFrame:
-        source = self.keyed if self.key in attributes else self.members
-        return source.select(self.link, *attributes)
+    def supplies(self, columns: Sequence[str]) -> tuple[str, ...]:
+        """Those of ``columns`` that a join to this dimension would add to the lines."""
+        offered = {self.key, *self.attributes} - {self.link}
+        return tuple(name for name in columns if name in offered)
 
-    def lookup(self, attributes: Sequence[str]) -> Lookup:
-        if tuple(attributes) not in self._lookups:
-            self._lookups[tuple(attributes)] = self._build_lookup(attributes)
-        return self._lookups[tuple(attributes)]
+    def lookup(self, columns: Sequence[str]) -> Lookup:
+        wanted = self.supplies(columns)
+        if wanted not in self._lookups:
+            self._lookups[wanted] = self._build_lookup(wanted)
+        return self._lookups[wanted]
 
-    def _build_lookup(self, attributes: Sequence[str]) -> Lookup:
+    def _build_lookup(self, wanted: tuple[str, ...]) -> Lookup:
         """A join that adds no column still multiplies lines, but only by the repeated links."""
-        table = self.select(attributes)
-        lookup = Lookup(table if self.key in attributes else materialize(table), self.link)
-        if attributes or lookup.is_small:
+        if self.key in wanted:
+            return Lookup(self.keyed.select(self.link, *wanted), self.link)
+        lookup = Lookup(materialize(self.members.select(self.link, *wanted)), self.link)
+        if wanted or lookup.is_small:
             return lookup
         return Lookup(materialize(repeated_keys(lookup.table, self.link)), self.link)
 
@@ -94,46 +99,35 @@ class Star:
 
     def sales(self, *attributes: str) -> DataFrame:
         """Fact rows with ``order_year``, ``order_month`` and the named keys and attributes."""
-        lookups = run_together(
-            self.lines.sparkSession,
-            [
-                partial(dimension.lookup, dimension.attributes_among(attributes))
-                for dimension in (self.products, self.customers)
-            ],
-        )
-        return self._joined(*lookups)
+        return attach_all(self._lines_by_period(), self._lookups(attributes))
 
     def totals(self, *by: str, **amounts: str | Column) -> DataFrame:
-        """Sum ``amounts`` of the fact by any of its columns and dimension attributes.
+        """Sum ``amounts`` of the lines by any of the fact's columns and dimension attributes.
 
         The lines are summed per product or customer first, so that the last join meets one row
         per member rather than one per line, however popular a member is.
         """
         sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-        by_product = bool(self.products.attributes_among(by))
-        first = self.customers if by_product else self.products
-        last = self.products if by_product else self.customers
-        late = last.attributes_among(by)
-        if not late:
-            return self.sales(*by).groupBy(*by).agg(*sums)
-
-        lookup, members = run_together(
-            self.lines.sparkSession,
-            [partial(first.lookup, first.attributes_among(by)), partial(last.select, late)],
-        )
-        early = [name for name in by if name not in (last.link, *late)]
-        per_member = self._joined(lookup).groupBy(last.link, *early).agg(*sums)
+        lookups = self._lookups(by)
+        last = next((lookup for lookup in lookups if len(lookup.table.columns) > 1), None)
+        lines = attach_all(self._lines_by_period(), [one for one in lookups if one is not last])
+        if last is None:
+            return lines.groupBy(*by).agg(*sums)
+
+        known = [name for name in by if name not in last.table.columns]
+        per_member = lines.groupBy(last.on, *known).agg(*sums)
         kinds = dict(per_member.dtypes)
         return (
-            per_member.join(members, last.link, "left")
+            last.attach(per_member, hot_keys=())
             .groupBy(*by)
             .agg(*[F.sum(name).cast(kinds[name]).alias(name) for name in amounts])
         )
 
-    def _joined(self, *lookups: Lookup | None) -> DataFrame:
-        rows = self.lines
-        for lookup in filter(None, lookups):
-            rows = lookup.attach(rows)
-        return rows.withColumns(
+    def _lookups(self, columns: Sequence[str]) -> list[Lookup]:
+        builds = [partial(dimension.lookup, columns) for dimension in (self.products, self.customers)]
+        return [lookup for lookup in run_together(self.lines.sparkSession, builds) if lookup]
+
+    def _lines_by_period(self) -> DataFrame:
+        return self.lines.withColumns(
             {"order_year": F.year("order_date"), "order_month": month_of("order_date")}
         )

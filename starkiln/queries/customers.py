@@ -77,14 +77,15 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 CUSTOMER_IDENTITY_GROUPS_SQL = """
     WITH RECURSIVE
     held AS (SELECT DISTINCT cst_id, cst_key FROM crm_cust_info WHERE cst_id NOT NULL),
-    linked AS (
-        SELECT one.cst_id AS here, other.cst_id AS there
-        FROM held AS one JOIN held AS other USING (cst_key) WHERE trim(cst_key, ' ') <> ''),
-    reach(cst_id, reached) AS (
-        SELECT cst_id, cst_id FROM held
-        UNION SELECT cst_id, there FROM reach JOIN linked ON here = reached)
-    SELECT cst_id, min(reached) AS group_id, count(DISTINCT reached) AS group_size
-    FROM reach GROUP BY ALL
+    tied AS (
+        SELECT cst_id, min(cst_id) OVER (PARTITION BY cst_key) AS lowest
+        FROM held WHERE trim(cst_key, ' ') <> ''),
+    linked(here, there) AS (FROM tied UNION SELECT lowest, cst_id FROM tied),
+    reach(origin, cst_id) AS (
+        SELECT cst_id, cst_id FROM held ANTI JOIN (FROM tied WHERE lowest < cst_id) USING (cst_id)
+        UNION SELECT origin, there FROM reach JOIN linked ON here = cst_id AND there > origin)
+    SELECT cst_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
+    FROM reach GROUP BY cst_id
 """
 
 

@@ -13,8 +13,7 @@ from starkiln.session import run_together
 class Layer:
     """Tables by name. Each is opened on first use, so a plan touches only those that it needs."""
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
-        self.spark = spark
+    def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open_table = cache(open_table)
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -32,7 +31,7 @@ class Layer:
             texts = [name for name, kind in rows.dtypes if kind == "string"]
             return rows.withColumns({name: F.collate(name, collation) for name in texts})
 
-        return Layer(self.spark, collate)
+        return Layer(collate)
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> Layer:
@@ -41,7 +40,7 @@ def read_bronze(spark: SparkSession, data_dir: str) -> Layer:
     def read(table: str) -> DataFrame:
         return spark.read.schema(BRONZE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
-    return Layer(spark, read)
+    return Layer(read)
 
 
 def check_bronze_columns(spark: SparkSession, data_dir: str) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starkiln.operators.joins import is_among
 from starkiln.sources import catalog
 from starkiln.sources.folders import Folder, OwnFolder
 from starkiln.sources.literals import literal_rows
@@ -38,11 +39,6 @@ class Partitioning(NamedTuple):
     def ddl(self) -> str:
         return f"{self.name} {self.kind}"
 
-    def is_among(self, values: Collection) -> Column:
-        """Whether a row lies in one of the given partitions, of which one may be null."""
-        known = [value for value in values if value is not None]
-        return F.nvl2(self.value, self.value.isin(known), F.lit(None in values))
-
 
 class Draft(NamedTuple):
     """Rows that are written and can be read back, but belong to no table until ``commit``."""
@@ -145,7 +141,7 @@ class Table:
     def read_partitions(self, partitioning: Partitioning, values: Collection) -> DataFrame:
         """The rows of the given partitions; a table cut that way reads only their folders."""
         if not self._has_layout(partitioning):
-            return self.read().where(partitioning.is_among(values))
+            return self.read().where(is_among(partitioning.value, values))
         version, labels = self.version(), _labels(values)
         folders = [folder for label, folder in version.folders.items() if label in labels]
         return self._scan(version.columns, folders)
@@ -160,7 +156,7 @@ class Table:
         if self._has_layout(partitioning):
             self._draft(self._write(rows, partitioning), replaced=_labels(values)).commit()
         else:
-            others = self.read().where(~partitioning.is_among(values))
+            others = self.read().where(~is_among(partitioning.value, values))
             self.replace(others.unionByName(rows), partitioning)
 
     def compact(self) -> None:

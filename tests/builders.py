@@ -64,7 +64,7 @@ def write_parquet(path: Path, table: str, rows) -> None:
 
 
 def bronze_of(spark, tables: dict) -> Layer:
-    return Layer(spark, lambda table: frame(spark, table, tables.get(table, [])))
+    return Layer(lambda table: frame(spark, table, tables.get(table, [])))
 
 
 def star_of(spark, tables: dict) -> Star:

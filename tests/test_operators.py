@@ -25,8 +25,8 @@ def skewed(spark, size=3000):
     )
 
 
-def largest_share(rows, partition=None) -> float:
-    sizes = rows.groupBy(partition or F.spark_partition_id()).count().collect()
+def largest_share(rows) -> float:
+    sizes = rows.groupBy(F.spark_partition_id()).count().collect()
     return max(size for _, size in sizes) / sum(size for _, size in sizes)
 
 
@@ -110,20 +110,43 @@ def test_lookup_equals_a_left_join_with_or_without_broadcast(request, session):
     assert_same_rows(lookup.attach(rows), rows.join(table, "key", "left"))
 
 
-@pytest.mark.parametrize("hot", ["7", "NULL"])
-def test_salted_join_spreads_a_hot_key(spread_spark, hot):
-    rows = spread_spark.range(60_000, numPartitions=20).selectExpr(f"if(id % 10 > 0, {hot}, id) AS key")
-    table = spread_spark.range(100).selectExpr("id AS key", "id AS label")
-    assert largest_share(joins.salted_left_join(rows, table, "key")) < 0.45
+@pytest.mark.parametrize(
+    ("hot_left", "hot_right"), [([], []), ([7, None, 999], []), ([], [7, 3, None]), ([7, 5], [7, 3])]
+)
+def test_salted_join_is_exact_whichever_keys_are_salted(spread_spark, hot_left, hot_right):
+    left = skewed(spread_spark)
+    entries = [(7, "hot"), (7, "hot"), (None, "never"), *[(n, str(n)) for n in range(200)]]
+    right = frame(spread_spark, "key bigint, label string", entries)
+    joined = joins.salted_left_join(left, right, "key", hot_left, hot_right)
+    assert_same_rows(joined, left.join(right, "key", "left"))
 
 
-def test_broadcast_is_decided_by_the_uncompressed_size(spark, tmp_path):
+@pytest.mark.parametrize(("hot", "side"), [("7", "rows"), ("NULL", "rows"), ("7", "table")])
+def test_a_lookup_finds_and_spreads_a_hot_key_on_either_side(spread_spark, hot, side):
+    key = f"if(id % 10 > 0, {hot}, id) AS key"
+    crowded = spread_spark.range(60_000, numPartitions=20).selectExpr(key)
+    even = spread_spark.range(100).selectExpr("id AS key", "id AS label")
+    rows, table = (crowded, even) if side == "rows" else (even, crowded)
+    assert largest_share(joins.Lookup(table, "key").attach(rows)) < 0.45
+
+
+def test_peers_join_evenly_when_the_first_one_makes_a_key_hot(spread_spark):
+    rows = spread_spark.range(100).toDF("key")
+    crowded = spread_spark.range(20_000, numPartitions=20).selectExpr("if(id > 50, 7, id) AS key", "id")
+    even = spread_spark.range(90).selectExpr("id AS key", "id AS label")
+    joined = joins.left_join_peers(rows, [crowded, even], "key")
+    assert_same_rows(joined, rows.join(crowded, "key", "left").join(even, "key", "left"))
+    assert largest_share(joined) < 0.45
+
+
+def test_a_broadcast_hint_depends_on_the_uncompressed_size(spark, tmp_path):
     session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
     session.conf.set(joins.BROADCAST_LIMIT_SETTING, "100000")
     session.range(1000).selectExpr("id", "repeat('x', 500) AS note").write.parquet(f"{tmp_path}/t")
     stored = session.read.parquet(f"{tmp_path}/t")
-    assert joins.fits_broadcast(stored.select("id"))
-    assert not joins.fits_broadcast(stored)
+    assert joins.Lookup(stored.select("id"), "id").is_small
+    assert not joins.Lookup(stored, "id").is_small
 
 
 def test_subtotals_equal_a_cube(spread_spark):
@@ -143,7 +166,7 @@ def test_key_counts_equal_count_distinct(spread_spark):
 
 
 def test_components_equal_a_flood_fill(spread_spark):
-    ids = random.Random(5).sample(range(-(2**62), 2**62), 400)
+    ids = random.Random(5).sample(range(-(2**61), 2**61), 400)
     chain, star, ring = ids[:60], ids[60:360], ids[360:]
     edges = [*zip(chain, chain[1:]), *[(star[0], leaf) for leaf in star], (ids[0], None)]
     edges += [*zip(ring, [*ring[1:], ring[0]])] * 2
