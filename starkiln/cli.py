@@ -154,9 +154,8 @@ def _log(warehouse: Warehouse, options: Options) -> DataFrame:
     return runs.run_log(warehouse).orderBy("started_at", ascending=False)
 
 
-def _tidy(warehouse: Warehouse, options: Options) -> None:
-    """Merge appended parts, then print the data folders that no table uses any longer."""
-    setup.compact_tables(warehouse)
+def _unused_folders(warehouse: Warehouse, options: Options) -> None:
+    """Print the data folders that no table reads any longer."""
     print(*setup.unused_folders(warehouse), sep="\n")
 
 
@@ -212,6 +211,6 @@ def _parser() -> argparse.ArgumentParser:
     command(_check).add_argument("--strict", action="store_true", help="fail on any finding")
     command(_report).add_argument("analysis", choices=ANALYSES, metavar="NAME", help="%(choices)s")
     command(_sql).add_argument("statement")
-    for plain in (_status, _log, _tidy):
+    for plain in (_status, _log, _unused_folders):
         command(plain)
     return parser

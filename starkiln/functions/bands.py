@@ -28,8 +28,8 @@ class Bands:
 
 _LOWEST = float("-inf")
 
-# Ages in years and costs to the cent, with the labels that published reports use. Dashboards
-# filter on these labels, which is why the thirties are still called "30-49".
+# Ages in years and costs to the cent, with the labels that the published reports use. The label
+# "30-49" for ages 30 to 39 is part of the report's established output.
 LIFE_STAGES = Bands(
     {
         "Child": (0, 9),

@@ -21,10 +21,10 @@ def parse_int_date(column: str, strict: bool = False) -> Column:
     """
     value = f"`{column}`"
     year, month, day = f"int({value} div 10000)", f"int({value} div 100) % 100", f"{value} % 100"
+    month_length = f"if({day} > 28, day(last_day(make_date({year}, {month}, 1))), 28)"
     parsed = F.expr(
         f"""CASE WHEN {value} {_EIGHT_DIGITS} AND {value} % 10000 BETWEEN 101 AND 1231 THEN
-            CASE WHEN {day} BETWEEN 1 AND day(last_day(make_date({year}, {month}, 1)))
-                THEN make_date({year}, {month}, {day}) END
+            CASE WHEN {day} BETWEEN 1 AND {month_length} THEN make_date({year}, {month}, {day}) END
         END"""
     )
     if not strict:

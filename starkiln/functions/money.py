@@ -32,7 +32,7 @@ def repair_unit_price(sales: str, quantity: str, price: str) -> Column:
 
 
 def is_inconsistent_amount(sales: str, quantity: str, price: str) -> Column:
-    """Whether the three fail to be positive with sales equal to quantity times price; never null."""
+    """True unless all three are positive and sales is quantity times price; never null."""
     units, unit_price = F.col(quantity), F.col(price)
     sound = (units > 0) & (unit_price > 0) & (F.col(sales) == units * unit_price)
     return ~F.coalesce(sound, F.lit(False))

@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.jobs.runs import Outcome, Run, load_layer
+from starkiln.jobs.runs import LoadError, Outcome, Run, load_layer
 from starkiln.jobs.setup import sales_total
 from starkiln.plans.gold import (
     DIM_CUSTOMERS,
@@ -42,13 +42,13 @@ def publish_gold(
     was built from. Nothing is therefore published until all five tables are written. With a
     ``collation``, gold text is joined and grouped under it instead of being compared exactly.
     """
-    silver = silver or warehouse.layer(SILVER)
+    silver, run = silver or warehouse.layer(SILVER), run or Run()
     star = derived_star(silver.collated(collation) if collation else silver)
     written: dict[str, DataFrame] = {}
 
     def step(table: str, plan: Callable[[], DataFrame]) -> dict[str, Callable[[], Outcome]]:
         def write() -> Outcome:
-            draft = warehouse.table(GOLD, table).draft(plan())
+            draft = warehouse.table(GOLD, table).draft(plan(), mark=run.run_id)
             written[table] = draft.read()
             return Outcome([draft], rows_written=written[table].count())
 
@@ -59,7 +59,7 @@ def publish_gold(
 
     return load_layer(
         warehouse,
-        run or Run(),
+        run,
         GOLD,
         step(DIM_CUSTOMERS, lambda: star.customers.keyed)
         | step(DIM_PRODUCTS, lambda: star.products.keyed),
@@ -85,6 +85,9 @@ def publish_dimensions(warehouse: Warehouse, silver: Layer | None = None) -> Non
 
 def published_star(warehouse: Warehouse) -> Star:
     """The stored star schema, on which every analysis can run without repeating the load."""
+    first, *_, last = [warehouse.table(GOLD, table) for table in GOLD_TABLES]
+    if first.version().mark != last.version().mark:
+        raise LoadError("gold is half published, so its keys may not match; publish it again")
     return stored_star(*[warehouse.read(GOLD, table) for table in STAR_TABLES])
 
 

@@ -6,10 +6,11 @@ from pyspark.sql.types import StructType
 
 from starkiln.functions.dates import month_of
 from starkiln.functions.money import total_or_zero
+from starkiln.functions.nulls import is_among
 from starkiln.jobs.runs import utc_now
 from starkiln.jobs.upserts import DEFAULT_BUCKETS, key_buckets, upsert
 from starkiln.operators.changes import CHANGE_TYPE, changes_by_group, changes_by_key
-from starkiln.operators.joins import broadcast_if_small, is_among, match_keys
+from starkiln.operators.joins import broadcast_if_small, match_keys
 from starkiln.operators.ordering import surrogate_keys
 from starkiln.plans import silver
 from starkiln.schemas import CUSTOMERS, LOAD_TIME, PRODUCTS, SALES, SILVER_SCHEMAS, SOURCES

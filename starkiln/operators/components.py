@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.operators.joins import Lookup
-from starkiln.session import materialize
+from starkiln.sources.folders import scratch_table
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
     ``root`` is the smallest id of the node's component. Roots and isolated ids have no row.
     """
-    links = materialize(_contract_within_partitions(_links(edges, left, right)))
+    links = scratch_table(_contract_within_partitions(_links(edges, left, right)))
     while not _only_stars(links):
         links = _small_star(_large_star(links))
     return links
@@ -30,21 +30,21 @@ def _links(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return materialize(links.groupBy("node").agg(F.min("root").alias("lowest")))
+    return scratch_table(links.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link past its target, to the target's lowest neighbour."""
     onward = Lookup(_lowest_neighbours(links).withColumnRenamed("node", "root"), on="root")
     moved = onward.attach(links).select("node", F.coalesce("lowest", "root").alias("root"))
-    return materialize(moved)
+    return scratch_table(moved)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and all its smaller neighbours to the lowest of them."""
     lowest = _lowest_neighbours(links)
     neighbours = Lookup(lowest, on="node").attach(links).select("root", "lowest")
-    return materialize(_links(lowest.union(neighbours), "node", "lowest"))
+    return scratch_table(_links(lowest.union(neighbours), "node", "lowest"))
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from starkiln.functions.nulls import is_among
 from starkiln.session import materialize, run_together
 
 BROADCAST_LIMIT_SETTING = "spark.starkiln.broadcastLimitBytes"
@@ -128,12 +129,6 @@ def match_keys(rows: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame
     return rows.join(keys.toDF("_key"), F.equal_null(on, "_key"), how)
 
 
-def is_among(value: Column, values: Collection) -> Column:
-    """Like ``isin``, but null is a value that can be listed, and the answer is never null."""
-    known = [listed for listed in values if listed is not None]
-    return F.nvl2(value, value.isin(known), F.lit(None in values))
-
-
 def for_broadcast(table: DataFrame) -> DataFrame | None:
     """The flat table as the side of a broadcast join, or None if it is too large for one.
 

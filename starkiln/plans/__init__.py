@@ -1 +1 @@
-"""The warehouse's logic as functions from DataFrames to DataFrames. Nothing here changes a table."""
+"""The warehouse's logic as functions from DataFrames to DataFrames. None changes a table."""

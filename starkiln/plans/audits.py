@@ -72,11 +72,9 @@ def layer_reconciliation(bronze_sales: DataFrame, silver_sales: DataFrame, star:
 
 def cleansing_audit(bronze: Layer, as_of: date) -> DataFrame:
     """Per repaired column, how many values the silver rules fill, remove, change or leave."""
-    product_repairs = {
-        column: rule for column, rule in product_rules().items() if column in ("prd_cost", "prd_line")
-    }
+    of_products = product_rules()
     audited = {
-        PRODUCTS: product_repairs,
+        PRODUCTS: {column: of_products[column] for column in ("prd_cost", "prd_line")},
         SALES: sales_rules(),
         DEMOGRAPHICS: demographic_rules(as_of),
         LOCATIONS: location_rules(),

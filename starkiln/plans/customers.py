@@ -16,11 +16,6 @@ from starkiln.session import materialize
 NO_TIER = "None"
 
 
-def customer_purchases(star: Star) -> DataFrame:
-    """The fact rows that have both a customer and an order date."""
-    return star.dated().sales("customer_key").where(F.isnotnull("customer_key"))
-
-
 def customer_revenue(star: Star, *attributes: str) -> DataFrame:
     """Each buying customer's ``total_revenue``, with unknown amounts counted as 0."""
     revenue = star.totals("customer_key", *attributes, total_revenue="sales_amount")
@@ -35,9 +30,9 @@ def customer_cohort_retention(star: Star) -> DataFrame:
     Customers shrink to one row per active month before any window sees them.
     """
     active = (
-        customer_purchases(star)
-        .groupBy("customer_key", "order_month")
-        .agg(F.sum("sales_amount").alias("sales"))
+        star.dated()
+        .totals("customer_key", "order_month", sales="sales_amount")
+        .where(F.isnotnull("customer_key"))
         .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy("customer_key")))
     )
     months_since_first = calendar_months("cohort_month", "order_month").alias("months_since_first")
@@ -64,13 +59,10 @@ def customer_tier_migration(star: Star, tiers: SpendingTiers = SPENDING_TIERS) -
     Equal stays are counted first and only then spread over the years that they span.
     """
     yearly = (
-        customer_purchases(star)
-        .groupBy("customer_key", F.col("order_year").alias("since"))
-        .agg(
-            F.min("order_date").alias("first_order"),
-            F.max("order_date").alias("last_order"),
-            F.sum("sales_amount").alias("spending"),
-        )
+        star.dated()
+        .order_spans("customer_key", "order_year")
+        .where(F.isnotnull("customer_key"))
+        .withColumnRenamed("order_year", "since")
     )
     to_date = Window.partitionBy("customer_key").orderBy("since")
     stays = (

@@ -89,12 +89,9 @@ def profile_table(name: str, rows: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(distinct_sketch(field.name)),
         )
 
-    return (
-        rows.agg(F.array(*map(profile, rows.schema)).alias("columns"))
-        .select(F.inline("columns"))
-        .toDF(
-            "table_name", "column_name", "row_count", "null_count", "padded_count", "approx_distinct"
-        )
+    profiles = rows.agg(F.array(*map(profile, rows.schema)).alias("columns"))
+    return profiles.select(F.inline("columns")).toDF(
+        "table_name", "column_name", "row_count", "null_count", "padded_count", "approx_distinct"
     )
 
 

@@ -11,7 +11,6 @@ from starkiln.functions.dates import calendar_months
 from starkiln.functions.money import fill_missing, ratio
 from starkiln.operators.clustering import fit_centres, nearest_centre, standardize
 from starkiln.operators.ordering import equal_groups
-from starkiln.plans.customers import customer_purchases
 from starkiln.plans.star import Star
 from starkiln.schemas import MONEY_TOTAL
 from starkiln.session import materialize
@@ -52,7 +51,9 @@ def repeat_purchase_scores(star: Star, cutoff: date, horizon_months: int = 12) -
     trained_at = F.add_months(scored_at, -horizon_months)
     day = F.col("order_date")
     orders = (
-        customer_purchases(star.where(day < F.add_months(scored_at, horizon_months)))
+        star.where(day < F.add_months(scored_at, horizon_months))
+        .sales("customer_key")
+        .where(F.isnotnull("customer_key"))
         .groupBy("customer_key", "order_number")
         .agg(
             F.min(day).alias("placed"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from starkiln.functions.codes import standardize_gender
 from starkiln.operators import checks
 from starkiln.plans.silver import SALES_AMOUNTS
-from starkiln.schemas import CATEGORIES, DEMOGRAPHICS, PRODUCTS, SALES
+from starkiln.schemas import CATEGORIES, DEMOGRAPHICS, PRODUCTS, SALES, SALES_DATES
 from starkiln.sources.layers import Layer
 from starkiln.sources.warehouse import BRONZE, SILVER
 
@@ -36,6 +36,7 @@ class Check:
 
 def standing_checks(as_of: date) -> dict[str, Check]:
     """The checks by name. Those on bronze show faults that cleansing would hide."""
+    order_date, *later_dates = SALES_DATES
     return {
         "check_primary_key": Check(
             BRONZE, DEMOGRAPHICS, lambda rows: checks.check_primary_key(rows, ["cid"])
@@ -64,9 +65,7 @@ def standing_checks(as_of: date) -> dict[str, Check]:
             SILVER, PRODUCTS, lambda rows: checks.check_non_negative(rows, "prd_cost")
         ),
         "check_date_order": Check(
-            SILVER,
-            SALES,
-            lambda rows: checks.check_date_order(rows, "sls_order_dt", ["sls_ship_dt", "sls_due_dt"]),
+            SILVER, SALES, lambda rows: checks.check_date_order(rows, order_date, later_dates)
         ),
         "check_sales_consistency": Check(
             SILVER, SALES, lambda rows: checks.check_sales_consistency(rows, *SALES_AMOUNTS)

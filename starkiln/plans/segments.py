@@ -50,13 +50,7 @@ def cost_segments(products: DataFrame, ranges: Bands = COST_RANGES) -> DataFrame
 def spend_segments(star: Star, tiers: SpendingTiers = SPENDING_TIERS) -> DataFrame:
     """Customers per spending tier. Unmatched lines get a tier too, but count as no customer."""
     return (
-        star.sales("customer_key")
-        .groupBy("customer_key")
-        .agg(
-            F.min("order_date").alias("first_order"),
-            F.max("order_date").alias("last_order"),
-            F.sum("sales_amount").alias("spending"),
-        )
+        star.order_spans("customer_key")
         .groupBy(tiers.label("first_order", "last_order", "spending").alias("cust_level"))
         .agg(F.count("customer_key").alias("total_customers"))
     )

@@ -4,7 +4,7 @@ Logically the fact is always the order lines left-joined to both dimensions. An
 attributes that it needs and gets only the joins that can affect its answer.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 
@@ -16,6 +16,8 @@ from starkiln.operators.joins import Lookup, attach_all, repeated_keys
 from starkiln.operators.ordering import surrogate_keys
 from starkiln.session import materialize, run_together
 
+Measure = tuple[Callable[[str | Column], Column], str | Column]
+
 
 class StoredDimension:
     """A dimension table whose unique surrogate ``key`` the order lines already carry."""
@@ -102,29 +104,41 @@ class Star:
         return attach_all(self._lines_by_period(), self._lookups(attributes))
 
     def totals(self, *by: str, **amounts: str | Column) -> DataFrame:
-        """Sum ``amounts`` of the lines by any of the fact's columns and dimension attributes.
-
-        The lines are summed per product or customer first, so that the last join meets one row
-        per member rather than one per line, however popular a member is.
+        """Sum ``amounts`` of the lines by any of the fact's columns and dimension attributes."""
+        return self._aggregated(by, {name: (F.sum, amount) for name, amount in amounts.items()})
+
+    def order_spans(self, *by: str) -> DataFrame:
+        """The ``first_order`` date, ``last_order`` date and ``spending`` of each group."""
+        measures = {
+            "first_order": (F.min, "order_date"),
+            "last_order": (F.max, "order_date"),
+            "spending": (F.sum, "sales_amount"),
+        }
+        return self._aggregated(by, measures)
+
+    def _aggregated(self, by: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+        """Aggregate per product or customer first, and by ``by`` only after joining that dimension.
+
+        The join then meets one row per member rather than one per line, however popular a member
+        is. This takes functions that can be applied to their own results: sum, min and max.
         """
-        sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
         lookups = self._lookups(by)
         last = next((lookup for lookup in lookups if len(lookup.table.columns) > 1), None)
         lines = attach_all(self._lines_by_period(), [one for one in lookups if one is not last])
+        partials = [function(value).alias(name) for name, (function, value) in measures.items()]
         if last is None:
-            return lines.groupBy(*by).agg(*sums)
+            return lines.groupBy(*by).agg(*partials)
 
         known = [name for name in by if name not in last.table.columns]
-        per_member = lines.groupBy(last.on, *known).agg(*sums)
-        kinds = dict(per_member.dtypes)
-        return (
-            last.attach(per_member, hot_keys=())
-            .groupBy(*by)
-            .agg(*[F.sum(name).cast(kinds[name]).alias(name) for name in amounts])
-        )
+        per_member = lines.groupBy(last.on, *known).agg(*partials)
+        merged = [
+            function(name).cast(per_member.schema[name].dataType).alias(name)
+            for name, (function, _) in measures.items()
+        ]
+        return last.attach(per_member, hot_keys=()).groupBy(*by).agg(*merged)
 
     def _lookups(self, columns: Sequence[str]) -> list[Lookup]:
-        builds = [partial(dimension.lookup, columns) for dimension in (self.products, self.customers)]
+        builds = [partial(self.products.lookup, columns), partial(self.customers.lookup, columns)]
         return [lookup for lookup in run_together(self.lines.sparkSession, builds) if lookup]
 
     def _lines_by_period(self) -> DataFrame:

@@ -7,7 +7,7 @@ from starkiln.plans.gold import derived_star
 from starkiln.queries import cleansing
 from starkiln.queries.inputs import REPORTING_DATE, silver_of
 from starkiln.queries.sql import union_all, using
-from starkiln.queries.star_schema import DIM_CUSTOMERS_SQL, DIM_PRODUCTS_SQL, over_star
+from starkiln.queries.star_schema import over_star
 from starkiln.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SALES_DATES
 from starkiln.sources.layers import read_bronze
 
@@ -75,26 +75,32 @@ def cleansing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.cleansing_audit(read_bronze(spark, data_dir), REPORTING_DATE)
 
 
-def _unsound_keys_sql(name: str, left_key: str, left: str, right_key: str, right: str) -> str:
+def _unsound_keys_sql(name: str, left: str, left_key: str, right: str, right_key: str) -> str:
     return f"""
-        SELECT '{name}' AS link_name, key::VARCHAR AS key_value, left_rows,
-            (SELECT count(*) FROM ({right}) WHERE {right_key} = key) AS right_rows,
-            if(key IN (SELECT {right_key} FROM ({right})), 'fan_out', 'orphan') AS problem
-        FROM (SELECT {left_key} AS key, count(*) AS left_rows FROM ({left}) GROUP BY ALL)
+        SELECT '{name}' AS link_name, key::VARCHAR AS key_value, left_rows, right_rows,
+            if(right_rows = 0, 'orphan', 'fan_out') AS problem
+        FROM (
+            SELECT *, (SELECT count(*) FROM {right} WHERE {right_key} = key) AS right_rows
+            FROM (SELECT {left_key} AS key, count(*) AS left_rows FROM {left} GROUP BY ALL))
+        WHERE right_rows <> 1
     """
 
 
-_CURRENT_SQL = f"FROM ({cleansing.SILVER_PRODUCTS_SQL}) WHERE prd_end_dt IS NULL"
-_CUSTOMERS_SQL, _SALES_SQL = cleansing.SILVER_CUSTOMERS_SQL, cleansing.SILVER_SALES_SQL
-JOIN_KEY_AUDIT_SQL = union_all(
-    f"FROM ({_unsound_keys_sql(*link)}) WHERE right_rows <> 1"
-    for link in [
-        ("customer_demographics", "cst_key", _CUSTOMERS_SQL, "cid", cleansing.SILVER_DEMOGRAPHICS_SQL),
-        ("customer_location", "cst_key", _CUSTOMERS_SQL, "cid", cleansing.SILVER_LOCATIONS_SQL),
-        ("product_category", "cat_id", _CURRENT_SQL, "id", cleansing.SILVER_CATEGORIES_SQL),
-        ("sale_product", "sls_prd_key", _SALES_SQL, "product_number", DIM_PRODUCTS_SQL),
-        ("sale_customer", "sls_cust_id", _SALES_SQL, "customer_id", DIM_CUSTOMERS_SQL),
-    ]
+JOIN_KEY_AUDIT_SQL = over_star(
+    union_all(
+        _unsound_keys_sql(*link)
+        for link in [
+            ("customer_demographics", "crm", "cst_key", "people", "cid"),
+            ("customer_location", "crm", "cst_key", "places", "cid"),
+            ("product_category", "open_versions", "cat_id", "erp_px_cat_g1v2", "id"),
+            ("sale_product", "crm_sales_details", "sls_prd_key", "products", "product_number"),
+            ("sale_customer", "crm_sales_details", "sls_cust_id", "customers", "customer_id"),
+        ]
+    ),
+    crm=cleansing.SILVER_CUSTOMERS_SQL,
+    people=cleansing.SILVER_DEMOGRAPHICS_SQL,
+    places=cleansing.SILVER_LOCATIONS_SQL,
+    open_versions=f"FROM ({cleansing.SILVER_PRODUCTS_SQL}) WHERE prd_end_dt IS NULL",
 )
 
 

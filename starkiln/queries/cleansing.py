@@ -12,7 +12,9 @@ from starkiln.sources.warehouse import SILVER
 MARITAL_STATUS_SQL = (
     "coalesce(MAP {'s': 'Single', 'm': 'Married'}[lower(trim(cst_marital_status, ' '))], 'Unknown')"
 )
-CRM_GENDER_SQL = "coalesce(MAP {'m': 'Male', 'f': 'Female'}[lower(trim(cst_gender, ' '))], 'Unknown')"
+CRM_GENDER_SQL = (
+    "coalesce(MAP {'m': 'Male', 'f': 'Female'}[lower(trim(cst_gender, ' '))], 'Unknown')"
+)
 ERP_GENDER_SQL = """
     if(regexp_full_match(gen, ' *m(ale)? *', 'i'), 'Male',
        if(regexp_full_match(gen, ' *f(emale)? *', 'i'), 'Female', 'Unknown'))

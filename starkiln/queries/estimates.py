@@ -56,7 +56,8 @@ CATEGORY_SALES_FORECAST_SQL = over_star(
     SELECT category, step, sum(sales_amount) AS sold
     FROM (
         FROM history
-        UNION ALL SELECT category, unnest(range(60)), 0 FROM (SELECT DISTINCT category FROM history))
+        UNION ALL
+        SELECT category, unnest(range(60)), 0 FROM (SELECT DISTINCT category FROM history))
     GROUP BY ALL
     """,
     centred="""

@@ -58,7 +58,8 @@ MERGE_CUSTOMER_DELIVERY_SQL = using(
         'update', 'insert')
     FROM (FROM after EXCEPT FROM before) AS differing
     UNION ALL
-    SELECT *, 'delete' FROM before ANTI JOIN after ON before.cst_id IS NOT DISTINCT FROM after.cst_id
+    SELECT *, 'delete'
+    FROM before ANTI JOIN after ON before.cst_id IS NOT DISTINCT FROM after.cst_id
     """,
     before=_cleansed_delivery_sql(CUSTOMERS, FIRST_DELIVERY_SQL),
     after=_cleansed_delivery_sql(CUSTOMERS, LAST_DELIVERY_SQL),

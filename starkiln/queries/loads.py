@@ -68,8 +68,8 @@ def good_rows_sql(table: str, delivery: str) -> str:
 
 
 JUDGED_LINES_SQL = union_all(
-    f"SELECT delivery_no, source_table, file_id, line_text, reason FROM ({checked_lines_sql(table)})"
-    for table in SOURCES
+    f"SELECT delivery_no, source_table, file_id, line_text, reason FROM ({lines})"
+    for lines in map(checked_lines_sql, SOURCES)
 )
 
 CREATE_LAYERS_SQL = union_all(
@@ -265,8 +265,9 @@ LOAD_RUN_LOG_SQL = f"""
 
 def load_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored run log of a whole refresh: an entry per table, and one per layer."""
-    log = runs.run_log(_refreshed(spark, data_dir))
-    return log.selectExpr("layer", "table_name", "status", "rows_written", "seconds > 0 AS is_timed")
+    return runs.run_log(_refreshed(spark, data_dir)).selectExpr(
+        "layer", "table_name", "status", "rows_written", "seconds > 0 AS is_timed"
+    )
 
 
 LOAD_ROW_COUNTS_SQL = union_all(

@@ -1,5 +1,7 @@
 """Building blocks for the DuckDB statements that stand beside the queries."""
 
+from collections.abc import Iterable
+
 from starkiln.queries.inputs import REPORTING_DATE
 
 TODAY = f"DATE '{REPORTING_DATE}'"
@@ -11,7 +13,7 @@ def using(statement: str, **relations: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM ({statement})"
 
 
-def union_all(statements) -> str:
+def union_all(statements: Iterable[str]) -> str:
     return "\nUNION ALL\n".join(f"SELECT * FROM ({statement})" for statement in statements)
 
 
@@ -19,7 +21,8 @@ def exact_quotient(numerator: str, denominator: str, places: int) -> str:
     """Divide amounts and round halves away from zero in integers, as DuckDB would use doubles."""
     top, bottom = f"(({numerator}) * 100)::HUGEINT", f"nullif(({denominator}) * 100, 0)::HUGEINT"
     units = f"(2 * abs({top}) * {10**places} + abs({bottom})) // (2 * abs({bottom}))"
-    return f"((sign({top}) * sign({bottom}) * ({units}))::DECIMAL(30, 0) * {10**-places:.{places}f})"
+    signed = f"(sign({top}) * sign({bottom}) * ({units}))::DECIMAL(30, 0)"
+    return f"({signed} * {10**-places:.{places}f})"
 
 
 def spending_tier(first_order: str, last_order: str, spending: str) -> str:

@@ -89,7 +89,8 @@ PRODUCT_YOY_PERFORMANCE_SQL = over_star(
     f"""
     SELECT order_year, product_name, sold AS current_sales, previous AS prev_year_sales,
         (sold - previous)::DECIMAL(20, 2) AS diff_prev_year_sales,
-        {exact_quotient("100 * (sold - previous)", "previous", 2)}::DECIMAL(20, 2) AS yoy_pct_change,
+        {exact_quotient("100 * (sold - previous)", "previous", 2)}::DECIMAL(20, 2)
+            AS yoy_pct_change,
         ['Decrease', 'No Change', 'Increase'][2 + ifnull(sign(sold - previous), 0)]
             AS prev_year_change,
         lifetime::DOUBLE / n AS product_sales_avg,

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from starkiln.sources.folders import Folder
+
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(location)}")
@@ -26,36 +28,71 @@ def clear_namespace(spark: SparkSession, namespace: str) -> None:
             spark.sql(f"DROP {kind} IF EXISTS {namespace}.`{relation.name}`")
 
 
-def point_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
-    """Make ``name`` read one Parquet folder; an existing table moves there in one step."""
-    if spark.catalog.tableExists(name) and spark.table(name).schema == schema:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
-    else:
-        _create_table(spark, name, schema, f"LOCATION {_quoted(location)}")
-
-
-def point_partitions(
-    spark: SparkSession,
-    name: str,
-    schema: StructType,
-    location: str,
-    partition_column: str,
-    folders: Mapping[str, str],
-) -> None:
-    """Make ``name`` read one Parquet folder per value of ``partition_column``, given as DDL."""
-    layout = f"PARTITIONED BY ({partition_column}) LOCATION {_quoted(location)}"
-    _create_table(spark, name, schema, layout)
-    column = partition_column.split()[0]
-    partitions = [
-        f"PARTITION ({column} = {_quoted(value)}) LOCATION {_quoted(folder)}"
-        for value, folder in folders.items()
-    ]
-    spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
-
-
-def _create_table(spark: SparkSession, name: str, schema: StructType, layout: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout}")
+class ExternalTable:
+    """A catalog table that reads the Parquet folders it is pointed at; ``home`` stays empty.
+
+    While its columns stay the same, it is altered in place, so SQL users never find it missing.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, home: str):
+        self._spark = spark
+        self._name = name
+        self._home = home
+        self._partitions: Mapping[str, str] | None = None
+
+    def point_at(self, schema: StructType, folder: str | None) -> None:
+        location = f"LOCATION {_quoted(folder or Folder(self._spark, self._home).create())}"
+        if self._has_columns(schema):
+            self._alter(f"SET {location}")
+        else:
+            self._create(schema, location)
+
+    def point_at_partitions(
+        self, schema: StructType, partition_column: str, folders: Mapping[str, str]
+    ) -> None:
+        """Read one folder per value of ``partition_column``, which is given as DDL."""
+        (column,) = StructType.fromDDL(partition_column)
+        if self._partitions is None or not self._has_columns(StructType([*schema, column])):
+            layout = f"PARTITIONED BY ({partition_column}) LOCATION {_quoted(self._home)}"
+            self._create(schema, layout)
+            self._partitions = {}
+        known, self._partitions = self._partitions, None
+
+        def partition(value: str) -> str:
+            return f"PARTITION ({column.name} = {_quoted(value)})"
+
+        added = [
+            f"{partition(value)} LOCATION {_quoted(folder)}"
+            for value, folder in folders.items()
+            if value not in known
+        ]
+        if added:
+            self._alter(f"ADD {' '.join(added)}")
+        for value, folder in known.items():
+            if value not in folders:
+                self._alter(f"DROP {partition(value)}")
+            elif folders[value] != folder:
+                self._alter(f"{partition(value)} SET LOCATION {_quoted(folders[value])}")
+        self._partitions = folders
+
+    def _has_columns(self, schema: StructType) -> bool:
+        return self._exists() and self._spark.table(self._name).schema == schema
+
+    def _exists(self) -> bool:
+        """Dropping a managed table would delete its data, so one of the same name is an error."""
+        if not self._spark.catalog.tableExists(self._name):
+            return False
+        if self._spark.catalog.getTable(self._name).tableType != "EXTERNAL":
+            raise ValueError(f"{self._name} is taken; choose another name for the warehouse")
+        return True
+
+    def _create(self, schema: StructType, layout: str) -> None:
+        if self._exists():
+            self._spark.sql(f"DROP TABLE {self._name}")
+        self._spark.sql(f"CREATE TABLE {self._name} ({schema.toDDL()}) USING parquet {layout}")
+
+    def _alter(self, change: str) -> None:
+        self._spark.sql(f"ALTER TABLE {self._name} {change}")
 
 
 def _quoted(text: str) -> str:

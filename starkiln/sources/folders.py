@@ -3,7 +3,7 @@
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from starkiln.session import checkpoint_folder
 
@@ -30,7 +30,7 @@ class Folder:
 
     def entries(self) -> list[Entry]:
         """What the folder holds, by name, without the hidden files that Spark also ignores."""
-        if not self._files.exists(self._child(".")):
+        if not self.has("."):
             return []
         listing = self._files.listStatus(self._child("."))
         found = [Entry(status.getPath().getName(), status.isDirectory()) for status in listing]
@@ -44,6 +44,9 @@ class Folder:
                 return True
         return False
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -59,7 +62,7 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(hidden, target):
+        if self.has(name) or not self._files.rename(hidden, target):
             raise FileExistsError(f"{self.path}/{name}")
 
     def _child(self, name: str):
@@ -86,3 +89,14 @@ def scratch_folder(spark: SparkSession) -> str:
     folder = OwnFolder(spark, checkpoint_folder(spark))
     folder.remove_at_exit()
     return folder.path
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a scratch folder and read them back, to cut the lineage of a loop.
+
+    A checkpoint inherits the size estimate of its plan, which every join in a loop would square.
+    Files have a real size.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starkiln.operators.joins import is_among
-from starkiln.sources import catalog
+from starkiln.functions.nulls import is_among
+from starkiln.sources.catalog import ExternalTable
 from starkiln.sources.folders import Folder, OwnFolder
 from starkiln.sources.literals import literal_rows
 
@@ -56,14 +56,14 @@ class Version:
 
     number: int = 0
     table_id: str | None = None
-    schema: dict | None = None
+    schema: str | None = None
     partition_column: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
     mark: str | None = None
 
     @property
     def columns(self) -> StructType:
-        return StructType.fromJson(self.schema)
+        return StructType.fromJson(json.loads(self.schema))
 
 
 class _Written(NamedTuple):
@@ -81,13 +81,21 @@ class Table:
         self.location = location
         self.sql_name = sql_name
         self._versions = Folder(spark, f"{location}/versions")
+        self._sql_table = sql_name and ExternalTable(spark, sql_name, f"{location}/empty")
+        self._latest = Version()
         self._last_used: dict[OwnFolder, int] = {}
 
     def version(self) -> Version:
-        entries = self._versions.entries()
-        if not entries:
-            return Version()
-        return Version(**json.loads(self._versions.read_text(entries[-1].name)))
+        """The latest version. Numbers have no gaps, so it is found by probing, not by listing."""
+        number, stride = self._latest.number, 1
+        while stride:
+            if self._versions.has(_version_file(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number > self._latest.number:
+            self._latest = Version(**json.loads(self._versions.read_text(_version_file(number))))
+        return self._latest
 
     def exists(self) -> bool:
         return self.version().schema is not None
@@ -96,7 +104,7 @@ class Table:
         """Start the table empty, unless it exists."""
         version = self.version()
         if version.schema is None:
-            self._save(Version(version.number + 1, uuid4().hex, schema.toNullable().jsonValue()))
+            self._save(Version(version.number + 1, uuid4().hex, schema.toNullable().json()))
 
     def drop(self) -> None:
         """Forget the table's rows and columns. Its files stay; see ``unused_folders``."""
@@ -106,14 +114,16 @@ class Table:
         version = self._existing_version()
         return self._scan(version.columns, version.folders.values())
 
-    def draft(self, rows: DataFrame, partitioning: Partitioning | None = None) -> Draft:
+    def draft(
+        self, rows: DataFrame, partitioning: Partitioning | None = None, mark: str | None = None
+    ) -> Draft:
         """Write rows that will replace the whole table."""
-        return self._draft(self._write(rows, partitioning))
+        return self._draft(self._write(rows, partitioning), mark=mark)
 
     def replace(
         self, rows: DataFrame, partitioning: Partitioning | None = None, mark: str | None = None
     ) -> None:
-        self._draft(self._write(rows, partitioning), mark=mark).commit()
+        self.draft(rows, partitioning, mark).commit()
 
     def draft_sifted(self, rows: DataFrame, reject: str, mark: str) -> tuple[Draft, DataFrame]:
         """Draft the rows whose struct ``reject`` is null, and return the others' ``reject`` fields.
@@ -131,9 +141,7 @@ class Table:
         """Write rows that will be added as a named part, or replace the part of that name."""
         if self.version().partition_column not in (None, _APPENDED):
             raise ValueError(f"{self.location} is partitioned; replace its partitions instead")
-        written = self._write(rows)
-        named = written._replace(folders={part: written.target.name}, partition_column=_APPENDED)
-        return self._draft(named, replaced={part}, mark=part)
+        return self._draft(self._write_part(rows, part), replaced={part}, mark=part)
 
     def append(self, rows: DataFrame, part: str) -> None:
         self.draft_part(rows, part).commit()
@@ -159,25 +167,23 @@ class Table:
             others = self.read().where(~is_among(partitioning.value, values))
             self.replace(others.unionByName(rows), partitioning)
 
-    def compact(self) -> None:
-        """Merge the small files of many appended parts into one folder."""
-        if self.version().partition_column == _APPENDED:
-            self.replace(self.read())
+    def merge_parts(self, parts: Collection[str]) -> None:
+        """Rewrite some appended parts as one, with fewer and larger files."""
+        version = self._existing_version()
+        rows = self._scan(version.columns, [version.folders[part] for part in parts])
+        merged = f"merged-{version.number}"
+        self._draft(self._write_part(rows, merged), replaced={*parts, merged}).commit()
 
     def register(self) -> None:
         """Point the SQL name at the current version, as a catalog without memory needs at start."""
         version = self.version()
-        if self.sql_name is None or version.schema is None:
+        if self._sql_table is None or version.schema is None:
             return
-        schema, nowhere = version.columns, f"{self.location}/empty"
         paths = {label: self._path(folder) for label, folder in version.folders.items()}
-        if version.partition_column and paths:
-            catalog.point_partitions(
-                self.spark, self.sql_name, schema, nowhere, version.partition_column, paths
-            )
+        if version.partition_column:
+            self._sql_table.point_at_partitions(version.columns, version.partition_column, paths)
         else:
-            location = paths.get(_WHOLE) or Folder(self.spark, nowhere).create()
-            catalog.point_table(self.spark, self.sql_name, schema, location)
+            self._sql_table.point_at(version.columns, paths.get(_WHOLE))
 
     def unused_folders(self) -> list[str]:
         """Data folders of older versions and failed loads, for a retention job to clear."""
@@ -195,6 +201,10 @@ class Table:
         balanced.write.partitionBy(by.name).parquet(target.path)
         return _Written(target, rows.schema, _partition_folders(target), by.ddl)
 
+    def _write_part(self, rows: DataFrame, part: str) -> _Written:
+        written = self._write(rows)
+        return written._replace(folders={part: written.target.name}, partition_column=_APPENDED)
+
     def _draft(
         self, written: _Written, replaced: set[str] | None = None, mark: str | None = None
     ) -> Draft:
@@ -211,7 +221,7 @@ class Table:
                 Version(
                     number=old.number + 1,
                     table_id=old.table_id or uuid4().hex,
-                    schema=written.schema.toNullable().jsonValue(),
+                    schema=written.schema.toNullable().json(),
                     partition_column=written.partition_column,
                     folders=kept | written.folders,
                     mark=mark or old.mark,
@@ -221,9 +231,9 @@ class Table:
         return Draft(cache(lambda: self._scan(written.schema, written.folders.values())), commit)
 
     def _save(self, version: Version) -> None:
-        self._versions.create_text(f"{version.number:010}.json", json.dumps(asdict(version)))
-        if self.sql_name:
-            self.register()
+        self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        self._latest = version
+        self.register()
         self._remove_own_old_folders(version)
 
     def _remove_own_old_folders(self, version: Version) -> None:
@@ -256,6 +266,10 @@ class Table:
         return f"{self.location}/data/{folder}"
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010}.json"
+
+
 def _partition_folders(target: OwnFolder) -> dict[str, str]:
     return {name.partition("=")[2]: f"{target.name}/{name}" for name, _ in target.entries()}
 

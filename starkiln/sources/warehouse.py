@@ -84,5 +84,5 @@ class Warehouse:
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
-        raise ValueError(f"{name!r} must be letters, digits and underscores, starting with a letter")
+        raise ValueError(f"{name!r} must be a letter, then letters, digits or underscores")
     return name

@@ -32,12 +32,16 @@ def start_customer_upsert(
     """Keep silver customers at each id's newest raw record, in whatever order records arrive.
 
     The state keeps the winning record raw, because ties are settled on values that cleansing loses.
+    A newer record that a full load has stored is kept as well.
     """
     table = silver_table(warehouse, CUSTOMERS)
 
     def write_batch(winners: DataFrame, name: str) -> None:
-        stamped = silver.stamp_load_time(materialize(winners), utc_now())
-        upsert(table, stamped, "cst_id", buckets=buckets)
+        stored = table.read().selectExpr("cst_id AS stored_id", "cst_create_date AS stored_date")
+        is_newest = F.equal_null("cst_create_date", F.greatest("cst_create_date", "stored_date"))
+        outdated = F.equal_null("cst_id", "stored_id") & ~is_newest
+        changes = materialize(winners.join(stored, outdated, "left_anti"))
+        upsert(table, silver.stamp_load_time(changes, utc_now()), "cst_id", buckets=buckets)
 
     return feed_table(silver.silver_customers(records), table, write_batch, "update", every)
 

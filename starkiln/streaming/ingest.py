@@ -15,11 +15,14 @@ from starkiln.sources.warehouse import AUDIT, BRONZE, Warehouse
 from starkiln.streaming.runner import append_once, feed_table
 
 FEED_QUARANTINE = "rejected_feed_lines"
-REJECTS_SCHEMA = "delivery_no int, source_table string, file_id bigint, line_text string, reason string"
+
+_REJECTS_SCHEMA = StructType(
+    [ARCHIVE_SCHEMA[name] for name in ("delivery_no", "source_table", "file_id", "line_text")]
+).add("reason", "string")
 
 
 def bronze_feed(warehouse: Warehouse, table: str) -> Table:
-    """The bronze table that collects a source's rows from all deliveries, beside the current one."""
+    """The bronze table that collects a source's rows from all deliveries, not just the latest."""
     return warehouse.table(BRONZE, f"{table}_feed")
 
 
@@ -28,7 +31,7 @@ def start_bronze_ingest(
 ) -> StreamingQuery:
     """Append good lines, typed and tagged with their delivery, to bronze; quarantine the rest."""
     quarantine = warehouse.table(AUDIT, FEED_QUARANTINE)
-    quarantine.create(StructType.fromDDL(REJECTS_SCHEMA))
+    quarantine.create(_REJECTS_SCHEMA)
     for table, schema in BRONZE_SCHEMAS.items():
         bronze_feed(warehouse, table).create(StructType([ARCHIVE_SCHEMA["delivery_no"], *schema]))
 

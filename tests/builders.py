@@ -87,7 +87,7 @@ DELIVERY = {
 
 
 def write_delivery(folder: Path, **changes) -> str:
-    """CSV files of a small sound delivery, with some sources' lines replaced or, by None, left out."""
+    """CSV files of a small sound delivery, with some sources replaced or, by None, left out."""
     folder.mkdir(parents=True, exist_ok=True)
     for table, lines in {**DELIVERY, **changes}.items():
         if lines is not None:

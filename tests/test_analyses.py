@@ -125,17 +125,22 @@ def test_blank_customer_numbers_link_no_ids(spark):
     assert in_order(groups) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1), (6, 6, 1)]
 
 
+def of_customers(analysis):
+    return lambda star: analysis(star.customers.members)
+
+
+def of_products(analysis):
+    return lambda star: analysis(star.products.members)
+
+
 SORTED = {
-    "countries": (lambda s: exploration.distinct_countries(s.customers.members), "country"),
-    "catalogue": (
-        lambda s: exploration.product_hierarchy(s.products.members),
-        "category subcategory product_name",
-    ),
-    "by country": (lambda s: exploration.customers_by_country(s.customers.members), "-total_customers"),
-    "by gender": (lambda s: exploration.customers_by_gender(s.customers.members), "-total_customers"),
-    "by category": (lambda s: exploration.products_by_category(s.products.members), "-total_products"),
-    "costs": (lambda s: exploration.avg_cost_by_category(s.products.members), "-avg_cost"),
-    "cost bands": (lambda s: segments.cost_segments(s.products.members), "-product_count"),
+    "countries": (of_customers(exploration.distinct_countries), "country"),
+    "catalogue": (of_products(exploration.product_hierarchy), "category subcategory product_name"),
+    "by country": (of_customers(exploration.customers_by_country), "-total_customers"),
+    "by gender": (of_customers(exploration.customers_by_gender), "-total_customers"),
+    "by category": (of_products(exploration.products_by_category), "-total_products"),
+    "costs": (of_products(exploration.avg_cost_by_category), "-avg_cost"),
+    "cost bands": (of_products(segments.cost_segments), "-product_count"),
     "life stages": (lambda s: segments.age_segments(s, TODAY), "-total_customers"),
     "category revenue": (exploration.revenue_by_category, "-total_revenue"),
     "customer revenue": (exploration.revenue_by_customer, "-total_revenue"),
@@ -154,10 +159,11 @@ SORTED = {
 
 def assert_sorted(result, order: str) -> None:
     """``order`` names the columns, with a minus before descending ones; null is lowest."""
-    rows = expected = result.collect()
+    rows = result.collect()
+    expected = list(rows)
     for term in reversed(order.split()):
         name = term.lstrip("-")
-        expected = sorted(expected, key=lambda r: (r[name] is not None, r[name]), reverse=term != name)
+        expected.sort(key=lambda row: (row[name] is not None, row[name]), reverse=term != name)
     assert len(rows) > 1 and rows == expected
 
 

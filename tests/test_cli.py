@@ -38,7 +38,7 @@ def test_a_working_day(spark, run, tmp_path):
 
     write_parquet(tmp_path / "landing" / "late.parquet", SALES, [sale(20200101, 49)])
     run("stream", "fact-sales", f"{tmp_path}/landing")
-    assert "/gold/fact_sales/data/" in run("tidy")
+    assert f"/bronze/{SALES}/data/" in run("unused-folders")
     assert "100.00" in run("sql", "SELECT sum(sales_amount) FROM {gold}.fact_sales")
 
 

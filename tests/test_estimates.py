@@ -48,7 +48,8 @@ def test_sales_trend(spark, tables):
 
 
 def test_source_profile(spark, tables):
-    connection, profile = duckdb_over(tables), estimates.approx_source_profile(spark, tables).collect()
+    connection = duckdb_over(tables)
+    profile = estimates.approx_source_profile(spark, tables).collect()
     assert sorted(row[:2] for row in profile) == sorted(
         (table, column) for table in SOURCES for column in SOURCES[table]
     )

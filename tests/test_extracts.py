@@ -21,10 +21,11 @@ from starkiln.sources.extracts import (
 from tests.builders import frame
 from tests.comparison import assert_same_rows, in_order
 
-EDGES = [sign * (2**bits + step) for bits in (31, 63) for sign in (1, -1) for step in (-9, -1, 0, 1)]
+EDGES = [sign * (2**bits + n) for bits in (31, 63) for sign in (1, -1) for n in (-9, -1, 0, 1)]
 INTEGERS = ["7", "-0", "007", "0" * 30 + "5", *map(str, EDGES), "+5", " 5", "5.0", "1e3", "-", "٣"]
 DAYS = ["2024-02-29", "2023-02-29", "0000-01-01", "2024-3-1", "2024-03-01 ", "20240301"]
-TIMES = ["", " 09:30:00", " 23:59:59", " 24:00:00", " 09:30", "T09:30:00", " 09:30:60", " 09:30:00.5"]
+TIMES = ["", " 09:30:00", " 23:59:59"]
+TIMES += [" 24:00:00", " 09:30", "T09:30:00", " 09:30:60", " 09:30:00.5"]
 SPELLINGS = {
     "int": INTEGERS,
     "bigint": INTEGERS,
@@ -77,7 +78,8 @@ def random_lines(table, count=1500):
     def field(kind):
         if isinstance(kind, VarcharType):
             full = "\U0001f6b2" * kind.length
-            options = ["a", " ", ' "b', '""', "\\", "#", "\0c", "d\r", "\re", "null", full, full + "x"]
+            options = ["a", " ", ' "b', '""', "\\", "#", "\0c", "d\r", "\re", "null"]
+            options += [full, full + "x"]
         else:
             options = SPELLINGS[kind.simpleString()]
         return rng.choice([options[0], options[0], "", rng.choice(options), rng.choice(options)])
@@ -91,7 +93,8 @@ def random_lines(table, count=1500):
 def test_lines_are_sorted_as_by_hand_both_in_the_archive_and_as_files(spark, tmp_path, table):
     lines = random_lines(table)
     good, bad = sort_by_hand(lines, SOURCES[table])
-    assert len(good) > 100 and {reason for _, reason in bad} == {"field_count", "bad_value", "too_long"}
+    assert len(good) > 100
+    assert {reason for _, reason in bad} == {"field_count", "bad_value", "too_long"}
 
     numbered = enumerate([lines[0], "", *lines, "  "], start=1)
     archive = frame(spark, ARCHIVE, [(1, n, 1, table, text) for n, text in numbered])
@@ -132,14 +135,16 @@ def test_counting_or_pruning_does_not_let_bad_lines_in(spark, tmp_path):
 
 
 def test_no_row_is_taken_for_a_missing_or_blank_header(spark, tmp_path):
-    lines = [(1, 2, 1, LOCATIONS, "C1,DE"), (2, 1, 1, LOCATIONS, " "), (2, 2, 1, LOCATIONS, "C2,US")]
+    lines = [(1, 2, 1, LOCATIONS, "C1,DE")]
+    lines += [(2, 1, 1, LOCATIONS, " "), (2, 2, 1, LOCATIONS, "C2,US")]
     restore_files(frame(spark, ARCHIVE, lines), f"{tmp_path}/files")
     rows = csv_ingest(spark, f"{tmp_path}/files", SOURCES[LOCATIONS])
     assert in_order(rows) == [("C1", "DE"), ("C2", "US")]
 
 
 def test_sources_are_found_by_name_in_any_case(spark, tmp_path):
-    names = ["crm/Cust_Info.CSV", "crm_cust_info/a.csv", "crm/cust_info_old.csv", "loc_a101/_SUCCESS"]
+    names = ["crm/Cust_Info.CSV", "crm_cust_info/a.csv"]
+    names += ["crm/cust_info_old.csv", "loc_a101/_SUCCESS"]
     for name in names:
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).touch()

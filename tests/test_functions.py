@@ -42,8 +42,8 @@ def test_full_name_needs_both_parts(spark):
 
 
 def test_key_prefix_is_dropped_once_and_only_in_front(spark):
-    cases = {"NASX1": "X1", "nasX1": "X1", "NASNAS1": "NAS1", " NAS1": " NAS1", "NAS": "", None: None}
-    assert_maps(spark, text.conform_keys("value", prefix="NAS"), cases)
+    cases = {"NASX1": "X1", "nasX1": "X1", "NASNAS1": "NAS1", " NAS1": " NAS1", "NAS": ""}
+    assert_maps(spark, text.conform_keys("value", prefix="NAS"), {**cases, None: None})
 
 
 def test_key_separators_are_all_removed(spark):
@@ -68,8 +68,8 @@ def test_only_the_erp_spells_genders_out(spark):
 
 
 def test_product_lines(spark):
-    cases = {"R ": "Road", "s": "Other Sales", "M": "Mountain", "T": "Touring", "": "N/A", None: "N/A"}
-    assert_maps(spark, codes.decode_product_line("value"), cases)
+    cases = {"R ": "Road", "s": "Other Sales", "M": "Mountain", "T": "Touring", "": "N/A"}
+    assert_maps(spark, codes.decode_product_line("value"), {**cases, None: "N/A"})
 
 
 def test_unknown_countries_pass_through_untrimmed(spark):
@@ -79,8 +79,8 @@ def test_unknown_countries_pass_through_untrimmed(spark):
 
 def test_leading_system_wins_unless_it_does_not_know(spark):
     rows = [("Male", "Female"), ("Unknown", "Female"), ("Unknown", None)]
-    resolved = evaluate(spark, "crm string, erp string", rows, codes.resolve_attribute("crm", "erp"))
-    assert resolved == ["Male", "Female", "Unknown"]
+    rule = codes.resolve_attribute("crm", "erp")
+    assert evaluate(spark, "crm string, erp string", rows, rule) == ["Male", "Female", "Unknown"]
 
 
 def test_int_dates_agree_with_the_calendar(spark):
@@ -99,7 +99,8 @@ def test_int_dates_agree_with_the_calendar(spark):
 
 def test_strict_int_dates_fail_only_on_eight_digit_non_days(spark):
     strict = dates.parse_int_date("value", strict=True)
-    assert_maps(spark, strict, {20000229: date(2000, 2, 29), 0: None, 5489: None, None: None}, "int")
+    cases = {20000229: date(2000, 2, 29), 0: None, 5489: None, None: None}
+    assert_maps(spark, strict, cases, "int")
     with pytest.raises(PySparkException, match="20010231 is not a real day"):
         evaluate(spark, "value int", [(20010231,)], strict)
 
@@ -115,7 +116,8 @@ def test_only_future_dates_are_removed(spark):
 
 
 def test_calendar_distances_count_boundaries(spark):
-    rows = [("2020-01-31", "2020-02-01"), ("2020-12-31", "2021-01-01"), ("2020-01-01", "2020-12-31")]
+    rows = [("2020-01-31", "2020-02-01"), ("2020-12-31", "2021-01-01")]
+    rows.append(("2020-01-01", "2020-12-31"))
     rules = dates.calendar_months("a", "b"), dates.calendar_years("a", "b")
     assert evaluate(spark, "a date, b date", rows, *rules) == [(1, 0), (1, 1), (11, 0)]
 

@@ -16,7 +16,7 @@ from tests.faults import Stop, stopping_before_change
 
 def test_merging_customers_changes_only_what_differs(spark, warehouse):
     old = [(None, "none"), (1, "same"), (2, "before"), (3, "gone")]
-    new = frame(spark, CUSTOMERS, [(None, "none"), (1, "same"), (2, "after"), (4, "new"), (4, "new")])
+    new = frame(spark, CUSTOMERS, [(None, "none"), (1, "same"), (2, "after"), *[(4, "new")] * 2])
     load_silver(warehouse, TODAY, bronze_of(spark, {CUSTOMERS: old}), tables=[CUSTOMERS])
     table = warehouse.table(SILVER, CUSTOMERS)
     first_load = table.read().first()[LOAD_TIME]
@@ -32,7 +32,8 @@ def test_merging_customers_changes_only_what_differs(spark, warehouse):
         (4, "new", "insert"),
     ]
     assert_same_rows(table.read().drop(LOAD_TIME), silver_customers(new))
-    assert {row.cst_id for row in table.read().collect() if row[LOAD_TIME] == first_load} == {None, 1}
+    untouched = {row.cst_id for row in table.read().collect() if row[LOAD_TIME] == first_load}
+    assert untouched == {None, 1}
 
     merged = table.version()
     assert incremental.merge_customers(warehouse, new).where("change_type <> 'keep'").isEmpty()

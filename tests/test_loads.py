@@ -143,6 +143,16 @@ def test_gold_is_published_whole_or_not_at_all(spark, warehouse, monkeypatch):
     assert not any(warehouse.table(GOLD, table).exists() for table in gold.GOLD_TABLES)
 
 
+def test_gold_that_a_stop_left_half_published_is_not_read(spark, warehouse):
+    silver = cleanse(bronze_of(spark, {CUSTOMERS: [(1,)], SALES: [sale(20200101, 5)]}), TODAY)
+    with stopping_before_change(warehouse.table(GOLD, "fact_sales")), pytest.raises(Stop):
+        publish_gold(warehouse, TODAY, silver)
+    with pytest.raises(LoadError, match="half published"):
+        run_analysis(warehouse, "total_sales", TODAY)
+    publish_gold(warehouse, TODAY, silver)
+    assert in_order(run_analysis(warehouse, "total_sales", TODAY)) == [(5,)]
+
+
 def test_a_collation_makes_gold_ignore_case_and_trailing_spaces(spark, named_warehouse):
     tables = {
         CUSTOMERS: [(1, "C1"), (2, "C2")],
@@ -153,7 +163,7 @@ def test_a_collation_makes_gold_ignore_case_and_trailing_spaces(spark, named_war
     silver = cleanse(bronze_of(spark, tables), TODAY)
     publish_gold(named_warehouse, TODAY, silver, collation="UTF8_LCASE_RTRIM")
     (row,) = run_analysis(named_warehouse, "quantity_by_country_product", TODAY).collect()
-    assert (row.country.strip().lower(), row.product_name, row.quantity_sold) == ("chile", "Tent", 2)
+    assert (row.country.strip().lower(), *row[1:]) == ("chile", "Tent", 2)
     assert named_warehouse.query(GOLD, "dim_customers").where("country = 'chile'").count() == 2
 
 

@@ -71,7 +71,8 @@ def test_no_customers_give_no_clusters_and_no_scores(spark):
 
 def area_under_curve(ranking: pd.Series, outcome: pd.Series) -> float:
     positives, negatives = outcome.sum(), (~outcome).sum()
-    return (ranking.rank()[outcome].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    pairs_won = ranking.rank()[outcome].sum() - positives * (positives + 1) / 2
+    return pairs_won / (positives * negatives)
 
 
 def test_scores_hold_up_on_the_held_out_year(spark, data_dir):
@@ -116,7 +117,8 @@ def test_models_cope_with_awkward_tables(spark, tmp_path):
 def test_the_forecast_equals_a_least_squares_fit(spark, years):
     rng, months = random.Random(years), pd.period_range(end="2024-06", periods=12 * years, freq="M")
     amounts = [rng.choice([0, rng.randrange(1, 500)]) for _ in months]
-    lines = [sale(int(m.strftime("%Y%m15")), amount) for m, amount in zip(months, amounts) if amount]
+    days = map(int, months.strftime("%Y%m15"))
+    lines = [sale(day, amount) for day, amount in zip(days, amounts) if amount]
     outside = [sale(20190630, 999), sale(20240701, 999)]
     star = star_of(spark, {SALES: lines + outside})
     forecast = in_order(models.category_sales_forecast(star, date(2024, 7, 20), years))

@@ -21,7 +21,7 @@ def skewed(spark, size=3000):
         "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 10 > 0 THEN pmod(xxhash64(id), 400) - 50 END AS key",
         "nullif(pmod(hash(id, 1), 4), 0) AS kind",
         "CAST(nullif(pmod(hash(id, 2), 9) - 3, 5) / 4 AS decimal(10,2)) AS amount",
-        "TIMESTAMP_NTZ '2020-02-27' + INTERVAL 10 HOURS * nullif(pmod(hash(id, 3), 12), 0) AS start",
+        "TIMESTAMP_NTZ '2020-02-27' + INTERVAL 10 HOUR * nullif(pmod(hash(id, 3), 12), 0) AS start",
     )
 
 
@@ -111,7 +111,8 @@ def test_lookup_equals_a_left_join_with_or_without_broadcast(request, session):
 
 
 @pytest.mark.parametrize(
-    ("hot_left", "hot_right"), [([], []), ([7, None, 999], []), ([], [7, 3, None]), ([7, 5], [7, 3])]
+    ("hot_left", "hot_right"),
+    [([], []), ([7, None, 999], []), ([], [7, 3, None]), ([7, 5], [7, 3])],
 )
 def test_salted_join_is_exact_whichever_keys_are_salted(spread_spark, hot_left, hot_right):
     left = skewed(spread_spark)
@@ -132,7 +133,8 @@ def test_a_lookup_finds_and_spreads_a_hot_key_on_either_side(spread_spark, hot,
 
 def test_peers_join_evenly_when_the_first_one_makes_a_key_hot(spread_spark):
     rows = spread_spark.range(100).toDF("key")
-    crowded = spread_spark.range(20_000, numPartitions=20).selectExpr("if(id > 50, 7, id) AS key", "id")
+    many = spread_spark.range(20_000, numPartitions=20)
+    crowded = many.selectExpr("if(id > 50, 7, id) AS key", "id")
     even = spread_spark.range(90).selectExpr("id AS key", "id AS label")
     joined = joins.left_join_peers(rows, [crowded, even], "key")
     assert_same_rows(joined, rows.join(crowded, "key", "left").join(even, "key", "left"))
@@ -166,8 +168,8 @@ def test_key_counts_equal_count_distinct(spread_spark):
 
 
 def test_components_equal_a_flood_fill(spread_spark):
-    ids = random.Random(5).sample(range(-(2**61), 2**61), 400)
-    chain, star, ring = ids[:60], ids[60:360], ids[360:]
+    ids = random.Random(5).sample(range(-(2**61), 2**61), 940)
+    chain, star, ring = ids[:600], ids[600:900], ids[900:]
     edges = [*zip(chain, chain[1:]), *[(star[0], leaf) for leaf in star], (ids[0], None)]
     edges += [*zip(ring, [*ring[1:], ring[0]])] * 2
     expected = [(n, min(group)) for group in (chain, star, ring) for n in group if n != min(group)]

@@ -21,8 +21,9 @@ def stated_queries() -> dict:
     for listed in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         members = vars(importlib.import_module(listed.name))
         for name, member in members.items():
-            if getattr(member, "__module__", None) == listed.name and f"{name.upper()}_SQL" in members:
-                found[name] = member, members[f"{name.upper()}_SQL"]
+            statement = members.get(f"{name.upper()}_SQL")
+            if statement and getattr(member, "__module__", None) == listed.name:
+                found[name] = member, statement
     return found
 
 

@@ -47,8 +47,8 @@ def test_a_part_of_the_same_name_replaces_itself(spark, tmp_path):
     for part, first in [("a", 10), ("b", 20), ("a", 30)]:
         table.append(spark.range(first, first + 1), part)
     assert ids(table.read()) == [0, 1, 20, 30]
-    table.compact()
-    assert (ids(table.read()), len(table.version().folders)) == ([0, 1, 20, 30], 1)
+    table.merge_parts(["a", "b"])
+    assert (ids(table.read()), len(table.version().folders)) == ([0, 1, 20, 30], 2)
     assert table.version().mark == "a"
 
 
@@ -86,15 +86,20 @@ def test_a_writer_removes_only_its_own_old_folders(spark, tmp_path):
 
 def test_the_sql_name_follows_every_kind_of_change(spark, named_warehouse):
     table = named_warehouse.table(GOLD, "numbers")
+
+    def replace_tens(rows, *values):
+        table.replace_partitions(rows, by_tens(), values)
+
     steps = [
         (lambda: table.create(spark.range(0).schema), []),
         (lambda: table.replace(spark.range(2)), [0, 1]),
         (lambda: table.replace(spark.range(1)), [0]),
         (lambda: table.append(spark.range(10, 11), "it's new"), [0, 10]),
         (lambda: table.append(spark.range(20, 21), "newer"), [0, 10, 20]),
-        (lambda: table.replace_partitions(spark.range(15, 16), by_tens(), [1]), [0, 15, 20]),
-        (lambda: table.replace_partitions(spark.range(5, 36, 30), by_tens(), [None, 2, 3]), [5, 15, 35]),
-        (lambda: table.replace_partitions(spark.range(0), by_tens(), [None]), [15, 35]),
+        (lambda: replace_tens(spark.range(15, 16), 1), [0, 15, 20]),
+        (lambda: replace_tens(spark.range(5, 36, 30), None, 2, 3), [5, 15, 35]),
+        (lambda: replace_tens(spark.range(0), None), [15, 35]),
+        (lambda: replace_tens(spark.range(0), 1, 3), []),
         (lambda: table.replace(spark.range(7, 8)), [7]),
     ]
     for change, expected in steps:
@@ -109,6 +114,21 @@ def test_stored_tables_can_be_registered_in_another_catalog(spark, warehouse):
     assert ids(spark.sql("FROM reopened_gold.numbers SELECT id WHERE tens = 2")) == [*range(20, 30)]
 
 
+def test_someone_elses_managed_table_is_never_dropped(spark, named_warehouse):
+    table = named_warehouse.table(GOLD, "numbers")
+    spark.range(3).write.saveAsTable(table.sql_name)
+    with pytest.raises(ValueError, match="is taken"):
+        table.replace(spark.range(1).toDF("other"))
+    assert spark.table(table.sql_name).columns == ["id"]
+
+
+def test_the_latest_of_many_versions_is_found(spark, tmp_path):
+    writer, reader = Table(spark, str(tmp_path)), Table(spark, str(tmp_path))
+    for number in range(1, 20):
+        writer.drop()
+        assert Table(spark, str(tmp_path)).version().number == reader.version().number == number
+
+
 def test_names_that_could_alter_a_statement_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="letters, digits"):
         Warehouse(spark, str(tmp_path), name="two words")
