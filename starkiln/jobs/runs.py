@@ -138,7 +138,7 @@ def _timed(step: Callable[[], Outcome]) -> Outcome:
 def _record(
     warehouse: Warehouse, run: Run, layer: str, outcomes: Mapping[str, Outcome], overall: Outcome
 ) -> DataFrame:
-    """Store the attempt's entries in place of any that it stored before."""
+    """Store the attempt's handful of entries as one file, in place of any stored before."""
     steps = [(number, *step) for number, step in enumerate(outcomes.items(), start=1)]
     entries = [
         {

@@ -14,6 +14,7 @@ BROADCAST_LIMIT_SETTING = "spark.starkiln.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 HOT_KEY_SAMPLE = 0.01
+MIN_HOT_KEY_HITS = 10
 MAX_HOT_KEYS = 1000
 SALTS_PER_TASK = 4
 
@@ -108,10 +109,14 @@ def salted_left_join(
 
 
 def frequent_keys(rows: DataFrame, key: str) -> list:
-    """The keys, null included, that a sample expects to fill over half a task; at most 1000."""
+    """The keys, null included, that a sample expects to fill over half a task.
+
+    Each holds more than a fixed share of the sample, so there are fewer than ``MAX_HOT_KEYS``.
+    Any skew below that share is left to adaptive execution.
+    """
     share = 1 / min(2 * _shuffle_tasks(rows.sparkSession), MAX_HOT_KEYS)
     counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count().toDF("key", "n")
-    threshold = counts.select(F.sum("n") * share).scalar()
+    threshold = counts.select(F.greatest(F.sum("n") * share, F.lit(MIN_HOT_KEY_HITS))).scalar()
     return [row.key for row in counts.where(F.col("n") > threshold).collect()]
 
 

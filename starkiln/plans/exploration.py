@@ -76,7 +76,7 @@ def key_metrics(star: Star) -> DataFrame:
         sales_measures(star),
         total_orders(star),
         star.products.members.agg(F.count_distinct("product_name").alias("product_names")),
-        total_customers(star.customers.members),
+        total_customers(star.customers.links),
     ]
     return reduce(DataFrame.union, map(_as_metric_rows, measures))
 

@@ -25,14 +25,11 @@ class StoredDimension:
     def __init__(self, table: DataFrame, key: str):
         self.members = self.keyed = table
         self.key = self.link = key
-
-    def supplies(self, columns: Sequence[str]) -> tuple[str, ...]:
-        """Those of ``columns`` that a join to this dimension would add to the lines."""
-        return tuple(name for name in columns if name in self.members.columns and name != self.key)
+        self.links = table.select(key)
 
     def lookup(self, columns: Sequence[str]) -> Lookup | None:
-        """A join that adds no column and cannot multiply rows is left out."""
-        wanted = self.supplies(columns)
+        """The join that adds this dimension's part of ``columns``, if it takes one."""
+        wanted = [name for name in columns if name in self.members.columns and name != self.key]
         return Lookup(self.members.select(self.link, *wanted), self.link) if wanted else None
 
 
@@ -60,25 +57,30 @@ class DerivedDimension:
         """The members with their dense surrogate key: the dimension table."""
         return surrogate_keys(self.members, self.key_order, self.key)
 
-    def supplies(self, columns: Sequence[str]) -> tuple[str, ...]:
-        """Those of ``columns`` that a join to this dimension would add to the lines."""
-        offered = {self.key, *self.attributes} - {self.link}
-        return tuple(name for name in columns if name in offered)
+    @cached_property
+    def links(self) -> DataFrame:
+        """Just the natural key of every member."""
+        return materialize(self.members.select(self.link))
 
     def lookup(self, columns: Sequence[str]) -> Lookup:
-        wanted = self.supplies(columns)
+        """The join that adds this dimension's part of ``columns``, built once per star."""
+        offered = {self.key, *self.attributes} - {self.link}
+        wanted = tuple(name for name in columns if name in offered)
         if wanted not in self._lookups:
-            self._lookups[wanted] = self._build_lookup(wanted)
+            self._lookups[wanted] = self._describing(wanted) if wanted else self._multiplying()
         return self._lookups[wanted]
 
-    def _build_lookup(self, wanted: tuple[str, ...]) -> Lookup:
-        """A join that adds no column still multiplies lines, but only by the repeated links."""
+    def _describing(self, wanted: Sequence[str]) -> Lookup:
         if self.key in wanted:
             return Lookup(self.keyed.select(self.link, *wanted), self.link)
-        lookup = Lookup(materialize(self.members.select(self.link, *wanted)), self.link)
-        if wanted or lookup.is_small:
-            return lookup
-        return Lookup(materialize(repeated_keys(lookup.table, self.link)), self.link)
+        return Lookup(materialize(self.members.select(self.link, *wanted)), self.link)
+
+    def _multiplying(self) -> Lookup:
+        """A join that adds no column still multiplies lines, but only by the few repeated links."""
+        whole = Lookup(self.links, self.link)
+        if whole.is_small:
+            return whole
+        return Lookup(materialize(repeated_keys(self.links, self.link)), self.link)
 
 
 Dimension = StoredDimension | DerivedDimension

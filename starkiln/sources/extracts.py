@@ -4,6 +4,7 @@ An extract has one header line, which is ignored, and fields that bind by positi
 quoting, so quotes are data. Padding is kept, an empty field is null, and blank lines are skipped.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from starkiln.sources.formats import line_pattern
 
 SOURCE_FILE = "source_file"
 
+_CSV_FILE = re.compile(r"\.(csv|txt)(\.(gz|bz2|zst))?$", re.IGNORECASE)
 _PIECE_OF_FILE = r"\.piece[0-9]+/[^/]+$"
 
 
@@ -118,13 +120,14 @@ def extract_paths(spark: SparkSession, folder: str, table: str, depth: int = 1)
 
     A source is a file or a folder of files that bears its table's name, in any case, with or
     without the system prefix: ``crm_cust_info.csv``, ``Cust_Info.csv.gz``, ``crm_cust_info/``,
-    ``source_table=crm_cust_info/``. An empty folder is no delivery.
+    ``source_table=crm_cust_info/``. Empty folders, backups and checksum files do not count.
     """
     found = []
     for name, is_folder in Folder(spark, folder).entries():
         path, source = f"{folder}/{name}", _source_named(name)
-        if source == table and (not is_folder or Folder(spark, path).has_files()):
-            found.append(path)
+        if source == table:
+            has_data = Folder(spark, path).has_files() if is_folder else _CSV_FILE.search(name)
+            found += [path] if has_data else []
         elif source is None and is_folder and depth:
             found += extract_paths(spark, path, table, depth - 1)
     return found

@@ -143,7 +143,7 @@ def test_no_row_is_taken_for_a_missing_or_blank_header(spark, tmp_path):
 
 
 def test_sources_are_found_by_name_in_any_case(spark, tmp_path):
-    names = ["crm/Cust_Info.CSV", "crm_cust_info/a.csv"]
+    names = ["crm/Cust_Info.CSV", "crm_cust_info/a.csv", "crm_cust_info.csv.bak"]
     names += ["crm/cust_info_old.csv", "loc_a101/_SUCCESS"]
     for name in names:
         (tmp_path / name).parent.mkdir(exist_ok=True)

@@ -131,6 +131,10 @@ def test_a_lookup_finds_and_spreads_a_hot_key_on_either_side(spread_spark, hot,
     assert largest_share(joins.Lookup(table, "key").attach(rows)) < 0.45
 
 
+def test_a_small_sample_makes_no_key_hot(spread_spark):
+    assert joins.frequent_keys(spread_spark.range(500), "id") == []
+
+
 def test_peers_join_evenly_when_the_first_one_makes_a_key_hot(spread_spark):
     rows = spread_spark.range(100).toDF("key")
     many = spread_spark.range(20_000, numPartitions=20)
