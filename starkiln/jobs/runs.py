@@ -147,6 +147,7 @@ def _record(
             "layer": layer,
             "step_no": number,
             "table_name": table,
+            "seconds": outcome.seconds and round(outcome.seconds, 3),
             "error": outcome.error and str(outcome.error),
         }
         for number, table, outcome in [*steps, (None, None, overall)]

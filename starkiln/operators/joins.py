@@ -1,6 +1,6 @@
 """Joins of a very large table to a side that may or may not be small."""
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,20 +43,24 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(self._broadcast, self.on, "left")
-        hot_keys = frequent_keys(rows, self.on) if hot_keys is None else hot_keys
+        hot_keys = self.hot_keys_in(rows) if hot_keys is None else hot_keys
         return salted_left_join(rows, self.table, self.on, hot_keys, self._own_hot_keys)
 
+    def hot_keys_in(self, rows: DataFrame) -> list:
+        """The keys of ``rows`` that need salting; a broadcast join needs none."""
+        return [] if self.is_small else frequent_keys(rows, self.on)
+
     @cached_property
     def _own_hot_keys(self) -> list:
         return frequent_keys(self.table, self.on)
 
 
-def attach_all(rows: DataFrame, lookups: Iterable[Lookup]) -> DataFrame:
+def attach_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Attach several lookups, sampling ``rows`` as given so that no sample repeats a join."""
-    joined = rows
-    for lookup in lookups:
-        joined = lookup.attach(joined, () if lookup.is_small else frequent_keys(rows, lookup.on))
-    return joined
+    samples = [partial(lookup.hot_keys_in, rows) for lookup in lookups]
+    for lookup, hot_keys in zip(lookups, run_together(rows.sparkSession, samples)):
+        rows = lookup.attach(rows, hot_keys)
+    return rows
 
 
 def left_join_peers(rows: DataFrame, peers: Sequence[DataFrame], on: str) -> DataFrame:
@@ -102,7 +106,7 @@ def salted_left_join(
     partners = right.where(F.isnotnull(on)).withColumn("_matched", F.lit(True))
     return (
         salted(left, spreads_left, spreads_right)
-        .join(salted(partners, spreads_right, spreads_left).hint("merge"), [on, "_salt"], "left")
+        .join(salted(partners, spreads_right, spreads_left), [on, "_salt"], "left")
         .where(F.col("_matched") | ~spreads_right)
         .drop("_salt", "_matched")
     )
@@ -111,13 +115,13 @@ def salted_left_join(
 def frequent_keys(rows: DataFrame, key: str) -> list:
     """The keys, null included, that a sample expects to fill over half a task.
 
-    Each holds more than a fixed share of the sample, so there are fewer than ``MAX_HOT_KEYS``.
-    Any skew below that share is left to adaptive execution.
+    Only the most frequent are looked at. Any skew beyond those is left to adaptive execution.
     """
-    share = 1 / min(2 * _shuffle_tasks(rows.sparkSession), MAX_HOT_KEYS)
-    counts = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count().toDF("key", "n")
-    threshold = counts.select(F.greatest(F.sum("n") * share, F.lit(MIN_HOT_KEY_HITS))).scalar()
-    return [row.key for row in counts.where(F.col("n") > threshold).collect()]
+    sample = rows.select(F.col(key).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    counts = sample.rollup("key").agg(F.grouping("key").alias("is_total"), F.count("*").alias("n"))
+    top = counts.orderBy(F.desc("is_total"), F.desc("n")).take(1 + MAX_HOT_KEYS)
+    per_task = top[0].n / _shuffle_tasks(rows.sparkSession) if top else 0
+    return [row.key for row in top[1:] if row.n > max(per_task / 2, MIN_HOT_KEY_HITS)]
 
 
 def repeated_keys(table: DataFrame, key: str) -> DataFrame:

@@ -56,14 +56,16 @@ def restore_files(
     lines = archive.where(F.col("source_table").isin(*tables)).withColumn("file", piece)
     own_header = F.expr("max(line_text) FILTER (WHERE line_no = 1 AND line_text RLIKE '[!-~]')")
     headers = lines.groupBy(*place).agg(F.coalesce(own_header, "source_table").alias("line_text"))
+    # A line whose own text ends in a carriage return gets a Windows line end, or it would lose it.
+    ends_in_return = F.col("line_text").endswith("\r")
     (
         lines.where("line_no <> 1")
         .unionByName(headers, allowMissingColumns=True)
         .repartition(*place)
         .sortWithinPartitions(*place, "line_no")
-        .select(*place, "line_text")
+        .select(*place, F.concat("line_text", F.when(ends_in_return, "\r").otherwise("")))
         .write.partitionBy(*place)
-        .text(folder, lineSep="\r\n")
+        .text(folder)
     )
 
 

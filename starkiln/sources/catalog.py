@@ -37,11 +37,11 @@ class ExternalTable:
     def __init__(self, spark: SparkSession, name: str, home: str):
         self._spark = spark
         self._name = name
-        self._home = home
+        self._home = Folder(spark, home)
         self._partitions: Mapping[str, str] | None = None
 
     def point_at(self, schema: StructType, folder: str | None) -> None:
-        location = f"LOCATION {_quoted(folder or Folder(self._spark, self._home).create())}"
+        location = f"LOCATION {_quoted(folder or self._home.create())}"
         if self._has_columns(schema):
             self._alter(f"SET {location}")
         else:
@@ -53,8 +53,8 @@ class ExternalTable:
         """Read one folder per value of ``partition_column``, which is given as DDL."""
         (column,) = StructType.fromDDL(partition_column)
         if self._partitions is None or not self._has_columns(StructType([*schema, column])):
-            layout = f"PARTITIONED BY ({partition_column}) LOCATION {_quoted(self._home)}"
-            self._create(schema, layout)
+            home = _quoted(self._home.create())
+            self._create(schema, f"PARTITIONED BY ({partition_column}) LOCATION {home}")
             self._partitions = {}
         known, self._partitions = self._partitions, None
 

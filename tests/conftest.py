@@ -1,10 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from uuid import uuid4
 
 import pytest
 
 from starkiln import Warehouse, build_session
+from tests.stated_results import comparer
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +47,20 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def comparisons(request, spark, spread_spark, data_dir, tmp_path_factory):
+    """The selected comparisons with SQL, started early: jobs this small mostly wait."""
+    cases = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.originalname == "test_query_equals_its_sql"
+    ]
+    compare = cases and comparer(spark, spread_spark, data_dir, tmp_path_factory.mktemp("inputs"))
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,6 +1,7 @@
 """The load jobs, from CSV files to gold, including failures and restarts."""
 
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
@@ -136,7 +137,7 @@ def test_silver_is_stored_in_its_declared_types_with_one_load_time(warehouse, tm
 
 def test_gold_is_published_whole_or_not_at_all(spark, warehouse, monkeypatch):
     silver = cleanse(bronze_of(spark, {CUSTOMERS: [(1,)], SALES: [sale(20200101, 5)]}), TODAY)
-    monkeypatch.setattr(gold, "product_report", lambda *arguments: spark.table("no_such_table"))
+    monkeypatch.setattr(warehouse.table(GOLD, "product_report"), "draft", Mock(side_effect=OSError))
     with pytest.raises(LoadError, match="gold.product_report"):
         publish_gold(warehouse, TODAY, silver)
     assert statuses(run_log(warehouse)) == ["skipped"] * 4 + ["failed"]

@@ -1,75 +1,9 @@
 """Every query with an exact result equals its SQL statement, on usual, awkward and empty tables."""
 
-import importlib
-import pkgutil
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from starkiln import Warehouse, load_silver, publish_gold, queries, run_analysis
 from starkiln.analyses import ANALYSES
-from starkiln.schemas import ARCHIVE, SOURCES
-from starkiln.sources.layers import read_bronze
-from starkiln.sources.warehouse import BRONZE
-from tests.builders import TODAY, write_awkward_tables, write_tables
-from tests.comparison import assert_matches_sql
-
-
-def stated_queries() -> dict:
-    """Each function that has a constant of the same name ending in ``_SQL``, with that constant."""
-    found = {}
-    for listed in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        members = vars(importlib.import_module(listed.name))
-        for name, member in members.items():
-            statement = members.get(f"{name.upper()}_SQL")
-            if statement and getattr(member, "__module__", None) == listed.name:
-                found[name] = member, statement
-    return found
-
-
-STATED = stated_queries()
-CASES = [(tables, name) for tables in ("usual", "awkward", "empty") for name in STATED]
-CASES += [("stored", name) for name in ANALYSES if name in STATED]
-
-
-def stored_warehouse(spark, location, raw_dir) -> Warehouse:
-    warehouse, bronze = Warehouse(spark, str(location)), read_bronze(spark, raw_dir)
-    for table in SOURCES:
-        warehouse.table(BRONZE, table).replace(bronze[table])
-    load_silver(warehouse, TODAY)
-    publish_gold(warehouse, TODAY)
-    return warehouse
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark, spread_spark, data_dir, tmp_path_factory):
-    """The selected comparisons, started ahead of their tests: small jobs mostly wait."""
-    selected = [
-        (item.callspec.params["tables"], item.callspec.params["name"])
-        for item in request.session.items
-        if item.originalname == "test_query_equals_its_sql"
-    ]
-    headers_only = [(n, 1, 1, table, "header") for n, table in enumerate(SOURCES)]
-    awkward = write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
-    inputs = {
-        "usual": (spark, data_dir),
-        "awkward": (spread_spark, awkward),
-        "empty": (spark, write_tables(tmp_path_factory.mktemp("empty"), {ARCHIVE: headers_only})),
-    }
-    if any(tables == "stored" for tables, _ in selected):
-        warehouse = stored_warehouse(spark, tmp_path_factory.mktemp("stored"), awkward)
-
-    def compare(tables, name):
-        query, statement = STATED[name]
-        if tables == "stored":
-            assert_matches_sql(run_analysis(warehouse, name, TODAY), statement, awkward)
-        else:
-            session, folder = inputs[tables]
-            assert_matches_sql(query(session, folder), statement, folder)
-
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {case: pool.submit(compare, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+from tests.stated_results import CASES, STATED
 
 
 @pytest.mark.parametrize(("tables", "name"), CASES)
