@@ -68,7 +68,7 @@ def _init(warehouse: Warehouse, options: Options) -> DataFrame:
 def _refresh(warehouse: Warehouse, options: Options) -> DataFrame:
     """Load bronze, silver and gold from a folder of CSV extracts."""
     return refresh.refresh_warehouse(
-        warehouse, options.source, options.as_of, options.max_errors, options.collation
+        warehouse, options.source, options.as_of, options.max_errors, **_gold_options(options)
     ).select(*_LOG_COLUMNS)
 
 
@@ -89,7 +89,7 @@ def _load_silver(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _publish_gold(warehouse: Warehouse, options: Options) -> DataFrame:
     """Rebuild the star schema and both reports from silver."""
-    log = gold.publish_gold(warehouse, options.as_of, collation=options.collation)
+    log = gold.publish_gold(warehouse, options.as_of, **_gold_options(options))
     return log.select(*_LOG_COLUMNS)
 
 
@@ -159,6 +159,10 @@ def _unused_folders(warehouse: Warehouse, options: Options) -> None:
     print(*setup.unused_folders(warehouse), sep="\n")
 
 
+def _gold_options(options: Options) -> dict:
+    return {"collation": options.collation, "partition_fact": options.partition_fact}
+
+
 def _error_limit(text: str) -> int | None:
     return None if text == "none" else int(text)
 
@@ -194,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
         )
     for load in (everything, command(_publish_gold)):
         load.add_argument("--collation", help="compare text loosely, e.g. UTF8_LCASE_RTRIM")
+        load.add_argument("--partition-fact", action="store_true", help="store it by order year")
 
     command(_merge_customers)
     command(_merge_sales)

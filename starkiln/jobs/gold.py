@@ -23,6 +23,7 @@ from starkiln.plans.reports import CUSTOMER_REPORT, PRODUCT_REPORT, customer_rep
 from starkiln.plans.star import DerivedDimension, Star
 from starkiln.session import run_together
 from starkiln.sources.layers import Layer
+from starkiln.sources.tables import Partitioning
 from starkiln.sources.warehouse import GOLD, SILVER, Warehouse
 
 STAR_TABLES = (FACT_SALES, DIM_CUSTOMERS, DIM_PRODUCTS)
@@ -35,20 +36,26 @@ def publish_gold(
     silver: Layer | None = None,
     run: Run | None = None,
     collation: str | None = None,
+    partition_fact: bool = False,
 ) -> DataFrame:
     """Build the five gold tables from the warehouse's silver, or another; returns the run log.
 
     Surrogate keys shift when members come or go, so a fact is only valid with the dimensions it
-    was built from. Nothing is therefore published until all five tables are written. With a
-    ``collation``, gold text is joined and grouped under it instead of being compared exactly.
+    was built from. Nothing is therefore published until all five tables are written.
+
+    With a ``collation``, gold text is joined and grouped under it instead of being compared
+    exactly. ``partition_fact`` spends a shuffle to let SQL users prune the fact by ``order_year``;
+    a stream cannot append to such a fact.
     """
     silver, run = silver or warehouse.layer(SILVER), run or Run()
     star = derived_star(silver.collated(collation) if collation else silver)
+    by_year = Partitioning("order_year", "int", F.year("order_date"))
+    layouts = {FACT_SALES: by_year} if partition_fact else {}
     written: dict[str, DataFrame] = {}
 
     def step(table: str, plan: Callable[[], DataFrame]) -> dict[str, Callable[[], Outcome]]:
         def write() -> Outcome:
-            draft = warehouse.table(GOLD, table).draft(plan(), mark=run.run_id)
+            draft = warehouse.table(GOLD, table).draft(plan(), layouts.get(table), mark=run.run_id)
             written[table] = draft.read()
             return Outcome([draft], rows_written=written[table].count())
 

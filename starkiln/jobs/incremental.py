@@ -26,6 +26,7 @@ _RAW_PRODUCT_KEY = "raw.prd_key"
 
 
 def silver_table(warehouse: Warehouse, table: str) -> Table:
+    """A stored silver table, created empty if this is its first load."""
     stored = warehouse.table(SILVER, table)
     stored.create(SILVER_SCHEMAS[table])
     return stored
@@ -46,6 +47,7 @@ def merge_customers(
 
 
 def sales_months() -> Partitioning:
+    """The layout of silver sales in which a month can be replaced by itself."""
     return Partitioning("order_month", "date", month_of("sls_order_dt"))
 
 
@@ -129,6 +131,7 @@ def _product_history(versions: DataFrame, increment: str) -> DataFrame:
 
 
 def customer_key_map(warehouse: Warehouse) -> Table:
+    """The stored map from customer id to lasting key, created empty on first use."""
     table = warehouse.table(GOLD, CUSTOMER_KEY_MAP)
     table.create(StructType.fromDDL(KEY_MAP_SCHEMA))
     return table

@@ -97,16 +97,22 @@ def salted_left_join(
     spreads_right = is_among(F.col(on), hot_right)
     spreads_left = is_among(F.col(on), hot_left) & ~spreads_right
 
-    def salted(rows: DataFrame, spreads: Column, copies: Column) -> DataFrame:
-        lowest = F.when(spreads, F.pmod("_origin", salts)).otherwise(0)
-        highest = F.when(copies, salts - 1).otherwise(lowest)
-        located = rows.withColumn("_origin", F.spark_partition_id())
-        return located.withColumn("_salt", F.explode(F.sequence(lowest, highest))).drop("_origin")
-
-    partners = right.where(F.isnotnull(on)).withColumn("_matched", F.lit(True))
+    def spread(rows: DataFrame, is_hot: Column) -> DataFrame:
+        salt = F.pmod(F.spark_partition_id(), salts)
+        return rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+
+    def copied(rows: DataFrame, is_hot: Column) -> DataFrame:
+        last_salt = F.when(is_hot, salts - 1).otherwise(F.col("_salt"))
+        return rows.withColumn("_salt", F.explode(F.sequence("_salt", last_salt)))
+
+    left = spread(left, spreads_left)
+    right = copied(spread(right.where(F.isnotnull(on)), spreads_right), spreads_left)
+    if not hot_right:
+        return left.join(right, [on, "_salt"], "left").drop("_salt")
+    # A copy may find its own salt empty. It is not an unmatched row, as its key has partners.
     return (
-        salted(left, spreads_left, spreads_right)
-        .join(salted(partners, spreads_right, spreads_left), [on, "_salt"], "left")
+        copied(left, spreads_right)
+        .join(right.withColumn("_matched", F.lit(True)), [on, "_salt"], "left")
         .where(F.col("_matched") | ~spreads_right)
         .drop("_salt", "_matched")
     )

@@ -87,14 +87,17 @@ def count_by(rows: DataFrame, group: str | Column, name: str) -> DataFrame:
 
 
 def customers_by_country(customers: DataFrame) -> DataFrame:
+    """Dimension rows per country, most first; null (no location) is apart from ``Unknown``."""
     return count_by(customers, "country", "total_customers")
 
 
 def customers_by_gender(customers: DataFrame) -> DataFrame:
+    """Dimension rows per resolved gender, most first."""
     return count_by(customers, "gender", "total_customers")
 
 
 def products_by_category(products: DataFrame) -> DataFrame:
+    """Current products per category, sold or not, most first."""
     return count_by(products, "category", "total_products")
 
 
@@ -105,6 +108,7 @@ def avg_cost_by_category(products: DataFrame) -> DataFrame:
 
 
 def revenue_by_category(star: Star) -> DataFrame:
+    """Revenue per category, highest first; the null category makes the totals add up."""
     return star.totals("category", total_revenue="sales_amount").orderBy(F.desc("total_revenue"))
 
 
@@ -118,6 +122,7 @@ def revenue_by_customer(star: Star) -> DataFrame:
 
 
 def quantity_by_country(star: Star) -> DataFrame:
+    """Units sold to each country, most first; negative quantities count."""
     return star.totals("country", quantity_sold="quantity").orderBy(F.desc("quantity_sold"))
 
 
@@ -140,6 +145,7 @@ def bottom_products(star: Star, n: int = 5) -> DataFrame:
 
 
 def top_customers(star: Star, n: int = 10) -> DataFrame:
+    """The customers with the highest revenue; ties go by key."""
     return revenue_by_customer(star).limit(n)
 
 

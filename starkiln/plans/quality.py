@@ -13,6 +13,7 @@ from starkiln.schemas import CATEGORIES, DEMOGRAPHICS, PRODUCTS, SALES, SALES_DA
 from starkiln.sources.layers import Layer
 from starkiln.sources.warehouse import BRONZE, SILVER
 
+# Customers born before this day are taken to be data errors.
 EARLIEST_BIRTH_DATE = date(1924, 1, 1)
 
 
@@ -26,9 +27,11 @@ class Check:
     is_profile: bool = False
 
     def findings(self, bronze: Layer, silver: Layer) -> DataFrame:
+        """The rows that the query finds in its layer's table."""
         return self.query((bronze if self.layer == BRONZE else silver)[self.table])
 
     def status(self, result_rows: int) -> str:
+        """``pass`` or ``fail`` for a check, and ``review`` for a profile."""
         if self.is_profile:
             return "review"
         return "fail" if result_rows else "pass"

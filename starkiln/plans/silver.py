@@ -32,6 +32,7 @@ PRODUCT_VERSION_TIES = ("prd_id", "prd_nm", "prd_cost", "prd_line")
 
 
 def customer_rules() -> Rules:
+    """Trim names and decode the CRM's one-letter codes."""
     return {
         "cst_firstname": trim_text("cst_firstname"),
         "cst_lastname": trim_text("cst_lastname"),
@@ -41,6 +42,7 @@ def customer_rules() -> Rules:
 
 
 def product_rules() -> Rules:
+    """Split the composite key, fill the cost, decode the line and drop the time of day."""
     category_id, product_number = split_composite_key("prd_key")
     return {
         "cat_id": category_id,
@@ -52,6 +54,7 @@ def product_rules() -> Rules:
 
 
 def sales_rules(strict_dates: bool = False) -> Rules:
+    """Parse the integer dates and repair amount and price; quantity is trusted as it is."""
     return {
         **{column: parse_int_date(column, strict_dates) for column in SALES_DATES},
         "sls_sales": repair_sales_amount(*SALES_AMOUNTS),
@@ -60,6 +63,7 @@ def sales_rules(strict_dates: bool = False) -> Rules:
 
 
 def demographic_rules(as_of: date) -> Rules:
+    """Drop the ERP's id prefix and impossible birth dates, and standardize gender."""
     return {
         "cid": conform_keys("cid", prefix="NAS"),
         "bdate": null_future_date("bdate", as_of),
@@ -68,6 +72,7 @@ def demographic_rules(as_of: date) -> Rules:
 
 
 def location_rules() -> Rules:
+    """Drop the dashes in the ERP's ids, and standardize the country."""
     return {"cid": conform_keys("cid", remove="-"), "cntry": codes.standardize_country("cntry")}
 
 
@@ -78,10 +83,12 @@ def apply_rules(rows: DataFrame, table: str, rules: Rules, *extra: str) -> DataF
 
 
 def business_columns(table: str) -> list[str]:
+    """A silver table's columns without the load time."""
     return [name for name in SILVER_SCHEMAS[table].names if name != LOAD_TIME]
 
 
 def newest_customer_records(records: DataFrame) -> DataFrame:
+    """The raw record that wins for each id; the CRM adds one with every edit."""
     return dedup_latest(records.select(*business_columns(CUSTOMERS)), ["cst_id"], "cst_create_date")
 
 
@@ -122,6 +129,7 @@ def silver_categories(categories: DataFrame) -> DataFrame:
 
 
 def cleanse_table(table: str, raw: DataFrame, as_of: date) -> DataFrame:
+    """The silver rows for the raw rows of the named table."""
     cleansers = {
         CUSTOMERS: silver_customers,
         PRODUCTS: silver_products,

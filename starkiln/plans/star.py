@@ -99,6 +99,7 @@ class Star:
         return replace(self, lines=self.lines.where(condition))
 
     def dated(self) -> "Star":
+        """The same star without the order lines that have no order date."""
         return self.where(F.isnotnull("order_date"))
 
     def sales(self, *attributes: str) -> DataFrame:

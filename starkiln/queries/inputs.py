@@ -22,10 +22,12 @@ REPORTING_DATE = date(2025, 1, 1)
 
 
 def silver_of(spark: SparkSession, data_dir: str) -> Layer:
+    """The silver layer as plans over the raw tables."""
     return cleanse(read_bronze(spark, data_dir), REPORTING_DATE)
 
 
 def star_of(spark: SparkSession, data_dir: str) -> Star:
+    """The star schema as plans over the raw tables."""
     return derived_star(silver_of(spark, data_dir))
 
 

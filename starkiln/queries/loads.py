@@ -61,6 +61,7 @@ def checked_lines_sql(table: str) -> str:
 
 
 def good_rows_sql(table: str, delivery: str) -> str:
+    """One source's good lines as typed rows, in the delivery that the given SQL picks."""
     return f"""
         SELECT {", ".join(SOURCES[table])} FROM ({checked_lines_sql(table)})
         WHERE reason IS NULL AND delivery_no = {delivery}

@@ -14,6 +14,7 @@ def using(statement: str, **relations: str) -> str:
 
 
 def union_all(statements: Iterable[str]) -> str:
+    """The rows of all statements, under the first one's column names."""
     return "\nUNION ALL\n".join(f"SELECT * FROM ({statement})" for statement in statements)
 
 
@@ -26,5 +27,6 @@ def exact_quotient(numerator: str, denominator: str, places: int) -> str:
 
 
 def spending_tier(first_order: str, last_order: str, spending: str) -> str:
+    """The tier label, from SQL for a customer's first and last order date and spending."""
     qualifies = f"date_diff('month', {first_order}, {last_order}) >= 12 AND {spending} >= 0"
     return f"if({qualifies}, if({spending} > 5000, 'VIP', 'Regular'), 'New')"

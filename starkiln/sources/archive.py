@@ -14,6 +14,7 @@ LINES_PER_PIECE = 1_000_000
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive kept in ``data_dir`` beside the raw tables."""
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(table_path(data_dir, ARCHIVE))
 
 

@@ -41,6 +41,7 @@ class ExternalTable:
         self._partitions: Mapping[str, str] | None = None
 
     def point_at(self, schema: StructType, folder: str | None) -> None:
+        """Read one folder, or nothing."""
         location = f"LOCATION {_quoted(folder or self._home.create())}"
         if self._has_columns(schema):
             self._alter(f"SET {location}")

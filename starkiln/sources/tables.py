@@ -111,6 +111,7 @@ class Table:
         self._save(Version(self.version().number + 1))
 
     def read(self) -> DataFrame:
+        """The current rows. Later changes do not show in the returned DataFrame."""
         version = self._existing_version()
         return self._scan(version.columns, version.folders.values())
 
@@ -123,6 +124,7 @@ class Table:
     def replace(
         self, rows: DataFrame, partitioning: Partitioning | None = None, mark: str | None = None
     ) -> None:
+        """Make ``rows`` the whole table; they may be computed from the table itself."""
         self.draft(rows, partitioning, mark).commit()
 
     def draft_sifted(self, rows: DataFrame, reject: str, mark: str) -> tuple[Draft, DataFrame]:
@@ -144,6 +146,7 @@ class Table:
         return self._draft(self._write_part(rows, part), replaced={part}, mark=part)
 
     def append(self, rows: DataFrame, part: str) -> None:
+        """Add ``rows`` as a named part. Appending the same name again does not double them."""
         self.draft_part(rows, part).commit()
 
     def read_partitions(self, partitioning: Partitioning, values: Collection) -> DataFrame:

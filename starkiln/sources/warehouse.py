@@ -35,6 +35,7 @@ class Warehouse:
         self._namespaces: set[str] = set()
 
     def table(self, layer: str, table: str) -> Table:
+        """The handle of a table, which need not exist yet."""
         if (layer, table) not in self._tables:
             sql_name = None if self.name is None else self.sql_name(layer, table)
             location = f"{self.location}/{layer}/{_identifier(table)}"
@@ -64,6 +65,7 @@ class Warehouse:
         return namespace
 
     def sql_name(self, layer: str, relation: str) -> str:
+        """The name by which SQL users address a table or view of the layer."""
         return f"{self.namespace(layer)}.{_identifier(relation)}"
 
     def query(self, layer: str, relation: str) -> DataFrame:

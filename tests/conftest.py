@@ -8,6 +8,8 @@ import pytest
 from starkiln import Warehouse, build_session
 from tests.stated_results import comparer
 
+SHORT_JOB_JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +17,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": SHORT_JOB_JVM_OPTIONS,
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

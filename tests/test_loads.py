@@ -154,6 +154,16 @@ def test_gold_that_a_stop_left_half_published_is_not_read(spark, warehouse):
     assert in_order(run_analysis(warehouse, "total_sales", TODAY)) == [(5,)]
 
 
+def test_sql_users_can_prune_a_partitioned_fact_by_year(spark, named_warehouse):
+    lines = [sale(20200101, 5), sale(20210101, 7), sale(0, 9)]
+    silver = cleanse(bronze_of(spark, {SALES: lines}), TODAY)
+    publish_gold(named_warehouse, TODAY, silver, partition_fact=True)
+    name = named_warehouse.sql_name(GOLD, "fact_sales")
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == 3
+    assert in_order(spark.sql(f"SELECT sales_amount FROM {name} WHERE order_year = 2021")) == [(7,)]
+    assert in_order(run_analysis(named_warehouse, "total_sales", TODAY)) == [(21,)]
+
+
 def test_a_collation_makes_gold_ignore_case_and_trailing_spaces(spark, named_warehouse):
     tables = {
         CUSTOMERS: [(1, "C1"), (2, "C2")],
