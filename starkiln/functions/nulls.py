@@ -9,4 +9,6 @@ from pyspark.sql import functions as F
 def is_among(value: Column, values: Collection) -> Column:
     """Like ``isin``, but null can be listed, and the answer is never null."""
     known = [listed for listed in values if listed is not None]
-    return F.nvl2(value, value.isin(known), F.lit(None in values))
+    if not known:
+        return F.isnull(value) if values else F.lit(False)
+    return F.coalesce(value.isin(known), F.lit(None in values))

@@ -3,12 +3,13 @@
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, VarcharType
 
 from starkiln.jobs.runs import FAILED, KEPT, LOADED, Outcome, Run, last_run, load_layer, run_log
 from starkiln.schemas import SOURCES, Columns, stored_schema
+from starkiln.session import run_together
 from starkiln.sources.archive import rejected_lines
 from starkiln.sources.extracts import SOURCE_FILE, extract_paths, read_extract
 from starkiln.sources.tables import Table
@@ -61,23 +62,29 @@ def _load_source(warehouse: Warehouse, run: Run, table: str, max_errors: int | N
     rows, bad_lines = target.draft_sifted(lines, "reject", mark=run.run_id)
     origin = [F.lit(run.run_id).alias("run_id"), F.lit(table).alias("source_table")]
     quarantine = warehouse.table(AUDIT, QUARANTINE)
-    rejects = quarantine.draft_part(bad_lines.select(*origin, "*"), part=f"{run.run_id}-{table}")
-    rejected, most, worst_file = (
-        bad_lines.groupBy(SOURCE_FILE)
-        .count()
-        .agg(F.zeroifnull(F.sum("count")), F.max("count"), F.max_by(SOURCE_FILE, "count"))
-        .first()
+    rejects, (rejected, most, worst_file), written = run_together(
+        warehouse.spark,
+        [
+            partial(quarantine.draft_part, bad_lines.select(*origin, "*"), f"{run.run_id}-{table}"),
+            partial(_tally, bad_lines),
+            rows.read().count,
+        ],
     )
     if rejected and max_errors is not None and most > max_errors:
         excess = DeliveryError(f"{worst_file} has {most} bad lines; {max_errors} are allowed")
         return Outcome([rejects], FAILED, rows_rejected=rejected, error=excess)
-
-    written = rows.read().count()
     return Outcome(
         [rejects, rows], rows_read=written + rejected, rows_written=written, rows_rejected=rejected
     )
 
 
+def _tally(bad_lines: DataFrame) -> Row:
+    """All bad lines, the most that one file has, and that file."""
+    per_file = bad_lines.groupBy(SOURCE_FILE).count()
+    totals = F.zeroifnull(F.sum("count")), F.max("count"), F.max_by(SOURCE_FILE, "count")
+    return per_file.agg(*totals).first()
+
+
 def load_summary(warehouse: Warehouse) -> DataFrame:
     """Per table of the latest load: the attempt that loaded it, and what is stored of it."""
     of_run = F.col("run_id") == last_run(warehouse, BRONZE).run_id

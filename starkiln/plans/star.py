@@ -38,6 +38,7 @@ class DerivedDimension:
     """A dimension that order lines reach by a natural key, ``link``, which may repeat.
 
     Numbering takes a sort of the whole dimension, so it waits until something asks for ``key``.
+    The lines keep their own ``link``, so grouping by it also shows the values that match nothing.
     """
 
     build: Callable[[], DataFrame]

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from starkiln.functions import bands, codes, dates, money, text
+from starkiln.functions import bands, codes, dates, money, nulls, text
 from tests.builders import TODAY, frame
 
 AMOUNTS = "sales decimal(10,2), quantity int, price decimal(10,2)"
@@ -182,6 +182,13 @@ def test_percent_text_has_two_decimals_and_no_separators(spark):
     assert shown == ["0.13%", "-0.13%", "0.50%", "2500.00%", "0.00%", "0.00%", None]
 
 
+@pytest.mark.parametrize("listed", [[], [None], [1], [1, None]])
+def test_null_can_be_among_the_listed_values(spark, spread_spark, listed):
+    cases = {value: value in listed for value in (None, 1, 2)}
+    for session in (spark, spread_spark):
+        assert_maps(session, nulls.is_among(F.col("value"), listed), cases, "int")
+
+
 def test_band_edges(spark):
     value = F.col("value")
     costs = {"-1": "Below 100", "99.99": "Below 100", "100": "100-500", "500": "100-500"}
