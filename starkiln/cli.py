@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from starkiln.analyses import ANALYSES, run_analysis
 from starkiln.jobs import bronze, gold, incremental, quality, refresh, runs, setup, silver
-from starkiln.schemas import ARCHIVE_SCHEMA, BRONZE_SCHEMAS, CUSTOMERS, PRODUCTS, SALES, SOURCES
+from starkiln.schemas import BRONZE_SCHEMAS, CUSTOMERS, PRODUCTS, SALES, SOURCES
 from starkiln.session import build_session
 from starkiln.sources.extracts import csv_ingest
 from starkiln.sources.warehouse import BRONZE, Warehouse
@@ -21,7 +21,6 @@ Options = argparse.Namespace
 
 # Each stream with the schema of the Parquet files that it watches for.
 STREAMS = {
-    "bronze-ingest": (ingest.start_bronze_ingest, ARCHIVE_SCHEMA),
     "customer-upsert": (customers.start_customer_upsert, BRONZE_SCHEMAS[CUSTOMERS]),
     "customer-tiers": (customers.start_customer_tiers, BRONZE_SCHEMAS[SALES]),
     "fact-sales": (sales.start_fact_sales, BRONZE_SCHEMAS[SALES]),
@@ -116,6 +115,12 @@ def _assign_keys(warehouse: Warehouse, options: Options) -> DataFrame:
     return incremental.customer_key_map(warehouse).read()
 
 
+def _stream_csv(warehouse: Warehouse, options: Options) -> None:
+    """Append CSV files to bronze as they land, and quarantine their bad lines."""
+    lines = ingest.landing_lines(warehouse.spark, options.source, options.files_per_batch)
+    ingest.start_bronze_ingest(warehouse, lines, options.every).awaitTermination()
+
+
 def _stream(warehouse: Warehouse, options: Options) -> None:
     """Keep a table current from the Parquet files that land in a folder."""
     start, schema = STREAMS[options.job]
@@ -209,9 +214,10 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command(_stream)
     stream.add_argument("job", choices=STREAMS)
-    stream.add_argument("source", help="folder in which Parquet files land")
-    stream.add_argument("--every", help="keep running at this interval, e.g. '1 minute'")
-    stream.add_argument("--files-per-batch", type=int)
+    for watcher in (stream, command(_stream_csv)):
+        watcher.add_argument("source", help="folder in which files land")
+        watcher.add_argument("--every", help="keep running at this interval, e.g. '1 minute'")
+        watcher.add_argument("--files-per-batch", type=int)
 
     command(_check).add_argument("--strict", action="store_true", help="fail on any finding")
     command(_report).add_argument("analysis", choices=ANALYSES, metavar="NAME", help="%(choices)s")

@@ -8,7 +8,7 @@ from starkiln.functions.dates import month_of
 from starkiln.functions.money import total_or_zero
 from starkiln.functions.nulls import is_among
 from starkiln.jobs.runs import utc_now
-from starkiln.jobs.upserts import DEFAULT_BUCKETS, key_buckets, upsert
+from starkiln.jobs.upserts import key_buckets, upsert
 from starkiln.operators.changes import CHANGE_TYPE, changes_by_group, changes_by_key
 from starkiln.operators.joins import broadcast_if_small, match_keys
 from starkiln.operators.ordering import surrogate_keys
@@ -32,9 +32,7 @@ def silver_table(warehouse: Warehouse, table: str) -> Table:
     return stored
 
 
-def merge_customers(
-    warehouse: Warehouse, extract: DataFrame, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def merge_customers(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     """Bring silver customers up to a full raw extract, and return one change-log row per id.
 
     Customers that did not change keep their ``dwh_create_date``.
@@ -42,7 +40,7 @@ def merge_customers(
     table = silver_table(warehouse, CUSTOMERS)
     log = materialize(changes_by_key(table.read(), silver.silver_customers(extract), "cst_id"))
     changes = silver.stamp_load_time(log.where(F.col(CHANGE_TYPE) != "keep"), utc_now())
-    upsert(table, changes, "cst_id", deleted=F.col(CHANGE_TYPE) == "delete", buckets=buckets)
+    upsert(table, changes, "cst_id", deleted=F.col(CHANGE_TYPE) == "delete")
     return log
 
 
@@ -80,9 +78,7 @@ def refresh_sales_months(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     )
 
 
-def merge_product_versions(
-    warehouse: Warehouse, versions: DataFrame, increment: str, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def merge_product_versions(warehouse: Warehouse, versions: DataFrame, increment: str) -> DataFrame:
     """Add newly arrived raw versions to the product history and close those that they replace.
 
     Only the products in ``versions`` are recomputed, so a late version may also fall between two
@@ -98,13 +94,13 @@ def merge_product_versions(
     }
     arrived = silver.stamp_load_time(versions.withColumns(lineage), utc_now())
     if not table.exists():
-        table.replace(_product_history(arrived, increment), key_buckets(_RAW_PRODUCT_KEY, buckets))
+        table.replace(_product_history(arrived, increment), key_buckets(table, _RAW_PRODUCT_KEY))
     elif table.read().where(F.col("inserted_by") == increment).isEmpty():
         keys = broadcast_if_small(materialize(versions.select("prd_key").distinct()))
         affected = match_keys(table.read(), keys, _RAW_PRODUCT_KEY, "left_semi")
         together = affected.select("raw.*", LOAD_TIME, *lineage).unionByName(arrived)
         merged = materialize(_product_history(together, increment))
-        upsert(table, merged, _RAW_PRODUCT_KEY, buckets=buckets)
+        upsert(table, merged, _RAW_PRODUCT_KEY)
 
     change_type = (
         F.when(F.col("inserted_by") == increment, "insert")
@@ -137,9 +133,7 @@ def customer_key_map(warehouse: Warehouse) -> Table:
     return table
 
 
-def assign_customer_keys(
-    warehouse: Warehouse, records: DataFrame, delivery_no: int, buckets: int = DEFAULT_BUCKETS
-) -> None:
+def assign_customer_keys(warehouse: Warehouse, records: DataFrame, delivery_no: int) -> None:
     """Give the delivery's new customer ids the next free keys, in ascending order of id.
 
     Unlike the dimension's keys, these never shift and are never reused, so facts that are stored
@@ -165,4 +159,4 @@ def assign_customer_keys(
     new_ids = changes.where(F.isnull("customer_key")).drop("customer_key")
     numbered = surrogate_keys(new_ids, ["cst_id"], "customer_key", first=stored.count() + 1)
     known = changes.where(F.isnotnull("customer_key"))
-    upsert(table, known.unionByName(numbered), "cst_id", buckets=buckets)
+    upsert(table, known.unionByName(numbered), "cst_id")

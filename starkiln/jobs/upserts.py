@@ -1,32 +1,35 @@
 """Changing a stored table by key, rewriting only the hash buckets that hold a changed key."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.operators.joins import broadcast_if_small, match_keys
 from starkiln.sources.tables import Partitioning, Table
 
+BUCKETS_SETTING = "spark.starkiln.upsertBuckets"
 DEFAULT_BUCKETS = 8
 
 
-def key_buckets(key: str, buckets: int = DEFAULT_BUCKETS) -> Partitioning:
-    """More buckets make small changes cheaper. They do not limit the tasks that write a table."""
+def key_buckets(table: Table, key: str) -> Partitioning:
+    """As many buckets as the session asks for, or else as the table has already.
+
+    More buckets make small changes cheaper. They do not limit the tasks that write a table.
+    """
+    present = re.match(r"bucket_of_(\d+)", table.version().partition_column or "")
+    unless_set = present[1] if present else str(DEFAULT_BUCKETS)
+    buckets = int(table.spark.conf.get(BUCKETS_SETTING, unless_set))
     return Partitioning(f"bucket_of_{buckets}", "int", F.pmod(F.xxhash64(key), buckets))
 
 
-def upsert(
-    table: Table,
-    changes: DataFrame,
-    key: str,
-    deleted: Column | None = None,
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
+def upsert(table: Table, changes: DataFrame, key: str, deleted: Column | None = None) -> None:
     """Replace all stored rows of each key in ``changes``; the null key is a key like any other.
 
     Changes for which ``deleted`` holds only remove. ``changes`` is read several times, so pass a
     checkpointed table. Applying the same changes again gives the same table.
     """
-    layout = key_buckets(key, buckets)
+    layout = key_buckets(table, key)
     touched = [bucket for (bucket,) in changes.select(layout.value).distinct().collect()]
     if not touched:
         return

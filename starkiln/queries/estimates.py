@@ -16,7 +16,7 @@ def approx_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_spend_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of customer spending per country, to judge the spending tiers."""
+    """Estimated percentiles of customer spending per country, to place the spending tiers."""
     return estimates.approx_spend_percentiles(star_of(spark, data_dir))
 
 

@@ -22,17 +22,15 @@ from starkiln.session import materialize, run_together
 from starkiln.sources.archive import delivered_rows, delivery_numbers, read_archive
 from starkiln.sources.layers import read_bronze
 from starkiln.sources.tables import Partitioning
-from starkiln.sources.warehouse import BRONZE, Warehouse
+from starkiln.sources.warehouse import BRONZE, SILVER, Warehouse
 
 # Product versions that start on or after this day make up the increment.
 INCREMENT_START = date(2024, 1, 1)
 
 
-def _awaiting_merge(
-    spark: SparkSession, data_dir: str, table: str, layout: Partitioning
-) -> Warehouse:
-    """A warehouse whose silver table holds the first delivery, while bronze has the latest."""
-    warehouse, archive = scratch_warehouse(spark), read_archive(spark, data_dir)
+def _prepare_merge(warehouse: Warehouse, data_dir: str, table: str, layout: Partitioning) -> None:
+    """Store the first delivery in the silver table, and the latest in the bronze table."""
+    archive = read_archive(warehouse.spark, data_dir)
     first, last = archive.agg(F.min("delivery_no"), F.max("delivery_no")).first()
 
     def store_old() -> None:
@@ -42,8 +40,7 @@ def _awaiting_merge(
     def land_new() -> None:
         warehouse.table(BRONZE, table).replace(delivered_rows(archive, table, last))
 
-    run_together(spark, [store_old, land_new])
-    return warehouse
+    run_together(warehouse.spark, [store_old, land_new])
 
 
 def _cleansed_delivery_sql(table: str, delivery: str) -> str:
@@ -68,7 +65,9 @@ MERGE_CUSTOMER_DELIVERY_SQL = using(
 
 def merge_customer_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest delivery's customers into those of the first; returns the change log."""
-    warehouse = _awaiting_merge(spark, data_dir, CUSTOMERS, key_buckets("cst_id"))
+    warehouse = scratch_warehouse(spark)
+    layout = key_buckets(warehouse.table(SILVER, CUSTOMERS), "cst_id")
+    _prepare_merge(warehouse, data_dir, CUSTOMERS, layout)
     return incremental.merge_customers(warehouse, warehouse.read(BRONZE, CUSTOMERS))
 
 
@@ -94,7 +93,8 @@ REFRESH_CHANGED_SALES_MONTHS_SQL = using(
 
 def refresh_changed_sales_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the first delivery's sales up to the latest by rewriting only the changed months."""
-    warehouse = _awaiting_merge(spark, data_dir, SALES, incremental.sales_months())
+    warehouse = scratch_warehouse(spark)
+    _prepare_merge(warehouse, data_dir, SALES, incremental.sales_months())
     return incremental.refresh_sales_months(warehouse, warehouse.read(BRONZE, SALES))
 
 

@@ -8,8 +8,9 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType
 
 from starkiln.schemas import SOURCES, Columns, stored_schema
@@ -18,6 +19,15 @@ from starkiln.sources.formats import line_pattern
 
 SOURCE_FILE = "source_file"
 
+# No line contains a line feed, so taking that as the quote character switches quoting off.
+_CSV_OPTIONS = {
+    "header": True,
+    "lineSep": "\n",
+    "quote": "\n",
+    "escape": "\n",
+    "columnNameOfCorruptRecord": "_misshapen",
+    "recursiveFileLookup": True,
+}
 _CSV_FILE = re.compile(r"\.(csv|txt)(\.(gz|bz2|zst))?$", re.IGNORECASE)
 _PIECE_OF_FILE = r"\.piece[0-9]+/[^/]+$"
 
@@ -80,19 +90,18 @@ def read_extract(
     Lines end with a line feed, with or without a carriage return before it. A file that arrives
     cut up, in folders named ``<file>.piece<n>``, counts as one file.
     """
+    return check_files(spark.read, paths if isinstance(paths, str) else list(paths), columns, sep)
+
+
+def check_files(
+    reader: DataFrameReader | DataStreamReader,
+    paths: str | list[str],
+    columns: Columns,
+    sep: str = ",",
+) -> CheckedLines:
+    """``read_extract`` with a given reader, which may be a streaming one."""
     as_text = stored_schema(dict.fromkeys([*columns, "_misshapen"], StringType()))
-    # No line contains a line feed, so taking that as the quote character switches quoting off.
-    scanned = spark.read.csv(
-        paths if isinstance(paths, str) else list(paths),
-        schema=as_text,
-        header=True,
-        sep=sep,
-        lineSep="\n",
-        quote="\n",
-        escape="\n",
-        columnNameOfCorruptRecord="_misshapen",
-        recursiveFileLookup=True,
-    )
+    scanned = reader.schema(as_text).options(sep=sep, **_CSV_OPTIONS).csv(paths)
     *leading, last = columns
     fields = F.array(*leading, F.regexp_replace(last, r"\r\z", ""))
     lines = scanned.select(

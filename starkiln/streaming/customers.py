@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starkiln.functions.bands import SPENDING_TIERS, SpendingTiers
 from starkiln.jobs.incremental import silver_table
 from starkiln.jobs.runs import utc_now
-from starkiln.jobs.upserts import DEFAULT_BUCKETS, upsert
+from starkiln.jobs.upserts import upsert
 from starkiln.plans import silver
 from starkiln.plans.gold import order_lines
 from starkiln.schemas import CUSTOMERS
@@ -24,10 +24,7 @@ CUSTOMER_TIERS = "customer_tiers"
 
 
 def start_customer_upsert(
-    warehouse: Warehouse,
-    records: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
-    every: str | None = None,
+    warehouse: Warehouse, records: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep silver customers at each id's newest raw record, in whatever order records arrive.
 
@@ -41,7 +38,7 @@ def start_customer_upsert(
         is_newest = F.equal_null("cst_create_date", F.greatest("cst_create_date", "stored_date"))
         outdated = F.equal_null("cst_id", "stored_id") & ~is_newest
         changes = materialize(winners.join(stored, outdated, "left_anti"))
-        upsert(table, silver.stamp_load_time(changes, utc_now()), "cst_id", buckets=buckets)
+        upsert(table, silver.stamp_load_time(changes, utc_now()), "cst_id")
 
     return feed_table(silver.silver_customers(records), table, write_batch, "update", every)
 
@@ -50,7 +47,6 @@ def start_customer_tiers(
     warehouse: Warehouse,
     raw_lines: DataFrame,
     tiers: SpendingTiers = SPENDING_TIERS,
-    buckets: int = DEFAULT_BUCKETS,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep each customer's spending, first and last order and tier in ``gold.customer_tiers``."""
@@ -70,6 +66,6 @@ def start_customer_tiers(
     table.create(standings.schema)
 
     def write_batch(changed: DataFrame, name: str) -> None:
-        upsert(table, materialize(changed), "customer_id", buckets=buckets)
+        upsert(table, materialize(changed), "customer_id")
 
     return feed_table(standings, table, write_batch, "update", every)

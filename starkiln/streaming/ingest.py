@@ -2,17 +2,18 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from starkiln.schemas import ARCHIVE_SCHEMA, BRONZE_SCHEMAS, SOURCES
 from starkiln.session import run_together
 from starkiln.sources.archive import rejected_lines, source_lines
+from starkiln.sources.extracts import SOURCE_FILE, check_files
 from starkiln.sources.tables import Table
 from starkiln.sources.warehouse import AUDIT, BRONZE, Warehouse
-from starkiln.streaming.runner import append_once, feed_table
+from starkiln.streaming.runner import append_once, feed_table, file_reader
 
 FEED_QUARANTINE = "rejected_feed_lines"
 
@@ -26,10 +27,32 @@ def bronze_feed(warehouse: Warehouse, table: str) -> Table:
     return warehouse.table(BRONZE, f"{table}_feed")
 
 
+def landing_lines(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The lines of CSV files as they land in ``<folder>/delivery_no=<n>/source_table=<table>/``.
+
+    They have the archive's columns. A file's id is a hash of its path, and since headers are
+    already skipped, lines are not numbered.
+    """
+    pattern = f"{folder}/delivery_no=*/source_table=*"
+    whole_lines = check_files(file_reader(spark, files_per_batch), pattern, {"line": StringType()})
+    return whole_lines.lines.selectExpr(
+        f"xxhash64({SOURCE_FILE}) AS file_id",
+        "0L AS line_no",
+        f"int(regexp_extract({SOURCE_FILE}, '.*/delivery_no=([^/]+)')) AS delivery_no",
+        f"regexp_extract({SOURCE_FILE}, '.*/source_table=([^/]+)') AS source_table",
+        "line_text",
+    )
+
+
 def start_bronze_ingest(
     warehouse: Warehouse, lines: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append good lines, typed and tagged with their delivery, to bronze; quarantine the rest."""
+    """Append good lines, typed and tagged with their delivery, to bronze; quarantine the rest.
+
+    ``lines`` is a stream of the delivery archive, or of ``landing_lines``.
+    """
     quarantine = warehouse.table(AUDIT, FEED_QUARANTINE)
     quarantine.create(_REJECTS_SCHEMA)
     for table, schema in BRONZE_SCHEMAS.items():

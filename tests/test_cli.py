@@ -42,6 +42,15 @@ def test_a_working_day(spark, run, tmp_path):
     assert "100.00" in run("sql", "SELECT sum(sales_amount) FROM {gold}.fact_sales")
 
 
+def test_csv_files_can_be_streamed_into_bronze(run, tmp_path):
+    folder = tmp_path / "landing" / "delivery_no=4" / f"source_table={SALES}"
+    folder.mkdir(parents=True)
+    (folder / "morning.csv").write_text("\n".join(["header", *DELIVERY[SALES], "torn"]))
+    run("stream-csv", f"{tmp_path}/landing")
+    assert "SO2" in run("sql", f"SELECT * FROM shop_bronze.{SALES}_feed WHERE delivery_no = 4")
+    assert "field_count" in run("sql", "SELECT reason FROM shop_audit.rejected_feed_lines")
+
+
 def test_asking_an_empty_warehouse_gives_a_plain_message(run):
     assert "no table is stored" in run("report", "key_metrics", status=1)
     assert "never been loaded" in run("restart-bronze", status=1)

@@ -6,6 +6,7 @@ import pytest
 
 from starkiln import Warehouse, load_silver
 from starkiln.jobs import incremental
+from starkiln.jobs.upserts import BUCKETS_SETTING
 from starkiln.plans.silver import silver_customers, silver_products, silver_sales
 from starkiln.schemas import CUSTOMERS, LOAD_TIME, PRODUCTS, SALES
 from starkiln.sources.warehouse import SILVER
@@ -50,6 +51,17 @@ def test_one_changed_customer_rewrites_one_bucket(spark, warehouse):
     assert table.read().count() == 99
 
 
+def test_a_table_keeps_the_number_of_buckets_that_it_was_given(spark, warehouse):
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, "3")
+    records = [(n,) for n in range(50)]
+    configured = Warehouse(session, warehouse.location)
+    incremental.merge_customers(configured, frame(session, CUSTOMERS, records))
+    incremental.merge_customers(warehouse, frame(spark, CUSTOMERS, records[10:]))
+    table = warehouse.table(SILVER, CUSTOMERS)
+    assert (len(table.version().folders), table.read().count()) == (3, 40)
+
+
 def test_only_changed_sales_months_are_rewritten(spark, warehouse):
     steady, repeated, cancelled = sale(20240105, 10), sale(20240205, 20), sale(20240305, 30)
     old = frame(spark, SALES, [steady, repeated, repeated, cancelled, sale(0, 1)])
