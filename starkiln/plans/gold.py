@@ -113,6 +113,12 @@ def stored_star(fact: DataFrame, customers: DataFrame, products: DataFrame) -> S
     )
 
 
+def keyed_star(star: Star) -> Star:
+    """A derived star with its keys looked up once, for work that reads the fact repeatedly."""
+    fact = star.sales_for_reuse(*FACT_COLUMNS)
+    return stored_star(fact, star.customers.keyed, star.products.keyed)
+
+
 def fact_sales(star: Star) -> DataFrame:
     """Every order line with its surrogate keys, which are null where a dimension has no match."""
     return star.sales("product_key", "customer_key").select(*FACT_COLUMNS)

@@ -58,12 +58,11 @@ def spend_segments(star: Star, tiers: SpendingTiers = SPENDING_TIERS) -> DataFra
 
 def sales_subtotals(star: Star) -> DataFrame:
     """Sales, units, orders and customers by year, country and category, with every subtotal."""
-    return subtotals(
-        star.sales("customer_key", "country", "category"),
-        by=["order_year", "country", "category"],
-        sums={"total_sales": "sales_amount", "total_qty": "quantity"},
-        distinct={"total_orders": "order_number", "total_customers": "customer_key"},
-    )
+    by = ["order_year", "country", "category"]
+    sums = {"total_sales": "sales_amount", "total_qty": "quantity"}
+    distinct = {"total_orders": "order_number", "total_customers": "customer_key"}
+    rows = star.sales_for_reuse(*by, *sums.values(), *distinct.values())
+    return subtotals(rows, by, sums, distinct)
 
 
 def segment_revenue_matrix(

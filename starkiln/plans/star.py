@@ -107,6 +107,15 @@ class Star:
         """Fact rows with ``order_year``, ``order_month`` and the named keys and attributes."""
         return attach_all(self._lines_by_period(), self._lookups(attributes))
 
+    def sales_for_reuse(self, *columns: str) -> DataFrame:
+        """Just the named fact columns and attributes, for a caller that reads them several times.
+
+        Broadcast joins are cheaper to repeat than to store; joins that shuffle are done only once.
+        """
+        lookups = self._lookups(columns)
+        rows = attach_all(self._lines_by_period(), lookups).select(*columns)
+        return rows if all(lookup.is_small for lookup in lookups) else materialize(rows)
+
     def totals(self, *by: str, **amounts: str | Column) -> DataFrame:
         """Sum ``amounts`` of the lines by any of the fact's columns and dimension attributes."""
         return self._aggregated(by, {name: (F.sum, amount) for name, amount in amounts.items()})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starkiln.plans import reports, segments
+from starkiln.plans import gold, reports, segments
 from starkiln.queries.inputs import REPORTING_DATE, products_of, star_of
 from starkiln.queries.sql import exact_quotient, spending_tier
 from starkiln.queries.star_schema import CUSTOMER_REPORT_SQL, PRODUCT_REPORT_SQL, over_star
@@ -92,7 +92,7 @@ SEGMENT_REVENUE_MATRIX_SQL = over_star(
 
 def segment_revenue_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which customer tiers and age groups buy products of which performance level."""
-    star = star_of(spark, data_dir)
+    star = gold.keyed_star(star_of(spark, data_dir))
     customers = reports.customer_report(star, REPORTING_DATE)
     products = reports.product_report(star, REPORTING_DATE)
     return segments.segment_revenue_matrix(star, customers, products)
