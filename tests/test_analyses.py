@@ -51,6 +51,16 @@ def test_repeated_dimension_keys_multiply_a_line_even_if_no_attribute_is_used(sp
         assert exploration.sales_measures(star_of(session, tables)).first().total_sales == 61
 
 
+def test_totals_take_any_mix_of_fact_columns_and_attributes(star):
+    totals = star.totals("first_name", "category", "order_year", revenue="sales_amount")
+    assert in_order(totals) == [
+        (None, None, None, 750),
+        ("Ada", "Camping", 2021, 100),
+        ("Ada", "Camping", 2023, 150),
+        ("Bo", None, 2022, 25000),
+    ]
+
+
 def test_customer_report(star):
     ada, bo = reports.customer_report(star, TODAY, detail=True).orderBy("customer_key").collect()
     assert ada[:9] == (2, "C1", "Ada Ash", 18, "Under 20", 3, 250, 3, 1)

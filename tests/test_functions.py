@@ -26,7 +26,7 @@ def assert_maps(spark, rule, cases: dict, kind="string"):
 
 
 def test_trimming_removes_spaces_only(spark):
-    cases = {" a b ": "a b", "\ta ": "\ta ", "   ": "", None: None}
+    cases = {" a b ": "a b", "\ta\u00a0": "\ta\u00a0", "   ": "", None: None}
     assert_maps(spark, text.trim_text("value"), cases)
 
 

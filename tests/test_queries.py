@@ -1,9 +1,25 @@
 """Every query with an exact result equals its SQL statement, on usual, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starkiln.analyses import ANALYSES
-from tests.stated_results import CASES, STATED
+from tests.stated_results import CASES, STATED, comparer
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, spread_spark, data_dir, tmp_path_factory):
+    """The selected comparisons, run several at a time, since jobs this small mostly wait."""
+    cases = [
+        (item.callspec.params["tables"], item.callspec.params["name"])
+        for item in request.session.items
+        if item.originalname == "test_query_equals_its_sql"
+    ]
+    compare = comparer(spark, spread_spark, data_dir, tmp_path_factory.mktemp("inputs"))
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("tables", "name"), CASES)
