@@ -1,29 +1,32 @@
 """Joins of a very large table to a side that may or may not be small."""
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from starkiln.functions.nulls import is_among
 from starkiln.session import materialize, run_together
 
+# Keys, each with its share of a table's rows.
+HotKeys = Mapping[object, float]
+
 BROADCAST_LIMIT_SETTING = "spark.starkiln.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 HOT_KEY_SAMPLE = 0.01
 MIN_HOT_KEY_HITS = 10
-MAX_HOT_KEYS = 1000
-SALTS_PER_TASK = 4
+SALTS_PER_TASK = 2
 
 
 class Lookup:
     """A table that any number of larger tables can be left-joined to.
 
     If it is small enough to broadcast, the large side is not shuffled at all. Otherwise both sides
-    are, with their frequent keys salted over all tasks. Finding out which scans the table, so pass
+    are, with their frequent keys salted over many tasks. Finding out which scans the table, so pass
     one that is stored or checkpointed.
     """
 
@@ -36,30 +39,33 @@ class Lookup:
     def is_small(self) -> bool:
         return self._broadcast is not None
 
-    def attach(self, rows: DataFrame, hot_keys: Collection | None = None) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, hot_keys: HotKeys | None = None, salt_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Left-join ``rows`` to the table: unmatched rows stay, and repeated keys multiply.
 
-        ``rows`` are sampled for their ``hot_keys`` unless these are given.
+        ``rows`` are sampled for their ``hot_keys`` unless these are given. For ``salt_by``, see
+        ``salted_left_join``.
         """
         if self.is_small:
             return rows.join(self._broadcast, self.on, "left")
         hot_keys = self.hot_keys_in(rows) if hot_keys is None else hot_keys
-        return salted_left_join(rows, self.table, self.on, hot_keys, self._own_hot_keys)
+        return salted_left_join(rows, self.table, self.on, hot_keys, self._own_hot_keys, salt_by)
 
-    def hot_keys_in(self, rows: DataFrame) -> list:
+    def hot_keys_in(self, rows: DataFrame) -> HotKeys:
         """The keys of ``rows`` that need salting; a broadcast join needs none."""
-        return [] if self.is_small else frequent_keys(rows, self.on)
+        return {} if self.is_small else frequent_keys(rows, self.on)
 
     @cached_property
-    def _own_hot_keys(self) -> list:
+    def _own_hot_keys(self) -> HotKeys:
         return frequent_keys(self.table, self.on)
 
 
-def attach_all(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+def attach_all(rows: DataFrame, lookups: Sequence[Lookup], salt_by: Sequence[str] = ()) -> DataFrame:
     """Attach several lookups, sampling ``rows`` as given so that no sample repeats a join."""
     samples = [partial(lookup.hot_keys_in, rows) for lookup in lookups]
     for lookup, hot_keys in zip(lookups, run_together(rows.sparkSession, samples)):
-        rows = lookup.attach(rows, hot_keys)
+        rows = lookup.attach(rows, hot_keys, salt_by)
     return rows
 
 
@@ -76,58 +82,59 @@ def left_join_peers(rows: DataFrame, peers: Sequence[DataFrame], on: str) -> Dat
     hot_so_far, *hot_in_peers = run_together(rows.sparkSession, samples)
     for peer, hot_in_peer in zip(peers, hot_in_peers):
         joined = salted_left_join(joined, peer, on, hot_so_far, hot_in_peer)
-        hot_so_far = [*hot_so_far, *hot_in_peer]
+        hot_so_far |= {key: hot_so_far.get(key, 0) + share for key, share in hot_in_peer.items()}
     return joined
 
 
 def salted_left_join(
-    left: DataFrame, right: DataFrame, on: str, hot_left: Collection, hot_right: Collection = ()
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    hot_left: HotKeys,
+    hot_right: HotKeys,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """A shuffled left join in which the given keys cannot overload one task.
 
-    A hot key's rows are spread by a salt, and only that key's rows on the other side are copied
-    to each salt. The result is exact for any ``hot_left``, and for any ``hot_right`` that occurs in
-    ``right``. The salt is not random, so a retried task sends each row the same way.
+    For each hot key, the side with more of its rows is spread over salts, and the other side's
+    rows are copied to each. The result is exact whichever keys are given.
+
+    No salt is random, so a retried task sends each row the same way. Left rows go by their values,
+    by default in all columns; naming a few in ``salt_by`` lets Spark prune the others. Right rows
+    go by their position, so ``right`` must come from stored rows without a shuffle.
     """
-    hot_right = [key for key in hot_right if key is not None]
+    hot_right = {key: share for key, share in hot_right.items() if key is not None}
     if not hot_left and not hot_right:
         return left.join(right, on, "left")
 
-    salts = SALTS_PER_TASK * _shuffle_tasks(left.sparkSession)
-    spreads_right = is_among(F.col(on), hot_right)
-    spreads_left = is_among(F.col(on), hot_left) & ~spreads_right
-
-    def spread(rows: DataFrame, is_hot: Column) -> DataFrame:
-        salt = F.pmod(F.spark_partition_id(), salts)
-        return rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-
-    def copied(rows: DataFrame, is_hot: Column) -> DataFrame:
-        last_salt = F.when(is_hot, salts - 1).otherwise(F.col("_salt"))
-        return rows.withColumn("_salt", F.explode(F.sequence("_salt", last_salt)))
-
-    left = spread(left, spreads_left)
-    right = copied(spread(right.where(F.isnotnull(on)), spreads_right), spreads_left)
-    if not hot_right:
+    right = right.where(F.isnotnull(on))
+    left_loads, right_loads = _loads(left, right, on, hot_left, hot_right)
+    left_salts, right_salts = _salts(left, on, left_loads), _salts(left, on, right_loads)
+    left = left.withColumn("_salt", _spread(_row_hash(left, salt_by), left_salts))
+    if not right_loads:
+        right = _copied(right.withColumn("_salt", F.lit(0)), left_salts)
         return left.join(right, [on, "_salt"], "left").drop("_salt")
+    right = right.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), right_salts))
     # A copy may find its own salt empty. It is not an unmatched row, as its key has partners.
     return (
-        copied(left, spreads_right)
-        .join(right.withColumn("_matched", F.lit(True)), [on, "_salt"], "left")
-        .where(F.col("_matched") | ~spreads_right)
+        _copied(left, right_salts)
+        .join(_copied(right, left_salts).withColumn("_matched", F.lit(True)), [on, "_salt"], "left")
+        .where(F.col("_matched") | (right_salts == 1))
         .drop("_salt", "_matched")
     )
 
 
-def frequent_keys(rows: DataFrame, key: str) -> list:
+def frequent_keys(rows: DataFrame, key: str) -> HotKeys:
     """The keys, null included, that a sample expects to fill over half a task.
 
-    Only the most frequent are looked at. Any skew beyond those is left to adaptive execution.
+    There cannot be more of them than twice the number of tasks.
     """
     sample = rows.select(F.col(key).alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    counts = sample.rollup("key").agg(F.grouping("key").alias("is_total"), F.count("*").alias("n"))
-    top = counts.orderBy(F.desc("is_total"), F.desc("n")).take(1 + MAX_HOT_KEYS)
-    per_task = top[0].n / _shuffle_tasks(rows.sparkSession) if top else 0
-    return [row.key for row in top[1:] if row.n > max(per_task / 2, MIN_HOT_KEY_HITS)]
+    counts = sample.groupBy("key").agg(F.count("*").alias("hits"))
+    shares = counts.withColumn("share", F.col("hits") / counts.agg(F.sum("hits")).scalar())
+    fills_half = F.col("share") * _shuffle_tasks(rows.sparkSession) > 0.5
+    hot = shares.where(fills_half & (F.col("hits") > MIN_HOT_KEY_HITS))
+    return {row.key: row.share for row in hot.collect()}
 
 
 def repeated_keys(table: DataFrame, key: str) -> DataFrame:
@@ -137,15 +144,22 @@ def repeated_keys(table: DataFrame, key: str) -> DataFrame:
 
 
 def match_keys(rows: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame:
-    """Semi- or anti-join ``rows`` to a one-column table of keys, where null matches null.
+    """Semi- or anti-join ``rows`` to a one-column table of distinct keys; null matches null.
 
-    Both sides get a shuffle of their own, which lets adaptive execution split a hot key's rows.
+    Few keys are broadcast. Otherwise the hot keys of ``rows`` are salted.
     """
-    return rows.join(keys.toDF("_key"), F.equal_null(on, "_key"), how)
+    keys, matches = keys.toDF("_key"), F.equal_null(on, "_key")
+    few = for_broadcast(keys)
+    if few is not None:
+        return rows.join(few, matches, how)
+    hot = frequent_keys(rows, on)
+    rows = rows.withColumn("_own_salt", _spread(_row_hash(rows), _salts(rows, on, hot)))
+    keys = _copied(keys.withColumn("_salt", F.lit(0)), _salts(keys, "_key", hot))
+    return rows.join(keys, matches & (F.col("_own_salt") == F.col("_salt")), how).drop("_own_salt")
 
 
 def for_broadcast(table: DataFrame) -> DataFrame | None:
-    """The flat table as the side of a broadcast join, or None if it is too large for one.
+    """The table as the side of a broadcast join, or None if it is too large for one.
 
     Within Spark's own threshold it needs no hint. A hint overrides that check, so it is given
     only after measuring the uncompressed size and finding it within the broadcast limit.
@@ -175,11 +189,74 @@ def _spark_threshold(spark: SparkSession) -> int:
 
 
 def _measured_bytes(table: DataFrame) -> int:
-    row_bytes = F.lit(8 * (len(table.columns) + 1))
-    for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+    return table.agg(F.sum(_bytes(F.struct("*"), table.schema))).first()[0] or 0
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About what a value takes in memory: a word, and what the word points to."""
+    word = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, word, lambda size, one: size + _bytes(one, kind.elementType))
+        return F.coalesce(total, word)
+    if isinstance(kind, StringType | BinaryType):
+        return word + F.zeroifnull(F.octet_length(value))
+    return word
+
+
+def _loads(
+    left: DataFrame, right: DataFrame, on: str, hot_left: HotKeys, hot_right: HotKeys
+) -> tuple[HotKeys, HotKeys]:
+    """The keys to spread on each side, each with its largest share of an input or the output.
+
+    A sample cannot tell which side has more rows of a key, so the right's hot keys are counted.
+    """
+    in_right, _ = _counts(right, on, {*hot_left, *hot_right} - {None})
+    in_left, left_rows = _counts(left, on, hot_right)
+    shares = {**hot_left, **{key: in_left.get(key, 0) / max(left_rows, 1) for key in hot_right}}
+    outputs = {key: share * in_right.get(key, 1) for key, share in shares.items()}
+    all_output = 1 + sum(outputs.values()) - sum(shares.values())
+    left_loads, right_loads = {}, {}
+    for key, share in shares.items():
+        is_larger_right = key in hot_right and in_right.get(key, 0) > in_left.get(key, 0)
+        loads = right_loads if is_larger_right else left_loads
+        loads[key] = max(share, hot_right.get(key, 0), outputs[key] / all_output)
+    return left_loads, right_loads
+
+
+def _counts(rows: DataFrame, on: str, keys: Collection) -> tuple[dict, int]:
+    """The number of rows of each of some non-null keys, and of all rows if there are such keys."""
+    if not keys:
+        return {}, 0
+    counts = dict(rows.groupBy(F.when(is_among(F.col(on), keys), F.col(on))).count().collect())
+    others = counts.pop(None, 0)
+    return counts, others + sum(counts.values())
+
+
+def _salts(rows: DataFrame, on: str, loads: HotKeys) -> Column:
+    """How many salts a row's key has. Powers of two keep the expression short."""
+    tasks, keys_by_salts = _shuffle_tasks(rows.sparkSession), {}
+    for key, load in loads.items():
+        wanted = max(min(load, 1) * tasks * SALTS_PER_TASK, 1)
+        keys_by_salts.setdefault(2 ** math.ceil(math.log2(wanted)), []).append(key)
+    choices = [F.when(is_among(F.col(on), keys), salts) for salts, keys in keys_by_salts.items()]
+    return F.coalesce(*choices, F.lit(1))
+
+
+def _row_hash(rows: DataFrame, columns: Sequence[str] = ()) -> Column:
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(F.spark_partition_id(), *(columns or hashable))
+
+
+def _spread(row_hash: Column, salts: Column) -> Column:
+    return F.when(salts > 1, F.pmod(row_hash, salts)).otherwise(0)
+
+
+def _copied(rows: DataFrame, salts: Column) -> DataFrame:
+    """Give the rows of keys that the other side spreads every one of their salts."""
+    last_salt = F.when(salts > 1, salts - 1).otherwise(F.col("_salt"))
+    return rows.withColumn("_salt", F.explode(F.sequence("_salt", last_salt)))
 
 
 def _shuffle_tasks(spark: SparkSession) -> int:

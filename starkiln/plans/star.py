@@ -105,7 +105,7 @@ class Star:
 
     def sales(self, *attributes: str) -> DataFrame:
         """Fact rows with ``order_year``, ``order_month`` and the named keys and attributes."""
-        return attach_all(self._lines_by_period(), self._lookups(attributes))
+        return self._lines_with(self._lookups(attributes))
 
     def sales_for_reuse(self, *columns: str) -> DataFrame:
         """Just the named fact columns and attributes, for a caller that reads them several times.
@@ -113,7 +113,7 @@ class Star:
         Broadcast joins are cheaper to repeat than to store; joins that shuffle are done only once.
         """
         lookups = self._lookups(columns)
-        rows = attach_all(self._lines_by_period(), lookups).select(*columns)
+        rows = self._lines_with(lookups).select(*columns)
         return rows if all(lookup.is_small for lookup in lookups) else materialize(rows)
 
     def totals(self, *by: str, **amounts: str | Column) -> DataFrame:
@@ -137,7 +137,7 @@ class Star:
         """
         lookups = self._lookups(by)
         last = next((lookup for lookup in lookups if len(lookup.table.columns) > 1), None)
-        lines = attach_all(self._lines_by_period(), [one for one in lookups if one is not last])
+        lines = self._lines_with([lookup for lookup in lookups if lookup is not last])
         partials = [function(value).alias(name) for name, (function, value) in measures.items()]
         if last is None:
             return lines.groupBy(*by).agg(*partials)
@@ -148,13 +148,13 @@ class Star:
             function(name).cast(per_member.schema[name].dataType).alias(name)
             for name, (function, _) in measures.items()
         ]
-        return last.attach(per_member, hot_keys=()).groupBy(*by).agg(*merged)
+        return last.attach(per_member, hot_keys={}).groupBy(*by).agg(*merged)
 
     def _lookups(self, columns: Sequence[str]) -> list[Lookup]:
         builds = [partial(self.products.lookup, columns), partial(self.customers.lookup, columns)]
         return [lookup for lookup in run_together(self.lines.sparkSession, builds) if lookup]
 
-    def _lines_by_period(self) -> DataFrame:
-        return self.lines.withColumns(
-            {"order_year": F.year("order_date"), "order_month": month_of("order_date")}
-        )
+    def _lines_with(self, lookups: Sequence[Lookup]) -> DataFrame:
+        """Hot keys are salted by two columns that most analyses read anyway."""
+        periods = {"order_year": F.year("order_date"), "order_month": month_of("order_date")}
+        return attach_all(self.lines.withColumns(periods), lookups, ["order_date", "sales_amount"])

@@ -112,13 +112,14 @@ def test_lookup_equals_a_left_join_with_or_without_broadcast(request, session):
 
 @pytest.mark.parametrize(
     ("hot_left", "hot_right"),
-    [([], []), ([7, None, 999], []), ([], [7, 3, None]), ([7, 5], [7, 3])],
+    [([], []), ([7, None, 999], []), ([], [7, 3, None]), ([7, 5], [7, 3, 998])],
 )
 def test_salted_join_is_exact_whichever_keys_are_salted(spread_spark, hot_left, hot_right):
     left = skewed(spread_spark)
     entries = [(7, "hot"), (7, "hot"), (None, "never"), *[(n, str(n)) for n in range(200)]]
     right = frame(spread_spark, "key bigint, label string", entries)
-    joined = joins.salted_left_join(left, right, "key", hot_left, hot_right)
+    shares = [dict.fromkeys(keys, 0.3) for keys in (hot_left, hot_right)]
+    joined = joins.salted_left_join(left, right, "key", *shares)
     assert_same_rows(joined, left.join(right, "key", "left"))
 
 
@@ -132,7 +133,51 @@ def test_a_lookup_finds_and_spreads_a_hot_key_on_either_side(spread_spark, hot,
 
 
 def test_a_small_sample_makes_no_key_hot(spread_spark):
-    assert joins.frequent_keys(spread_spark.range(500), "id") == []
+    assert joins.frequent_keys(spread_spark.range(500), "id") == {}
+
+
+def test_every_hot_key_is_found_however_many_there_are(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4000")
+    rows = session.range(6_000_000).selectExpr("id % 1500 AS key")
+    assert set(joins.frequent_keys(rows, "key")) == set(range(1500))
+
+
+def shuffled_rows(joined) -> list[int]:
+    """Run ``joined``, and give the number of rows that each of its shuffles wrote."""
+    execution = joined._jdf.queryExecution()
+    execution.toRdd().count()
+    stages = execution.executedPlan().executedPlan().plan().collectLeaves()
+    counts = [stages.apply(n).getRuntimeStatistics().rowCount().get() for n in range(stages.size())]
+    return [int(str(count)) for count in counts]
+
+
+@pytest.mark.parametrize(("lines", "members"), [(3000, 2000), (300, 4000)])
+def test_a_key_hot_on_both_sides_spreads_the_larger_one(spread_spark, lines, members):
+    session = spread_spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    fact = session.range(30_000, numPartitions=3).selectExpr(f"if(id < {lines}, 0, id) AS key", "id")
+    dimension = session.range(20_000, numPartitions=3).selectExpr(f"if(id < {members}, 0, id) AS key")
+    joined = joins.Lookup(dimension, "key").attach(fact)
+    plain = fact.join(dimension, "key", "left")
+    assert_same_rows(joined.groupBy("key", "id").count(), plain.groupBy("key", "id").count())
+    assert largest_share(joined) < 0.25
+    fact_rows, dimension_rows = shuffled_rows(joined)
+    assert fact_rows == 30_000 if lines > members else dimension_rows == 20_000
+
+
+@pytest.mark.parametrize("hot", ["7", "NULL"])
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_matching_keys_spreads_a_hot_key(spread_spark, hot, how):
+    rows = spread_spark.range(30_000, numPartitions=1)
+    rows = rows.selectExpr(f"if(id % 10 > 0, {hot}, id) AS key", "id")
+    listed = [7, None, 20] if how == "left_semi" else [10, 20]
+    keys = frame(spread_spark, "key bigint", [(key,) for key in listed])
+    matched = joins.match_keys(rows, keys, "key", how)
+    assert_same_rows(matched, rows.join(keys, rows.key.eqNullSafe(keys.key), how))
+    assert largest_share(matched) < 0.45
 
 
 def test_peers_join_evenly_when_the_first_one_makes_a_key_hot(spread_spark):
@@ -153,6 +198,8 @@ def test_a_broadcast_hint_depends_on_the_uncompressed_size(spark, tmp_path):
     stored = session.read.parquet(f"{tmp_path}/t")
     assert joins.Lookup(stored.select("id"), "id").is_small
     assert not joins.Lookup(stored, "id").is_small
+    nested = stored.selectExpr("id", "array(struct(binary(note))) AS notes")
+    assert not joins.Lookup(nested, "id").is_small
 
 
 def test_subtotals_equal_a_cube(spread_spark):
