@@ -6,14 +6,7 @@ from functools import cached_property
 
 import numpy as np
 
-from starkiln.llm.words import (
-    GOLDEN_RATIO,
-    Words,
-    is_not_whitespace,
-    places_in_runs,
-    scramble,
-    shingle_hashes,
-)
+from starkiln.llm.words import GOLDEN_RATIO, Words, is_not_whitespace, scramble, shingle_hashes
 
 MANTISSA_BITS = 10
 HASHES_PER_BUCKET = 8

@@ -95,7 +95,8 @@ class LexiconAutomaton:
         """Fill in a state's transitions. A letter is inserted, or replaces or matches a term's."""
         edited, matched = [], {}
         for node, edits in self._states[number].items():
-            edited += [(to, edits + 1) for to in (node, *node.children.values()) if edits < to.budget]
+            targets = [node, *node.children.values()]
+            edited += [(target, edits + 1) for target in targets if edits < target.budget]
             for symbol, child in node.children.items():
                 matched.setdefault(symbol, []).append((child, edits))
         row = np.full(self._next.shape[1], self._number(edited.copy()))

@@ -132,7 +132,8 @@ def _rounded(units: DataFrame, most_blocks: int, block_size: int, seed: int) ->
     while True:
         lot = F.xxhash64("source", "doc_id", F.lit(seed), F.lit(len(settled)))
         flying = units.where(~is_whole).withColumns({"lot": lot, "block": F.pmod(lot, "blocks")})
-        units = scratch_table(flying.groupBy("source", "block").applyInArrow(_balance, units.schema))
+        by_block = flying.groupBy("source", "block")
+        units = scratch_table(by_block.applyInArrow(_balance, units.schema))
         settled.append(units.where(is_whole))
         if most_blocks == 1:
             return reduce(DataFrame.unionByName, settled)

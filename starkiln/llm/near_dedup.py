@@ -37,7 +37,8 @@ def near_duplicate_groups(
     """For each row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     ``component_id`` is the smallest id that a chain of near copies reaches, and that document is
-    kept. ``block_size`` is about the most texts that a task compares; it does not affect results.
+    kept. A task compares up to about twice ``block_size`` texts at a time, and fewer if they are
+    long; that number does not affect the result.
 
     Null, empty and blank texts have no shingles and link with nothing; long ones count in full.
     Rows that share an id are one document with all their links. A row without an id links with
@@ -150,8 +151,8 @@ def _visits(members: DataFrame, ranked: DataFrame, block_size: int) -> DataFrame
 
     hosts = members.groupBy("bucket", F.col("block").alias("host")).agg(F.max("rank").alias("best"))
     offers = Lookup(scratch_table(hosts), "bucket").attach(members.where("rank < highest"))
-    trips = offers.where("host <> block AND rank < best")
-    visitors = scratch_table(trips.selectExpr("doc_id", "places", "host AS block", "rank").distinct())
+    trips = offers.where("host <> block AND rank < best").withColumn("block", F.col("host"))
+    visitors = scratch_table(trips.select(ranked.columns).distinct())
 
     shifts = _with_parts(visitors, "block", block_size)
     guests = shifts.attach(visitors).withColumns({"shift": _part(3), "asks": F.lit(True)})

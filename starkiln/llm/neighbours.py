@@ -91,7 +91,7 @@ class PermutationIndex:
         return self._nearest(queries, k, share).select("query_id", "rank", "vec_id", "score")
 
     def share_for(self, recall: float = 0.98, k: int = 10, probes: int = 100) -> float:
-        """The share to rerank for this ``recall``, by brute force for ``probes`` indexed vectors."""
+        """The share to rerank for this ``recall``, by brute force for some indexed vectors."""
         sample = self.vectors.orderBy(F.xxhash64("vec_id").desc(), "vec_id").limit(probes)
         reaches = [row.reach for row in self._nearest(sample, k, 1.0).select("reach").collect()]
         return float(np.quantile(reaches, recall, method="higher")) if reaches else 1.0

@@ -86,7 +86,8 @@ def test_null_empty_long_and_repeated_rows_and_empty_tables(spark):
     item = prose("item", 30)
     odd = [(None, None), (1, ""), *[(2, "a short one")] * 2, (3, f"{prose(3, 100_000)} {item}")]
     docs = with_clashing_columns(frame(spark, DOCS, odd)).selectExpr("*", "7 AS leaks")
-    benchmark = frame(spark, BENCHMARK, [(1, item), (1, item), (2, None), (3, "?"), (4, "short one")])
+    items = [(1, item), (1, item), (2, None), (3, "?"), (4, "short one")]
+    benchmark = frame(spark, BENCHMARK, items)
     kept = decontaminate(docs, benchmark).collect()
     assert [(row.doc_id, row.leaks) for row in kept] == [(None, 7), (1, 7), (2, 7), (2, 7)]
     assert_clashing_columns_survive(kept)

@@ -62,7 +62,8 @@ def test_groups_equal_brute_force_when_blocks_are_tiny(spread_spark):
     texts += [f"{passage} {prose(n, rng.randint(3, 25))}" for n in range(100, 160)]
     drifting = prose("chain", 600).split()
     texts += [" ".join(drifting[start : start + 94]) for start in range(0, 500, 10)]
-    texts += [None, "", " \n", "One", "one\t", "É", "é", "a b", "a b c d e f g h", "a b c d e f g h i"]
+    texts += [None, "", " \n", "One", "one\t", "É", "é", "a b"]
+    texts += ["a b c d e f g h", "a b c d e f g h i"]
     rng.shuffle(texts)
     expected = groups_by_hand(dict(enumerate(texts)), size=5)
     assert 50 < sum(row[3] for row in expected) < 250

@@ -40,7 +40,8 @@ def test_the_report_equals_a_direct_search(spread_spark, tmp_path):
     parts += ["AKIA", "A1B2C3D4", "0123456789ab", "abcde", "token=", "é"]
     rng = random.Random(0)
     texts = ["".join(rng.choices(parts, k=rng.randrange(120))) for _ in range(400)]
-    texts += [None, "", texts[0], "token=token = abcdefg", "x" * 500_000 + " secret=abcdef" * 20_000]
+    texts += [None, "", texts[0], "token=token = abcdefg"]
+    texts += ["x" * 500_000 + " secret=abcdef" * 20_000]
     documents(spread_spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     report = secret_findings(spread_spark, str(tmp_path)).collect()
     assert sorted(row.doc_id for row in report) == list(range(len(texts)))

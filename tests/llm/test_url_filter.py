@@ -34,7 +34,8 @@ def test_the_longest_fitting_rule_decides_and_the_trees_judge_the_rest(spark, tm
     expected = [(page_id, *parts) for page_id, parts in enumerate(PARSED.values())]
     assert in_order(row[:4] for row in judged) == in_order(expected * 2)
     for row in judged:
-        assert row.verdict == URL_RULES.get(row.rule, "block" if row.block_score >= 0.5 else "allow")
+        by_trees = "block" if row.block_score >= 0.5 else "allow"
+        assert row.verdict == URL_RULES.get(row.rule, by_trees)
 
 
 def test_trees_tell_unseen_generated_hosts_from_ordinary_ones(spread_spark):
