@@ -10,9 +10,16 @@ from pyspark.sql import DataFrame
 from starkiln.jobs.gold import published_star
 from starkiln.plans import audits, customers, estimates, exploration, models, segments, trends
 from starkiln.plans.margins import margin_at_order_date
-from starkiln.plans.reports import CUSTOMER_REPORT, PRODUCT_REPORT, customer_report, product_report
+from starkiln.plans.reports import customer_report, product_report
 from starkiln.plans.star import Star
-from starkiln.schemas import CUSTOMERS, DEMOGRAPHICS, PRODUCTS, SALES
+from starkiln.schemas import (
+    CUSTOMER_REPORT,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    PRODUCT_REPORT,
+    PRODUCTS,
+    SALES,
+)
 from starkiln.sources.layers import Layer
 from starkiln.sources.warehouse import BRONZE, GOLD, SILVER, Warehouse
 
@@ -56,6 +63,7 @@ class _Stored:
 ANALYSES: dict[str, Callable[[_Stored], DataFrame]] = {
     "customer_report": lambda s: customer_report(s.star, s.as_of),
     "product_report": lambda s: product_report(s.star, s.as_of),
+    "product_report_detail": lambda s: product_report(s.star, s.as_of, detail=True),
     "distinct_countries": lambda s: exploration.distinct_countries(s.customers),
     "product_hierarchy": lambda s: exploration.product_hierarchy(s.products),
     "total_sales": lambda s: exploration.sales_measures(s.star).select("total_sales"),

@@ -9,10 +9,19 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from starkiln.analyses import ANALYSES, run_analysis
-from starkiln.jobs import bronze, gold, incremental, quality, refresh, runs, setup, silver
+from starkiln.jobs import (
+    bronze,
+    gold,
+    incremental,
+    quality,
+    refresh,
+    runs,
+    setup,
+    silver,
+    stable_keys,
+)
 from starkiln.schemas import BRONZE_SCHEMAS, CUSTOMERS, PRODUCTS, SALES, SOURCES
 from starkiln.session import build_session
-from starkiln.sources.extracts import csv_ingest
 from starkiln.sources.warehouse import BRONZE, Warehouse
 from starkiln.streaming import customers, ingest, sales
 from starkiln.streaming.runner import read_stream
@@ -32,7 +41,17 @@ _LOG_COLUMNS = ("layer", "table_name", "status", "rows_written", "rows_rejected"
 
 
 class ChecksFailed(Exception):
-    """A quality check has found offending rows, or could not run."""
+    """A quality check has found offending rows."""
+
+
+_PLAIN_FAILURES = (
+    runs.LoadError,
+    bronze.DeliveryError,
+    quality.ChecksNotRun,
+    ChecksFailed,
+    FileNotFoundError,
+    LookupError,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -43,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     warehouse = Warehouse(build_session(options.master), options.warehouse, options.name)
     try:
         result = options.run(warehouse, options)
-    except (runs.LoadError, ChecksFailed, FileNotFoundError, LookupError) as error:
+    except _PLAIN_FAILURES as error:
         print(f"starkiln: {error}", file=sys.stderr)
         return 1
     if result is not None:
@@ -66,9 +85,9 @@ def _init(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _refresh(warehouse: Warehouse, options: Options) -> DataFrame:
     """Load bronze, silver and gold from a folder of CSV extracts."""
-    return refresh.refresh_warehouse(
-        warehouse, options.source, options.as_of, options.max_errors, **_gold_options(options)
-    ).select(*_LOG_COLUMNS)
+    settings = dict(max_errors=options.max_errors, strict=options.strict, **_gold_options(options))
+    log = refresh.refresh_warehouse(warehouse, options.source, options.as_of, **settings)
+    return log.select(*_LOG_COLUMNS)
 
 
 def _load_bronze(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -83,7 +102,8 @@ def _restart_bronze(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _load_silver(warehouse: Warehouse, options: Options) -> DataFrame:
     """Rebuild the cleansed tables from bronze."""
-    return silver.load_silver(warehouse, options.as_of, tables=options.tables).select(*_LOG_COLUMNS)
+    log = silver.load_silver(warehouse, options.as_of, tables=options.tables, strict=options.strict)
+    return log.select(*_LOG_COLUMNS)
 
 
 def _publish_gold(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -92,6 +112,11 @@ def _publish_gold(warehouse: Warehouse, options: Options) -> DataFrame:
     return log.select(*_LOG_COLUMNS)
 
 
+def _merge_silver(warehouse: Warehouse, options: Options) -> None:
+    """Bring all of silver up to bronze, changing only what differs."""
+    incremental.merge_silver(warehouse, options.as_of)
+
+
 def _merge_customers(warehouse: Warehouse, options: Options) -> DataFrame:
     """Bring silver customers up to bronze, changing only what differs."""
     return incremental.merge_customers(warehouse, warehouse.read(BRONZE, CUSTOMERS))
@@ -103,16 +128,29 @@ def _merge_sales(warehouse: Warehouse, options: Options) -> DataFrame:
 
 
 def _merge_products(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Add a CSV extract of new product versions to the product history."""
-    versions = csv_ingest(warehouse.spark, options.source, SOURCES[PRODUCTS])
-    return incremental.merge_product_versions(warehouse, versions, options.increment)
+    """Add a CSV extract of new product versions to silver products."""
+    name = options.increment
+    versions = bronze.checked_rows(warehouse, options.source, PRODUCTS, name, options.max_errors)
+    return incremental.merge_product_versions(warehouse, versions, name)
 
 
 def _assign_keys(warehouse: Warehouse, options: Options) -> DataFrame:
     """Give the new customers in bronze keys that never change."""
-    records = warehouse.read(BRONZE, CUSTOMERS)
-    incremental.assign_customer_keys(warehouse, records, options.delivery_no)
-    return incremental.customer_key_map(warehouse).read()
+    records, keys = warehouse.read(BRONZE, CUSTOMERS), stable_keys.CUSTOMER_KEYS
+    stable_keys.assign_keys(warehouse, keys, records, options.delivery_no)
+    return keys.table(warehouse).read()
+
+
+def _merge_fact(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Bring the fact with keys that never change up to bronze, month by month."""
+    return stable_keys.merge_fact(warehouse, warehouse.layer(BRONZE), options.delivery_no)
+
+
+def _refresh_from_feed(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Carry a delivery that stream-csv has taken in through bronze and silver to gold."""
+    settings = _gold_options(options)
+    log = ingest.refresh_from_feed(warehouse, options.as_of, options.delivery_no, **settings)
+    return log.select(*_LOG_COLUMNS)
 
 
 def _stream_csv(warehouse: Warehouse, options: Options) -> None:
@@ -132,9 +170,8 @@ def _check(warehouse: Warehouse, options: Options) -> None:
     """Run the quality checks and store their findings in the audit layer."""
     summary = quality.run_quality_checks(warehouse, options.as_of)
     _deliver(summary, options)
-    unacceptable = ("error", "fail") if options.strict else ("error",)
-    failed = [check.check_name for check in summary.collect() if check.status in unacceptable]
-    if failed:
+    failed = [check.check_name for check in summary.collect() if check.status == "fail"]
+    if failed and options.strict:
         raise ChecksFailed(f"not passed: {', '.join(failed)}")
 
 
@@ -165,7 +202,8 @@ def _unused_folders(warehouse: Warehouse, options: Options) -> None:
 
 
 def _gold_options(options: Options) -> dict:
-    return {"collation": options.collation, "partition_fact": options.partition_fact}
+    names = ("collation", "partition_fact", "replace_streamed")
+    return {name: getattr(options, name) for name in names}
 
 
 def _error_limit(text: str) -> int | None:
@@ -191,26 +229,34 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_init).add_argument("--reset", action="store_true", help="drop all tables first")
     everything, raw, restart = command(_refresh), command(_load_bronze), command(_restart_bronze)
-    command(_load_silver).add_argument("--tables", nargs="+", choices=SOURCES, default=SOURCES)
+    cleansed, from_feed = command(_load_silver), command(_refresh_from_feed)
+    cleansed.add_argument("--tables", nargs="+", choices=SOURCES, default=SOURCES)
+    from_feed.add_argument("delivery_no", type=int, nargs="?", help="default: the latest")
+    products = command(_merge_products)
+    products.add_argument("source", help="CSV file or folder with the new versions")
+    products.add_argument("increment", help="a name for this increment, which is applied once")
+    for load in (everything, cleansed):
+        load.add_argument("--strict", action="store_true", help="refuse unrepairable sales")
     for load in (everything, raw):
         load.add_argument("source", help="folder with the six CSV extracts")
-    for load in (everything, raw, restart):
+    for load in (everything, raw, restart, products):
         load.add_argument(
             "--max-errors",
             type=_error_limit,
             default=bronze.DEFAULT_MAX_ERRORS,
             help="bad lines allowed per file, or 'none' for no limit (default: %(default)s)",
         )
-    for load in (everything, command(_publish_gold)):
+    for load in (everything, from_feed, command(_publish_gold)):
         load.add_argument("--collation", help="compare text loosely, e.g. UTF8_LCASE_RTRIM")
         load.add_argument("--partition-fact", action="store_true", help="store it by order year")
+        load.add_argument(
+            "--replace-streamed", action="store_true", help="silver now has the streamed fact lines"
+        )
 
-    command(_merge_customers)
-    command(_merge_sales)
-    products = command(_merge_products)
-    products.add_argument("source", help="CSV file or folder with the new versions")
-    products.add_argument("increment", help="a name for this increment, which is applied once")
-    command(_assign_keys).add_argument("delivery_no", type=int)
+    for merge in (_merge_silver, _merge_customers, _merge_sales):
+        command(merge)
+    for keyed in (_assign_keys, _merge_fact):
+        command(keyed).add_argument("delivery_no", type=int)
 
     stream = command(_stream)
     stream.add_argument("job", choices=STREAMS)

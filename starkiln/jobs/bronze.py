@@ -1,5 +1,7 @@
 """Loading the bronze layer: every delivery is a full extract and replaces all six raw tables."""
 
+import logging
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -12,6 +14,7 @@ from starkiln.schemas import SOURCES, Columns, stored_schema
 from starkiln.session import run_together
 from starkiln.sources.archive import rejected_lines
 from starkiln.sources.extracts import SOURCE_FILE, extract_paths, read_extract
+from starkiln.sources.folders import scratch_folder
 from starkiln.sources.tables import Table
 from starkiln.sources.warehouse import AUDIT, BRONZE, Warehouse
 
@@ -19,6 +22,8 @@ QUARANTINE = "rejected_lines"
 ARCHIVE_QUARANTINE = "rejected_archive_lines"
 DEFAULT_MAX_ERRORS = 10
 
+logger = logging.getLogger(__name__)
+
 
 class DeliveryError(ValueError):
     """A source is missing from a delivery, or has too many bad lines."""
@@ -37,8 +42,22 @@ def load_bronze(
     ``LoadError`` and leaves that table and all later ones as they were.
     """
     run = replace(run or Run(), source_dir=str(source_dir))
-    steps = {table: partial(_load_source, warehouse, run, table, max_errors) for table in SOURCES}
-    return load_layer(warehouse, run, BRONZE, steps)
+    # The sources after a missing one form a second wave, which is never reached.
+    waves = [{}]
+    for table in SOURCES:
+        target = warehouse.table(BRONZE, table)
+        if target.version().mark == run.run_id:
+            waves[-1][table] = partial(Outcome, status=KEPT)
+        elif paths := extract_paths(warehouse.spark, run.source_dir, table):
+            waves[-1][table] = partial(_sift, warehouse, target, paths, table, run, max_errors)
+        else:
+            missing = DeliveryError(f"{run.source_dir} has no file for {table}")
+            waves[-1][table] = partial(Outcome, status=FAILED, rows_rejected=0, error=missing)
+            waves.append({})
+    try:
+        return load_layer(warehouse, run, BRONZE, *waves)
+    finally:
+        warehouse.table(AUDIT, QUARANTINE).discard_drafts()
 
 
 def restart_bronze(warehouse: Warehouse, max_errors: int | None = DEFAULT_MAX_ERRORS) -> DataFrame:
@@ -48,16 +67,43 @@ def restart_bronze(warehouse: Warehouse, max_errors: int | None = DEFAULT_MAX_ER
     return load_bronze(warehouse, stopped.source_dir, max_errors, retry)
 
 
-def _load_source(warehouse: Warehouse, run: Run, table: str, max_errors: int | None) -> Outcome:
-    """A table bears the mark of the run that loaded it, and a retry replaces its own rejects."""
-    target = warehouse.table(BRONZE, table)
-    if target.version().mark == run.run_id:
-        return Outcome(status=KEPT)
-    paths = extract_paths(warehouse.spark, run.source_dir, table)
-    if not paths:
-        missing = DeliveryError(f"{run.source_dir} has no file for {table}")
-        return Outcome(status=FAILED, rows_rejected=0, error=missing)
+def checked_rows(
+    warehouse: Warehouse,
+    paths: str | Sequence[str],
+    table: str,
+    name: str,
+    max_errors: int | None = DEFAULT_MAX_ERRORS,
+) -> DataFrame:
+    """One source's CSV files as typed rows, under the rules of a load but without changing bronze.
+
+    Bad lines are quarantined with ``name`` as their run, and too many raise ``DeliveryError``.
+    """
+    staging = Table(warehouse.spark, scratch_folder(warehouse.spark))
+    outcome = _sift(warehouse, staging, paths, table, Run(run_id=name), max_errors)
+    for draft in outcome.drafts:
+        draft.commit()
+    logger.info("%s of %s: %s bad lines quarantined", table, name, outcome.rows_rejected)
+    if outcome.error:
+        raise outcome.error
+    return staging.read()
+
+
+def require_sources(lines: DataFrame, tables: Collection[str], delivery: str) -> None:
+    """Raise ``DeliveryError`` unless each table is the ``source_table`` of some of the lines."""
+    named = lines.select("source_table").where(F.col("source_table").isin(*tables)).distinct()
+    if missing := set(tables) - {row.source_table for row in named.collect()}:
+        raise DeliveryError(f"{delivery} has no file for {', '.join(sorted(missing))}")
 
+
+def _sift(
+    warehouse: Warehouse,
+    target: Table,
+    paths: str | Sequence[str],
+    table: str,
+    run: Run,
+    max_errors: int | None,
+) -> Outcome:
+    """A table bears the mark of the run that loaded it, and a retry replaces its own rejects."""
     lines = read_extract(warehouse.spark, paths, SOURCES[table]).judged(SOURCE_FILE)
     rows, bad_lines = target.draft_sifted(lines, "reject", mark=run.run_id)
     origin = [F.lit(run.run_id).alias("run_id"), F.lit(table).alias("source_table")]

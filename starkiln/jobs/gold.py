@@ -10,24 +10,37 @@ from pyspark.sql import functions as F
 from starkiln.jobs.runs import LoadError, Outcome, Run, load_layer
 from starkiln.jobs.setup import sales_total
 from starkiln.plans.gold import (
-    DIM_CUSTOMERS,
-    DIM_PRODUCTS,
-    FACT_SALES,
     customer_dimension,
     derived_star,
     fact_sales,
     product_dimension,
     stored_star,
 )
-from starkiln.plans.reports import CUSTOMER_REPORT, PRODUCT_REPORT, customer_report, product_report
+from starkiln.plans.reports import customer_report, product_report
 from starkiln.plans.star import DerivedDimension, Star
+from starkiln.schemas import (
+    CUSTOMER_REPORT,
+    DIM_CUSTOMERS,
+    DIM_PRODUCTS,
+    FACT_SALES,
+    GOLD_TABLES,
+    PRODUCT_REPORT,
+)
 from starkiln.session import run_together
 from starkiln.sources.layers import Layer
-from starkiln.sources.tables import Partitioning
+from starkiln.sources.tables import APPENDED, Partitioning
 from starkiln.sources.warehouse import GOLD, SILVER, Warehouse
 
 STAR_TABLES = (FACT_SALES, DIM_CUSTOMERS, DIM_PRODUCTS)
-GOLD_TABLES = (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, CUSTOMER_REPORT, PRODUCT_REPORT)
+
+# For each gold table: a text that users group by, and a column that a failed join leaves null.
+_TELLING_COLUMNS = {
+    DIM_CUSTOMERS: ("country", "country"),
+    DIM_PRODUCTS: ("category", "category"),
+    FACT_SALES: ("order_number", "product_key"),
+    CUSTOMER_REPORT: ("full_name", "age"),
+    PRODUCT_REPORT: ("product_name", "category"),
+}
 
 
 def publish_gold(
@@ -37,16 +50,23 @@ def publish_gold(
     run: Run | None = None,
     collation: str | None = None,
     partition_fact: bool = False,
+    replace_streamed: bool = False,
 ) -> DataFrame:
     """Build the five gold tables from the warehouse's silver, or another; returns the run log.
 
     Surrogate keys shift when members come or go, so a fact is only valid with the dimensions it
-    was built from. Nothing is therefore published until all five tables are written.
+    was built from. All five tables are therefore written first, and then change at one moment.
 
     With a ``collation``, gold text is joined and grouped under it instead of being compared
     exactly. ``partition_fact`` spends a shuffle to let SQL users prune the fact by ``order_year``;
     a stream cannot append to such a fact.
+
+    Lines that a stream has appended to the fact are not in silver, and would be lost. While there
+    are any, ``LoadError`` is raised, unless ``replace_streamed`` says that silver now has them.
     """
+    has_streamed = warehouse.table(GOLD, FACT_SALES).version().partition_column == APPENDED
+    if has_streamed and not replace_streamed:
+        raise LoadError("the fact holds streamed lines; once silver has them, ask to replace them")
     silver, run = silver or warehouse.layer(SILVER), run or Run()
     star = derived_star(silver.collated(collation) if collation else silver)
     by_year = Partitioning("order_year", "int", F.year("order_date"))
@@ -92,10 +112,12 @@ def publish_dimensions(warehouse: Warehouse, silver: Layer | None = None) -> Non
 
 def published_star(warehouse: Warehouse) -> Star:
     """The stored star schema, on which every analysis can run without repeating the load."""
-    first, *_, last = [warehouse.table(GOLD, table) for table in GOLD_TABLES]
-    if first.version().mark != last.version().mark:
-        raise LoadError("gold is half published, so its keys may not match; publish it again")
-    return stored_star(*[warehouse.read(GOLD, table) for table in STAR_TABLES])
+    fact = warehouse.table(GOLD, FACT_SALES)
+    while True:
+        release = fact.version().release
+        tables = [warehouse.read(GOLD, table) for table in STAR_TABLES]
+        if fact.version().release == release:
+            return stored_star(*tables)
 
 
 def publish_view(warehouse: Warehouse, name: str, query: str) -> DataFrame:
@@ -108,16 +130,22 @@ def publish_view(warehouse: Warehouse, name: str, query: str) -> DataFrame:
     return warehouse.query(GOLD, name)
 
 
-def gold_summary(warehouse: Warehouse) -> DataFrame:
-    """Rows, distinct keys and sales of each gold table, as SQL users get them by name."""
+def gold_summary(warehouse: Warehouse, text_matching: bool = False) -> DataFrame:
+    """Rows, distinct keys and sales of each gold table, as SQL users get them by name.
+
+    ``text_matching`` adds two figures that show what a collation changes: the ``text_groups`` in
+    one text of each table, and the ``null_rows`` that one of its joins has left unmatched.
+    """
 
     def summary(table: str) -> DataFrame:
-        rows = warehouse.query(GOLD, table)
-        keys = [
-            F.count_distinct(key) if key in rows.columns else F.lit(None)
-            for key in ("customer_key", "product_key")
-        ]
-        return rows.agg(F.lit(table), F.count("*"), *keys, sales_total(rows))
-
-    summaries = reduce(DataFrame.union, map(summary, GOLD_TABLES))
-    return summaries.toDF("view_name", "row_count", "customers", "products", "total_sales")
+        rows, (text, joined) = warehouse.query(GOLD, table), _TELLING_COLUMNS[table]
+        figures = {"view_name": F.lit(table), "row_count": F.count("*")}
+        for name, key in (("customers", "customer_key"), ("products", "product_key")):
+            figures[name] = F.count_distinct(key) if key in rows.columns else F.lit(None)
+        figures["total_sales"] = sales_total(rows)
+        if text_matching:
+            figures["text_groups"] = F.count_distinct(text)
+            figures["null_rows"] = F.count_if(F.isnull(joined))
+        return rows.agg(*figures.values()).toDF(*figures)
+
+    return reduce(DataFrame.union, map(summary, GOLD_TABLES))

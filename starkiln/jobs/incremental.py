@@ -1,35 +1,61 @@
-"""Bringing stored tables up to a new delivery without rebuilding them."""
+"""Bringing the silver tables up to a new delivery without rebuilding them."""
+
+from collections.abc import Callable
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from starkiln.functions.dates import month_of
 from starkiln.functions.money import total_or_zero
 from starkiln.functions.nulls import is_among
 from starkiln.jobs.runs import utc_now
-from starkiln.jobs.upserts import key_buckets, upsert
-from starkiln.operators.changes import CHANGE_TYPE, changes_by_group, changes_by_key
-from starkiln.operators.joins import broadcast_if_small, match_keys
-from starkiln.operators.ordering import surrogate_keys
+from starkiln.jobs.silver import sales_months, silver_table, stored_form
+from starkiln.jobs.upserts import upsert
+from starkiln.operators.changes import CHANGE_TYPE, changes_by_group, pair_by_key
+from starkiln.operators.joins import Lookup, match_keys
 from starkiln.plans import silver
-from starkiln.schemas import CUSTOMERS, LOAD_TIME, PRODUCTS, SALES, SILVER_SCHEMAS, SOURCES
-from starkiln.session import materialize
+from starkiln.schemas import (
+    CATEGORIES,
+    CLOSED_BY,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    INSERTED_BY,
+    LOAD_TIME,
+    LOCATIONS,
+    PRODUCTS,
+    RAW,
+    SALES,
+)
+from starkiln.session import materialize, run_together
 from starkiln.sources.tables import Partitioning, Table
-from starkiln.sources.warehouse import GOLD, SILVER, Warehouse
+from starkiln.sources.warehouse import BRONZE, Warehouse
+
+_RAW_PRODUCT_KEY = f"{RAW}.prd_key"
+
+# The tables whose keys may repeat, so that all rows of a key change together.
+_GROUP_KEYS = {PRODUCTS: _RAW_PRODUCT_KEY, DEMOGRAPHICS: "cid", LOCATIONS: "cid", CATEGORIES: "id"}
 
-PRODUCT_HISTORY = "product_history"
-CUSTOMER_KEY_MAP = "customer_key_map"
-KEY_MAP_SCHEMA = "cst_id bigint, customer_key bigint, first_delivery_no int, last_delivery_no int"
 
-_RAW_PRODUCT_KEY = "raw.prd_key"
+def merge_silver(warehouse: Warehouse, as_of: date) -> None:
+    """Bring all six silver tables up to bronze, writing only the keys and months that differ.
+
+    Unchanged rows keep their ``dwh_create_date``, and a further copy of a stored row shares it.
+    Each table changes by itself, so after a stop the job is simply run again.
+    """
+    bronze = warehouse.layer(BRONZE)
+
+    def merge_sales() -> None:
+        table = silver_table(warehouse, SALES)
 
+        def stamped(rows: DataFrame, replaced: DataFrame) -> DataFrame:
+            return _keeping_load_times(SALES, stored_form(SALES, rows), replaced)
 
-def silver_table(warehouse: Warehouse, table: str) -> Table:
-    """A stored silver table, created empty if this is its first load."""
-    stored = warehouse.table(SILVER, table)
-    stored.create(SILVER_SCHEMAS[table])
-    return stored
+        replace_changed_months(table, silver.silver_sales(bronze[SALES]), sales_months(), stamped)
+
+    merges = [merge_sales, partial(merge_customers, warehouse, bronze[CUSTOMERS])]
+    merges += [partial(_merge_groups, warehouse, name, bronze[name], as_of) for name in _GROUP_KEYS]
+    run_together(warehouse.spark, merges)
 
 
 def merge_customers(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
@@ -37,32 +63,48 @@ def merge_customers(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
 
     Customers that did not change keep their ``dwh_create_date``.
     """
-    table = silver_table(warehouse, CUSTOMERS)
-    log = materialize(changes_by_key(table.read(), silver.silver_customers(extract), "cst_id"))
-    changes = silver.stamp_load_time(log.where(F.col(CHANGE_TYPE) != "keep"), utc_now())
-    upsert(table, changes, "cst_id", deleted=F.col(CHANGE_TYPE) == "delete")
-    return log
-
-
-def sales_months() -> Partitioning:
-    """The layout of silver sales in which a month can be replaced by itself."""
-    return Partitioning("order_month", "date", month_of("sls_order_dt"))
+    table, columns = silver_table(warehouse, CUSTOMERS), silver.business_columns(CUSTOMERS)
+    arrived = stored_form(CUSTOMERS, silver.silver_customers(extract, RAW))
+    pairs = materialize(pair_by_key(table.read(hidden=True), arrived, "cst_id", columns))
+    latest, is_kept = F.coalesce("after", "before"), F.col(CHANGE_TYPE) == "keep"
+    row = F.when(is_kept, latest.withField(LOAD_TIME, pairs.before[LOAD_TIME])).otherwise(latest)
+    is_same_record = F.equal_null(f"before.{RAW}", f"after.{RAW}").alias("is_same_record")
+    log = pairs.withColumn("row", row).select("row.*", CHANGE_TYPE, is_same_record)
+    upsert(table, log.where("NOT is_same_record"), "cst_id", F.col(CHANGE_TYPE) == "delete")
+    return log.select(*columns, CHANGE_TYPE)
+
+
+def replace_changed_months(
+    table: Table,
+    incoming: DataFrame,
+    months: Partitioning,
+    stamped: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Rewrite the months in which ``table`` differs from ``incoming``; returns the differences.
+
+    ``stamped`` gets those months' new and old rows, and adds the columns that ``incoming`` lacks.
+    """
+    changes = materialize(changes_by_group(table.read(), incoming, months.value.alias(months.name)))
+    changed = [row[months.name] for row in changes.where("added_rows + removed_rows > 0").collect()]
+    if changed:
+        replaced = table.read_partitions(months, changed)
+        rewritten = stamped(incoming.where(is_among(months.value, changed)), replaced)
+        table.replace_partitions(rewritten, months, changed)
+    return changes
 
 
 def refresh_sales_months(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     """Bring silver sales up to a full raw extract by rewriting only the months that differ.
 
-    Order lines have no key, so a month is the unit of change. Returns, per month, what changed and
-    what the table holds afterwards. ``extract`` is read twice, so pass a stored table.
+    Order lines have no key, so a month is the unit of change, and gets one load time. Returns, per
+    month, what changed and what the table holds afterwards. ``extract`` is read twice, so pass a
+    stored table.
     """
     table, months = silver_table(warehouse, SALES), sales_months()
     month = months.value.alias(months.name)
-    incoming = silver.silver_sales(extract)
-    changes = materialize(changes_by_group(table.read(), incoming, month))
-    changed = [row.order_month for row in changes.where("added_rows + removed_rows > 0").collect()]
-    if changed:
-        rewritten = incoming.where(is_among(months.value, changed))
-        table.replace_partitions(silver.stamp_load_time(rewritten, utc_now()), months, changed)
+    changes = replace_changed_months(
+        table, silver.silver_sales(extract), months, lambda rows, _: stored_form(SALES, rows)
+    )
 
     counts = ["old_rows", "new_rows", "added_rows", "removed_rows"]
     return (
@@ -79,84 +121,70 @@ def refresh_sales_months(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
 
 
 def merge_product_versions(warehouse: Warehouse, versions: DataFrame, increment: str) -> DataFrame:
-    """Add newly arrived raw versions to the product history and close those that they replace.
+    """Add newly arrived raw versions to silver products and close those that they replace.
 
     Only the products in ``versions`` are recomputed, so a late version may also fall between two
     stored ones. Each row keeps its raw record, which later merges order by, and the names of the
     increments that inserted and closed it; an ``increment`` that is already there is not applied
     again. Returns the history with what this increment did to each row.
     """
-    table = warehouse.table(SILVER, PRODUCT_HISTORY)
+    table = silver_table(warehouse, PRODUCTS)
     lineage = {
-        "inserted_by": F.lit(increment),
-        "closed_by": F.lit(None).cast("string"),
+        INSERTED_BY: F.lit(increment),
+        CLOSED_BY: F.lit(None).cast("string"),
         "prd_end_dt": F.lit(None).cast("date"),
     }
-    arrived = silver.stamp_load_time(versions.withColumns(lineage), utc_now())
-    if not table.exists():
-        table.replace(_product_history(arrived, increment), key_buckets(table, _RAW_PRODUCT_KEY))
-    elif table.read().where(F.col("inserted_by") == increment).isEmpty():
-        keys = broadcast_if_small(materialize(versions.select("prd_key").distinct()))
-        affected = match_keys(table.read(), keys, _RAW_PRODUCT_KEY, "left_semi")
-        together = affected.select("raw.*", LOAD_TIME, *lineage).unionByName(arrived)
-        merged = materialize(_product_history(together, increment))
-        upsert(table, merged, _RAW_PRODUCT_KEY)
+    stored = table.read(hidden=True)
+    if stored.where(F.col(INSERTED_BY) == increment).isEmpty():
+        keys = materialize(versions.select("prd_key").distinct())
+        affected = match_keys(stored, keys, _RAW_PRODUCT_KEY, "left_semi")
+        arrived = silver.stamp_load_time(versions.withColumns(lineage), utc_now())
+        together = affected.select(f"{RAW}.*", LOAD_TIME, *lineage).unionByName(arrived)
+        upsert(table, materialize(_product_history(together, increment)), _RAW_PRODUCT_KEY)
 
     change_type = (
-        F.when(F.col("inserted_by") == increment, "insert")
-        .when(F.col("closed_by") == increment, "close")
+        F.when(F.col(INSERTED_BY) == increment, "insert")
+        .when(F.col(CLOSED_BY) == increment, "close")
         .otherwise("keep")
     )
-    return table.read().select(*silver.business_columns(PRODUCTS), change_type.alias(CHANGE_TYPE))
+    history = table.read(hidden=True)
+    return history.select(*silver.business_columns(PRODUCTS), change_type.alias(CHANGE_TYPE))
 
 
 def _product_history(versions: DataFrame, increment: str) -> DataFrame:
     """History rows for all raw versions of some products; ``prd_end_dt`` is the end so far."""
-    raw = F.struct(*[name for name in SOURCES[PRODUCTS] if name != "prd_end_dt"])
-    is_stored = F.col("inserted_by") != increment
+    is_stored = ~F.equal_null(INSERTED_BY, F.lit(increment))
     # Among identical copies, stored ones come first, ending with the one that was last before.
     was_last_copy = ~F.equal_null("_old_end", F.date_sub(F.to_date("prd_start_dt"), 1))
-    kept_raw = versions.withColumn("raw", raw).withColumnRenamed("prd_end_dt", "_old_end")
-    ranged = silver.product_validity(kept_raw, ~is_stored, was_last_copy)
+    earlier_ends = versions.withColumnRenamed("prd_end_dt", "_old_end")
+    ranged = silver.product_validity(earlier_ends, ~is_stored, was_last_copy)
     closes = is_stored & F.isnull("_old_end") & F.isnotnull("prd_end_dt")
     rules = {
         **silver.product_rules(),
-        "closed_by": F.when(closes, increment).otherwise(F.col("closed_by")),
+        RAW: silver.raw_record(PRODUCTS),
+        CLOSED_BY: F.when(closes, increment).otherwise(F.col(CLOSED_BY)),
     }
-    return silver.apply_rules(ranged, PRODUCTS, rules, LOAD_TIME, "raw", "inserted_by", "closed_by")
-
-
-def customer_key_map(warehouse: Warehouse) -> Table:
-    """The stored map from customer id to lasting key, created empty on first use."""
-    table = warehouse.table(GOLD, CUSTOMER_KEY_MAP)
-    table.create(StructType.fromDDL(KEY_MAP_SCHEMA))
-    return table
-
-
-def assign_customer_keys(warehouse: Warehouse, records: DataFrame, delivery_no: int) -> None:
-    """Give the delivery's new customer ids the next free keys, in ascending order of id.
-
-    Unlike the dimension's keys, these never shift and are never reused, so facts that are stored
-    with them stay valid. The map also notes the first and last delivery that held each id.
-    """
-    table = customer_key_map(warehouse)
-    stored = table.read()
-    delivery = F.lit(delivery_no)
-    is_noted = delivery.between(F.col("first_delivery_no"), F.col("last_delivery_no"))
-    changes = materialize(
-        records.select("cst_id")
-        .dropna()
-        .distinct()
-        .join(stored, "cst_id", "left")
-        .where(~F.coalesce(is_noted, F.lit(False)))
-        .withColumns(
-            {
-                "first_delivery_no": F.least("first_delivery_no", delivery),
-                "last_delivery_no": F.greatest("last_delivery_no", delivery),
-            }
-        )
-    )
-    new_ids = changes.where(F.isnull("customer_key")).drop("customer_key")
-    numbered = surrogate_keys(new_ids, ["cst_id"], "customer_key", first=stored.count() + 1)
-    known = changes.where(F.isnotnull("customer_key"))
-    upsert(table, known.unionByName(numbered), "cst_id")
+    return silver.apply_rules(ranged, PRODUCTS, rules, LOAD_TIME, RAW, INSERTED_BY, CLOSED_BY)
+
+
+def _merge_groups(warehouse: Warehouse, name: str, extract: DataFrame, as_of: date) -> None:
+    """Replace the rows of each key whose rows differ from those of a full extract."""
+    table, key = silver_table(warehouse, name), _GROUP_KEYS[name]
+    stored = table.read(hidden=True)
+    cleansed = silver.cleanse_table(name, extract, as_of, hidden=True)
+    arrived = materialize(stored_form(name, cleansed))
+    compared = arrived.drop(LOAD_TIME, INSERTED_BY, CLOSED_BY)
+    differences = changes_by_group(stored, compared, F.col(key).alias("key"))
+    keys = materialize(differences.where("added_rows + removed_rows > 0").select("key"))
+    old, new = (match_keys(rows, keys, key, "left_semi") for rows in (stored, arrived))
+    changes = _keeping_load_times(name, new, old).withColumn("is_old", F.lit(False))
+    changes = changes.unionByName(old.withColumn("is_old", F.lit(True)))
+    upsert(table, materialize(changes), key, deleted=F.col("is_old"))
+
+
+def _keeping_load_times(name: str, new: DataFrame, old: DataFrame) -> DataFrame:
+    """``new`` with the earliest load time of the ``old`` rows that have the same values."""
+    values = F.sha2(F.to_json(F.struct(*silver.business_columns(name))), 256).alias("values")
+    since = Lookup(materialize(old.groupBy(values).agg(F.min(LOAD_TIME).alias("since"))), "values")
+    dated = since.attach(new.select("*", values))
+    return dated.withColumn(LOAD_TIME, F.coalesce("since", LOAD_TIME)).select(new.columns)

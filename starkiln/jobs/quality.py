@@ -1,6 +1,5 @@
 """Running all standing quality checks and keeping their findings for review."""
 
-import logging
 from datetime import date
 from functools import partial
 
@@ -14,7 +13,9 @@ from starkiln.sources.warehouse import AUDIT, BRONZE, SILVER, Warehouse
 
 SUMMARY_SCHEMA = "check_name string, layer string, result_rows bigint, status string"
 
-logger = logging.getLogger(__name__)
+
+class ChecksNotRun(ExceptionGroup):
+    """Some quality checks could not run; the others have stored their findings."""
 
 
 def run_quality_checks(
@@ -22,21 +23,25 @@ def run_quality_checks(
 ) -> DataFrame:
     """Check the warehouse's layers, or the given ones, and return one status row per check.
 
-    Each check's rows are stored in the audit layer under its name. A check that cannot run gets
-    the status ``error`` and stops no other.
+    Each check's rows are stored in the audit layer under its name. A check that cannot run stops no
+    other, but ``ChecksNotRun`` is raised when all have ended.
     """
     bronze, silver = bronze or warehouse.layer(BRONZE), silver or warehouse.layer(SILVER)
+    errors: dict[str, Exception] = {}
 
-    def run_check(name: str, check: Check) -> dict:
-        summary = {"check_name": name, "layer": check.layer}
+    def run_check(name: str, check: Check) -> dict | None:
         try:
             findings = warehouse.table(AUDIT, name)
             findings.replace(check.findings(bronze, silver))
             found = findings.read().count()
-        except Exception:
-            logger.exception("%s could not run", name)
-            return {**summary, "status": "error"}
-        return {**summary, "result_rows": found, "status": check.status(found)}
+        except Exception as error:
+            errors[name] = error
+            return None
+        status = check.status(found)
+        return {"check_name": name, "layer": check.layer, "result_rows": found, "status": status}
 
     tasks = [partial(run_check, *entry) for entry in standing_checks(as_of).items()]
-    return literal_rows(warehouse.spark, run_together(warehouse.spark, tasks), SUMMARY_SCHEMA)
+    summaries = run_together(warehouse.spark, tasks)
+    if errors:
+        raise ChecksNotRun(f"could not run: {', '.join(sorted(errors))}", list(errors.values()))
+    return literal_rows(warehouse.spark, summaries, SUMMARY_SCHEMA)

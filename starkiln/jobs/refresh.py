@@ -18,20 +18,20 @@ def refresh_warehouse(
     source_dir: str,
     as_of: date,
     max_errors: int | None = DEFAULT_MAX_ERRORS,
-    collation: str | None = None,
-    partition_fact: bool = False,
+    strict: bool = False,
+    **gold_options,
 ) -> DataFrame:
     """Load bronze from the CSV extracts in ``source_dir``, then silver, then gold.
 
     Returns the run's log entries. The first failure raises ``LoadError``; later layers are then
-    not touched, so reports keep showing the last complete load. The last two options are those of
-    ``publish_gold``.
+    not touched, so reports keep showing the last complete load. ``strict`` is passed to
+    ``load_silver``, and any other option to ``publish_gold``.
     """
     run = Run(source_dir=str(source_dir))
     create_layers(warehouse)
     entries = [
         load_bronze(warehouse, source_dir, max_errors, run),
-        load_silver(warehouse, as_of, run=run),
-        publish_gold(warehouse, as_of, run=run, collation=collation, partition_fact=partition_fact),
+        load_silver(warehouse, as_of, run=run, strict=strict),
+        publish_gold(warehouse, as_of, run=run, **gold_options),
     ]
     return reduce(DataFrame.union, entries)

@@ -3,17 +3,19 @@
 import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.session import run_together
 from starkiln.sources.literals import literal_rows
-from starkiln.sources.tables import Draft
+from starkiln.sources.tables import Draft, commit_together
 from starkiln.sources.warehouse import AUDIT, Warehouse
 
 RUN_LOG = "run_log"
@@ -29,6 +31,8 @@ KEPT = "kept"
 FAILED = "failed"
 SKIPPED = "skipped"
 
+SECONDS_BETWEEN_CANCELS = 0.1
+
 logger = logging.getLogger(__name__)
 
 
@@ -73,8 +77,8 @@ def load_layer(
     """Run one step per table and return their log entries, or log the first failure and raise it.
 
     The steps of a wave write at the same time, and may read the drafts of earlier waves. Tables
-    then change in step order, up to the first failure; later ones are skipped and keep their rows.
-    With ``all_or_nothing``, a failure also skips the tables before it.
+    then change in step order, up to the first failure; later ones are stopped and keep their rows.
+    With ``all_or_nothing``, the tables change at one moment, or after a failure not at all.
     """
     started_at, clock = utc_now(), time.monotonic()
     record = partial(_record, warehouse, run, layer)
@@ -85,9 +89,15 @@ def load_layer(
 
     failed = next((table for table, outcome in finished.items() if outcome.error), None)
     outcomes.update({failed: finished[failed]} if failed and all_or_nothing else finished)
-    for table, outcome in outcomes.items():
-        for draft in outcome.drafts:
+    drafts = [draft for outcome in outcomes.values() for draft in outcome.drafts]
+    if all_or_nothing and drafts:
+        commit_together(warehouse.spark, f"{warehouse.location}/{layer}", drafts)
+    else:
+        for draft in drafts:
             draft.commit()
+    for table, outcome in outcomes.items():
+        warehouse.table(layer, table).register()
+        warehouse.table(layer, table).discard_drafts()
         logger.info("%s.%s: %s, %s rows", layer, table, outcome.status, outcome.rows_written)
 
     error = outcomes[failed].error if failed else None
@@ -118,14 +128,32 @@ def _run_waves(warehouse: Warehouse, waves: Sequence[Steps]) -> dict[str, Outcom
     """The outcomes up to and including the first failure."""
     finished = {}
     for wave in waves:
-        timed = [partial(_timed, step) for step in wave.values()]
-        for table, outcome in zip(wave, run_together(warehouse.spark, timed)):
+        for table, outcome in zip(wave, _run_wave(warehouse.spark, list(wave.values()))):
             finished[table] = outcome
             if outcome.error:
                 return finished
     return finished
 
 
+def _run_wave(spark: SparkSession, steps: Sequence[Callable[[], Outcome]]) -> list[Outcome]:
+    """Run steps together. Once one fails, the Spark jobs of all later ones are cancelled."""
+    context, tags = spark.sparkContext, [uuid4().hex for _ in steps]
+
+    def tagged(tag: str, step: Callable[[], Outcome]) -> Outcome:
+        context.addJobTag(tag)
+        return _timed(step)
+
+    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+        targets = [inheritable_thread_target(spark)(tagged) for _ in steps]
+        runs = list(map(pool.submit, targets, tags, steps))
+        while unfinished := [run for run in runs if not run.done()]:
+            failed = (place for place, run in enumerate(runs) if run.done() and run.result().error)
+            for tag in tags[next(failed, len(tags)) + 1 :]:
+                context.cancelJobsWithTag(tag)
+            wait(unfinished, SECONDS_BETWEEN_CANCELS, FIRST_COMPLETED)
+    return [run.result() for run in runs]
+
+
 def _timed(step: Callable[[], Outcome]) -> Outcome:
     started_at, clock = utc_now(), time.monotonic()
     try:

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.schemas import BRONZE_SCHEMAS, MONEY_TOTAL, SILVER_SCHEMAS
+from starkiln.schemas import BRONZE_SCHEMAS, MONEY_TOTAL, STORED_SILVER_SCHEMAS
 from starkiln.session import run_together
 from starkiln.sources import catalog
 from starkiln.sources.literals import literal_rows
@@ -29,7 +29,7 @@ def create_layers(warehouse: Warehouse, reset: bool = False) -> None:
         warehouse.register()
     creations = [
         partial(warehouse.table(layer, table).create, schema)
-        for layer, schemas in ((BRONZE, BRONZE_SCHEMAS), (SILVER, SILVER_SCHEMAS))
+        for layer, schemas in ((BRONZE, BRONZE_SCHEMAS), (SILVER, STORED_SILVER_SCHEMAS))
         for table, schema in schemas.items()
     ]
     run_together(warehouse.spark, creations)
@@ -41,7 +41,7 @@ def _drop_all(warehouse: Warehouse) -> None:
         for table in tables.values():
             table.drop()
         if warehouse.name is not None and (tables or layer in DATA_LAYERS):
-            catalog.clear_namespace(warehouse.spark, warehouse.namespace(layer))
+            warehouse.sql_names(layer).clear()
 
 
 def describe_layers(warehouse: Warehouse) -> DataFrame:

@@ -7,12 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.jobs.runs import Outcome, Run, load_layer, utc_now
-from starkiln.plans.silver import cleanse_table, stamp_load_time
-from starkiln.schemas import SOURCES
+from starkiln.functions.dates import month_of
+from starkiln.jobs.runs import FAILED, Outcome, Run, load_layer, utc_now
+from starkiln.plans.silver import cleanse_table, stamp_load_time, unrepairable_sales
+from starkiln.schemas import SALES, SOURCES, STORED_SILVER_SCHEMAS
 from starkiln.sources.layers import Layer
-from starkiln.sources.tables import Draft, Partitioning
-from starkiln.sources.warehouse import BRONZE, SILVER, Warehouse
+from starkiln.sources.tables import Draft, Partitioning, Table
+from starkiln.sources.warehouse import AUDIT, BRONZE, SILVER, Warehouse
+
+REFUSED_SALES = "refused_sales_lines"
+
+
+class UnrepairableSales(ValueError):
+    """A strict load has met order lines with impossible dates or oversized amounts."""
 
 
 def load_silver(
@@ -21,33 +28,65 @@ def load_silver(
     bronze: Layer | None = None,
     tables: Iterable[str] = tuple(SOURCES),
     run: Run | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Rebuild the silver tables from the warehouse's bronze, or from another; returns the run log.
 
     All rows of one load get the same ``dwh_create_date``, in UTC. The first failure raises
     ``LoadError`` and leaves that table and all later ones as they were.
+
+    An order date such as 20230230, or an amount too large for its type, normally becomes null. A
+    ``strict`` load fails on the sales instead, and lists them in ``audit.refused_sales_lines``.
     """
-    rebuild = partial(_rebuild, warehouse, bronze or warehouse.layer(BRONZE), as_of, utc_now())
+    bronze = bronze or warehouse.layer(BRONZE)
+    rebuild = partial(_rebuild, warehouse, bronze, as_of, utc_now(), strict)
     steps = {table: partial(rebuild, table) for table in tables}
     return load_layer(warehouse, run or Run(), SILVER, steps)
 
 
+def silver_table(warehouse: Warehouse, table: str) -> Table:
+    """A stored silver table, created empty if this is its first load."""
+    stored = warehouse.table(SILVER, table)
+    stored.create(STORED_SILVER_SCHEMAS[table])
+    return stored
+
+
+def sales_months() -> Partitioning:
+    """The layout of silver sales, in which a month can be replaced by itself.
+
+    Lines arrive nearly in order of date, so each task meets few months and none is shuffled.
+    """
+    return Partitioning("order_month", "date", month_of("sls_order_dt"), presorted=True)
+
+
+def stored_form(table: str, cleansed: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    """Cleansed rows that have their hidden columns, stamped and in the stored column order."""
+    stamped = stamp_load_time(cleansed, loaded_at or utc_now())
+    return stamped.select(STORED_SILVER_SCHEMAS[table].names)
+
+
 def draft_silver_table(
-    warehouse: Warehouse,
-    table: str,
-    raw: DataFrame,
-    as_of: date,
-    loaded_at: datetime | None = None,
-    partitioning: Partitioning | None = None,
+    warehouse: Warehouse, table: str, raw: DataFrame, as_of: date, loaded_at: datetime | None = None
 ) -> Draft:
     """Cleanse, stamp and write the rows that will replace one silver table."""
-    cleansed = stamp_load_time(cleanse_table(table, raw, as_of), loaded_at or utc_now())
-    return warehouse.table(SILVER, table).draft(cleansed, partitioning)
+    rows = stored_form(table, cleanse_table(table, raw, as_of, hidden=True), loaded_at)
+    return warehouse.table(SILVER, table).draft(rows, sales_months() if table == SALES else None)
+
+
+def _refusal(warehouse: Warehouse, lines: DataFrame) -> Outcome | None:
+    refused = warehouse.table(AUDIT, REFUSED_SALES)
+    refused.replace(unrepairable_sales(lines))
+    if count := refused.read().count():
+        error = UnrepairableSales(f"{count} lines are at fault; see {AUDIT}.{REFUSED_SALES}")
+        return Outcome(status=FAILED, rows_rejected=count, error=error)
+    return None
 
 
 def _rebuild(
-    warehouse: Warehouse, bronze: Layer, as_of: date, loaded_at: datetime, table: str
+    warehouse: Warehouse, bronze: Layer, as_of: date, loaded_at: datetime, strict: bool, table: str
 ) -> Outcome:
+    if strict and table == SALES and (refusal := _refusal(warehouse, bronze[table])):
+        return refusal
     draft = draft_silver_table(warehouse, table, bronze[table], as_of, loaded_at)
     stored = draft.read()
     written, *filled = stored.agg(F.count("*"), *map(F.count, stored.columns)).first()

@@ -1,39 +1,39 @@
-"""Changing a stored table by key, rewriting only the hash buckets that hold a changed key."""
-
-import re
+"""Changing a stored table by key, at a cost that follows the changes rather than the table."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.operators.joins import broadcast_if_small, match_keys
-from starkiln.sources.tables import Partitioning, Table
+from starkiln.sources.tables import Table
 
-BUCKETS_SETTING = "spark.starkiln.upsertBuckets"
-DEFAULT_BUCKETS = 8
+CHANGES_PER_COMPACTION = 20
+MAX_CHANGED_SHARE = 0.2
 
 
-def key_buckets(table: Table, key: str) -> Partitioning:
-    """As many buckets as the session asks for, or else as the table has already.
+def upsert(table: Table, changes: DataFrame, key: str, deleted: Column | None = None) -> None:
+    """Replace all stored rows of each key in ``changes``; the null key is a key like any other.
 
-    More buckets make small changes cheaper. They do not limit the tasks that write a table.
+    Changes for which ``deleted`` holds only remove. ``changes`` is read twice, so pass a
+    checkpointed table. Applying the same changes again gives the same rows.
     """
-    present = re.match(r"bucket_of_(\d+)", table.version().partition_column or "")
-    unless_set = present[1] if present else str(DEFAULT_BUCKETS)
-    buckets = int(table.spark.conf.get(BUCKETS_SETTING, unless_set))
-    return Partitioning(f"bucket_of_{buckets}", "int", F.pmod(F.xxhash64(key), buckets))
+    if changes.isEmpty():
+        return
+    version, deleted = table.version(), F.lit(False) if deleted is None else deleted
+    if not version.folders:
+        table.replace(changes.where(~deleted).select(version.columns.names))
+        return
+    table.append_changes(changes, key, deleted)
+    if len(table.change_parts()) >= CHANGES_PER_COMPACTION:
+        compact(table)
 
 
-def upsert(table: Table, changes: DataFrame, key: str, deleted: Column | None = None) -> None:
-    """Replace all stored rows of each key in ``changes``; the null key is a key like any other.
+def compact(table: Table) -> None:
+    """Keep reads cheap: merge the change parts, or fold them in once they are a large share.
 
-    Changes for which ``deleted`` holds only remove. ``changes`` is read several times, so pass a
-    checkpointed table. Applying the same changes again gives the same table.
+    The whole table is thus rewritten only after changes in proportion to its size.
     """
-    layout = key_buckets(table, key)
-    touched = [bucket for (bucket,) in changes.select(layout.value).distinct().collect()]
-    if not touched:
-        return
-    stored = table.read_partitions(layout, touched)
-    kept = match_keys(stored, broadcast_if_small(changes.select(key).distinct()), key, "left_anti")
-    incoming = changes if deleted is None else changes.where(~deleted)
-    table.replace_partitions(kept.union(incoming.select(*stored.columns)), layout, touched)
+    parts = table.change_parts()
+    stored = table.read_parts(table.version().folders).count()
+    if table.read_parts(parts).count() > MAX_CHANGED_SHARE * stored:
+        table.replace(table.read(hidden=True))
+    elif len(parts) > 1:
+        table.merge_parts(parts)

@@ -1,5 +1,9 @@
 """What differs between two states of a table. Nulls are equal and text is compared exactly."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,19 +16,24 @@ def changes_by_key(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     Both tables have one row per key. The result has the columns of ``new``, holding the new
     values or, for a deleted row, its last ones.
     """
+    pairs = pair_by_key(old, new, key, new.columns)
+    latest = pairs.select(F.coalesce("after", "before").alias("row"), CHANGE_TYPE)
+    return latest.select("row.*", CHANGE_TYPE)
+
+
+def pair_by_key(old: DataFrame, new: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
+    """Each key's row ``before`` and ``after``, and its change type by the ``compared`` columns."""
     before = old.select(F.struct(*new.columns).alias("before"))
     after = new.select(F.struct(*new.columns).alias("after"))
+    same = [F.equal_null(f"before.{name}", f"after.{name}") for name in compared]
     change_type = (
         F.when(F.isnull("before"), "insert")
         .when(F.isnull("after"), "delete")
-        .when(F.equal_null("before", "after"), "keep")
+        .when(reduce(and_, same), "keep")
         .otherwise("update")
     )
-    return (
-        before.join(after, F.equal_null(f"before.{key}", f"after.{key}"), "full")
-        .select(F.coalesce("after", "before").alias("row"), change_type.alias(CHANGE_TYPE))
-        .select("row.*", CHANGE_TYPE)
-    )
+    pairs = before.join(after, F.equal_null(f"before.{key}", f"after.{key}"), "full")
+    return pairs.withColumn(CHANGE_TYPE, change_type)
 
 
 def changes_by_group(old: DataFrame, new: DataFrame, group: Column) -> DataFrame:

@@ -61,7 +61,9 @@ class Lookup:
         return frequent_keys(self.table, self.on)
 
 
-def attach_all(rows: DataFrame, lookups: Sequence[Lookup], salt_by: Sequence[str] = ()) -> DataFrame:
+def attach_all(
+    rows: DataFrame, lookups: Sequence[Lookup], salt_by: Sequence[str] = ()
+) -> DataFrame:
     """Attach several lookups, sampling ``rows`` as given so that no sample repeats a join."""
     samples = [partial(lookup.hot_keys_in, rows) for lookup in lookups]
     for lookup, hot_keys in zip(lookups, run_together(rows.sparkSession, samples)):

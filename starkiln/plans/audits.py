@@ -37,7 +37,7 @@ def layer_reconciliation(bronze_sales: DataFrame, silver_sales: DataFrame, star:
 
     Each layer is totalled by itself, so the report also exposes a layer that is out of date.
     """
-    orphan_sales = F.expr("if(product_key IS NULL OR customer_key IS NULL, sales_amount, NULL)")
+    orphan_sales = F.expr("if(is_orphan, sales_amount, NULL)")
     layers = [
         bronze_sales.groupBy(F.year(parse_int_date("sls_order_dt")).alias("order_year")).agg(
             F.count("*").alias("bronze_rows"), F.sum("sls_sales").alias("bronze_total")
@@ -45,7 +45,7 @@ def layer_reconciliation(bronze_sales: DataFrame, silver_sales: DataFrame, star:
         silver_sales.groupBy(F.year("sls_order_dt").alias("order_year")).agg(
             F.sum("sls_sales").alias("silver_total")
         ),
-        star.sales("product_key", "customer_key")
+        star.sales_with_orphans()
         .groupBy("order_year")
         .agg(
             F.count("*").alias("gold_rows"),

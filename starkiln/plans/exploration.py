@@ -50,11 +50,7 @@ def sales_measures(star: Star) -> DataFrame:
 
     Select the ones you need, and Spark computes no others.
     """
-    return star.sales().agg(
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("items_sold"),
-        _rounded_mean("price", MEASURE_VALUE).alias("avg_price"),
-    )
+    return star.sales().agg(*_sales_measures())
 
 
 def total_orders(star: Star) -> DataFrame:
@@ -71,11 +67,13 @@ def ordering_customers(star: Star) -> DataFrame:
 
 
 def key_metrics(star: Star) -> DataFrame:
-    """The six headline measures as rows."""
+    """The six headline measures as rows, from one pass over the fact and over each dimension."""
+    orders = F.count_distinct("order_number").alias("total_orders")
+    sales = star.sales("product_name").agg(*_sales_measures(), orders)
+    products = star.products.lookup(["product_name"]).table
     measures = [
-        sales_measures(star),
-        total_orders(star),
-        star.products.members.agg(F.count_distinct("product_name").alias("product_names")),
+        sales,
+        products.agg(F.count_distinct("product_name").alias("product_names")),
         total_customers(star.customers.links),
     ]
     return reduce(DataFrame.union, map(_as_metric_rows, measures))
@@ -190,3 +188,11 @@ def _rounded_mean(column: str, kind: DecimalType) -> Column:
 def _as_metric_rows(measures: DataFrame) -> DataFrame:
     values = [F.col(name).cast(MEASURE_VALUE).alias(KEY_METRICS[name]) for name in measures.columns]
     return measures.select(*values).unpivot([], None, "measure_name", "measure_value")
+
+
+def _sales_measures() -> list[Column]:
+    return [
+        F.sum("sales_amount").alias("total_sales"),
+        F.sum("quantity").alias("items_sold"),
+        _rounded_mean("price", MEASURE_VALUE).alias("avg_price"),
+    ]

@@ -9,10 +9,6 @@ from starkiln.plans.star import DerivedDimension, Star, StoredDimension
 from starkiln.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 from starkiln.sources.layers import Layer
 
-DIM_CUSTOMERS = "dim_customers"
-DIM_PRODUCTS = "dim_products"
-FACT_SALES = "fact_sales"
-
 # The gold columns in their published order, each with the silver column that it comes from.
 CUSTOMER_COLUMNS = {
     "customer_id": "cst_id",

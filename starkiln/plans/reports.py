@@ -22,9 +22,6 @@ from starkiln.functions.money import ratio
 from starkiln.functions.text import full_name
 from starkiln.plans.star import Dimension, Star
 
-CUSTOMER_REPORT = "customer_report"
-PRODUCT_REPORT = "product_report"
-
 
 def customer_report(
     star: Star,
@@ -36,7 +33,7 @@ def customer_report(
     """Each customer's orders, spending, age group, tier and recency; ``detail`` adds lifespan."""
     age = calendar_years("birth_date", F.lit(as_of))
     status = tiers.label("first_order_date", "last_order_date", "total_sales")
-    return _activity(star, star.customers, star.products, as_of).select(
+    return _activity(star, star.customers, as_of, counterpart=star.products).select(
         "customer_key",
         "customer_number",
         full_name("first_name", "last_name").alias("full_name"),
@@ -69,7 +66,7 @@ def product_report(
         "last_order_date",
         "lifespan_months",
     ]
-    return _activity(star, star.products, star.customers, as_of).select(
+    return _activity(star, star.products, as_of, star.customers if detail else None).select(
         "product_key",
         "product_name",
         "category",
@@ -82,15 +79,21 @@ def product_report(
     )
 
 
-def _activity(star: Star, subject: Dimension, counterpart: Dimension, as_of: date) -> DataFrame:
-    """What each member of ``subject`` has bought or sold, beside its attributes."""
+def _activity(
+    star: Star, subject: Dimension, as_of: date, counterpart: Dimension | None
+) -> DataFrame:
+    """What each member of ``subject`` has bought or sold, beside its attributes.
+
+    The other dimension is numbered and joined only if it is given, to count ``counterparts``.
+    """
+    counted = [counterpart.key] if counterpart else []
     totals = (
         star.dated()
-        .sales(subject.key, counterpart.key)
+        .sales(subject.key, *counted)
         .groupBy(subject.key)
         .agg(
             F.count_distinct("order_number").alias("total_orders"),
-            F.count_distinct(counterpart.key).alias("counterparts"),
+            *[F.count_distinct(key).alias("counterparts") for key in counted],
             F.sum("sales_amount").alias("total_sales"),
             F.sum("quantity").alias("total_qty"),
             F.min("order_date").alias("first_order_date"),

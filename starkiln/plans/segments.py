@@ -10,7 +10,7 @@ from starkiln.functions.bands import COST_RANGES, LIFE_STAGES, SPENDING_TIERS, B
 from starkiln.functions.dates import calendar_years
 from starkiln.functions.money import percent_text, ratio
 from starkiln.operators.distinct import totals_with_key_counts
-from starkiln.operators.joins import Lookup
+from starkiln.operators.joins import Lookup, attach_all
 from starkiln.operators.subtotals import subtotals
 from starkiln.plans.exploration import count_by
 from starkiln.plans.star import Star
@@ -84,7 +84,7 @@ def segment_revenue_matrix(
     matched = star.dated().sales(*keys).dropna(subset=keys)
     labelled = ["customer_status", "age_category", "product_level"]
     cells = totals_with_key_counts(
-        buyers.attach(levels.attach(matched)),
+        attach_all(matched, [levels, buyers], salt_by=[*keys, "sales_amount"]),
         by=labelled,
         sums={"line_count": F.lit(1), "total_sales": "sales_amount"},
         keys={"total_customers": "customer_key", "total_products": "product_key"},

@@ -12,11 +12,16 @@ from starkiln.functions.text import conform_keys, split_composite_key, trim_text
 from starkiln.operators.versions import dedup_latest, derive_validity_ranges
 from starkiln.schemas import (
     CATEGORIES,
+    CLOSED_BY,
     CUSTOMERS,
     DEMOGRAPHICS,
+    HIDDEN_SILVER_COLUMNS,
+    INSERTED_BY,
     LOAD_TIME,
     LOCATIONS,
+    MONEY,
     PRODUCTS,
+    RAW,
     SALES,
     SALES_DATES,
     SILVER_SCHEMAS,
@@ -92,9 +97,15 @@ def newest_customer_records(records: DataFrame) -> DataFrame:
     return dedup_latest(records.select(*business_columns(CUSTOMERS)), ["cst_id"], "cst_create_date")
 
 
-def silver_customers(records: DataFrame) -> DataFrame:
+def silver_customers(records: DataFrame, *hidden: str) -> DataFrame:
     """The newest record per customer id, with trimmed names and decoded codes."""
-    return apply_rules(newest_customer_records(records), CUSTOMERS, customer_rules())
+    rules = {**customer_rules(), RAW: raw_record(CUSTOMERS)}
+    return apply_rules(newest_customer_records(records), CUSTOMERS, rules, *hidden)
+
+
+def raw_record(table: str) -> Column:
+    """The raw values that a stored customer or product version keeps for later merges."""
+    return F.struct(*HIDDEN_SILVER_COLUMNS[table][RAW].names)
 
 
 def product_validity(versions: DataFrame, *more_ties: Column) -> DataFrame:
@@ -103,9 +114,11 @@ def product_validity(versions: DataFrame, *more_ties: Column) -> DataFrame:
     return derive_validity_ranges(versions, ["prd_key"], "prd_start_dt", "prd_end_dt", ties)
 
 
-def silver_products(versions: DataFrame) -> DataFrame:
+def silver_products(versions: DataFrame, *hidden: str) -> DataFrame:
     """Every product version, with its key split, its cost filled and its validity derived."""
-    return apply_rules(product_validity(versions), PRODUCTS, product_rules())
+    lineage = dict.fromkeys([INSERTED_BY, CLOSED_BY], F.lit(None).cast("string"))
+    rules = {**product_rules(), RAW: raw_record(PRODUCTS), **lineage}
+    return apply_rules(product_validity(versions), PRODUCTS, rules, *hidden)
 
 
 def silver_sales(lines: DataFrame, strict_dates: bool = False) -> DataFrame:
@@ -113,6 +126,21 @@ def silver_sales(lines: DataFrame, strict_dates: bool = False) -> DataFrame:
     return apply_rules(lines, SALES, sales_rules(strict_dates))
 
 
+def unrepairable_sales(lines: DataFrame) -> DataFrame:
+    """The raw lines with a value that cleansing can only blank, and the first such ``bad_column``.
+
+    That is a date of eight characters that names no day, or an amount too large for its type.
+    """
+
+    def is_impossible(day: str) -> Column:
+        return (F.length(F.col(day).cast("string")) == 8) & F.isnull(parse_int_date(day))
+
+    limit = 10 ** (MONEY.precision - MONEY.scale)
+    oversized = F.when(F.abs(F.col("sls_quantity") * F.col("sls_price")) >= limit, "sls_sales")
+    first_fault = F.coalesce(*[F.when(is_impossible(day), day) for day in SALES_DATES], oversized)
+    return lines.withColumn("bad_column", first_fault).where(F.isnotnull("bad_column"))
+
+
 def silver_demographics(people: DataFrame, as_of: date) -> DataFrame:
     """ERP demographics under CRM customer numbers, without future births, with standard genders."""
     return apply_rules(people, DEMOGRAPHICS, demographic_rules(as_of))
@@ -128,8 +156,8 @@ def silver_categories(categories: DataFrame) -> DataFrame:
     return apply_rules(categories, CATEGORIES, {})
 
 
-def cleanse_table(table: str, raw: DataFrame, as_of: date) -> DataFrame:
-    """The silver rows for the raw rows of the named table."""
+def cleanse_table(table: str, raw: DataFrame, as_of: date, hidden: bool = False) -> DataFrame:
+    """The silver rows for the raw rows of the named table, with its ``hidden`` columns if asked."""
     cleansers = {
         CUSTOMERS: silver_customers,
         PRODUCTS: silver_products,
@@ -138,7 +166,7 @@ def cleanse_table(table: str, raw: DataFrame, as_of: date) -> DataFrame:
         LOCATIONS: silver_locations,
         CATEGORIES: silver_categories,
     }
-    return cleansers[table](raw)
+    return cleansers[table](raw, *(HIDDEN_SILVER_COLUMNS.get(table, ()) if hidden else ()))
 
 
 def cleanse(bronze: Layer, as_of: date) -> Layer:

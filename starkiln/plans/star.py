@@ -32,6 +32,9 @@ class StoredDimension:
         wanted = [name for name in columns if name in self.members.columns and name != self.key]
         return Lookup(self.members.select(self.link, *wanted), self.link) if wanted else None
 
+    def presence(self) -> None:
+        """No join is needed to tell whether a line has a member: its key is null otherwise."""
+
 
 @dataclass
 class DerivedDimension:
@@ -71,6 +74,10 @@ class DerivedDimension:
             self._lookups[wanted] = self._describing(wanted) if wanted else self._multiplying()
         return self._lookups[wanted]
 
+    def presence(self) -> Lookup:
+        """A join that makes ``key`` non-null for the lines with a member, without numbering any."""
+        return Lookup(self.links.withColumn(self.key, F.lit(True)), self.link)
+
     def _describing(self, wanted: Sequence[str]) -> Lookup:
         if self.key in wanted:
             return Lookup(self.keyed.select(self.link, *wanted), self.link)
@@ -116,6 +123,14 @@ class Star:
         rows = self._lines_with(lookups).select(*columns)
         return rows if all(lookup.is_small for lookup in lookups) else materialize(rows)
 
+    def sales_with_orphans(self) -> DataFrame:
+        """Fact rows with ``is_orphan``, which holds if either dimension has no member for them."""
+        builds = [self.products.presence, self.customers.presence]
+        lookups = [lookup for lookup in run_together(self.lines.sparkSession, builds) if lookup]
+        keys = self.products.key, self.customers.key
+        is_orphan = F.isnull(keys[0]) | F.isnull(keys[1])
+        return self._lines_with(lookups).withColumn("is_orphan", is_orphan).drop(*keys)
+
     def totals(self, *by: str, **amounts: str | Column) -> DataFrame:
         """Sum ``amounts`` of the lines by any of the fact's columns and dimension attributes."""
         return self._aggregated(by, {name: (F.sum, amount) for name, amount in amounts.items()})

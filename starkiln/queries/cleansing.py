@@ -3,11 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starkiln.jobs import silver
+from starkiln.jobs.runs import LoadError
 from starkiln.queries.inputs import REPORTING_DATE, scratch_warehouse
 from starkiln.queries.sql import TODAY, union_all
-from starkiln.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
+from starkiln.schemas import (
+    CATEGORIES,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    LOCATIONS,
+    PRODUCTS,
+    SALES,
+    SALES_DATES,
+)
 from starkiln.sources.layers import read_bronze
-from starkiln.sources.warehouse import SILVER
+from starkiln.sources.warehouse import AUDIT, SILVER
 
 MARITAL_STATUS_SQL = (
     "coalesce(MAP {'s': 'Single', 'm': 'Married'}[lower(trim(cst_marital_status, ' '))], 'Unknown')"
@@ -163,3 +172,25 @@ def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.where("table_name IS NOT NULL").select(
         "step_no", "table_name", "status", "rows_read", "rows_written", "null_cells"
     )
+
+
+_IMPOSSIBLE_DATE_SQL = """
+    WHEN length({0}::VARCHAR) = 8 AND try_strptime({0}::VARCHAR, '%Y%m%d') IS NULL THEN '{0}'
+"""
+SALES_LOAD_GATE_SQL = f"""
+    SELECT *, CASE {"".join(map(_IMPOSSIBLE_DATE_SQL.format, SALES_DATES))}
+        WHEN abs(sls_quantity::DECIMAL(20, 0) * sls_price) >= 100000000 THEN 'sls_sales'
+    END AS bad_column
+    FROM crm_sales_details WHERE bad_column NOT NULL
+"""
+
+
+def sales_load_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load silver sales strictly, and return the lines for which it was refused, if any."""
+    warehouse, bronze = scratch_warehouse(spark), read_bronze(spark, data_dir)
+    try:
+        silver.load_silver(warehouse, REPORTING_DATE, bronze, tables=[SALES], strict=True)
+    except LoadError as error:
+        if not isinstance(error.__cause__, silver.UnrepairableSales):
+            raise
+    return warehouse.read(AUDIT, silver.REFUSED_SALES)

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.jobs import incremental
-from starkiln.jobs.silver import draft_silver_table
-from starkiln.jobs.upserts import key_buckets
+from starkiln.jobs import incremental, stable_keys
+from starkiln.jobs.bronze import require_sources
+from starkiln.jobs.silver import load_silver
 from starkiln.queries import cleansing
 from starkiln.queries.inputs import REPORTING_DATE, scratch_warehouse
 from starkiln.queries.loads import (
@@ -19,23 +19,25 @@ from starkiln.queries.loads import (
 from starkiln.queries.sql import using
 from starkiln.schemas import CUSTOMERS, PRODUCTS, SALES
 from starkiln.session import materialize, run_together
-from starkiln.sources.archive import delivered_rows, delivery_numbers, read_archive
-from starkiln.sources.layers import read_bronze
-from starkiln.sources.tables import Partitioning
-from starkiln.sources.warehouse import BRONZE, SILVER, Warehouse
+from starkiln.sources.archive import delivered_rows, delivery_numbers, read_archive, source_lines
+from starkiln.sources.layers import Layer, read_bronze
+from starkiln.sources.warehouse import BRONZE, Warehouse
 
 # Product versions that start on or after this day make up the increment.
 INCREMENT_START = date(2024, 1, 1)
 
 
-def _prepare_merge(warehouse: Warehouse, data_dir: str, table: str, layout: Partitioning) -> None:
+def _load_in_full(warehouse: Warehouse, table: str, raw: DataFrame) -> None:
+    load_silver(warehouse, REPORTING_DATE, Layer(lambda _: raw), tables=[table])
+
+
+def _prepare_merge(warehouse: Warehouse, data_dir: str, table: str) -> None:
     """Store the first delivery in the silver table, and the latest in the bronze table."""
     archive = read_archive(warehouse.spark, data_dir)
     first, last = archive.agg(F.min("delivery_no"), F.max("delivery_no")).first()
 
     def store_old() -> None:
-        old = materialize(delivered_rows(archive, table, first))
-        draft_silver_table(warehouse, table, old, REPORTING_DATE, partitioning=layout).commit()
+        _load_in_full(warehouse, table, materialize(delivered_rows(archive, table, first)))
 
     def land_new() -> None:
         warehouse.table(BRONZE, table).replace(delivered_rows(archive, table, last))
@@ -66,8 +68,7 @@ MERGE_CUSTOMER_DELIVERY_SQL = using(
 def merge_customer_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest delivery's customers into those of the first; returns the change log."""
     warehouse = scratch_warehouse(spark)
-    layout = key_buckets(warehouse.table(SILVER, CUSTOMERS), "cst_id")
-    _prepare_merge(warehouse, data_dir, CUSTOMERS, layout)
+    _prepare_merge(warehouse, data_dir, CUSTOMERS)
     return incremental.merge_customers(warehouse, warehouse.read(BRONZE, CUSTOMERS))
 
 
@@ -94,7 +95,7 @@ REFRESH_CHANGED_SALES_MONTHS_SQL = using(
 def refresh_changed_sales_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the first delivery's sales up to the latest by rewriting only the changed months."""
     warehouse = scratch_warehouse(spark)
-    _prepare_merge(warehouse, data_dir, SALES, incremental.sales_months())
+    _prepare_merge(warehouse, data_dir, SALES)
     return incremental.refresh_sales_months(warehouse, warehouse.read(BRONZE, SALES))
 
 
@@ -117,7 +118,7 @@ def merge_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the last year's product versions into the earlier history, and return that history."""
     warehouse, versions = scratch_warehouse(spark), read_bronze(spark, data_dir)[PRODUCTS]
     is_new = F.coalesce(F.to_date("prd_start_dt") >= INCREMENT_START, F.lit(False))
-    incremental.merge_product_versions(warehouse, versions.where(~is_new), "history")
+    _load_in_full(warehouse, PRODUCTS, versions.where(~is_new))
     return incremental.merge_product_versions(warehouse, versions.where(is_new), "last year")
 
 
@@ -133,5 +134,50 @@ def stable_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, archive = scratch_warehouse(spark), read_archive(spark, data_dir)
     for delivery_no in delivery_numbers(archive):
         records = delivered_rows(archive, CUSTOMERS, delivery_no)
-        incremental.assign_customer_keys(warehouse, records, delivery_no)
-    return incremental.customer_key_map(warehouse).read()
+        stable_keys.assign_keys(warehouse, stable_keys.CUSTOMER_KEYS, records, delivery_no)
+    return stable_keys.CUSTOMER_KEYS.table(warehouse).read()
+
+
+_DELIVERED_SALES_SQL = using(
+    cleansing.SILVER_SALES_SQL,
+    crm_sales_details=f"FROM ({checked_lines_sql(SALES)}) WHERE reason IS NULL",
+)
+MERGE_FACT_SALES_SQL = f"""
+    WITH customers AS ({STABLE_CUSTOMER_KEYS_SQL}),
+    products AS (
+        SELECT prd_key[7:] AS number, min(delivery_no) AS first_delivery_no,
+            row_number() OVER (ORDER BY min(delivery_no), number) AS product_key
+        FROM ({checked_lines_sql(PRODUCTS)}) WHERE reason IS NULL AND prd_key NOT NULL GROUP BY 1),
+    facts AS (
+        SELECT delivery_no, date_trunc('month', sls_order_dt) AS month,
+            sls_ord_num AS order_number, product_key, customer_key, sls_order_dt AS order_date,
+            sls_ship_dt AS ship_date, sls_due_dt AS due_date, sls_sales AS sales_amount,
+            sls_quantity AS quantity, sls_price AS price
+        FROM ({_DELIVERED_SALES_SQL})
+        LEFT JOIN products ON number = sls_prd_key AND products.first_delivery_no <= delivery_no
+        LEFT JOIN customers ON cst_id = sls_cust_id AND customers.first_delivery_no <= delivery_no),
+    successors AS (
+        SELECT delivery_no, lead(delivery_no) OVER (ORDER BY delivery_no) AS successor
+        FROM extract_lines GROUP BY delivery_no),
+    carried AS (
+        SELECT successor AS delivery_no, facts.* EXCLUDE (delivery_no)
+        FROM facts JOIN successors USING (delivery_no)),
+    written AS (
+        SELECT month AS written_month, max(delivery_no) AS written_delivery_no
+        FROM ((FROM facts EXCEPT ALL FROM carried) UNION ALL (FROM carried EXCEPT ALL FROM facts))
+        GROUP BY month)
+    SELECT * EXCLUDE (delivery_no, month, written_month)
+    FROM facts JOIN written ON month IS NOT DISTINCT FROM written_month
+    WHERE delivery_no = {LAST_DELIVERY_SQL}
+"""
+
+
+def merge_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply each delivery in turn to a fact whose keys never shift, and return that fact."""
+    warehouse, archive = scratch_warehouse(spark), read_archive(spark, data_dir)
+    for delivery_no in delivery_numbers(archive):
+        lines = archive.where(F.col("delivery_no") == delivery_no)
+        require_sources(lines, [CUSTOMERS, PRODUCTS, SALES], f"delivery {delivery_no}")
+        delivery = Layer(lambda table: materialize(source_lines(lines, table).accepted()))
+        stable_keys.merge_fact(warehouse, delivery, delivery_no)
+    return stable_keys.stable_fact(warehouse).read()

@@ -19,10 +19,10 @@ from starkiln.queries.sql import union_all, using
 from starkiln.queries.star_schema import PUBLISH_GOLD_SQL
 from starkiln.schemas import ARCHIVE_SCHEMA, BRONZE_SCHEMAS, CUSTOMERS, SALES, SOURCES
 from starkiln.sources.archive import read_archive
-from starkiln.sources.extracts import SOURCE_FILE, csv_ingest, extract_paths, read_extract
+from starkiln.sources.extracts import csv_ingest, extract_paths
 from starkiln.sources.layers import check_bronze_columns
 from starkiln.sources.literals import literal_rows
-from starkiln.sources.warehouse import AUDIT, BRONZE, Warehouse
+from starkiln.sources.warehouse import BRONZE, Warehouse
 
 FIRST_DELIVERY_SQL = "(SELECT min(delivery_no) FROM extract_lines)"
 LAST_DELIVERY_SQL = "(SELECT max(delivery_no) FROM extract_lines)"
@@ -112,14 +112,13 @@ CSV_INGEST_SALES_SQL = f"""
 
 def csv_ingest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the sales CSV files of all deliveries into typed rows, setting bad lines aside."""
-    quarantine = scratch_warehouse(spark).table(AUDIT, bronze.QUARANTINE)
+    warehouse = scratch_warehouse(spark)
     schema = StructType([ARCHIVE_SCHEMA["delivery_no"], *BRONZE_SCHEMAS[SALES]])
     rows = [literal_rows(spark, [], schema)]
     for delivery_no, folder in delivered_files(spark, data_dir, [SALES]).items():
         if paths := extract_paths(spark, folder, SALES):
-            lines = read_extract(spark, paths, SOURCES[SALES])
-            quarantine.append(lines.rejected(SOURCE_FILE), part=f"delivery-{delivery_no}")
-            rows.append(lines.accepted().select(F.lit(delivery_no), "*"))
+            good = bronze.checked_rows(warehouse, paths, SALES, str(delivery_no), max_errors=None)
+            rows.append(good.select(F.lit(delivery_no), "*"))
     return reduce(DataFrame.union, rows)
 
 

@@ -135,9 +135,30 @@ def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_report(star_of(spark, data_dir), REPORTING_DATE)
 
 
-def _published(spark: SparkSession, data_dir: str) -> Warehouse:
+PRODUCT_REPORT_DETAIL_SQL = over_star(
+    f"""
+    SELECT * EXCLUDE (sold_key) FROM ({PRODUCT_REPORT_SQL})
+    JOIN details ON product_key IS NOT DISTINCT FROM sold_key
+    """,
+    details="""
+    SELECT product_key AS sold_key, cost, count(DISTINCT order_number) AS total_orders,
+        count(DISTINCT customer_key) AS total_unique_customers,
+        sum(sales_amount)::DECIMAL(20, 2) AS total_sales, sum(quantity)::BIGINT AS total_qty_sold,
+        max(order_date) AS last_order_date,
+        date_diff('month', min(order_date), last_order_date)::INT AS lifespan_months
+    FROM dated_sales GROUP BY 1, 2
+    """,
+)
+
+
+def product_report_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product report with the cost, totals, customers and lifespan behind each level."""
+    return reports.product_report(star_of(spark, data_dir), REPORTING_DATE, detail=True)
+
+
+def _published(spark: SparkSession, data_dir: str, **options) -> Warehouse:
     warehouse = scratch_warehouse(spark, with_sql_names=True)
-    publishing.publish_gold(warehouse, REPORTING_DATE, silver_of(spark, data_dir))
+    publishing.publish_gold(warehouse, REPORTING_DATE, silver_of(spark, data_dir), **options)
     return warehouse
 
 
@@ -161,6 +182,12 @@ def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.gold_summary(_published(spark, data_dir))
 
 
+def publish_gold_collated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish gold with text that ignores case and trailing spaces, and summarize each table."""
+    warehouse = _published(spark, data_dir, collation="UTF8_LCASE_RTRIM")
+    return publishing.gold_summary(warehouse, text_matching=True)
+
+
 PUBLISH_VIEW_SQL = over_star(f"""
     SELECT country, customer_status, count(*) AS total_customers
     FROM ({CUSTOMER_REPORT_SQL}) JOIN customers USING (customer_key) GROUP BY ALL

@@ -31,6 +31,13 @@ DEMOGRAPHICS = "erp_cust_az12"
 LOCATIONS = "erp_loc_a101"
 CATEGORIES = "erp_px_cat_g1v2"
 
+DIM_CUSTOMERS = "dim_customers"
+DIM_PRODUCTS = "dim_products"
+FACT_SALES = "fact_sales"
+CUSTOMER_REPORT = "customer_report"
+PRODUCT_REPORT = "product_report"
+GOLD_TABLES = (DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, CUSTOMER_REPORT, PRODUCT_REPORT)
+
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
 
 # The sources in load order, each with its fields in file order and their text length limits.
@@ -104,6 +111,22 @@ SILVER_SCHEMAS = {
     for table, columns in _CLEANSED.items()
 }
 
+# Ties between records are settled on values that cleansing loses, so merges need each stored row's
+# raw record. A product version also notes the increments that inserted and closed it.
+RAW, INSERTED_BY, CLOSED_BY = "_raw", "_inserted_by", "_closed_by"
+HIDDEN_SILVER_COLUMNS: Mapping[str, Columns] = {
+    CUSTOMERS: {RAW: BRONZE_SCHEMAS[CUSTOMERS]},
+    PRODUCTS: {
+        RAW: StructType([one for one in BRONZE_SCHEMAS[PRODUCTS] if one.name != "prd_end_dt"]),
+        INSERTED_BY: StringType(),
+        CLOSED_BY: StringType(),
+    },
+}
+STORED_SILVER_SCHEMAS = {
+    table: StructType([*schema, *stored_schema(HIDDEN_SILVER_COLUMNS.get(table, {}))])
+    for table, schema in SILVER_SCHEMAS.items()
+}
+
 ARCHIVE = "extract_lines"
 ARCHIVE_SCHEMA = stored_schema(
     {

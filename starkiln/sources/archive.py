@@ -1,17 +1,18 @@
 """The delivery archive: every line of every delivered CSV file, kept unparsed in one table."""
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.schemas import ARCHIVE, ARCHIVE_SCHEMA, SOURCES
-from starkiln.sources.extracts import CheckedLines, split_lines
+from starkiln.sources.extracts import CheckedLines, line_fault, line_fits, split_lines
 from starkiln.sources.layers import table_path
 
 LINES_PER_PIECE = 1_000_000
 
+_HOLDS_DATA = "line_no <> 1 AND trim(line_text) <> ''"
+
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive kept in ``data_dir`` beside the raw tables."""
@@ -26,7 +27,7 @@ def delivery_numbers(archive: DataFrame) -> list[int]:
 def source_lines(archive: DataFrame, table: str) -> CheckedLines:
     """Check one source's lines where they are, without headers and blank lines."""
     lines = archive.where(F.col("source_table") == table)
-    return split_lines(lines.where("line_no <> 1 AND trim(line_text) <> ''"), SOURCES[table])
+    return split_lines(lines.where(_HOLDS_DATA), SOURCES[table])
 
 
 def delivered_rows(archive: DataFrame, table: str, delivery_no: int) -> DataFrame:
@@ -36,9 +37,14 @@ def delivered_rows(archive: DataFrame, table: str, delivery_no: int) -> DataFram
 
 def rejected_lines(archive: DataFrame) -> DataFrame:
     """The bad lines of all six sources, with their delivery, source, file and reason."""
-    origin = ("delivery_no", "source_table", "file_id")
-    rejects = [source_lines(archive, table).rejected(*origin) for table in SOURCES]
-    return reduce(DataFrame.union, rejects)
+    faults = [
+        F.when((F.col("source_table") == table) & ~line_fits(columns), line_fault(columns))
+        for table, columns in SOURCES.items()
+    ]
+    # Exploding keeps the lines that have a reason without matching each of them twice.
+    reason = F.explode(F.array_compact(F.array(*faults))).alias("reason")
+    lines = archive.where(_HOLDS_DATA)
+    return lines.select("delivery_no", "source_table", "file_id", "line_text", reason)
 
 
 def restore_files(
@@ -55,7 +61,7 @@ def restore_files(
     piece = F.expr(f"concat(file_id, '.piece', abs(line_no div {lines_per_piece}))")
     place = ["delivery_no", "source_table", "file"]
     lines = archive.where(F.col("source_table").isin(*tables)).withColumn("file", piece)
-    own_header = F.expr("max(line_text) FILTER (WHERE line_no = 1 AND line_text RLIKE '[!-~]')")
+    own_header = F.expr("max(line_text) FILTER (WHERE line_no = 1)")
     headers = lines.groupBy(*place).agg(F.coalesce(own_header, "source_table").alias("line_text"))
     # A line whose own text ends in a carriage return gets a Windows line end, or it would lose it.
     ends_in_return = F.col("line_text").endswith("\r")

@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 from starkiln.sources.folders import Folder
 
+_OWN_KINDS = {"VIEW": "VIEW", "EXTERNAL": "TABLE"}
+
 
 def create_namespace(spark: SparkSession, namespace: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(location)}")
@@ -23,11 +25,25 @@ def clear_namespace(spark: SparkSession, namespace: str) -> None:
     if not spark.catalog.databaseExists(namespace):
         return
     for relation in spark.catalog.listTables(namespace):
-        kind = {"VIEW": "VIEW", "EXTERNAL": "TABLE"}.get(relation.tableType)
+        kind = _OWN_KINDS.get(relation.tableType)
         if kind:
             spark.sql(f"DROP {kind} IF EXISTS {namespace}.`{relation.name}`")
 
 
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create a view, or alter it in one step. Its columns follow those of what it selects from."""
+    if _kind(spark, name) == "VIEW":
+        spark.sql(f"ALTER VIEW {name} AS {query}")
+    else:
+        drop_relation(spark, name)
+        spark.sql(f"CREATE VIEW {name} WITH SCHEMA EVOLUTION AS {query}")
+
+
+def drop_relation(spark: SparkSession, name: str) -> None:
+    if kind := _kind(spark, name):
+        spark.sql(f"DROP {kind} {name}")
+
+
 class ExternalTable:
     """A catalog table that reads the Parquet folders it is pointed at; ``home`` stays empty.
 
@@ -77,25 +93,27 @@ class ExternalTable:
         self._partitions = folders
 
     def _has_columns(self, schema: StructType) -> bool:
-        return self._exists() and self._spark.table(self._name).schema == schema
-
-    def _exists(self) -> bool:
-        """Dropping a managed table would delete its data, so one of the same name is an error."""
-        if not self._spark.catalog.tableExists(self._name):
-            return False
-        if self._spark.catalog.getTable(self._name).tableType != "EXTERNAL":
-            raise ValueError(f"{self._name} is taken; choose another name for the warehouse")
-        return True
+        is_table = _kind(self._spark, self._name) == "TABLE"
+        return is_table and self._spark.table(self._name).schema == schema
 
     def _create(self, schema: StructType, layout: str) -> None:
-        if self._exists():
-            self._spark.sql(f"DROP TABLE {self._name}")
+        drop_relation(self._spark, self._name)
         self._spark.sql(f"CREATE TABLE {self._name} ({schema.toDDL()}) USING parquet {layout}")
 
     def _alter(self, change: str) -> None:
         self._spark.sql(f"ALTER TABLE {self._name} {change}")
 
 
+def _kind(spark: SparkSession, name: str) -> str | None:
+    """Dropping a managed table would delete its data, so one of the same name is an error."""
+    if not spark.catalog.tableExists(name):
+        return None
+    kind = _OWN_KINDS.get(spark.catalog.getTable(name).tableType)
+    if kind is None:
+        raise ValueError(f"{name} is taken; choose another name for the warehouse")
+    return kind
+
+
 def _quoted(text: str) -> str:
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

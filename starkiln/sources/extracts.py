@@ -1,12 +1,17 @@
 """CSV extracts: finding them, and checking every line against its source's declared columns.
 
-An extract has one header line, which is ignored, and fields that bind by position. There is no
-quoting, so quotes are data. Padding is kept, an empty field is null, and blank lines are skipped.
+An extract's first line is its header and is ignored, whatever it holds. Fields bind by position.
+There is no quoting, so quotes are data. Padding is kept and an empty field is null. Lines that are
+empty or all spaces are skipped; every other line is either loaded or rejected.
+
+Files are scanned as text, because Spark's CSV reader silently drops lines of control characters
+and takes the first line that is not blank for the header.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -18,18 +23,13 @@ from starkiln.sources.folders import Folder
 from starkiln.sources.formats import line_pattern
 
 SOURCE_FILE = "source_file"
+IN_FIRST_SPLIT = "in_first_split"
 
-# No line contains a line feed, so taking that as the quote character switches quoting off.
-_CSV_OPTIONS = {
-    "header": True,
-    "lineSep": "\n",
-    "quote": "\n",
-    "escape": "\n",
-    "columnNameOfCorruptRecord": "_misshapen",
-    "recursiveFileLookup": True,
-}
+# The same file names, as a regular expression and as a Hadoop glob.
 _CSV_FILE = re.compile(r"\.(csv|txt)(\.(gz|bz2|zst))?$", re.IGNORECASE)
+_CSV_GLOB = "*.{[cC][sS][vV],[tT][xX][tT]}{,.[gG][zZ],.[bB][zZ]2,.[zZ][sS][tT]}"
 _PIECE_OF_FILE = r"\.piece[0-9]+/[^/]+$"
+_ROWS_PER_PARTITION = 2**33
 
 
 @dataclass(frozen=True)
@@ -46,17 +46,18 @@ class CheckedLines:
 
     def accepted(self, *origin: str) -> DataFrame:
         """One typed row per good line."""
-        return self.lines.where(self._fits(self.columns)).select(*origin, *self._typed())
+        good = self.lines.where(line_fits(self.columns, self.sep))
+        return good.select(*origin, *self._typed())
 
     def rejected(self, *origin: str) -> DataFrame:
         """Each bad line's text with its first fault: field_count, bad_value or too_long."""
-        bad = self.lines.where(~self._fits(self.columns))
-        return bad.select(*origin, "line_text", self._fault().alias("reason"))
+        bad = self.lines.where(~line_fits(self.columns, self.sep))
+        return bad.select(*origin, "line_text", self._reason())
 
     def judged(self, *origin: str) -> DataFrame:
         """Both in one pass: the typed columns, and a struct ``reject`` that is null if good."""
-        reject = F.struct(*origin, "line_text", self._fault().alias("reason"))
-        verdict = F.when(~self._fits(self.columns), reject).alias("reject")
+        reject = F.struct(*origin, "line_text", self._reason())
+        verdict = F.when(~line_fits(self.columns, self.sep), reject).alias("reject")
         return self.lines.select(*self._typed(), verdict)
 
     def _typed(self) -> list[Column]:
@@ -68,18 +69,24 @@ class CheckedLines:
             for index, field in enumerate(stored_schema(self.columns))
         ]
 
-    def _fault(self) -> Column:
-        """What is wrong with a bad line, found by how far the rules must be relaxed to admit it."""
-        any_length = {field.name: field.dataType for field in stored_schema(self.columns)}
-        any_text = dict.fromkeys(self.columns, StringType())
-        return (
-            F.when(self._fits(any_length), "too_long")
-            .when(self._fits(any_text), "bad_value")
-            .otherwise("field_count")
-        )
+    def _reason(self) -> Column:
+        return line_fault(self.columns, self.sep).alias("reason")
+
+
+def line_fits(columns: Columns, sep: str = ",") -> Column:
+    """Whether ``line_text`` is a good line."""
+    return F.rlike("line_text", F.lit(line_pattern(columns, sep)))
+
 
-    def _fits(self, columns: Columns) -> Column:
-        return F.rlike("line_text", F.lit(line_pattern(columns, self.sep)))
+def line_fault(columns: Columns, sep: str = ",") -> Column:
+    """What is wrong with a bad line, found by how far the rules must be relaxed to admit it."""
+    any_length = {field.name: field.dataType for field in stored_schema(columns)}
+    any_text = dict.fromkeys(columns, StringType())
+    return (
+        F.when(line_fits(any_length, sep), "too_long")
+        .when(line_fits(any_text, sep), "bad_value")
+        .otherwise("field_count")
+    )
 
 
 def read_extract(
@@ -88,28 +95,54 @@ def read_extract(
     """Scan CSV files, splitting large ones over tasks; each line knows its ``source_file``.
 
     Lines end with a line feed, with or without a carriage return before it. A file that arrives
-    cut up, in folders named ``<file>.piece<n>``, counts as one file.
+    cut up, in folders named ``<file>.piece<n>``, counts as one file. Of a folder, only the files
+    that end in ``.csv`` or ``.txt`` are read, compressed or not.
     """
-    return check_files(spark.read, paths if isinstance(paths, str) else list(paths), columns, sep)
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    named_one_by_one = all(Folder(spark, path).is_file() for path in paths)
+    lines = file_lines(one_split_per_task(spark).read, paths, any_name=named_one_by_one)
+    data = lines.withColumn("header", is_header()).where("NOT header AND trim(line_text) <> ''")
+    return split_lines(data.select(whole_file().alias(SOURCE_FILE), "line_text"), columns, sep)
 
 
-def check_files(
-    reader: DataFrameReader | DataStreamReader,
-    paths: str | list[str],
-    columns: Columns,
-    sep: str = ",",
-) -> CheckedLines:
-    """``read_extract`` with a given reader, which may be a streaming one."""
-    as_text = stored_schema(dict.fromkeys([*columns, "_misshapen"], StringType()))
-    scanned = reader.schema(as_text).options(sep=sep, **_CSV_OPTIONS).csv(paths)
-    *leading, last = columns
-    fields = F.array(*leading, F.regexp_replace(last, r"\r\z", ""))
-    lines = scanned.select(
-        F.regexp_replace("_metadata.file_path", _PIECE_OF_FILE, ""),
-        F.coalesce("_misshapen", F.array_join(fields, sep, "")),
-        fields,
+def one_split_per_task(spark: SparkSession) -> SparkSession:
+    """A session like ``spark`` that never packs several files, or parts of one, into a task."""
+    return _unpacking_session(spark, frozenset(spark.conf.getAll.items()))
+
+
+@lru_cache(maxsize=8)
+def _unpacking_session(spark: SparkSession, settings: frozenset) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings:
+        if name.startswith(("fs.", "spark.starkiln.")) or session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    task_bytes = session.conf.get("spark.sql.files.maxPartitionBytes")
+    session.conf.set("spark.sql.files.openCostInBytes", task_bytes)
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    return session
+
+
+def file_lines(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], any_name: bool = False
+) -> DataFrame:
+    """Every physical line, with its ``file_path`` and whether it lies in the first split."""
+    reader = reader if any_name else reader.option("pathGlobFilter", _CSV_GLOB)
+    without_return = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    return reader.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        (F.col("_metadata.file_block_start") == 0).alias(IN_FIRST_SPLIT),
+        without_return.alias("line_text"),
     )
-    return CheckedLines(lines.toDF(SOURCE_FILE, "line_text", "fields"), columns, sep)
+
+
+def whole_file() -> Column:
+    """For ``file_lines``: the path of a line's file, which all pieces of one file share."""
+    return F.regexp_replace("file_path", _PIECE_OF_FILE, "")
+
+
+def is_header() -> Column:
+    """For ``file_lines`` read with ``one_split_per_task``: whether a line is its file's first."""
+    return (F.monotonically_increasing_id() % _ROWS_PER_PARTITION == 0) & F.col(IN_FIRST_SPLIT)
 
 
 def csv_ingest(
@@ -119,9 +152,10 @@ def csv_ingest(
     return read_extract(spark, paths, columns, sep).accepted()
 
 
-def split_lines(lines: DataFrame, columns: Columns) -> CheckedLines:
-    """Check comma-separated lines that are already rows, with their text in ``line_text``."""
-    return CheckedLines(lines.withColumn("fields", F.split("line_text", ",")), columns)
+def split_lines(lines: DataFrame, columns: Columns, sep: str = ",") -> CheckedLines:
+    """Check lines that are already rows, with their text in ``line_text``."""
+    fields = F.split("line_text", re.escape(sep))
+    return CheckedLines(lines.withColumn("fields", fields), columns, sep)
 
 
 def extract_paths(spark: SparkSession, folder: str, table: str, depth: int = 1) -> list[str]:
@@ -135,8 +169,7 @@ def extract_paths(spark: SparkSession, folder: str, table: str, depth: int = 1)
     for name, is_folder in Folder(spark, folder).entries():
         path, source = f"{folder}/{name}", _source_named(name)
         if source == table:
-            has_data = Folder(spark, path).has_files() if is_folder else _CSV_FILE.search(name)
-            found += [path] if has_data else []
+            found += [path] if Folder(spark, path).has_files(_CSV_FILE) else []
         elif source is None and is_folder and depth:
             found += extract_paths(spark, path, table, depth - 1)
     return found

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, for listings and small text files."""
 
+import re
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -36,14 +37,19 @@ class Folder:
         found = [Entry(status.getPath().getName(), status.isDirectory()) for status in listing]
         return sorted(entry for entry in found if not entry.name.startswith(_HIDDEN))
 
-    def has_files(self) -> bool:
-        """Whether a visible file lies at any depth; the listing stops at the first."""
+    def has_files(self, named: re.Pattern) -> bool:
+        """Whether such a file is visible at any depth; the listing stops at the first."""
         files = self._files.listFiles(self._child("."), True)
         while files.hasNext():
-            if not files.next().getPath().getName().startswith(_HIDDEN):
+            name = files.next().getPath().getName()
+            if named.search(name) and not name.startswith(_HIDDEN):
                 return True
         return False
 
+    def is_file(self) -> bool:
+        """Whether the path names a file after all."""
+        return self._files.isFile(self._child("."))
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 

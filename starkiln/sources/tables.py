@@ -2,12 +2,14 @@
 
 Overwriting a Parquet folder empties it first, so a job that dies leaves half a table. Here Spark
 always writes to a new folder, and only then does a small version file name the folders that make
-up the table. Each table has one writer at a time.
+up the table. Each table has one writer at a time. Columns whose names start with an underscore are
+for its writers, and hidden from other readers.
 """
 
 import json
+import time
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import cache
 from typing import NamedTuple
 from uuid import uuid4
@@ -16,24 +18,30 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starkiln.functions.nulls import is_among
-from starkiln.sources.catalog import ExternalTable
+from starkiln.sources import change_parts
 from starkiln.sources.folders import Folder, OwnFolder
 from starkiln.sources.literals import literal_rows
 
-KEPT_VERSIONS = 3
+RETENTION_SETTING = "spark.starkiln.retentionHours"
+DEFAULT_RETENTION_HOURS = 7 * 24
+
+WHOLE = "full"
+APPENDED = "load_part string"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_WHOLE = "full"
-_APPENDED = "load_part string"
+_RELEASES = "_releases"
 
 
 class Partitioning(NamedTuple):
-    """A date or integer derived from each row, by which a table is cut into replaceable folders."""
+    """A date or integer derived from each row, by which a table is cut into replaceable folders.
+
+    Rows are shuffled into few large files, unless they are ``presorted`` well enough as they come.
+    """
 
     name: str
     kind: str
     value: Column
+    presorted: bool = False
 
     @property
     def ddl(self) -> str:
@@ -44,7 +52,7 @@ class Draft(NamedTuple):
     """Rows that are written and can be read back, but belong to no table until ``commit``."""
 
     read: Callable[[], DataFrame]
-    commit: Callable[[], None]
+    commit: Callable[..., None]
 
 
 @dataclass(frozen=True)
@@ -52,6 +60,7 @@ class Version:
     """One state of a table. Without a schema, the table does not exist.
 
     ``table_id`` lasts until the table is dropped, and ``mark`` is whatever its writer last noted.
+    A table with a ``key`` has change parts. A version counts only once its ``release`` is complete.
     """
 
     number: int = 0
@@ -60,6 +69,8 @@ class Version:
     partition_column: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
     mark: str | None = None
+    key: str | None = None
+    release: str | None = None
 
     @property
     def columns(self) -> StructType:
@@ -71,31 +82,42 @@ class _Written(NamedTuple):
     schema: StructType
     folders: dict[str, str]
     partition_column: str | None = None
+    key: str | None = None
 
 
 class Table:
-    """The table stored under ``location``, kept queryable as ``sql_name`` if one is given."""
-
-    def __init__(self, spark: SparkSession, location: str, sql_name: str | None = None):
+    """The table stored under ``location``; ``announce`` shows a new state under ``sql_name``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        sql_name: str | None = None,
+        announce: Callable[[], None] | None = None,
+    ):
         self.spark = spark
         self.location = location
         self.sql_name = sql_name
+        self._announce = announce
         self._versions = Folder(spark, f"{location}/versions")
-        self._sql_table = sql_name and ExternalTable(spark, sql_name, f"{location}/empty")
         self._latest = Version()
-        self._last_used: dict[OwnFolder, int] = {}
+        self._drafted: set[OwnFolder] = set()
+        self._unused_since: dict[OwnFolder, float | None] = {}
 
     def version(self) -> Version:
-        """The latest version. Numbers have no gaps, so it is found by probing, not by listing."""
-        number, stride = self._latest.number, 1
+        """The current version. Numbers have no gaps, so it is found by probing, not by listing."""
+        latest = self._latest
+        number, stride = latest.number, 1
         while stride:
             if self._versions.has(_version_file(number + stride)):
                 number, stride = number + stride, stride * 2
             else:
                 stride //= 2
-        if number > self._latest.number:
-            self._latest = Version(**json.loads(self._versions.read_text(_version_file(number))))
-        return self._latest
+        if number > latest.number:
+            self._latest = latest = self._stored_version(number)
+        while latest.release and not self._versions.has(f"../../{_RELEASES}/{latest.release}"):
+            latest = self._stored_version(latest.number - 1)
+        return replace(latest, number=number)
 
     def exists(self) -> bool:
         return self.version().schema is not None
@@ -105,15 +127,30 @@ class Table:
         version = self.version()
         if version.schema is None:
             self._save(Version(version.number + 1, uuid4().hex, schema.toNullable().json()))
+            self.register()
 
     def drop(self) -> None:
         """Forget the table's rows and columns. Its files stay; see ``unused_folders``."""
         self._save(Version(self.version().number + 1))
 
-    def read(self) -> DataFrame:
-        """The current rows. Later changes do not show in the returned DataFrame."""
+    def read(self, hidden: bool = False) -> DataFrame:
+        """The current rows. The DataFrame ignores later changes, and lasts the retention time."""
         version = self._existing_version()
-        return self._scan(version.columns, version.folders.values())
+        if version.key:
+            stored = change_parts.with_bookkeeping(version.columns)
+            changed = [version.folders[part] for part in self.change_parts(version)]
+            rows = self.spark.sql(
+                change_parts.current_rows_sql(version.columns, version.key),
+                stored=self._scan(stored, version.folders.values()),
+                changes=self._scan(stored, changed),
+            )
+        else:
+            rows = self._scan(version.columns, version.folders.values())
+        return rows if hidden else rows.drop(*hidden_names(version.columns))
+
+    def paths(self, version: Version) -> dict[str, str]:
+        """Where each part or partition of a version lies."""
+        return {label: self._path(folder) for label, folder in version.folders.items()}
 
     def draft(
         self, rows: DataFrame, partitioning: Partitioning | None = None, mark: str | None = None
@@ -132,61 +169,67 @@ class Table:
 
         One write sorts both into separate folders, so a costly input is computed only once.
         """
-        target = OwnFolder(self.spark, self._path(""))
+        target = self._new_folder()
         rows.withColumn("kept", F.isnull(reject)).write.partitionBy("kept").parquet(target.path)
         folders = _partition_folders(target)
-        kept = {_WHOLE: folders.pop("true")} if "true" in folders else {}
+        kept = {WHOLE: folders.pop("true")} if "true" in folders else {}
         rejects = self._scan(rows.select(reject).schema, folders.values()).select(f"{reject}.*")
         return self._draft(_Written(target, rows.drop(reject).schema, kept), mark=mark), rejects
 
     def draft_part(self, rows: DataFrame, part: str) -> Draft:
         """Write rows that will be added as a named part, or replace the part of that name."""
-        if self.version().partition_column not in (None, _APPENDED):
-            raise ValueError(f"{self.location} is partitioned; replace its partitions instead")
         return self._draft(self._write_part(rows, part), replaced={part}, mark=part)
 
     def append(self, rows: DataFrame, part: str) -> None:
         """Add ``rows`` as a named part. Appending the same name again does not double them."""
         self.draft_part(rows, part).commit()
 
+    def append_changes(self, changes: DataFrame, key: str, deleted: Column) -> None:
+        """Store rows that supersede all earlier ones of their ``key``, or only remove those."""
+        version = self._existing_version()
+        rows = change_parts.numbered(changes, version.columns, version.number, deleted)
+        self._commit_changes(rows, key, replaced=[])
+
+    def change_parts(self, version: Version | None = None) -> list[str]:
+        parts = (version or self.version()).folders
+        return [part for part in parts if part.startswith(change_parts.PREFIX)]
+
+    def read_parts(self, parts: Iterable[str]) -> DataFrame:
+        """The rows of some parts as they are stored, superseded or not."""
+        version = self._existing_version()
+        stored = change_parts.with_bookkeeping(version.columns) if version.key else version.columns
+        return self._scan(stored, [version.folders[part] for part in parts])
+
     def read_partitions(self, partitioning: Partitioning, values: Collection) -> DataFrame:
-        """The rows of the given partitions; a table cut that way reads only their folders."""
-        if not self._has_layout(partitioning):
-            return self.read().where(is_among(partitioning.value, values))
-        version, labels = self.version(), _labels(values)
-        folders = [folder for label, folder in version.folders.items() if label in labels]
-        return self._scan(version.columns, folders)
+        """The rows of the given partitions, read from their folders alone."""
+        return self.read_parts(_labels(values) & self._cut_by(partitioning).folders.keys())
 
     def replace_partitions(
         self, rows: DataFrame, partitioning: Partitioning, values: Collection
     ) -> None:
-        """Make ``rows`` the contents of the given partitions; all other files stay untouched.
-
-        A table that is not yet cut that way is rewritten in full, once.
-        """
-        if self._has_layout(partitioning):
-            self._draft(self._write(rows, partitioning), replaced=_labels(values)).commit()
+        """Make ``rows`` the contents of the given partitions; all other files stay untouched."""
+        self._cut_by(partitioning)
+        self._draft(self._write(rows, partitioning), replaced=_labels(values)).commit()
+
+    def merge_parts(self, parts: Collection[str], *order_by: str) -> None:
+        """Rewrite some appended parts as one, with fewer and larger files, sorted if asked."""
+        version, rows = self._existing_version(), self.read_parts(parts)
+        rows = rows.orderBy(*order_by) if order_by else rows
+        if version.key:
+            self._commit_changes(rows, version.key, replaced=parts)
         else:
-            others = self.read().where(~is_among(partitioning.value, values))
-            self.replace(others.unionByName(rows), partitioning)
+            merged = f"merged-{version.number}"
+            self._draft(self._write_part(rows, merged), replaced={*parts, merged}).commit()
 
-    def merge_parts(self, parts: Collection[str]) -> None:
-        """Rewrite some appended parts as one, with fewer and larger files."""
-        version = self._existing_version()
-        rows = self._scan(version.columns, [version.folders[part] for part in parts])
-        merged = f"merged-{version.number}"
-        self._draft(self._write_part(rows, merged), replaced={*parts, merged}).commit()
+    def discard_drafts(self) -> None:
+        """Remove what this writer has drafted, or begun to, and not committed."""
+        while self._drafted:
+            self._drafted.pop().remove()
 
     def register(self) -> None:
         """Point the SQL name at the current version, as a catalog without memory needs at start."""
-        version = self.version()
-        if self._sql_table is None or version.schema is None:
-            return
-        paths = {label: self._path(folder) for label, folder in version.folders.items()}
-        if version.partition_column:
-            self._sql_table.point_at_partitions(version.columns, version.partition_column, paths)
-        else:
-            self._sql_table.point_at(version.columns, paths.get(_WHOLE))
+        if self._announce and self.exists():
+            self._announce()
 
     def unused_folders(self) -> list[str]:
         """Data folders of older versions and failed loads, for a retention job to clear."""
@@ -194,19 +237,33 @@ class Table:
         stored = Folder(self.spark, self._path("")).entries()
         return [self._path(entry.name) for entry in stored if entry.name not in used]
 
+    def _new_folder(self) -> OwnFolder:
+        folder = OwnFolder(self.spark, self._path(""))
+        self._drafted.add(folder)
+        return folder
+
     def _write(self, rows: DataFrame, by: Partitioning | None = None) -> _Written:
         """Rebalancing merges small partitions into few files and spreads a large one over tasks."""
-        target = OwnFolder(self.spark, self._path(""))
+        target = self._new_folder()
         if by is None:
             rows.write.parquet(target.path)
-            return _Written(target, rows.schema, {_WHOLE: target.name})
-        balanced = rows.withColumn(by.name, by.value).hint("rebalance", by.name)
+            return _Written(target, rows.schema, {WHOLE: target.name})
+        labelled = rows.withColumn(by.name, by.value)
+        balanced = labelled if by.presorted else labelled.hint("rebalance", by.name)
         balanced.write.partitionBy(by.name).parquet(target.path)
         return _Written(target, rows.schema, _partition_folders(target), by.ddl)
 
     def _write_part(self, rows: DataFrame, part: str) -> _Written:
+        if self.version().partition_column not in (None, APPENDED):
+            raise ValueError(f"{self.location} is partitioned; replace its partitions instead")
         written = self._write(rows)
-        return written._replace(folders={part: written.target.name}, partition_column=_APPENDED)
+        return written._replace(folders={part: written.target.name}, partition_column=APPENDED)
+
+    def _commit_changes(self, rows: DataFrame, key: str, replaced: Collection[str]) -> None:
+        version = self.version()
+        part = f"{change_parts.PREFIX}{version.number}"
+        written = self._write_part(rows, part)._replace(schema=version.columns, key=key)
+        self._draft(written, replaced={*replaced, part}).commit()
 
     def _draft(
         self, written: _Written, replaced: set[str] | None = None, mark: str | None = None
@@ -215,11 +272,12 @@ class Table:
         if replaced is not None and not written.folders.keys() <= replaced:
             raise ValueError(f"rows for {self.location} lie outside the replaced partitions")
 
-        def commit() -> None:
+        def commit(release: str | None = None) -> None:
             old = self.version()
             gone = old.folders if replaced is None else replaced
             kept = {label: folder for label, folder in old.folders.items() if label not in gone}
-            self._last_used[written.target] = old.number + 1
+            self._drafted.discard(written.target)
+            self._unused_since[written.target] = None
             self._save(
                 Version(
                     number=old.number + 1,
@@ -228,26 +286,41 @@ class Table:
                     partition_column=written.partition_column,
                     folders=kept | written.folders,
                     mark=mark or old.mark,
+                    key=written.key,
+                    release=release or old.release,
                 )
             )
+            if release is None:
+                self.register()
 
-        return Draft(cache(lambda: self._scan(written.schema, written.folders.values())), commit)
+        def read() -> DataFrame:
+            rows = self._scan(written.schema, written.folders.values())
+            return rows.drop(*hidden_names(written.schema))
+
+        return Draft(cache(read), commit)
 
     def _save(self, version: Version) -> None:
         self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._latest = version
-        self.register()
-        self._remove_own_old_folders(version)
+        self._remove_own_old_folders(_top_folders(version) | _top_folders(self.version()))
 
-    def _remove_own_old_folders(self, version: Version) -> None:
+    def _remove_own_old_folders(self, used: set[str]) -> None:
         """Keep a long-running writer from piling up copies, leaving readers time to finish."""
-        used = _top_folders(version)
-        for folder, last_used in list(self._last_used.items()):
+        hours = float(self.spark.conf.get(RETENTION_SETTING, str(DEFAULT_RETENTION_HOURS)))
+        now = time.monotonic()
+        for folder, since in list(self._unused_since.items()):
             if folder.name in used:
-                self._last_used[folder] = version.number
-            elif version.number - last_used >= KEPT_VERSIONS:
+                continue
+            if since is None:
+                self._unused_since[folder] = now
+            elif now - since >= 3600 * hours:
                 folder.remove()
-                del self._last_used[folder]
+                del self._unused_since[folder]
+
+    def _stored_version(self, number: int) -> Version:
+        if number == 0:
+            return Version()
+        return Version(**json.loads(self._versions.read_text(_version_file(number))))
 
     def _existing_version(self) -> Version:
         version = self.version()
@@ -255,9 +328,11 @@ class Table:
             raise FileNotFoundError(f"no table is stored at {self.location}")
         return version
 
-    def _has_layout(self, partitioning: Partitioning) -> bool:
+    def _cut_by(self, partitioning: Partitioning) -> Version:
         version = self._existing_version()
-        return not version.folders or version.partition_column == partitioning.ddl
+        if version.folders and version.partition_column != partitioning.ddl:
+            raise ValueError(f"{self.location} is not stored by {partitioning.name}; reload it")
+        return version
 
     def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
         paths = [self._path(folder) for folder in folders]
@@ -269,6 +344,21 @@ class Table:
         return f"{self.location}/data/{folder}"
 
 
+def commit_together(spark: SparkSession, folder: str, drafts: Iterable[Draft]) -> None:
+    """Commit drafts of tables that lie side by side in ``folder``, so that all change at once.
+
+    The new versions name a release, and count only from the moment at which its file appears.
+    """
+    release = f"{time.time_ns()}_{uuid4().hex[:8]}"
+    for draft in drafts:
+        draft.commit(release)
+    Folder(spark, f"{folder}/{_RELEASES}").create_text(release, "")
+
+
+def hidden_names(schema: StructType) -> list[str]:
+    return [name for name in schema.names if name.startswith("_")]
+
+
 def _version_file(number: int) -> str:
     return f"{number:010}.json"
 

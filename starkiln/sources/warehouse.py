@@ -1,13 +1,14 @@
 """A warehouse: stored tables in layers under one location, optionally with SQL names."""
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starkiln.schemas import LOAD_TIME
-from starkiln.sources import catalog
+from starkiln.schemas import GOLD_TABLES, LOAD_TIME
 from starkiln.sources.folders import Folder
 from starkiln.sources.layers import Layer
+from starkiln.sources.sql_names import SqlNames
 from starkiln.sources.tables import Table
 
 BRONZE = "bronze"
@@ -32,14 +33,18 @@ class Warehouse:
         self.location = Folder(spark, location).path
         self.name = name and _identifier(name)
         self._tables: dict[tuple[str, str], Table] = {}
-        self._namespaces: set[str] = set()
+        self._sql_names: dict[str, SqlNames] = {}
 
     def table(self, layer: str, table: str) -> Table:
         """The handle of a table, which need not exist yet."""
         if (layer, table) not in self._tables:
-            sql_name = None if self.name is None else self.sql_name(layer, table)
             location = f"{self.location}/{layer}/{_identifier(table)}"
-            self._tables.setdefault((layer, table), Table(self.spark, location, sql_name))
+            if self.name is None:
+                stored = Table(self.spark, location)
+            else:
+                announce = partial(self._announce, layer, table)
+                stored = Table(self.spark, location, self.sql_name(layer, table), announce)
+            self._tables.setdefault((layer, table), stored)
         return self._tables[layer, table]
 
     def read(self, layer: str, table: str) -> DataFrame:
@@ -56,13 +61,17 @@ class Warehouse:
 
     def namespace(self, layer: str) -> str:
         """The layer's SQL namespace, which is created if it is missing."""
+        return self.sql_names(layer).namespace
+
+    def sql_names(self, layer: str) -> SqlNames:
+        """The layer's entries in the catalog."""
         if self.name is None:
             raise ValueError("a warehouse without a name has no SQL namespaces")
-        namespace = f"{self.name}_{layer}" if self.name else layer
-        if namespace not in self._namespaces:
-            catalog.create_namespace(self.spark, namespace, f"{self.location}/{layer}")
-            self._namespaces.add(namespace)
-        return namespace
+        if layer not in self._sql_names:
+            namespace = f"{self.name}_{layer}" if self.name else layer
+            names = SqlNames(self.spark, namespace, f"{self.location}/{layer}")
+            self._sql_names.setdefault(layer, names)
+        return self._sql_names[layer]
 
     def sql_name(self, layer: str, relation: str) -> str:
         """The name by which SQL users address a table or view of the layer."""
@@ -83,6 +92,14 @@ class Warehouse:
             for table in self.tables(layer).values():
                 table.register()
 
+    def _announce(self, layer: str, table: str) -> None:
+        """The star schema and its reports share surrogate keys, so their names switch together."""
+        names = self.sql_names(layer)
+        if layer == GOLD and table in GOLD_TABLES:
+            names.show_together({name: self.table(GOLD, name) for name in GOLD_TABLES})
+        else:
+            names.show(table, self.table(layer, table))
+
 
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):

@@ -1,8 +1,7 @@
 """Keeping one row per customer current.
 
-Both jobs are streaming aggregations in update mode. A busy customer's rows are combined in each
-task before the shuffle, the state holds one row per customer, and a batch emits only the customers
-that it touched, with absolute values, which makes a replay harmless.
+A busy customer's rows are combined in each task before the shuffle. A batch stores only the
+customers that it changed, with absolute values, which makes a replay harmless.
 """
 
 from pyspark.sql import DataFrame
@@ -10,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starkiln.functions.bands import SPENDING_TIERS, SpendingTiers
-from starkiln.jobs.incremental import silver_table
-from starkiln.jobs.runs import utc_now
+from starkiln.jobs.silver import silver_table, stored_form
 from starkiln.jobs.upserts import upsert
+from starkiln.operators.joins import match_keys
 from starkiln.plans import silver
 from starkiln.plans.gold import order_lines
-from starkiln.schemas import CUSTOMERS
+from starkiln.schemas import CUSTOMERS, RAW
 from starkiln.session import materialize
 from starkiln.sources.warehouse import GOLD, Warehouse
 from starkiln.streaming.runner import feed_table
@@ -28,19 +27,20 @@ def start_customer_upsert(
 ) -> StreamingQuery:
     """Keep silver customers at each id's newest raw record, in whatever order records arrive.
 
-    The state keeps the winning record raw, because ties are settled on values that cleansing loses.
-    A newer record that a full load has stored is kept as well.
+    Arrivals compete with the raw record behind each stored row, whether a batch or a full load
+    stored it, so ties are settled as in a full load. The stream itself needs no state.
     """
     table = silver_table(warehouse, CUSTOMERS)
 
-    def write_batch(winners: DataFrame, name: str) -> None:
-        stored = table.read().selectExpr("cst_id AS stored_id", "cst_create_date AS stored_date")
-        is_newest = F.equal_null("cst_create_date", F.greatest("cst_create_date", "stored_date"))
-        outdated = F.equal_null("cst_id", "stored_id") & ~is_newest
-        changes = materialize(winners.join(stored, outdated, "left_anti"))
-        upsert(table, silver.stamp_load_time(changes, utc_now()), "cst_id")
+    def write_batch(batch: DataFrame, name: str) -> None:
+        arrived = materialize(silver.newest_customer_records(batch))
+        stored = table.read(hidden=True).select(f"{RAW}.*")
+        holders = materialize(match_keys(stored, arrived.select("cst_id"), "cst_id", "left_semi"))
+        winners = silver.newest_customer_records(holders.union(arrived)).subtract(holders)
+        changes = stored_form(CUSTOMERS, silver.silver_customers(winners, RAW))
+        upsert(table, materialize(changes), "cst_id")
 
-    return feed_table(silver.silver_customers(records), table, write_batch, "update", every)
+    return feed_table(records, table, write_batch, every=every)
 
 
 def start_customer_tiers(

@@ -1,22 +1,28 @@
 """Ingesting CSV lines as they land, instead of waiting for a delivery to be complete."""
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
+from starkiln.jobs.bronze import require_sources
+from starkiln.jobs.gold import publish_gold
+from starkiln.jobs.incremental import merge_silver
 from starkiln.schemas import ARCHIVE_SCHEMA, BRONZE_SCHEMAS, SOURCES
 from starkiln.session import run_together
+from starkiln.sources import extracts
 from starkiln.sources.archive import rejected_lines, source_lines
-from starkiln.sources.extracts import SOURCE_FILE, check_files
 from starkiln.sources.tables import Table
 from starkiln.sources.warehouse import AUDIT, BRONZE, Warehouse
 from starkiln.streaming.runner import append_once, feed_table, file_reader
 
 FEED_QUARANTINE = "rejected_feed_lines"
+FEED_ARRIVALS = "feed_arrivals"
 
+_ARRIVALS_SCHEMA = StructType([ARCHIVE_SCHEMA["delivery_no"], ARCHIVE_SCHEMA["source_table"]])
 _REJECTS_SCHEMA = StructType(
     [ARCHIVE_SCHEMA[name] for name in ("delivery_no", "source_table", "file_id", "line_text")]
 ).add("reason", "string")
@@ -32,16 +38,15 @@ def landing_lines(
 ) -> DataFrame:
     """The lines of CSV files as they land in ``<folder>/delivery_no=<n>/source_table=<table>/``.
 
-    They have the archive's columns. A file's id is a hash of its path, and since headers are
-    already skipped, lines are not numbered.
+    They have the archive's columns, and a file's id is a hash of its path. Only a batch can tell
+    which line is a file's first, so they have ``in_first_split`` in place of ``line_no``.
     """
-    pattern = f"{folder}/delivery_no=*/source_table=*"
-    whole_lines = check_files(file_reader(spark, files_per_batch), pattern, {"line": StringType()})
-    return whole_lines.lines.selectExpr(
-        f"xxhash64({SOURCE_FILE}) AS file_id",
-        "0L AS line_no",
-        f"int(regexp_extract({SOURCE_FILE}, '.*/delivery_no=([^/]+)')) AS delivery_no",
-        f"regexp_extract({SOURCE_FILE}, '.*/source_table=([^/]+)') AS source_table",
+    reader = file_reader(extracts.one_split_per_task(spark), files_per_batch)
+    return extracts.file_lines(reader, f"{folder}/delivery_no=*/source_table=*").select(
+        F.xxhash64(extracts.whole_file()).alias("file_id"),
+        extracts.IN_FIRST_SPLIT,
+        F.expr("int(regexp_extract(file_path, '.*/delivery_no=([^/]+)')) AS delivery_no"),
+        F.expr("regexp_extract(file_path, '.*/source_table=([^/]+)') AS source_table"),
         "line_text",
     )
 
@@ -51,14 +56,20 @@ def start_bronze_ingest(
 ) -> StreamingQuery:
     """Append good lines, typed and tagged with their delivery, to bronze; quarantine the rest.
 
-    ``lines`` is a stream of the delivery archive, or of ``landing_lines``.
+    ``lines`` is a stream of the delivery archive, or of ``landing_lines``. Once a delivery has
+    arrived whole, ``refresh_from_feed`` carries it on to silver and gold.
     """
+    arrivals = warehouse.table(AUDIT, FEED_ARRIVALS)
+    arrivals.create(_ARRIVALS_SCHEMA)
     quarantine = warehouse.table(AUDIT, FEED_QUARANTINE)
     quarantine.create(_REJECTS_SCHEMA)
     for table, schema in BRONZE_SCHEMAS.items():
         bronze_feed(warehouse, table).create(StructType([ARCHIVE_SCHEMA["delivery_no"], *schema]))
 
     def write_batch(batch: DataFrame, name: str) -> None:
+        if extracts.IN_FIRST_SPLIT in batch.columns:
+            batch = batch.withColumn("line_no", extracts.is_header().cast("long"))
+
         def accept(table: str) -> None:
             rows = source_lines(batch, table).accepted("delivery_no")
             append_once(bronze_feed(warehouse, table), rows, name)
@@ -69,12 +80,37 @@ def start_bronze_ingest(
         batch.persist()
         try:
             run_together(batch.sparkSession, [reject, *[partial(accept, t) for t in SOURCES]])
+            append_once(arrivals, batch.select(_ARRIVALS_SCHEMA.names).distinct(), name)
         finally:
             batch.unpersist()
 
     return feed_table(lines, quarantine, write_batch, every=every)
 
 
+def refresh_from_feed(
+    warehouse: Warehouse, as_of: date, delivery_no: int | None = None, **gold_options
+) -> DataFrame:
+    """Make a streamed delivery, by default the latest, the warehouse's current one.
+
+    It replaces the six bronze tables, its changes are merged into silver, and gold is published
+    with any ``gold_options``; returns gold's run log. If a source has not arrived, not even as a
+    header, nothing changes and ``DeliveryError`` is raised. After a stop, run it again.
+    """
+    arrivals = warehouse.read(AUDIT, FEED_ARRIVALS)
+    if delivery_no is None:
+        delivery_no = arrivals.agg(F.max("delivery_no")).first()[0]
+    is_delivered = F.col("delivery_no") == delivery_no
+    require_sources(arrivals.where(is_delivered), SOURCES, f"delivery {delivery_no}")
+
+    def promote(table: str) -> None:
+        rows = bronze_feed(warehouse, table).read().where(is_delivered).drop("delivery_no")
+        warehouse.table(BRONZE, table).replace(rows, mark=f"delivery-{delivery_no}")
+
+    run_together(warehouse.spark, [partial(promote, table) for table in SOURCES])
+    merge_silver(warehouse, as_of)
+    return publish_gold(warehouse, as_of, **gold_options)
+
+
 def ingest_summary(warehouse: Warehouse) -> DataFrame:
     """Stored, distinct and quarantined rows per delivery and source."""
 

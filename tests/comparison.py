@@ -53,6 +53,22 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir) -> None:
         assert_same_rows(result, expected.fetchall())
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Compute ``rows``, and give the number of rows in each of its shuffles and broadcasts."""
+
+    def exchanges(plan) -> list[int]:
+        leaves, counts = plan.collectLeaves(), []
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.nodeName().endswith("QueryStage"):
+                own = int(str(leaf.getRuntimeStatistics().rowCount().get()))
+                counts += [*exchanges(leaf.plan()), own]
+        return counts
+
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return exchanges(execution.executedPlan().executedPlan().plan())
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)

@@ -3,7 +3,7 @@
 import pytest
 
 from starkiln.cli import main
-from starkiln.schemas import PRODUCTS, SALES
+from starkiln.schemas import CATEGORIES, PRODUCTS, SALES
 from tests.builders import DELIVERY, sale, write_delivery, write_parquet
 from tests.comparison import in_order
 
@@ -34,21 +34,37 @@ def test_a_working_day(spark, run, tmp_path):
 
     assert "keep" in run("merge-customers") and "false" in run("merge-sales")
     assert "insert" in run("merge-products", f"{source}/{PRODUCTS}.csv", "first")
-    assert "first_delivery_no" in run("assign-keys", "1")
+    (tmp_path / "torn.csv").write_text("header\n" + "\t\n" * 11)
+    assert "has 11 bad lines" in run("merge-products", f"{tmp_path}/torn.csv", "torn", status=1)
+    assert "11" in run("sql", "SELECT count(*) FROM {audit}.rejected_lines WHERE run_id = 'torn'")
+    assert "first_delivery_no" in run("assign-keys", "1") and "2020-01-01" in run("merge-fact", "1")
 
     write_parquet(tmp_path / "landing" / "late.parquet", SALES, [sale(20200101, 49)])
     run("stream", "fact-sales", f"{tmp_path}/landing")
-    assert f"/bronze/{SALES}/data/" in run("unused-folders")
+    unused = run("unused-folders")
+    assert "/audit/run_log/data/" in unused and f"/bronze/{SALES}/data/" not in unused
     assert "100.00" in run("sql", "SELECT sum(sales_amount) FROM {gold}.fact_sales")
+    assert "streamed lines" in run("publish-gold", status=1)
 
 
-def test_csv_files_can_be_streamed_into_bronze(run, tmp_path):
-    folder = tmp_path / "landing" / "delivery_no=4" / f"source_table={SALES}"
-    folder.mkdir(parents=True)
-    (folder / "morning.csv").write_text("\n".join(["header", *DELIVERY[SALES], "torn"]))
+def test_csv_files_can_be_streamed_into_bronze_and_on_to_gold(run, tmp_path):
+    def land(table, lines):
+        folder = tmp_path / "landing" / "delivery_no=4" / f"source_table={table}"
+        folder.mkdir(parents=True)
+        for name in ("morning.csv", "morning.csv.bak"):
+            (folder / name).write_text("\n".join(["", *lines]) + "\n")
+
+    for table in DELIVERY.keys() - {CATEGORIES}:
+        land(table, [*DELIVERY[table], "\t"])
+    run("stream-csv", f"{tmp_path}/landing")
+    assert "SO1" in run("sql", f"SELECT * FROM shop_bronze.{SALES}_feed WHERE delivery_no = 4")
+    assert run("sql", "SELECT reason FROM shop_audit.rejected_feed_lines").count("field_count") == 5
+    assert f"no file for {CATEGORIES}" in run("refresh-from-feed", status=1)
+
+    land(CATEGORIES, [])
     run("stream-csv", f"{tmp_path}/landing")
-    assert "SO2" in run("sql", f"SELECT * FROM shop_bronze.{SALES}_feed WHERE delivery_no = 4")
-    assert "field_count" in run("sql", "SELECT reason FROM shop_audit.rejected_feed_lines")
+    run("refresh-from-feed")
+    assert "51.00" in run("sql", "SELECT sum(total_sales) FROM {gold}.customer_report")
 
 
 def test_asking_an_empty_warehouse_gives_a_plain_message(run):

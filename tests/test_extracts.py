@@ -142,6 +142,37 @@ def test_no_row_is_taken_for_a_missing_or_blank_header(spark, tmp_path):
     assert in_order(rows) == [("C1", "DE"), ("C2", "US")]
 
 
+@pytest.mark.parametrize("header", ["", "   ", "\t", "C0,FR"])
+def test_the_first_physical_line_is_the_header_whatever_it_holds(spark, tmp_path, header):
+    for name in "abc":
+        (tmp_path / f"{name}.csv").write_text(f"{header}\nC-1,DE\nC-2,US\n")
+    checked = read_extract(spark, str(tmp_path), SOURCES[LOCATIONS])
+    assert in_order(checked.accepted()) == [("C-1", "DE")] * 3 + [("C-2", "US")] * 3
+    assert checked.rejected().isEmpty()
+
+
+def test_good_bad_and_skipped_lines_add_up_in_many_small_files(spark, tmp_path):
+    good, bad, skipped = ["a,b", ",", "\t,\t"], ["\t", "\x00", " \x1f ", "a,b,c"], ["", "  "]
+    for number in range(40):
+        (tmp_path / f"{number}.csv").write_text("\n".join(["a,b", *bad, *skipped, *good]))
+    checked = read_extract(spark, str(tmp_path), SOURCES[LOCATIONS])
+    assert checked.accepted().count() == 40 * len(good)
+    assert_same_rows(checked.rejected(), [(line, "field_count") for line in bad] * 40)
+    in_another_plan = frame(spark, LOCATIONS, []).union(checked.accepted()).coalesce(1)
+    assert in_another_plan.count() == 40 * len(good)
+
+
+def test_backups_in_a_folder_are_not_read_but_a_named_file_is(spark, tmp_path):
+    folder = tmp_path / LOCATIONS
+    folder.mkdir()
+    (folder / "a.csv.bak").write_text("header\nC0,FR\n")
+    assert extract_paths(spark, str(tmp_path), LOCATIONS) == []
+    (folder / "A.CSV").write_text("header\nC1,DE\n")
+    paths = extract_paths(spark, str(tmp_path), LOCATIONS)
+    assert in_order(csv_ingest(spark, paths, SOURCES[LOCATIONS])) == [("C1", "DE")]
+    assert in_order(csv_ingest(spark, f"{folder}/a.csv.bak", SOURCES[LOCATIONS])) == [("C0", "FR")]
+
+
 def test_sources_are_found_by_name_in_any_case(spark, tmp_path):
     names = ["crm/Cust_Info.CSV", "crm_cust_info/a.csv", "crm_cust_info.csv.bak"]
     names += ["crm/cust_info_old.csv", "loc_a101/_SUCCESS"]

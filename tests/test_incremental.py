@@ -3,13 +3,14 @@
 import random
 
 import pytest
-
-from starkiln import Warehouse, load_silver
-from starkiln.jobs import incremental
-from starkiln.jobs.upserts import BUCKETS_SETTING
-from starkiln.plans.silver import silver_customers, silver_products, silver_sales
-from starkiln.schemas import CUSTOMERS, LOAD_TIME, PRODUCTS, SALES
-from starkiln.sources.warehouse import SILVER
+from pyspark.sql import functions as F
+
+from starkiln import Warehouse, load_silver, publish_gold
+from starkiln.jobs import incremental, stable_keys, upserts
+from starkiln.plans.silver import cleanse_table, silver_customers, silver_products, silver_sales
+from starkiln.schemas import CUSTOMERS, DIM_PRODUCTS, LOAD_TIME, PRODUCTS, SALES, SOURCES
+from starkiln.sources.tables import Table
+from starkiln.sources.warehouse import BRONZE, GOLD, SILVER
 from tests.builders import TODAY, awkward_rows, bronze_of, frame, sale
 from tests.comparison import assert_same_rows, in_order
 from tests.faults import Stop, stopping_before_change
@@ -41,32 +42,53 @@ def test_merging_customers_changes_only_what_differs(spark, warehouse):
     assert table.version() == merged
 
 
-def test_one_changed_customer_rewrites_one_bucket(spark, warehouse):
-    records = [(n, f"C{n}") for n in range(100)]
-    incremental.merge_customers(warehouse, frame(spark, CUSTOMERS, records))
-    table = warehouse.table(SILVER, CUSTOMERS)
-    before = set(table.version().folders.values())
-    incremental.merge_customers(warehouse, frame(spark, CUSTOMERS, records[1:]))
-    assert len(before) > 1 and len(before - set(table.version().folders.values())) == 1
-    assert table.read().count() == 99
-
-
-def test_a_table_keeps_the_number_of_buckets_that_it_was_given(spark, warehouse):
-    session = spark.newSession()
-    session.conf.set(BUCKETS_SETTING, "3")
-    records = [(n,) for n in range(50)]
-    configured = Warehouse(session, warehouse.location)
-    incremental.merge_customers(configured, frame(session, CUSTOMERS, records))
-    incremental.merge_customers(warehouse, frame(spark, CUSTOMERS, records[10:]))
-    table = warehouse.table(SILVER, CUSTOMERS)
-    assert (len(table.version().folders), table.read().count()) == (3, 40)
+def test_thirty_changes_to_a_large_table_write_thirty_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(100_000).selectExpr("id", "0 AS edits"))
+    upserts.upsert(table, spark.range(0, 90_000, 3000).selectExpr("id", "1 AS edits"), "id")
+    assert spark.read.parquet(f"{tmp_path}/data/*").count() == 100_030
+    assert in_order(table.read().groupBy("edits").count()) == [(0, 99_970), (1, 30)]
+
+
+def test_changes_are_merged_while_few_and_folded_in_when_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "CHANGES_PER_COMPACTION", 2)
+    table, expected = Table(spark, str(tmp_path)), dict.fromkeys([None, *range(99)], 0)
+    table.replace(frame(spark, "id bigint, turn int", expected.items()))
+    first_files, parts = set(table.read().inputFiles()), []
+    for turn, keys in enumerate([[None, 1, 2], [2, 3], [3, 200], range(40)], start=1):
+        changes = frame(spark, "id bigint, turn int", [(key, turn) for key in keys])
+        upserts.upsert(table, changes, "id", deleted=F.lit(turn == 2))
+        expected |= dict.fromkeys(keys, turn)
+        assert_same_rows(table.read(), [row for row in expected.items() if row[1] != 2])
+        parts.append((len(table.change_parts()), first_files <= set(table.read().inputFiles())))
+    assert parts == [(1, True), (1, True), (1, True), (0, False)]
+
+
+def test_merging_all_of_silver_equals_a_load_but_keeps_load_times(spark, warehouse):
+    old = {table: awkward_rows(table, seed=4) for table in SOURCES}
+    load_silver(warehouse, TODAY, bronze_of(spark, old))
+    before = {table: warehouse.read(SILVER, table).collect() for table in SOURCES}
+    for table, rows in old.items():
+        new = frame(spark, table, rows[3:] + awkward_rows(table, seed=5)[:4])
+        warehouse.table(BRONZE, table).replace(new)
+    incremental.merge_silver(warehouse, TODAY)
+    for table in SOURCES:
+        whole = cleanse_table(table, warehouse.read(BRONZE, table), TODAY)
+        assert_same_rows(warehouse.layer(SILVER)[table], whole)
+        known = {row[:-1] for row in before[table]}
+        for row in warehouse.read(SILVER, table).collect():
+            assert (row[LOAD_TIME] == before[table][0][LOAD_TIME]) == (row[:-1] in known)
+
+    merged = [warehouse.table(SILVER, table).version() for table in SOURCES]
+    incremental.merge_silver(warehouse, TODAY)
+    assert [warehouse.table(SILVER, table).version() for table in SOURCES] == merged
 
 
 def test_only_changed_sales_months_are_rewritten(spark, warehouse):
     steady, repeated, cancelled = sale(20240105, 10), sale(20240205, 20), sale(20240305, 30)
-    old = frame(spark, SALES, [steady, repeated, repeated, cancelled, sale(0, 1)])
+    old = bronze_of(spark, {SALES: [steady, repeated, repeated, cancelled, sale(0, 1)]})
     new = frame(spark, SALES, [steady, *[repeated] * 3, sale(20240405, 40), sale(0, 2)])
-    incremental.refresh_sales_months(warehouse, old)
+    load_silver(warehouse, TODAY, old, tables=[SALES])
     table = warehouse.table(SILVER, SALES)
     january = [name for name in table.read().inputFiles() if "2024-01-01" in name]
 
@@ -105,8 +127,8 @@ def test_a_new_version_closes_just_the_open_one_among_copies(spark, warehouse):
 
     stored = [version("AA-BB-P1", "2020-01-01"), version("AA-BB-P2", None)] * 2
     arrived = frame(spark, PRODUCTS, [version(f"AA-BB-P{n}", "2024-03-01") for n in (1, 2)])
-    incremental.merge_product_versions(warehouse, frame(spark, PRODUCTS, stored), "history")
-    table = warehouse.table(SILVER, incremental.PRODUCT_HISTORY)
+    load_silver(warehouse, TODAY, bronze_of(spark, {PRODUCTS: stored}))
+    table = warehouse.table(SILVER, PRODUCTS)
     with stopping_before_change(table), pytest.raises(Stop):
         incremental.merge_product_versions(warehouse, arrived, "march")
     history = incremental.merge_product_versions(warehouse, arrived, "march")
@@ -118,14 +140,18 @@ def test_a_new_version_closes_just_the_open_one_among_copies(spark, warehouse):
         ("P2", "insert", None),
         ("P2", "keep", None),
     ]
+    publish_gold(warehouse, TODAY)
+    current = warehouse.read(GOLD, DIM_PRODUCTS).selectExpr("product_number", "string(start_date)")
+    assert in_order(current) == [("P1", "2024-03-01"), ("P2", None), ("P2", "2024-03-01")]
 
 
 def test_customer_keys_never_shift_and_are_never_reused(spark, warehouse):
     def deliver(delivery_no, *ids):
-        incremental.assign_customer_keys(warehouse, frame(spark, CUSTOMERS, zip(ids)), delivery_no)
+        records = frame(spark, CUSTOMERS, zip(ids))
+        stable_keys.assign_keys(warehouse, stable_keys.CUSTOMER_KEYS, records, delivery_no)
 
     deliver(1, 30, 20, 20, None)
-    table = incremental.customer_key_map(warehouse)
+    table = stable_keys.CUSTOMER_KEYS.table(warehouse)
     with stopping_before_change(table), pytest.raises(Stop):
         deliver(2, 20, 40, 10)
     deliver(2, 20, 40, 10)
@@ -133,3 +159,18 @@ def test_customer_keys_never_shift_and_are_never_reused(spark, warehouse):
     settled = table.version()
     deliver(1, 30, 20)
     assert table.version() == settled
+
+
+def test_a_stable_fact_is_rewritten_only_where_sales_or_their_keys_change(spark, warehouse):
+    lines = [sale(20240105, 10, customer=20), sale(20240205, 10, customer=10)]
+
+    def deliver(delivery_no, *ids):
+        tables = {CUSTOMERS: list(zip(ids)), PRODUCTS: [(1, "AA-BB-P1")], SALES: lines}
+        stable_keys.merge_fact(warehouse, bronze_of(spark, tables), delivery_no)
+        fact = stable_keys.stable_fact(warehouse).read()
+        return in_order(fact.selectExpr("month(order_date)", "customer_key", "written_delivery_no"))
+
+    assert deliver(1, 20) == [(1, 1, 1), (2, None, 1)]
+    with stopping_before_change(stable_keys.stable_fact(warehouse)), pytest.raises(Stop):
+        deliver(2, 10, 20)
+    assert deliver(2, 10, 20) == deliver(3, 10) == [(1, 1, 1), (2, 2, 2)]

@@ -1,7 +1,9 @@
 """The load jobs, from CSV files to gold, including failures and restarts."""
 
+import time
 from decimal import Decimal
-from unittest.mock import Mock
+from pathlib import Path
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -19,10 +21,14 @@ from starkiln import (
     run_log,
     run_quality_checks,
 )
-from starkiln.jobs import gold
+from starkiln.jobs import bronze, gold
 from starkiln.jobs.bronze import QUARANTINE, full_refresh, load_summary
+from starkiln.jobs.quality import ChecksNotRun
+from starkiln.jobs.runs import Outcome, Run, load_layer
 from starkiln.jobs.setup import describe_layers, row_counts, unused_folders
+from starkiln.jobs.silver import REFUSED_SALES
 from starkiln.plans.silver import cleanse
+from starkiln.queries.star_schema import publish_gold_collated
 from starkiln.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -33,9 +39,10 @@ from starkiln.schemas import (
     SILVER_SCHEMAS,
     SOURCES,
 )
+from starkiln.sources import catalog
 from starkiln.sources.tables import Table
 from starkiln.sources.warehouse import AUDIT, BRONZE, GOLD, SILVER
-from tests.builders import DELIVERY, TODAY, bronze_of, frame, sale, write_delivery
+from tests.builders import DELIVERY, TODAY, bronze_of, frame, sale, write_delivery, write_tables
 from tests.comparison import in_order
 from tests.faults import Stop, stopping_before_change
 
@@ -109,6 +116,50 @@ def test_a_missing_source_stops_the_refresh_before_silver(warehouse, tmp_path):
     assert warehouse.read(SILVER, CUSTOMERS).isEmpty()
 
 
+def test_lines_of_only_tabs_count_against_the_limit(warehouse, tmp_path):
+    with pytest.raises(LoadError, match="has 11 bad lines"):
+        load_bronze(warehouse, write_delivery(tmp_path / "in", **{SALES: ["\t"] * 11}))
+    assert warehouse.read(AUDIT, QUARANTINE).count() == 11
+
+
+def test_a_missing_first_source_starts_no_scan_and_leaves_no_files(warehouse, tmp_path):
+    source = write_delivery(tmp_path / "in", **{CUSTOMERS: None})
+    with patch.object(bronze, "read_extract") as scan, pytest.raises(LoadError, match="no file"):
+        load_bronze(warehouse, source)
+    assert not scan.called and not (tmp_path / "warehouse" / BRONZE).exists()
+    assert statuses(run_log(warehouse)) == ["failed"] + ["skipped"] * 5
+
+
+def test_a_failure_cancels_later_steps_and_removes_their_drafts(spark, warehouse):
+    def failing() -> Outcome:
+        time.sleep(3)
+        raise OSError("failed for the test")
+
+    steps = {
+        "failing": failing,
+        "quick": lambda: Outcome([warehouse.table(BRONZE, "quick").draft(spark.range(1))]),
+        "endless": lambda: spark.range(10**15, numPartitions=1).selectExpr("max(hash(id))").first(),
+    }
+    with pytest.raises(LoadError, match="failed for the test"):
+        load_layer(warehouse, Run(), BRONZE, steps)
+    assert not list(Path(warehouse.location.removeprefix("file:"), BRONZE).rglob("*.parquet"))
+
+
+def test_a_strict_load_refuses_impossible_dates_and_keeps_the_stored_sales(spark, warehouse):
+    sound = [sale(20230228, 5), sale(0, 5), sale(2023023, 5)]
+    load_silver(warehouse, TODAY, bronze_of(spark, {SALES: sound}), strict=True)
+    oversized = ("SO2", "P1", 1, 20230101, 0, 0, 5, 2, 50_000_000)
+    faulty = bronze_of(spark, {SALES: [*sound, sale(20230230, 5), sale(-1234567, 5), oversized]})
+    for run in (Run(), Run()):
+        with pytest.raises(LoadError, match="3 lines are at fault"):
+            load_silver(warehouse, TODAY, faulty, run=run, strict=True)
+    log = run_log(warehouse).where(f"run_id = '{run.run_id}'")
+    assert statuses(log) == ["loaded", "loaded", "failed", "skipped", "skipped", "skipped"]
+    refused = warehouse.read(AUDIT, REFUSED_SALES).select("bad_column")
+    assert in_order(refused) == [("sls_order_dt",), ("sls_order_dt",), ("sls_sales",)]
+    assert warehouse.read(SILVER, SALES).count() == 3
+
+
 def test_full_refresh_takes_columns_by_name_and_refuses_what_does_not_fit(spread_spark, tmp_path):
     table = Table(spread_spark, str(tmp_path))
     columns = {name: SOURCES[CUSTOMERS][name] for name in ("cst_id", "cst_key")}
@@ -144,14 +195,35 @@ def test_gold_is_published_whole_or_not_at_all(spark, warehouse, monkeypatch):
     assert not any(warehouse.table(GOLD, table).exists() for table in gold.GOLD_TABLES)
 
 
-def test_gold_that_a_stop_left_half_published_is_not_read(spark, warehouse):
-    silver = cleanse(bronze_of(spark, {CUSTOMERS: [(1,)], SALES: [sale(20200101, 5)]}), TODAY)
-    with stopping_before_change(warehouse.table(GOLD, "fact_sales")), pytest.raises(Stop):
-        publish_gold(warehouse, TODAY, silver)
-    with pytest.raises(LoadError, match="half published"):
-        run_analysis(warehouse, "total_sales", TODAY)
-    publish_gold(warehouse, TODAY, silver)
-    assert in_order(run_analysis(warehouse, "total_sales", TODAY)) == [(5,)]
+def test_a_stop_at_any_point_leaves_gold_wholly_old_or_wholly_new(spark, named_warehouse):
+    def publish(amount, *customers):
+        tables = {CUSTOMERS: customers, SALES: [sale(20200101, amount, customer=2)]}
+        publish_gold(named_warehouse, TODAY, cleanse(bronze_of(spark, tables), TODAY))
+
+    def credited():
+        join = "FROM {gold}.fact_sales JOIN {gold}.dim_customers USING (customer_key)"
+        statement = named_warehouse.resolve(f"SELECT first_name, sales_amount {join}")
+        return in_order(spark.sql(statement))
+
+    ada, bo = (1, "C1", "Ada"), (2, "C2", "Bo")
+    publish(5, bo)
+    for table in gold.GOLD_TABLES[1:]:
+        with stopping_before_change(named_warehouse.table(GOLD, table)), pytest.raises(Stop):
+            publish(7, ada, bo)
+        reopened = Warehouse(spark, named_warehouse.location, named_warehouse.name)
+        reopened.register()
+        by_name = gold.published_star(reopened).totals("first_name", sales="sales_amount")
+        assert credited() == in_order(by_name) == [("Bo", 5)]
+
+    seen, point_at = [], catalog.ExternalTable.point_at
+
+    def point_then_look(*arguments):
+        point_at(*arguments)
+        seen.extend(credited())
+
+    with patch.object(catalog.ExternalTable, "point_at", point_then_look):
+        publish(7, ada, bo)
+    assert set(seen) == {("Bo", 5)} and credited() == [("Bo", 7)]
 
 
 def test_sql_users_can_prune_a_partitioned_fact_by_year(spark, named_warehouse):
@@ -159,8 +231,9 @@ def test_sql_users_can_prune_a_partitioned_fact_by_year(spark, named_warehouse):
     silver = cleanse(bronze_of(spark, {SALES: lines}), TODAY)
     publish_gold(named_warehouse, TODAY, silver, partition_fact=True)
     name = named_warehouse.sql_name(GOLD, "fact_sales")
-    assert spark.sql(f"SHOW PARTITIONS {name}").count() == 3
-    assert in_order(spark.sql(f"SELECT sales_amount FROM {name} WHERE order_year = 2021")) == [(7,)]
+    one_year = spark.sql(f"SELECT sales_amount FROM {name} WHERE order_year = 2021")
+    assert in_order(one_year) == [(7,)]
+    assert ["order_year=2021" in path for path in one_year.inputFiles()] == [True]
     assert in_order(run_analysis(named_warehouse, "total_sales", TODAY)) == [(21,)]
 
 
@@ -178,14 +251,31 @@ def test_a_collation_makes_gold_ignore_case_and_trailing_spaces(spark, named_war
     assert named_warehouse.query(GOLD, "dim_customers").where("country = 'chile'").count() == 2
 
 
+def test_the_collated_summary_counts_groups_and_unmatched_rows(spark, tmp_path):
+    tables = {
+        CUSTOMERS: [(1, "C1", "Ada", "Ash"), (2, "C2", "ADA", "ASH"), (3, "C3")],
+        LOCATIONS: [("c-1", "Chile"), ("C-2 ", "CHILE "), (" C-3", "Peru")],
+        PRODUCTS: [(1, "AA-BB-P1", "Tent")],
+        CATEGORIES: [("aa_bb ", "Camping")],
+        SALES: [sale(20200101, 5, 1, "p1 ", "so1"), sale(20200101, 7, 2, " P1", "SO1 ")],
+    }
+    assert in_order(publish_gold_collated(spark, write_tables(tmp_path, tables))) == [
+        ("customer_report", 2, 2, None, 12, 1, 2),
+        ("dim_customers", 3, 3, None, None, 1, 1),
+        ("dim_products", 1, None, 1, None, 1, 0),
+        ("fact_sales", 2, 2, 1, 12, 1, 1),
+        ("product_report", 2, None, 1, None, 1, 1),
+    ]
+
+
 def test_every_check_runs_whatever_fails_and_keeps_its_findings(warehouse, tmp_path):
     load_bronze(warehouse, write_delivery(tmp_path / "delivery"))
     load_silver(warehouse, TODAY, tables=[PRODUCTS, SALES])
-    results = {row.check_name: row.status for row in run_quality_checks(warehouse, TODAY).collect()}
-    assert {name: status for name, status in results.items() if status in ("fail", "error")} == {
-        "check_int_dates": "fail",
-        "check_untrimmed_categories": "error",
-        "silver_categories": "error",
-    }
-    assert sorted(results.values()).count("pass") == 6 and len(results) == 12
+    with pytest.raises(ChecksNotRun, match="run: check_untrimmed_categories, silver_categories"):
+        run_quality_checks(warehouse, TODAY)
     assert in_order(warehouse.read(AUDIT, "check_int_dates")) == [(None,)]
+
+    load_silver(warehouse, TODAY, tables=[CATEGORIES])
+    results = {row.check_name: row.status for row in run_quality_checks(warehouse, TODAY).collect()}
+    assert [name for name, status in results.items() if status == "fail"] == ["check_int_dates"]
+    assert sorted(results.values()).count("pass") == 7 and len(results) == 12

@@ -12,7 +12,7 @@ from starkiln.operators.components import connected_components
 from starkiln.operators.distinct import totals_with_key_counts
 from starkiln.operators.subtotals import subtotals
 from tests.builders import frame
-from tests.comparison import assert_same_rows, in_order
+from tests.comparison import assert_same_rows, in_order, shuffled_rows
 
 
 def skewed(spark, size=3000):
@@ -143,23 +143,15 @@ def test_every_hot_key_is_found_however_many_there_are(spark):
     assert set(joins.frequent_keys(rows, "key")) == set(range(1500))
 
 
-def shuffled_rows(joined) -> list[int]:
-    """Run ``joined``, and give the number of rows that each of its shuffles wrote."""
-    execution = joined._jdf.queryExecution()
-    execution.toRdd().count()
-    stages = execution.executedPlan().executedPlan().plan().collectLeaves()
-    counts = [stages.apply(n).getRuntimeStatistics().rowCount().get() for n in range(stages.size())]
-    return [int(str(count)) for count in counts]
-
-
 @pytest.mark.parametrize(("lines", "members"), [(3000, 2000), (300, 4000)])
 def test_a_key_hot_on_both_sides_spreads_the_larger_one(spread_spark, lines, members):
     session = spread_spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "24")
-    fact = session.range(30_000, numPartitions=3).selectExpr(f"if(id < {lines}, 0, id) AS key", "id")
-    dimension = session.range(20_000, numPartitions=3).selectExpr(f"if(id < {members}, 0, id) AS key")
+    fact, dimension = (session.range(rows, numPartitions=3) for rows in (30_000, 20_000))
+    fact = fact.selectExpr(f"if(id < {lines}, 0, id) AS key", "id")
+    dimension = dimension.selectExpr(f"if(id < {members}, 0, id) AS key")
     joined = joins.Lookup(dimension, "key").attach(fact)
     plain = fact.join(dimension, "key", "left")
     assert_same_rows(joined.groupBy("key", "id").count(), plain.groupBy("key", "id").count())

@@ -6,7 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from starkiln.plans import exploration, gold, reports, trends
+from starkiln.plans import audits, exploration, gold, reports, trends
 from starkiln.queries import inputs, quality
 from starkiln.schemas import CUSTOMERS, SALES, SOURCES
 from starkiln.sources.extracts import read_extract
@@ -53,6 +53,24 @@ def test_customer_records_are_combined_before_their_only_shuffle(spark, data_dir
     assert steps.count("Exchange") == 1 and steps.index("SortAggregate") < steps.index("Exchange")
 
 
+def test_dimensions_are_numbered_only_where_their_keys_are_shown(spark, data_dir):
+    star, lines = inputs.star_of(spark, data_dir), inputs.silver_of(spark, data_dir)[SALES]
+    audits.layer_reconciliation(inputs.read_bronze(spark, data_dir)[SALES], lines, star)
+    assert "keyed" not in vars(star.products)
+    reports.product_report(star, inputs.REPORTING_DATE)
+    assert "keyed" in vars(star.products) and "keyed" not in vars(star.customers)
+
+
+def test_key_metrics_scan_the_sales_once(spark, data_dir):
+    plan = plan_of(exploration.key_metrics(inputs.star_of(spark, data_dir)))
+    assert re.findall(r"^Location: .*/(\w+)\.parquet", plan, re.MULTILINE) == [SALES]
+
+
+def test_csv_files_are_judged_in_one_scan_without_a_shuffle(spark, tmp_path):
+    steps = operators(read_extract(spark, write_delivery(tmp_path), SOURCES[SALES]).judged())
+    assert steps.count("Scan") == 1 and set(steps) <= {"Scan", "Project", "Filter"}
+
+
 def test_a_stored_fact_is_not_joined_for_its_own_keys(stored):
     assert not [step for step in operators(trends.sales_by_month(stored)) if "Join" in step]
 

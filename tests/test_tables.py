@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starkiln import Warehouse
 from starkiln.session import checkpoint_folder, run_together
 from starkiln.sources.folders import Folder, scratch_folder
-from starkiln.sources.tables import KEPT_VERSIONS, Partitioning, Table
+from starkiln.sources.tables import RETENTION_SETTING, Partitioning, Table
 from starkiln.sources.warehouse import GOLD
 
 
@@ -64,24 +64,34 @@ def test_replacing_partitions_leaves_the_others_files_alone(spark, tmp_path):
         table.replace_partitions(spark.range(30, 31), by_tens(), [1])
 
 
-def test_an_unpartitioned_table_is_cut_on_first_need(spark, tmp_path):
+def test_another_layout_is_refused_rather_than_rewritten_unasked(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(0, 30, 10))
-    assert ids(table.read_partitions(by_tens(), [None, 2])) == [0, 20]
-    table.replace_partitions(spark.range(15, 16), by_tens(), [1])
-    assert (ids(table.read()), len(table.version().folders)) == ([0, 15, 20], 3)
+    with pytest.raises(ValueError, match="not stored by tens"):
+        table.replace_partitions(spark.range(15, 16), by_tens(), [1])
+    assert ids(table.read()) == [0, 10, 20]
 
 
-def test_a_writer_removes_only_its_own_old_folders(spark, tmp_path):
+def test_a_reader_outlasts_many_later_commits(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(3))
+    early = table.read()
+    for size in range(10):
+        table.replace(spark.range(size, numPartitions=1))
+    assert ids(early) == [0, 1, 2]
+
+
+def test_after_the_retention_time_a_writer_removes_only_its_own_old_folders(spark, tmp_path):
     Table(spark, str(tmp_path)).replace(spark.range(1))
     (earlier,) = (tmp_path / "data").iterdir()
-    table = Table(spark, str(tmp_path))
-    for size in range(KEPT_VERSIONS + 2):
+    session = spark.newSession()
+    session.conf.set(RETENTION_SETTING, "0")
+    table = Table(session, str(tmp_path))
+    for size in range(4):
         table.replace(spark.range(size))
     table.drop()
     assert list(earlier.glob("*.parquet")) and not table.exists()
-    assert str(earlier) in table.unused_folders()
-    assert len(table.unused_folders()) == KEPT_VERSIONS
+    assert str(earlier) in table.unused_folders() and len(table.unused_folders()) == 2
 
 
 def test_the_sql_name_follows_every_kind_of_change(spark, named_warehouse):
@@ -96,6 +106,10 @@ def test_the_sql_name_follows_every_kind_of_change(spark, named_warehouse):
         (lambda: table.replace(spark.range(1)), [0]),
         (lambda: table.append(spark.range(10, 11), "it's new"), [0, 10]),
         (lambda: table.append(spark.range(20, 21), "newer"), [0, 10, 20]),
+        (lambda: table.append_changes(spark.range(10, 12), "id", F.col("id") == 10), [0, 11, 20]),
+        (lambda: table.append_changes(spark.range(10, 12), "id", F.col("id") == 11), [0, 10, 20]),
+        (lambda: table.merge_parts(table.change_parts()), [0, 10, 20]),
+        (lambda: table.replace(table.read(), by_tens()), [0, 10, 20]),
         (lambda: replace_tens(spark.range(15, 16), 1), [0, 15, 20]),
         (lambda: replace_tens(spark.range(5, 36, 30), None, 2, 3), [5, 15, 35]),
         (lambda: replace_tens(spark.range(0), None), [15, 35]),
@@ -104,7 +118,7 @@ def test_the_sql_name_follows_every_kind_of_change(spark, named_warehouse):
     ]
     for change, expected in steps:
         change()
-        assert ids(spark.sql(f"SELECT id FROM {table.sql_name}")) == expected
+        assert ids(spark.sql(f"SELECT id FROM {table.sql_name}")) == ids(table.read()) == expected
 
 
 def test_stored_tables_can_be_registered_in_another_catalog(spark, warehouse):
