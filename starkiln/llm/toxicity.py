@@ -91,11 +91,18 @@ class ToxicityModel:
         return np.column_stack([np.ones(len(texts)), *np.log1p([total, densest, density])])
 
     def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the words that match the lexicon, and the edits that each needs."""
-        edits = self._automaton.edits(words)
-        found = np.flatnonzero(edits != NO_MATCH)
-        found = found[np.array([words[hit] not in self.harmless for hit in found], bool)]
-        return found, edits[found]
+        """The positions of the words that match the lexicon, and the edits that each needs.
+
+        A text that repeats one inexact spelling more likely means another word, so it counts once.
+        """
+        edits, found, seen = self._automaton.edits(words), [], set()
+        matches = np.flatnonzero(edits != NO_MATCH)
+        for hit, text in zip(matches, words.first.searchsorted(matches, side="right")):
+            spelling = words[hit]
+            if spelling not in self.harmless and (edits[hit] == 0 or (text, spelling) not in seen):
+                found.append(hit)
+                seen.add((text, spelling))
+        return np.array(found, int), edits[found]
 
     @cached_property
     def _automaton(self) -> LexiconAutomaton:

@@ -59,6 +59,7 @@ def test_the_automaton_agrees_with_edit_distances():
         ("The term “moron” is an insult.", False),
         ("> you stupid idiot\nPlease keep it civil.", False),
         ("A scan of your closet.", False),
+        ("Lower and lower and lower.", False),
     ],
 )
 def test_misspelled_abuse_is_toxic_and_quoted_abuse_is_not(text, is_toxic):
