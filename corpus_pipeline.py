@@ -7,6 +7,8 @@ names. A null or empty text is clean and a copy of nothing, long texts are read
 share an id count as one document, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from starkiln.llm.mixing import mix_sources
 from starkiln.llm.near_dedup import drop_near_duplicates
 from starkiln.llm.queries import read_table, toxicity_model
 from starkiln.llm.toxicity import drop_toxic
+from starkiln.session import build_session
 from starkiln.sources.folders import scratch_table
 
 # What is left of a benchmark item must be this long to be told from ordinary prose.
@@ -77,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean a corpus and mix it for training.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
