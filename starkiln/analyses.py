@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from starkiln.jobs.gold import published_star
 from starkiln.plans import audits, customers, estimates, exploration, models, segments, trends
 from starkiln.plans.margins import margin_at_order_date
+from starkiln.plans.orders import products_bought_together, shipping_performance
 from starkiln.plans.reports import customer_report, product_report
 from starkiln.plans.star import Star
 from starkiln.schemas import (
@@ -93,6 +94,8 @@ ANALYSES: dict[str, Callable[[_Stored], DataFrame]] = {
     "running_sales_all_time": lambda s: trends.running_sales_all_time(s.star),
     "product_yoy_performance": lambda s: trends.product_yoy_performance(s.star),
     "margin_at_order_date": lambda s: margin_at_order_date(s.silver[SALES], s.silver[PRODUCTS]),
+    "shipping_performance": lambda s: shipping_performance(s.star),
+    "products_bought_together": lambda s: products_bought_together(s.silver[SALES]),
     "category_share": lambda s: segments.category_share(s.star),
     "age_segments": lambda s: segments.age_segments(s.star, s.as_of),
     "cost_segments": lambda s: segments.cost_segments(s.products),

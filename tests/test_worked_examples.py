@@ -8,12 +8,12 @@ from decimal import Decimal
 
 import pytest
 
-from starkiln.plans import audits, customers, exploration, reports, segments
+from starkiln.plans import audits, customers, exploration, orders, reports, segments
 from starkiln.plans.gold import derived_star
 from starkiln.plans.quality import standing_checks
 from starkiln.plans.silver import cleanse
 from starkiln.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
-from tests.builders import TODAY, bronze_of, sale
+from tests.builders import TODAY, bronze_of, frame, sale, star_of
 from tests.comparison import assert_same_rows
 
 # Bo has two ERP rows, so each of Bo's lines is in the fact twice. Cy never orders.
@@ -179,3 +179,21 @@ def test_the_segment_matrix_shares_out_the_matched_and_dated_sales(star):
         ("New", "Over 50", "Low-Performer", 1, 1, 1, 30, 30 / 6070),
     ]
     assert_same_rows(segments.segment_revenue_matrix(star, *both), expected)
+
+
+def test_nineteen_of_twenty_lines_set_the_shipping_percentile(spark):
+    def line(shipped, due):
+        return ("SO1", "P1", 1, 20200110, shipped, due, 5, 1, 5)
+
+    lines = [line(20200112, 20200112)] * 19 + [line(20200201, 20200131)]
+    lines += [line(0, 20200101), line(20200109, 20200101)]
+    expected = [(date(2020, 1, 1), None, 20, 1, 1, 1, 5, (19 * 2 + 22) / 20, 2)]
+    assert_same_rows(orders.shipping_performance(star_of(spark, {SALES: lines})), expected)
+
+
+def test_pairs_count_the_largest_order_and_those_cut_into_parts(spark):
+    baskets = {"largest": "ABCDEFG", "large": "ABCH", "small": "ABB", "single": "D", None: "DE"}
+    lines = [(order, product) for order, products in baskets.items() for product in products]
+    expected = [("A", "B", 3, 3, 3, 12 / 9), ("A", "C", 2, 3, 2, 8 / 6), ("B", "C", 2, 3, 2, 8 / 6)]
+    pairs = orders.products_bought_together(frame(spark, SALES, lines), part_size=1)
+    assert_same_rows(pairs, expected)
