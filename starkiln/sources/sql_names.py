@@ -27,6 +27,7 @@ class SqlNames:
         self._files = f"{namespace}_files"
         self._external: dict[str, catalog.ExternalTable] = {}
         self._shown: dict[str, Version | str] = {}
+        self._released: dict[str, Version] = {}
         self._release_lock = threading.Lock()
         catalog.create_namespace(spark, namespace, location)
 
@@ -46,6 +47,8 @@ class SqlNames:
         """
         with self._release_lock:
             versions = {name: table.version() for name, table in tables.items()}
+            if versions == self._released:
+                return
             names = [name for name, version in versions.items() if version.schema]
             branches = []
             for name in names:
@@ -57,16 +60,18 @@ class SqlNames:
                 branch = f"SELECT {name}.* FROM {self._files}.release WHERE relation = '{name}'"
                 self._define(f"{self.namespace}.{name}", branch)
             self._drop_old_releases()
+            self._released = versions
 
     def clear(self) -> None:
         """Drop all names."""
-        self._shown.clear()
+        self._shown, self._released = {}, {}
         for namespace in (self.namespace, self._files):
             catalog.clear_namespace(self._spark, namespace)
 
     def _query(self, name: str, table: Table, version: Version) -> str:
         """SQL for a version's visible rows. Each release and layout has its own external table."""
-        catalog.create_namespace(self._spark, self._files, f"{self._location}/_files")
+        if not self._spark.catalog.databaseExists(self._files):
+            catalog.create_namespace(self._spark, self._files, f"{self._location}/_files")
         is_appended = version.partition_column == APPENDED
         files = f"{self._files}.{name}_{'parts' if is_appended else 'rows'}_{version.release or 0}"
         columns = _visible(version.columns)
