@@ -5,7 +5,7 @@ scanned with which rule versions, and what was found. A scan runs only the pairs
 lacks, and then joins the findings back to every path that holds the blob. All of it is Spark SQL.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from hashlib import sha256
 from typing import NamedTuple
 from uuid import uuid4
@@ -97,48 +97,49 @@ class BlobLedger:
         addressed = versions.withColumns({"text": text, "blob": F.sha2(text, 256)})
         paths = scratch_table(packed(addressed.drop("text"), blob=F.col("blob")))
 
-        unseen = scratch_table(self._unseen(paths.select("blob").distinct(), rules))
+        narrowed = _narrowing_to(paths)
+        unseen = scratch_table(_unseen(paths, narrowed(self.entries()), rules))
         if not unseen.isEmpty():
-            texts = _one_text_each(addressed.select("blob", "text"), unseen)
+            # Copies are dropped before the shuffle, so no blob is a hot key.
+            texts = _narrowing_to(unseen)(addressed.select("blob", "text"))
+            texts = texts.dropDuplicates(["blob"]).join(unseen, "blob")
             scanned = unseen.select("blob", F.explode("rules").alias("rule"))
             entries = _findings(texts, rules).unionByName(scanned, allowMissingColumns=True)
             self._table.append(entries, part=uuid4().hex)
 
-        found = Lookup(scratch_table(self._findings_by_blob(rules)), "blob").attach(paths)
+        by_blob = scratch_table(_findings_by_blob(narrowed(self.entries()), rules))
+        found = Lookup(by_blob, "blob").attach(paths)
         return unpacked(found, findings=F.coalesce("findings", F.array()))
 
-    def _unseen(self, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-        """The blobs that some of the rules have not scanned, with the versions of those."""
-        wanted = [rule.version for rule in rules]
-        done = self.entries().where(F.isnull("start") & F.col("rule").isin(wanted))
-        seen = done.groupBy("blob").agg(F.collect_set("rule").alias("seen"))
-        missing = F.array_except(F.lit(wanted), F.coalesce("seen", F.array()))
-        pending = blobs.join(seen, "blob", "left").select("blob", missing.alias("rules"))
-        return pending.where(F.size("rules") > 0)
 
-    def _findings_by_blob(self, rules: Sequence[Rule]) -> DataFrame:
-        order = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule"))
-        kinds = F.lit([rule.kind for rule in rules])
-        spans = self.entries().where(F.isnotnull("start")).withColumn("order", order.cast("int"))
-        ordered = F.sort_array(F.collect_list(F.struct("start", "order", "end")))
+def _narrowing_to(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """If few blobs are wanted, a filter that spares the rows of all others the next shuffle."""
+    few = for_broadcast(wanted.select("blob"))
+    return lambda rows: rows if few is None else rows.join(few, "blob", "left_semi")
 
-        def described(span: Column) -> Column:
-            kind = F.element_at(kinds, span.order).alias("kind")
-            return F.struct(kind, span.start.alias("start"), span.end.alias("end"))
 
-        findings = F.transform(ordered, described).alias("findings")
-        return spans.where(F.col("order") > 0).groupBy("blob").agg(findings)
+def _unseen(paths: DataFrame, entries: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The blobs that some of the rules have not scanned, with the versions of those."""
+    wanted = [rule.version for rule in rules]
+    done = entries.where(F.isnull("start") & F.col("rule").isin(wanted))
+    seen = done.groupBy("blob").agg(F.collect_set("rule").alias("seen"))
+    missing = F.array_except(F.lit(wanted), F.coalesce("seen", F.array()))
+    blobs = paths.select("blob").distinct().join(seen, "blob", "left")
+    return blobs.select("blob", missing.alias("rules")).where(F.size("rules") > 0)
 
 
-def _one_text_each(texts: DataFrame, unseen: DataFrame) -> DataFrame:
-    """The text of each unseen blob. Copies are dropped before the shuffle, so none is a hot key.
+def _findings_by_blob(entries: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    order = F.array_position(F.lit([rule.version for rule in rules]), F.col("rule"))
+    kinds = F.lit([rule.kind for rule in rules])
+    spans = entries.where(F.isnotnull("start")).withColumn("order", order.cast("int"))
+    ordered = F.sort_array(F.collect_list(F.struct("start", "order", "end")))
 
-    When few blobs are new, the texts of the others are not shuffled at all.
-    """
-    few = for_broadcast(unseen.select("blob"))
-    if few is not None:
-        texts = texts.join(few, "blob", "left_semi")
-    return texts.dropDuplicates(["blob"]).join(unseen, "blob")
+    def described(span: Column) -> Column:
+        kind = F.element_at(kinds, span.order).alias("kind")
+        return F.struct(kind, span.start.alias("start"), span.end.alias("end"))
+
+    findings = F.transform(ordered, described).alias("findings")
+    return spans.where(F.col("order") > 0).groupBy("blob").agg(findings)
 
 
 def _findings(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
