@@ -5,6 +5,7 @@ from fractions import Fraction
 from functools import cached_property
 
 import numpy as np
+from pyspark.sql import Column
 
 from starkiln.llm.words import GOLDEN_RATIO, Words, is_not_whitespace, scramble, shingle_hashes
 
@@ -108,11 +109,15 @@ class HyperMinHash:
         return (agreeing.cumsum().searchsorted(self.miss_rate) - allowance_for_empty) / self.buckets
 
     def are_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
-        """The exact test on two full sets, in whole numbers."""
+        """The exact test on two full sets."""
         shared = int(np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one))
+        return self.suffices(shared, len(one) + len(other))
+
+    def suffices(self, shared: int | Column, both_sizes: int | Column) -> bool | Column:
+        """Whether so many common shingles make two sets near copies, in whole numbers."""
         numerator, denominator = self._ratio
-        return shared * denominator >= (len(one) + len(other) - shared) * numerator
+        return shared * denominator >= (both_sizes - shared) * numerator
 
     @cached_property
     def _ratio(self) -> tuple[int, int]:
-        return Fraction(str(self.threshold)).as_integer_ratio()
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()

@@ -8,7 +8,9 @@ texts meet in bounded *blocks*, and a task reports only which of them it found c
 2. Texts settle in blocks with most of their candidates, and each block is linked by itself. This
    connects nearly all of a large group of near copies at linear cost.
 3. A text that still shares a bucket with another component visits the blocks where that one lives.
-   The smaller component travels, so a large group stays put. No candidate is left unexamined.
+   The smaller component travels, so a large group stays put. So does a text that provably has too
+   few shingles in common with other components, such as one that merely shares a template. Every
+   other candidate is examined.
 """
 
 from hashlib import blake2b
@@ -56,7 +58,10 @@ def near_duplicate_groups(
     )
     links = _confirmed_links(at_home, texts, scheme).union(originals.select("doc_id", "original"))
     first = _roots(links)
-    visits = _visits(members, _ranked(_relabelled(seats, "doc_id", first)), block_size)
+
+    ranked = _ranked(_relabelled(seats, "doc_id", first))
+    unsettled = _unsettled(members, ranked)
+    visits = _visits(_travellers(unsettled, texts, scheme), unsettled, ranked, block_size)
     second = _roots(_confirmed_links(visits, texts, scheme))
 
     rows = _relabelled(sketches.select("doc_id", "n_shingles"), "doc_id", first)
@@ -102,14 +107,13 @@ def _bucket_members(sketches: DataFrame, scheme: HyperMinHash) -> DataFrame:
     width = 2 * scheme.band_width
     bands = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(scheme.bands - 1))))
     bucket = F.xxhash64("band", F.substring("registers", F.col("band") * width + 1, width))
-    places = 1 + F.col("n_shingles") / _SHINGLES_PER_PLACE
-    members = bands.select(bucket.alias("bucket"), "doc_id", places.alias("places"))
+    members = bands.select(bucket.alias("bucket"), "doc_id", "n_shingles")
     return _with_smallest_peer(members, "bucket", "leader").where(F.isnotnull("leader"))
 
 
 def _with_parts(rows: DataFrame, group: str, block_size: int) -> Lookup:
     """For each ``group``, the number of ``parts`` that keeps each within a block."""
-    parts = F.ceil(F.sum(F.col("places").cast("decimal(20,3)")) / block_size).cast("long")
+    parts = F.ceil((F.count("*") + F.sum("n_shingles") / _SHINGLES_PER_PLACE) / block_size)
     return Lookup(scratch_table(rows.groupBy(group).agg(parts.alias("parts"))), group)
 
 
@@ -123,34 +127,61 @@ def _seats(members: DataFrame, block_size: int) -> DataFrame:
     Where they are too many, each sits in two parts of the group, which ties the parts together.
     """
     homes = members.groupBy("doc_id").agg(
-        F.min("leader").alias("home"), F.max("places").alias("places")
+        F.min("leader").alias("home"), F.min("n_shingles").alias("n_shingles")
     )
     blocks = F.array_distinct(F.array(*(F.xxhash64("home", _part(draw)) for draw in (1, 2))))
     seated = _with_parts(homes, "home", block_size).attach(homes)
-    return seated.select("doc_id", "places", blocks.alias("blocks"))
+    return seated.select("doc_id", "n_shingles", blocks.alias("blocks"))
 
 
 def _ranked(seats: DataFrame) -> DataFrame:
     """Each text's first ``block``, and a ``rank`` that orders the components by size."""
     sizes = Lookup(scratch_table(seats.groupBy("component").count()), "component")
     rank = F.struct("count", "component").alias("rank")
-    return scratch_table(
-        sizes.attach(seats).select("doc_id", "places", F.col("blocks")[0].alias("block"), rank)
-    )
+    block = F.col("blocks")[0].alias("block")
+    return scratch_table(sizes.attach(seats).select("doc_id", "n_shingles", block, rank))
 
 
-def _visits(members: DataFrame, ranked: DataFrame, block_size: int) -> DataFrame:
-    """Cells in which every two candidates of different components and blocks meet."""
+def _unsettled(members: DataFrame, ranked: DataFrame) -> DataFrame:
+    """The members of the buckets that span several components and several blocks."""
     members = Lookup(ranked, "doc_id").attach(members.select("bucket", "doc_id"))
-    mixed = members.groupBy("bucket").agg(
+    buckets = members.groupBy("bucket").agg(
         F.max("rank").alias("highest"),
+        F.min("n_shingles").alias("fewest_shingles"),
         F.expr("min(rank) < max(rank) AND min(block) < max(block) AS is_mixed"),
     )
-    mixed = Lookup(scratch_table(mixed.where("is_mixed")), "bucket")
-    members = scratch_table(mixed.attach(members).where("is_mixed"))
+    mixed = Lookup(scratch_table(buckets.where("is_mixed")), "bucket")
+    return scratch_table(mixed.attach(members).where("is_mixed"))
+
+
+def _travellers(unsettled: DataFrame, texts: DataFrame, scheme: HyperMinHash) -> DataFrame:
+    """The members that could still link with a higher component of their bucket.
+
+    A partner can have at most those of a text's shingles that occur in any other component. If
+    even all of them would not suffice for the bucket's smallest text, there is no partner.
+    """
+    hashed = text_udf(
+        lambda piece: [own.view(np.int64) for own in scheme.shingle_sets(piece)], "array<bigint>"
+    )
+    involved = unsettled.groupBy("doc_id", "rank.component").agg(
+        F.expr("bool_or(rank < highest) AS is_lower")
+    )
+    sets = texts.join(broadcast_if_small(involved), "doc_id").withColumn("shingle", hashed("text"))
+    shingles = scratch_table(sets.drop("text")).withColumn("shingle", F.explode("shingle"))
+    spread = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_shared"))
+    shared = Lookup(scratch_table(spread.where("is_shared")), "shingle")
+    counts = shared.attach(shingles.where("is_lower")).where("is_shared").groupBy("doc_id").count()
+    lower = Lookup(scratch_table(counts), "doc_id").attach(unsettled.where("rank < highest"))
+    return lower.where(scheme.suffices(F.col("count"), F.expr("n_shingles + fewest_shingles")))
 
-    hosts = members.groupBy("bucket", F.col("block").alias("host")).agg(F.max("rank").alias("best"))
-    offers = Lookup(scratch_table(hosts), "bucket").attach(members.where("rank < highest"))
+
+def _visits(
+    travellers: DataFrame, unsettled: DataFrame, ranked: DataFrame, block_size: int
+) -> DataFrame:
+    """Cells in which each traveller meets its candidates of higher components in other blocks."""
+    hosts = unsettled.groupBy("bucket", F.col("block").alias("host"))
+    hosts = scratch_table(hosts.agg(F.max("rank").alias("best")))
+    offers = Lookup(hosts, "bucket").attach(travellers)
     trips = offers.where("host <> block AND rank < best").withColumn("block", F.col("host"))
     visitors = scratch_table(trips.select(ranked.columns).distinct())
 

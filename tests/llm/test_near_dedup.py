@@ -70,18 +70,26 @@ def test_groups_equal_brute_force_when_blocks_are_tiny(spread_spark):
     assert_same_rows(near_duplicate_groups(documents(spread_spark, texts), block_size=8), expected)
 
 
-def test_a_large_group_of_near_copies_is_linked_in_small_cells_at_linear_cost(spark, monkeypatch):
-    confirm, cell_sizes = near_dedup._confirmed_links, []
+@pytest.fixture
+def cell_sizes(monkeypatch):
+    """The number of texts in each cell that is compared."""
+    confirm, sizes = near_dedup._confirmed_links, []
 
     def counting(cells, *arguments):
-        cell_sizes.extend(size for _, size in cells.groupBy("cell").count().collect())
+        sizes.extend(size for _, size in cells.groupBy("cell").count().collect())
         return confirm(cells, *arguments)
 
     monkeypatch.setattr(near_dedup, "_confirmed_links", counting)
-    docs = documents(spark, [edited(prose(0, 150), 1, n) for n in range(1500)])
-    groups = near_duplicate_groups(docs, block_size=50)
-    assert in_order(groups.groupBy("component_id").count()) == [(0, 1500)]
-    assert max(cell_sizes) < 150 and sum(cell_sizes) < 3 * 1500
+    return sizes
+
+
+def test_large_groups_that_link_and_that_just_fail_to_cost_small_cells(spark, cell_sizes):
+    near_copies = [edited(prose(0, 150), 1, n) for n in range(1500)]
+    templated = [f"{prose('template', 100)} {prose(n, 16)}" for n in range(1, 1501)]
+    groups = near_duplicate_groups(documents(spark, near_copies + templated), block_size=50)
+    alone = [(doc_id, 1) for doc_id in range(1500, 3000)]
+    assert in_order(groups.groupBy("component_id").count()) == [(0, 1500), *alone]
+    assert max(cell_sizes) < 150 and sum(cell_sizes) < 3 * 3000
 
 
 def test_null_ids_repeated_ids_long_texts_and_clashing_columns(spark):
