@@ -97,11 +97,11 @@ class BlobLedger:
         addressed = versions.withColumns({"text": text, "blob": F.sha2(text, 256)})
         paths = scratch_table(packed(addressed.drop("text"), blob=F.col("blob")))
 
-        narrowed = _narrowing_to(paths)
+        narrowed = _narrowing_to(paths, among=self.entries().count() // len(rules))
         unseen = scratch_table(_unseen(paths, narrowed(self.entries()), rules))
         if not unseen.isEmpty():
+            texts = _narrowing_to(unseen, among=paths.count())(addressed.select("blob", "text"))
             # Copies are dropped before the shuffle, so no blob is a hot key.
-            texts = _narrowing_to(unseen)(addressed.select("blob", "text"))
             texts = texts.dropDuplicates(["blob"]).join(unseen, "blob")
             scanned = unseen.select("blob", F.explode("rules").alias("rule"))
             entries = _findings(texts, rules).unionByName(scanned, allowMissingColumns=True)
@@ -112,9 +112,9 @@ class BlobLedger:
         return unpacked(found, findings=F.coalesce("findings", F.array()))
 
 
-def _narrowing_to(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """If few blobs are wanted, a filter that spares the rows of all others the next shuffle."""
-    few = for_broadcast(wanted.select("blob"))
+def _narrowing_to(wanted: DataFrame, among: int) -> Callable[[DataFrame], DataFrame]:
+    """If few blobs are wanted ``among`` many, a filter that spares the others the next shuffle."""
+    few = for_broadcast(wanted.select("blob")) if 2 * wanted.count() < among else None
     return lambda rows: rows if few is None else rows.join(few, "blob", "left_semi")
 
 

@@ -67,6 +67,9 @@ def test_only_unseen_pairs_of_blob_and_rule_are_scanned(spark, ledger):
     assert scan([pin], *first, *moved)[1] == 0
     longer = pin._replace(pattern="[0-9]{6}")
     assert scan([longer], *moved) == ({("c", 2): [("pin", 4, 10)], ("a", 2): []}, 2)
+    assert scan([pin], first[0]) == ({("a", 1): [("pin", 4, 8)]}, 0)
+    spans, scanned = scan([pin], *first, *moved, ("d", 3, "0000"))
+    assert (spans["d", 3], scanned) == ([("pin", 0, 4)], 1)
 
 
 def test_credentials_are_known_by_their_format(spark, ledger):
