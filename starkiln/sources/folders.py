@@ -1,6 +1,9 @@
 """Folders on any file system that Spark can reach, for listings and small text files."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -10,6 +13,8 @@ from starkiln.session import checkpoint_folder
 
 _HIDDEN = ("_", ".")
 
+_made_in_scope: ContextVar[list["OwnFolder"]] = ContextVar("scratch folders")
+
 
 class Entry(NamedTuple):
     name: str
@@ -90,11 +95,40 @@ class OwnFolder(Folder):
         self._files.deleteOnExit(self._child("."))
 
 
+class ScratchFolder(OwnFolder):
+    """A new folder on shared storage. It lasts as long as its ``scratch_scope`` or application."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, checkpoint_folder(spark))
+        self.remove_at_exit()
+        _made_in_scope.get([]).append(self)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` here as Parquet, and read them back."""
+        path = f"{self.path}/rows"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When the block ends or fails, remove the scratch folders that this thread made inside it.
+
+    A long job thus needs room for one step's intermediate results, not for all. What must outlast
+    the block has to be written to a folder made before it.
+    """
+    made: list[OwnFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder on shared storage that lasts as long as the application."""
-    folder = OwnFolder(spark, checkpoint_folder(spark))
-    folder.remove_at_exit()
-    return folder.path
+    return ScratchFolder(spark).path
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
@@ -103,6 +137,4 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, which every join in a loop would square.
     Files have a real size.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return ScratchFolder(rows.sparkSession).store(rows)
