@@ -20,7 +20,7 @@ from starkiln.llm.near_dedup import drop_near_duplicates
 from starkiln.llm.queries import read_table, toxicity_model
 from starkiln.llm.toxicity import drop_toxic
 from starkiln.session import build_session
-from starkiln.sources.folders import scratch_table
+from starkiln.sources.folders import ScratchFolder, scratch_scope
 
 # What is left of a benchmark item must be this long to be told from ordinary prose.
 MIN_REMNANT_CHARACTERS = 50
@@ -75,10 +75,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix of ``documents``: a row for each ``copy`` taken of a cleaned document."""
-    docs = read_table(spark, sf_dir, "documents")
+    """The training mix of ``documents``: a row for each ``copy`` taken of a cleaned document.
+
+    Once a stage is written, its working tables and its predecessor's result are removed, so shared
+    storage never holds the results of more than two stages.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+        result = ScratchFolder(spark)
+        with scratch_scope():
+            docs = result.store(stage(spark, docs, sf_dir))
+        if previous:
+            previous.remove()
+        previous = result
     return docs
 
 

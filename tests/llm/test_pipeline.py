@@ -5,6 +5,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starkiln.session import checkpoint_folder
+from starkiln.sources.folders import Folder
 from tests.builders import frame
 from tests.llm.corpora import (
     DOCS,
@@ -53,6 +55,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert_clashing_columns_survive(mixed)
 
 
-def test_no_documents_give_an_empty_mix(spark, tmp_path):
+def test_no_documents_give_an_empty_mix_and_only_the_mix_stays_on_disk(spark, tmp_path):
+    shared = Folder(spark, checkpoint_folder(spark))
+    before = set(shared.entries())
     mixed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))
     assert mixed.columns[-1] == "copy" and mixed.collect() == []
+    # The checkpoint that numbers the sources is left to Spark's own cleaner.
+    assert sum(not entry.name.startswith("rdd-") for entry in set(shared.entries()) - before) == 1
