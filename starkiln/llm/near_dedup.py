@@ -24,7 +24,7 @@ from starkiln.llm.columns import packed, unpacked
 from starkiln.llm.hyperminhash import HyperMinHash
 from starkiln.llm.words import decoded, pieces, text_udf
 from starkiln.operators.components import connected_components
-from starkiln.operators.joins import Lookup, broadcast_if_small
+from starkiln.operators.joins import Lookup, broadcast_if_small, match_keys
 from starkiln.sources.folders import scratch_table
 
 BLOCK_SIZE = 1000
@@ -49,7 +49,8 @@ def near_duplicate_groups(
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = scratch_table(sketch(texts, scheme))
-    originals = _with_originals(sketches.where("n_shingles > 0 AND doc_id IS NOT NULL"))
+    linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    texts, originals = _without_repeated_rows(texts, linkable), _with_originals(linkable)
     members = scratch_table(_bucket_members(originals.where("doc_id = original"), scheme))
     seats = scratch_table(_seats(members, block_size))
 
@@ -91,6 +92,19 @@ def sketch(texts: DataFrame, scheme: HyperMinHash) -> DataFrame:
     return texts.select("doc_id", sketched("text").alias("sketch")).select("doc_id", "sketch.*")
 
 
+def _without_repeated_rows(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """A cell fetches its texts by id, so a row that repeats would otherwise fill it without bound.
+
+    Only the texts of ids that occur more than once are shuffled for this.
+    """
+    counts = sketches.groupBy("doc_id").count()
+    repeated = scratch_table(counts.where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return texts
+    once = scratch_table(match_keys(texts, repeated, "doc_id", "left_semi").distinct())
+    return match_keys(texts, repeated, "doc_id", "left_anti").unionByName(once)
+
+
 def _with_smallest_peer(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add the smallest id that has the row's ``key``, or null if the row is alone in it."""
     peers = rows.groupBy(key).agg(F.min("doc_id").alias(name), F.count("*").alias("peers"))

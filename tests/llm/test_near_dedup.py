@@ -75,9 +75,10 @@ def cell_sizes(monkeypatch):
     """The number of texts in each cell that is compared."""
     confirm, sizes = near_dedup._confirmed_links, []
 
-    def counting(cells, *arguments):
-        sizes.extend(size for _, size in cells.groupBy("cell").count().collect())
-        return confirm(cells, *arguments)
+    def counting(cells, texts, scheme):
+        filled = cells.join(texts, "doc_id")
+        sizes.extend(size for _, size in filled.groupBy("cell").count().collect())
+        return confirm(cells, texts, scheme)
 
     monkeypatch.setattr(near_dedup, "_confirmed_links", counting)
     return sizes
@@ -92,6 +93,14 @@ def test_large_groups_that_link_and_that_just_fail_to_cost_small_cells(spark, ce
     assert max(cell_sizes) < 150 and sum(cell_sizes) < 3 * 3000
 
 
+def test_a_much_repeated_row_enters_its_cell_once_and_loses_no_link(spark, cell_sizes):
+    one, other = prose(0, 150), prose(1, 150)
+    rows = [*[(3, one)] * 2000, (3, other), (1, edited(other, 1, 0)), (7, edited(one, 1, 0))]
+    groups = near_duplicate_groups(frame(spark, DOCS, [*rows, (9, prose(2, 150))]))
+    assert in_order(groups.groupBy("component_id").count()) == [(1, 2003), (9, 1)]
+    assert max(cell_sizes) <= 4
+
+
 def test_null_ids_repeated_ids_long_texts_and_clashing_columns(spark):
     long, short = prose(0, 100_000), prose(1, 30)
     odd = [(None, short), (5, short), (5, short), (6, short), (-1, long), (2, edited(long, 100, 0))]
