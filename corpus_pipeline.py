@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starkiln.llm.columns import packed, unpacked
 from starkiln.llm.decontamination import decontaminate
-from starkiln.llm.line_dedup import dedup_lines, without_long_inner_lines
+from starkiln.llm.line_dedup import dedup_lines, possible_remnants
 from starkiln.llm.mixing import mix_sources
 from starkiln.llm.near_dedup import drop_near_duplicates
 from starkiln.llm.queries import read_table, toxicity_model
@@ -51,11 +51,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of ``benchmark``.
 
-    An item that leaked into many documents has by now lost its inner lines as repeated ones, so
-    what remains of it is searched for as well.
+    An item that leaked into many documents has by now lost some of its lines as repeated ones, so
+    whatever can remain of it is searched for as well.
     """
     items = read_table(spark, sf_dir, "benchmark").select("item_id", "text")
-    remnants = items.withColumn("text", without_long_inner_lines("text"))
+    remnants = items.withColumn("text", F.explode(possible_remnants("text")))
     remnants = remnants.where(F.length("text") >= MIN_REMNANT_CHARACTERS)
     return decontaminate(docs, items.union(remnants))
 

@@ -131,14 +131,21 @@ class LineHistory:
         )
 
 
-def without_long_inner_lines(text: str, min_length: int = MIN_LENGTH) -> Column:
-    """What deduplication leaves of a passage that many documents quote in mid-line."""
-    last = F.size(_split(text)) - 1
+def possible_remnants(text: str, min_length: int = MIN_LENGTH) -> Column:
+    """The distinct texts that deduplication can leave of a passage that many documents quote.
 
-    def stays(line: Column, position: Column) -> Column:
-        return (position == 0) | (position == last) | ~_is_long(line, min_length)
+    Its long inner lines always go. Its first and its last line each go too, unless the quoting
+    document has words of its own on that line.
+    """
+    first, last = F.lit(0), F.size(_split(text)) - 1
+
+    def remnant(*spared: Column) -> Column:
+        def stays(line: Column, position: Column) -> Column:
+            return position.isin(*spared) | ~_is_long(line, min_length)
+
+        return F.array_join(F.filter(_split(text), stays), "\n")
 
-    return F.array_join(F.filter(_split(text), stays), "\n")
+    return F.array_distinct(F.array(remnant(first, last), remnant(first), remnant(last), remnant()))
 
 
 def _is_long(line: Column | str, min_length: int) -> Column:

@@ -55,6 +55,20 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert_clashing_columns_survive(mixed)
 
 
+def test_a_leak_is_found_whichever_of_its_lines_went_as_repeated(spark, tmp_path):
+    edges = [(" ", " "), ("\n", " "), (" ", "\n"), ("\n", "\n")]
+    rows = [
+        (n, f"{prose(n, 30)}{before}{ITEM}{after}{prose(n + 100, 30)}", "web")
+        for n, (before, after) in enumerate(edges * 5)
+    ]
+    folder = write_corpus(spark, tmp_path, rows)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    cut = corpus_pipeline.remove_repeated_lines(spark, docs, folder)
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, cut, folder).collect()
+    assert sorted(row.doc_id for row in kept) == [3, 7, 11, 15]
+    assert not any(line in row.text for row in kept for line in ITEM.split("\n"))
+
+
 def test_no_documents_give_an_empty_mix_and_only_the_mix_stays_on_disk(spark, tmp_path):
     shared = Folder(spark, checkpoint_folder(spark))
     before = set(shared.entries())
