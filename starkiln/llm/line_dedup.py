@@ -11,8 +11,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starkiln.functions.nulls import is_among
 from starkiln.llm.columns import lower_ascii, packed, unpacked
 from starkiln.llm.sorted_runs import SortedRuns
+from starkiln.operators.joins import HotKeys, frequent_keys, salted_left_join
 from starkiln.sources.folders import scratch_folder, scratch_table
 
 MIN_LENGTH = 40
@@ -64,16 +66,17 @@ class LineHistory:
         line and stays null, and long text is read whole. Rows that share an id are one document,
         and a null id is smaller than all others. No rows give no rows.
         """
-        lines = scratch_table(self._long_lines(docs))
+        repeated = _much_repeated(docs)
+        lines = scratch_table(self._long_lines(_once_each(docs.select("doc_id", "text"), repeated)))
         for number in range(batches):
             batch = f"{name} {number + 1}/{batches}"
             if batch not in self.runs.manifest.batches:
                 own = lines.where(F.pmod(F.xxhash64("doc_id"), batches) == number)
                 self.runs.add(self._counted(own), batch)
-        return self._rebuilt(docs, self._survivors(lines))
+        return self._rebuilt(docs, self._survivors(lines), repeated)
 
     def _long_lines(self, docs: DataFrame) -> DataFrame:
-        texts = docs.select(_identity().alias("document"), "text").select("document.*", "text")
+        texts = docs.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text")
         numbered = F.posexplode(_split("text")).alias("position", "line")
         lines = texts.select("doc_id", "text_hash", numbered)
         long = lines.where(_is_long("line", self.min_length)).withColumn("line", _trimmed("line"))
@@ -113,12 +116,13 @@ class LineHistory:
             lines = lines.alias("line").join(run.alias("run"), kept_elsewhere, "left_anti")
         return lines
 
-    def _rebuilt(self, docs: DataFrame, survivors: DataFrame) -> DataFrame:
+    def _rebuilt(self, docs: DataFrame, survivors: DataFrame, repeated: HotKeys) -> DataFrame:
         """Put each text together from its short lines and its surviving long ones."""
-        spared = survivors.groupBy(F.struct("doc_id", "text_hash").alias("document")).agg(
+        spared = survivors.groupBy(_identity(F.col("text_hash")).alias("document")).agg(
             F.collect_set("position").alias("spared")
         )
-        rows = packed(docs, document=_identity()).join(spared, "document", "left")
+        rows = packed(docs, document=_identity(F.xxhash64("text")))
+        rows = salted_left_join(rows, spared, "document", hot_left=repeated, hot_right={})
         rows = rows.withColumn("lines", _split("row.text"))
         short = F.transform("lines", lambda line, at: F.when(~_is_long(line, self.min_length), at))
         kept = F.concat(F.array_compact(short), F.coalesce("spared", F.array()))
@@ -152,10 +156,23 @@ def _is_long(line: Column | str, min_length: int) -> Column:
     return F.length(F.substring(_trimmed(line), 1, min_length)) >= min_length
 
 
-def _identity() -> Column:
-    """Tells apart rows that share an id but not their text; as a struct it also matches nulls."""
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+def _identity(text_hash: Column) -> Column:
+    """Tells apart rows that share an id but not their text, and is never null."""
+    return F.concat_ws(":", F.col("doc_id").cast("long"), text_hash)
+
+
+def _much_repeated(docs: DataFrame) -> HotKeys:
+    """The rows whose repeats would fill a task. Texts are read only if some id is that frequent."""
+    identities = docs.select(_identity(F.xxhash64("text")).alias("document"))
+    return frequent_keys(identities, "document") if frequent_keys(docs, "doc_id") else {}
+
+
+def _once_each(texts: DataFrame, repeated: HotKeys) -> DataFrame:
+    """Repeats count as one document, so their lines would crowd a join without being frequent."""
+    if not repeated:
+        return texts
+    is_repeated = is_among(_identity(F.xxhash64("text")), repeated)
+    return texts.where(~is_repeated).union(texts.where(is_repeated).distinct())
 
 
 def _split(text: str) -> Column:

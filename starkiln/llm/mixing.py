@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.llm.columns import packed, unpacked
-from starkiln.operators.joins import Lookup
+from starkiln.operators.joins import Lookup, frequent_keys, salted_left_join
 from starkiln.operators.ordering import surrogate_keys
 from starkiln.sources.folders import scratch_table
 from starkiln.sources.literals import literal_rows
@@ -80,12 +80,15 @@ def plan_mix(
 def mix_sources(docs: DataFrame, weights: Weights = TIERED_WEIGHTS, **options) -> DataFrame:
     """The mixed corpus: each row as often as ``plan_mix`` takes it, numbered from 1 in ``copy``.
 
-    All columns pass through, except one that is already called ``copy``.
+    All columns pass through, except one that is already called ``copy``. Rows that share an id,
+    or have none, are spread over many tasks if they would fill one.
     """
-    key = F.struct("doc_id", "source")
+    key = F.to_json(F.struct("doc_id", "source"))
     plan = plan_mix(docs, weights, **options).where("copies > 0").select(key.alias("key"), "copies")
+    rows = packed(docs, key=key)
+    planned = salted_left_join(rows, plan, "key", hot_left=frequent_keys(rows, "key"), hot_right={})
     copy = F.explode(F.sequence(F.lit(1), "copies")).alias("copy")
-    return unpacked(packed(docs, key=key).join(plan, "key").select("row", copy), copy=F.col("copy"))
+    return unpacked(planned.select("row", copy), copy=F.col("copy"))
 
 
 def _source_key() -> Column:

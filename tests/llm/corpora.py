@@ -2,6 +2,7 @@
 
 import random
 import string
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -38,6 +39,18 @@ def documents(spark, texts: Iterable[str | None]) -> DataFrame:
     return frame(spark, DOCS, list(enumerate(texts)))
 
 
+def mostly_one_row(spark, rows: int, text: str) -> DataFrame:
+    """Every tenth row has an id, and all the others are one row without. All have ``text``."""
+    doc_id = F.when(F.col("id") % 10 == 0, F.col("id")).alias("doc_id")
+    numbers = spark.range(rows, numPartitions=16)
+    return numbers.select(doc_id, F.lit(text).alias("text"), F.lit("web").alias("source"))
+
+
+def largest_share_of_a_task(rows: DataFrame) -> float:
+    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
+    return max(sizes.values()) / sizes.total()
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """The rows with further columns, each of which holds its own name."""
     return rows.withColumns({name: F.lit(name) for name in CLASHING})
