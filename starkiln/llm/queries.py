@@ -88,8 +88,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEDUPLICATED_LINES_SQL = r"""
-WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
-lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM split),
+WITH split AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id,
+        string_split(coalesce(text, ''), chr(10)) AS lines
+    FROM documents),
+lines AS (
+    SELECT row_no, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place
+    FROM split),
 keyed AS (
     SELECT *, translate(
         regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
@@ -97,12 +102,13 @@ keyed AS (
     FROM lines),
 frequent AS (
     SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40
-    GROUP BY key HAVING count(DISTINCT doc_id) >= 5),
+    GROUP BY key HAVING count(DISTINCT doc_id) + bool_or(doc_id IS NULL)::int >= 5),
 judged AS (
-    SELECT *, coalesce(doc_id < keeper, false) AS goes FROM keyed LEFT JOIN frequent USING (key))
+    SELECT *, coalesce(doc_id < keeper, keeper IS NOT NULL) AS goes
+    FROM keyed LEFT JOIN frequent USING (key))
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
-FROM judged GROUP BY doc_id
+FROM judged GROUP BY row_no, doc_id
 """
 
 

@@ -29,7 +29,8 @@ def test_the_query_equals_its_sql(spread_spark, tmp_path):
     lines += ["\U0001f600" * 39, "\U0001f600" * 40, " " + "x" * 39, "X" * 40 + "é", "x" * 40 + "é"]
     rng = random.Random(0)
     texts = ["\n".join(rng.choices(lines, k=rng.randrange(12))) for _ in range(200)] + [None]
-    documents(spread_spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    odd = frame(spread_spark, DOCS, [*enumerate(texts[:9]), *((None, text) for text in texts[:30])])
+    documents(spread_spark, texts).union(odd).write.parquet(f"{tmp_path}/documents.parquet")
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW documents AS FROM '{tmp_path}/documents.parquet/*.parquet'")
         expected = connection.sql(DEDUPLICATED_LINES_SQL).fetchall()
