@@ -1,10 +1,78 @@
-"""Exact distinct counts of surrogate keys, which their density makes cheap."""
+"""Exact distinct counts beside totals, without the shuffle and memory of ``count_distinct``."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starkiln.functions.nulls import is_among
+
+# A function that can be applied to its own results, such as sum, min or max, and its argument.
+Measure = tuple[Callable[[str | Column], Column], str | Column]
+
+SLICES_PER_TASK = 8
+
+
+def totals_with_distinct_counts(
+    rows: DataFrame,
+    key: str,
+    measures: Mapping[str, Measure],
+    distinct: Mapping[str, str],
+    hot_keys: Collection,
+    tasks: int,
+) -> DataFrame:
+    """Per ``key``: ``measures`` and the numbers of ``distinct`` non-null values, by output name.
+
+    ``count_distinct`` copies every row for each counted column and keeps the copies in a hash
+    table, where few of them merge if a key's values seldom repeat. Here the rows are dealt to
+    ``tasks`` by key, and a sort there shows where each new value starts.
+
+    ``hot_keys`` are sliced over all tasks instead, and only their values are shuffled again to
+    meet their repeats. The result is exact whichever keys are given.
+    """
+    inputs = {name: value for name, (_, value) in measures.items()} | dict(distinct)
+    is_hot, copy = F.isnotnull("_slice"), F.col("_copy")
+    any_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *distinct), tasks * SLICES_PER_TASK)
+    dealt = (
+        rows.select(key, *inputs.values())
+        .toDF(key, *inputs)
+        .withColumn("_slice", F.when(is_among(F.col(key), hot_keys), any_slice))
+        .repartition(tasks, key, "_slice")
+    )
+    for name in distinct:
+        before = F.lag(name).over(Window.partitionBy(key, "_slice").orderBy(name))
+        is_new = ~is_hot & ~F.equal_null(name, "_before")
+        dealt = dealt.withColumn("_before", before).withColumn(f"_new_{name}", is_new)
+
+    # A hot key's row becomes one copy per counted column; the first carries the measures.
+    numbers = F.when(is_hot, F.lit([*range(len(distinct))])).otherwise(F.lit([0]))
+    copies = dealt.withColumn("_copy", F.explode(numbers))
+    hot_values = {
+        f"_hot_{name}": F.when(is_hot & (copy == index), F.col(name))
+        for index, name in enumerate(distinct)
+    }
+    functions = {name: function for name, (function, _) in measures.items()}
+    partials = (
+        copies.withColumns(hot_values | {name: F.when(copy == 0, F.col(name)) for name in measures})
+        .groupBy(key, "_slice", *hot_values)
+        .agg(
+            *[function(name).alias(name) for name, function in functions.items()],
+            *[F.count_if(f"_new_{name}").alias(name) for name in distinct],
+        )
+    )
+    kinds = dict(partials.dtypes)
+    merged = [function(name).cast(kinds[name]).alias(name) for name, function in functions.items()]
+    counts = [
+        (F.zeroifnull(F.sum(name)) + F.count(f"_hot_{name}")).alias(name) for name in distinct
+    ]
+    return (
+        partials.repartition(tasks, key, *hot_values)
+        .groupBy(key, *hot_values)
+        .agg(*merged, *[F.sum(name).alias(name) for name in distinct])
+        .groupBy(key)
+        .agg(*merged, *counts)
+    )
+
 
 def totals_with_key_counts(
     rows: DataFrame,

@@ -86,20 +86,16 @@ def _activity(
 
     The other dimension is numbered and joined only if it is given, to count ``counterparts``.
     """
-    counted = [counterpart.key] if counterpart else []
-    totals = (
-        star.dated()
-        .sales(subject.key, *counted)
-        .groupBy(subject.key)
-        .agg(
-            F.count_distinct("order_number").alias("total_orders"),
-            *[F.count_distinct(key).alias("counterparts") for key in counted],
-            F.sum("sales_amount").alias("total_sales"),
-            F.sum("quantity").alias("total_qty"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
-    )
+    measures = {
+        "total_sales": (F.sum, "sales_amount"),
+        "total_qty": (F.sum, "quantity"),
+        "first_order_date": (F.min, "order_date"),
+        "last_order_date": (F.max, "order_date"),
+    }
+    distinct = {"total_orders": "order_number"}
+    if counterpart:
+        distinct["counterparts"] = counterpart.key
+    totals = star.dated().member_totals(subject, measures, distinct)
     return totals.join(subject.keyed, subject.key, "left").withColumns(
         {
             "lifespan_months": calendar_months("first_order_date", "last_order_date"),

@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.dates import month_of
-from starkiln.operators.joins import Lookup, attach_all, repeated_keys
+from starkiln.functions.nulls import is_among
+from starkiln.operators.distinct import Measure, totals_with_distinct_counts
+from starkiln.operators.joins import Lookup, attach_all, frequent_keys, repeated_keys
 from starkiln.operators.ordering import surrogate_keys
-from starkiln.session import materialize, run_together
-
-Measure = tuple[Callable[[str | Column], Column], str | Column]
+from starkiln.session import materialize, run_together, tasks_for
 
 
 class StoredDimension:
@@ -144,6 +144,32 @@ class Star:
         }
         return self._aggregated(by, measures)
 
+    def member_totals(
+        self, subject: Dimension, measures: Mapping[str, Measure], distinct: Mapping[str, str]
+    ) -> DataFrame:
+        """``measures`` and numbers of ``distinct`` values per key of ``subject``, null included.
+
+        The lines are joined and counted in tasks of a fixed size, so more lines take more tasks
+        rather than more memory in each.
+        """
+        builds = [
+            partial(self._lookups, [subject.key, *distinct.values()]),
+            partial(self._workload, subject.link),
+        ]
+        lookups, (tasks, hot_links) = run_together(self.lines.sparkSession, builds)
+        # Any number of rare links can be unmatched, so the null key is always taken to be hot.
+        hot_keys = [None]
+        if hot_links:
+            hot_members = subject.keyed.where(is_among(F.col(subject.link), hot_links))
+            hot_keys += [key for (key,) in hot_members.select(subject.key).collect()]
+        lines = self._lines_with(lookups, tasks)
+        return totals_with_distinct_counts(lines, subject.key, measures, distinct, hot_keys, tasks)
+
+    def _workload(self, link: str) -> tuple[int, Collection]:
+        """How many tasks the lines need, and the values of ``link`` that would overload one."""
+        tasks = tasks_for(self.lines)
+        return tasks, frequent_keys(self.lines, link, tasks)
+
     def _aggregated(self, by: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
         """Aggregate per product or customer first, and by ``by`` only after joining that dimension.
 
@@ -169,7 +195,8 @@ class Star:
         builds = [partial(self.products.lookup, columns), partial(self.customers.lookup, columns)]
         return [lookup for lookup in run_together(self.lines.sparkSession, builds) if lookup]
 
-    def _lines_with(self, lookups: Sequence[Lookup]) -> DataFrame:
+    def _lines_with(self, lookups: Sequence[Lookup], tasks: int | None = None) -> DataFrame:
         """Hot keys are salted by two columns that most analyses read anyway."""
         periods = {"order_year": F.year("order_date"), "order_month": month_of("order_date")}
-        return attach_all(self.lines.withColumns(periods), lookups, ["order_date", "sales_amount"])
+        lines = self.lines.withColumns(periods)
+        return attach_all(lines, lookups, ["order_date", "sales_amount"], tasks)
