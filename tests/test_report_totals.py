@@ -80,3 +80,14 @@ def test_the_detailed_product_report_takes_tasks_in_step_with_its_lines(small_ta
     assert shuffle_tasks(report) == [tasks] * 6 + [2, 2] and "Expand" not in operators(report)
     totals = report.select("total_orders", "total_unique_customers", "total_sales")
     assert in_order(totals) == [(lines // 2, 2, 2 * lines)]
+
+
+@pytest.mark.parametrize("more_tasks", [6, 12])
+def test_the_customer_report_takes_tasks_in_step_with_its_lines(small_tasks, more_tasks):
+    tasks = small_tasks.sparkContext.defaultParallelism + more_tasks
+    lines = tasks * ROWS_PER_TASK
+    report = reports.customer_report(busy_star(small_tasks, lines), TODAY)
+    assert shuffle_tasks(report) == [tasks] * 6 + [2, 2] and "Expand" not in operators(report)
+    assert re.search(r"customer_key#\w+ IN \(1,2\).* AS _slice", plan_of(report))
+    totals = report.select("customer_key", "total_orders", "total_products", "total_sales")
+    assert in_order(totals) == [(1, lines // 2, 1, lines), (2, lines // 2, 1, lines)]
