@@ -29,6 +29,9 @@ def totals_with_distinct_counts(
 
     ``hot_keys`` are sliced over all tasks instead, and only their values are shuffled again to
     meet their repeats. The result is exact whichever keys are given.
+
+    Every step runs in ``tasks``, and the result is left dealt by key, so a shuffled join on the
+    key runs in as many.
     """
     inputs = {name: value for name, (_, value) in measures.items()} | dict(distinct)
     is_hot, copy = F.isnotnull("_slice"), F.col("_copy")
@@ -62,16 +65,16 @@ def totals_with_distinct_counts(
     )
     kinds = dict(partials.dtypes)
     merged = [function(name).cast(kinds[name]).alias(name) for name, function in functions.items()]
-    counts = [
-        (F.zeroifnull(F.sum(name)) + F.count(f"_hot_{name}")).alias(name) for name in distinct
-    ]
-    return (
-        partials.repartition(tasks, key, *hot_values)
-        .groupBy(key, *hot_values)
-        .agg(*merged, *[F.sum(name).alias(name) for name in distinct])
-        .groupBy(key)
-        .agg(*merged, *counts)
-    )
+    merged += [F.zeroifnull(F.sum(name)).alias(name) for name in distinct]
+
+    def merge(parts: DataFrame, *by: str) -> DataFrame:
+        return parts.repartition(tasks, key, *by).groupBy(key, *by).agg(*merged)
+
+    # A hot key now has one row per value. These are counted in slices, so no task gets them all.
+    counts = {name: F.col(name) + F.isnotnull(f"_hot_{name}").cast("long") for name in distinct}
+    value_slice = F.pmod(F.xxhash64(*hot_values), tasks * SLICES_PER_TASK)
+    per_value = merge(partials, *hot_values).withColumns({**counts, "_slice": value_slice})
+    return merge(merge(per_value, "_slice"))
 
 
 def totals_with_key_counts(

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,7 +78,7 @@ def test_the_detailed_product_report_takes_tasks_in_step_with_its_lines(small_ta
     tasks = small_tasks.sparkContext.defaultParallelism + more_tasks
     lines = tasks * ROWS_PER_TASK
     report = reports.product_report(busy_star(small_tasks, lines), TODAY, detail=True)
-    assert shuffle_tasks(report) == [tasks] * 6 + [2, 2] and "Expand" not in operators(report)
+    assert shuffle_tasks(report) == [tasks] * 9 and "Expand" not in operators(report)
     totals = report.select("total_orders", "total_unique_customers", "total_sales")
     assert in_order(totals) == [(lines // 2, 2, 2 * lines)]
 
@@ -87,7 +88,22 @@ def test_the_customer_report_takes_tasks_in_step_with_its_lines(small_tasks, mor
     tasks = small_tasks.sparkContext.defaultParallelism + more_tasks
     lines = tasks * ROWS_PER_TASK
     report = reports.customer_report(busy_star(small_tasks, lines), TODAY)
-    assert shuffle_tasks(report) == [tasks] * 6 + [2, 2] and "Expand" not in operators(report)
+    assert shuffle_tasks(report) == [tasks] * 9 and "Expand" not in operators(report)
     assert re.search(r"customer_key#\w+ IN \(1,2\).* AS _slice", plan_of(report))
     totals = report.select("customer_key", "total_orders", "total_products", "total_sales")
     assert in_order(totals) == [(1, lines // 2, 1, lines), (2, lines // 2, 1, lines)]
+
+
+@pytest.mark.parametrize("customers", [6 * ROWS_PER_TASK, 24 * ROWS_PER_TASK])
+def test_more_customers_do_not_enlarge_the_tasks_that_finish_their_report(small_tasks, customers):
+    """Made-up customers with one line each."""
+    tables = {
+        CUSTOMERS: [(n, f"C{n}") for n in range(customers)],
+        PRODUCTS: [(1, "AA-BB-P1")],
+        SALES: [sale(20240101, n + 1, customer=n) for n in range(customers)],
+    }
+    report = reports.customer_report(star_of(small_tasks, tables), TODAY)
+    rows = report.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in rows).values()) < 1.25 * ROWS_PER_TASK
+    found = [(r.total_sales, r.customer_number, r.total_orders, r.total_products) for r in rows]
+    assert sorted(found) == [(n + 1, f"C{n}", 1, 1) for n in range(customers)]
